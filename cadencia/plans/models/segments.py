@@ -55,7 +55,8 @@ def _scaled_point(viewers: DataFrame) -> Column:
 
 def _cluster(points: DataFrame, k: int, starts: int) -> DataFrame:
     """Add `segment` from the tightest of several runs, since one can settle in a poor optimum."""
-    if points.isEmpty():
+    # MLlib fails unless there are two different points to tell apart.
+    if points.agg(F.min("point").eqNullSafe(F.max("point"))).first()[0]:
         return points.withColumn("segment", F.lit(0))
     with persisted(points.withColumn("features", array_to_vector("point"))) as vectors:
         runs = [KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
