@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison, Period
 from cadencia.plans.dashboard.refresh import refresh_dashboard
+from cadencia.plans.exploration.profiling import schema_report
 from cadencia.plans.exploration.report import write_exploratory_report
 from cadencia.plans.ingest.export import ingest_export
 from cadencia.registry import all_queries, writes_output
 from cadencia.session import build_session
-from cadencia.sources.csv_files import write_csv
+from cadencia.sources.csv_files import csv_scan, write_csv
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
 from cadencia.streaming.export import read_load_log, start_export_ingest
@@ -25,6 +26,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.query](spark, options.data, **output)
 
 
+def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the columns of any CSV file, with their inferred types and missing values."""
+    return schema_report(csv_scan(spark, options.csv))
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the exploratory report on a CSV export."""
     return write_exploratory_report(spark, options.export, options.output, options.country)
@@ -74,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(run, "query", "data").add_argument("--output", help="where a job keeps its tables")
+    add(profile, "csv")
     add(report, "export", "output").add_argument("--country", default="Colombia")
     add(ingest, "export", "output").add_argument(
         "--strict", action="store_true", help="fail on an unreadable record"

@@ -1,5 +1,7 @@
 """Matching and splitting free text, and reading text out of JSON."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def matches_anywhere(text: ColumnOrName, pattern: str) -> Column:
 
 def list_entries(text: ColumnOrName, separator: str = ",") -> Column:
     """The distinct non-empty entries of a delimited list, without their outer spaces."""
-    entries = F.transform(F.split(text, rf"\Q{separator}\E"), lambda entry: F.trim(entry))
+    entries = F.transform(F.split(text, re.escape(separator)), lambda entry: F.trim(entry))
     return F.array_remove(F.array_distinct(entries), "")
 
 

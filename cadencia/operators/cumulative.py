@@ -50,7 +50,13 @@ def running_totals(
         f"running_{amount}": F.zeroifnull(f"running_{amount}") + F.sum(amount).over(so_far_in_range)
         for amount in amounts
     }
-    return lookup_join(ranged, offsets, [*keys, "_range"]).withColumns(running).drop("_range")
+    return (
+        lookup_join(ranged, offsets, [*keys, "_range"])
+        # One range per task. Hashing them would pile several onto some tasks.
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .withColumns(running)
+        .drop("_range")
+    )
 
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], number: str) -> DataFrame:

@@ -15,6 +15,15 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that later filters and expressions must not compute again.
+
+    The optimizer copies an ordinary column's expression into each filter that uses it, but
+    leaves the output of a generator alone.
+    """
+    return df.select("*", as_rows([columns]))
+
+
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns as `(column_name, value)` rows, leaving out null and NaN."""
     numbers = [nan_to_null(verbatim(name).cast("double")).alias(name) for name in columns]

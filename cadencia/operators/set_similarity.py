@@ -31,7 +31,8 @@ def similar_sets(
     sets = cut_lineage(sets.select("id", "items"))
     quick = cut_lineage(_verified(_bucket_mates(sets, partners), sets, threshold, partners))
     settled = quick.where(F.col("place") == partners).select("id")
-    candidates = _possible_matches(sets.join(settled, "id", "left_anti"), sets, threshold, chunk_size)
+    seekers = sets.join(settled, "id", "left_anti")
+    candidates = _possible_matches(seekers, sets, threshold, chunk_size)
     searched = _verified(candidates, sets, threshold, partners)
     return quick.join(settled, "id", "left_semi").unionByName(searched).drop("place")
 

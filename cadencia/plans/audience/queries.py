@@ -57,6 +57,11 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.weekly_growth_accounting(PLAYS.read(spark, data_dir))
 
 
+def viewer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each age band that keeps playing beyond each day since their first play."""
+    return retention.viewer_survival(PLAYS.read(spark, data_dir))
+
+
 def rolling_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact one-, seven- and thirty-day audiences for every day."""
     return retention.rolling_active_viewers(PLAYS.read(spark, data_dir))

@@ -1,11 +1,13 @@
-"""Whether viewers come back: cohorts, growth, rolling audiences and streaks."""
+"""Whether viewers come back: cohorts, growth, survival, rolling audiences and streaks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadencia.functions.buckets import age_band
 from cadencia.functions.dates import week_start
+from cadencia.functions.missing import or_unknown
 from cadencia.functions.numbers import sum_or_zero
 from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.joins import overall
@@ -72,6 +74,37 @@ def weekly_growth_accounting(plays: DataFrame) -> DataFrame:
     )
 
 
+def viewer_survival(plays: DataFrame, silent_days: int = 30) -> DataFrame:
+    """Per age band, the chance that a viewer is still playing beyond each day since their first.
+
+    A viewer has left once `silent_days` have passed since their last play, so departures are
+    known only up to that long before the latest date. Anyone who plays after that counts for
+    as long as they could be observed, rather than as staying or leaving (Kaplan-Meier).
+    """
+    dated = _dated_plays(plays)
+    known_until = overall(dated, F.date_sub(F.max("event_date"), silent_days))
+    lifetimes = (
+        dated.groupBy("user_id")
+        .agg(
+            or_unknown(age_band(F.max("user_age"))).alias("age_band"),
+            F.min("event_date").alias("first"),
+            F.max("event_date").alias("last"),
+        )
+        .withColumn("day", F.datediff(F.least("last", known_until), "first"))
+        .withColumn("left", F.col("last") <= known_until)
+        .where(F.col("day") >= 0)
+    )
+    band = Window.partitionBy("age_band")
+    stays = 1 - F.col("leavers") / F.col("at_risk")
+    return (
+        lifetimes.groupBy("age_band", "day")
+        .agg(F.count("*").alias("viewers"), F.count_if("left").alias("leavers"))
+        .withColumn("at_risk", F.sum("viewers").over(band.orderBy(F.desc("day"))))
+        .withColumn("survival", F.product(stays).over(band.orderBy("day")))
+        .select("age_band", "day", "at_risk", "leavers", "survival")
+    )
+
+
 def rolling_active_viewers(plays: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Exact distinct viewers on each day, and in each span of days that ends on it.
 

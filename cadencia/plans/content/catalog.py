@@ -16,7 +16,7 @@ def catalog_gaps(catalog: DataFrame, plays: DataFrame, recommendations: DataFram
     sources = {"uploads": catalog, "plays": plays, "impressions": recommendations}
     mentions = reduce(
         DataFrame.unionByName,
-        [table.select("video_name", F.lit(name).alias("source")) for name, table in sources.items()],
+        [rows.select("video_name", F.lit(name).alias("source")) for name, rows in sources.items()],
     )
     status = (
         F.when(F.col("uploads") == 0, "not_in_catalog")
@@ -30,3 +30,25 @@ def catalog_gaps(catalog: DataFrame, plays: DataFrame, recommendations: DataFram
         .agg(*[F.count_if(F.col("source") == name).alias(name) for name in sources])
         .withColumn("status", status)
     )
+
+
+def title_variants(catalog: DataFrame, plays: DataFrame) -> DataFrame:
+    """Played titles that are not in the catalog, each with the catalog title it probably means.
+
+    A variant splits a video's plays and pushes it down the charts. It matches a catalog title
+    that differs only in case, accents, Unicode form or spacing, the first one if several do.
+    `catalog_title` is null for a title that matches none.
+    """
+    spaced = F.trim(F.regexp_replace("video_name", r"(?U)\s+", " "))
+    spelling = F.collate(spaced, "UNICODE_CI_AI").alias("spelling")
+    titles = catalog_titles(catalog)
+    meanings = titles.groupBy(spelling).agg(F.min("video_name").alias("catalog_title"))
+    return (
+        plays.where(F.col("video_name").isNotNull())
+        .groupBy("video_name")
+        .agg(F.count("*").alias("plays"))
+        .join(titles, "video_name", "left_anti")
+        .withColumn("spelling", spelling)
+        .join(meanings, "spelling", "left")
+        .select("video_name", "catalog_title", "plays")
+    )

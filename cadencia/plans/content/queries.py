@@ -58,3 +58,8 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         PLAYS.read(spark, data_dir),
         RECOMMENDATIONS.read(spark, data_dir),
     )
+
+
+def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted titles among the plays, matched to the catalog title they misspell."""
+    return catalog.title_variants(VIDEO_CATALOG.read(spark, data_dir), PLAYS.read(spark, data_dir))

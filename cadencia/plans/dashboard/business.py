@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.buckets import ENGAGEMENT_LABELS, engagement_bucket
+from cadencia.functions.missing import or_unknown
 from cadencia.functions.numbers import percent_of
 from cadencia.functions.plays import by_known_viewer, watched_fraction
 from cadencia.operators.categories import category_audience
+from cadencia.operators.joins import overall
 from cadencia.periods import FIRST_CHURN_PERIOD, LAUNCH, Comparison, Period
 
 
@@ -28,6 +30,37 @@ def watch_rate_vs_baseline(plays: DataFrame, periods: Comparison = LAUNCH) -> Da
     )
 
 
+def watch_rate_contributions(
+    plays: DataFrame, periods: Comparison = LAUNCH, by: str = "video_name"
+) -> DataFrame:
+    """What each title adds to the change in percent watched, in two parts.
+
+    `rate_points` comes from people getting further into the title. `mix_points` comes from plays
+    moving to or from it, which is all a recommender needs to lift the mean by pushing videos
+    that were always easy to finish. Summed over all titles, the two give the whole change.
+    """
+    measured = plays.where(periods.covers() & watched_fraction().isNotNull())
+    totals, shares = [], {}
+    for phase, period in periods.phases.items():
+        mean = F.avg(F.when(period.covers(), watched_fraction())) * 100
+        totals += [F.count_if(period.covers()).alias(f"{phase}_plays"), mean.alias(f"{phase}_pct")]
+        shares[f"{phase}_share"] = F.try_divide(f"{phase}_plays", f"all.{phase}_plays")
+    everything = overall(measured, F.struct(*totals))
+    # A title that is new has no rate to change, so all that it brings counts as mix.
+    before = F.coalesce("baseline_pct", "current_pct")
+    moved = F.col("current_share") - F.col("baseline_share")
+    deepened = F.when(moved.isNotNull(), F.zeroifnull(F.col("current_pct") - before))
+    return (
+        measured.groupBy(or_unknown(by).alias(by))
+        .agg(*totals)
+        .withColumn("all", everything)
+        .withColumns(shares)
+        .withColumn("mix_points", moved * (before - F.col("all.baseline_pct")))
+        .withColumn("rate_points", F.col("current_share") * deepened)
+        .drop("all", *shares)
+    )
+
+
 def churn_vs_baseline(plays: DataFrame, first: Period = FIRST_CHURN_PERIOD) -> DataFrame:
     """The percent of a period's known viewers who play nothing in the next.
 

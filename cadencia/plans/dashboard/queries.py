@@ -24,6 +24,11 @@ def watch_rate_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.watch_rate_vs_baseline(PLAYS.read(spark, data_dir))
 
 
+def watch_rate_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's part in the change in percent watched, split into rate and mix."""
+    return business.watch_rate_contributions(PLAYS.read(spark, data_dir))
+
+
 def churn_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day churn now and in the period before."""
     return business.churn_vs_baseline(PLAYS.read(spark, data_dir))

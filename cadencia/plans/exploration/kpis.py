@@ -45,9 +45,9 @@ def _mean_per_play(measure: str) -> Column:
     return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
 
 
-def _p90_plays() -> Column:
+def _plays_percentile(percent: int) -> Column:
     # One counter is kept per distinct play count, and n plays allow under sqrt(2n) of those.
-    return F.percentile(_of_viewers("plays"), 0.9)
+    return F.percentile(_of_viewers("plays"), percent / 100).alias(f"p{percent}_plays")
 
 
 def _viewers_reaching(percent: int) -> Column:
@@ -72,7 +72,7 @@ def kpi_summary(
         F.count("user_id").alias("unique_users"),
         sum_or_zero("plays").alias("events"),
         F.avg(_of_viewers("plays")).alias("mean_plays"),
-        _p90_plays().alias("p90_plays"),
+        _plays_percentile(90),
         _mean_per_play("watched").alias("mean_watched"),
         _mean_per_play("rating").alias("mean_rating"),
         *map(_reach, reach_percents),
@@ -104,6 +104,32 @@ def kpi_labels(plays: DataFrame) -> DataFrame:
     )
 
 
+def plays_per_user_stats(plays: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Mean, percentiles and maximum of plays per known viewer.
+
+    A mean far above the median, or a huge maximum, gives away shared accounts and robots.
+    """
+    return _viewer_totals(plays, known_or_null("user_id")).agg(
+        F.count("user_id").alias("viewers"),
+        F.avg(_of_viewers("plays")).alias("mean_plays"),
+        *map(_plays_percentile, percents),
+        F.max(_of_viewers("plays")).alias("max_plays"),
+    )
+
+
+def share_of_users(plays: DataFrame, key: str) -> DataFrame:
+    """The known viewers of each value of `key`, as a percent of all known viewers.
+
+    A viewer counts for every value they played, so the shares can total more than 100.
+    """
+    viewers = F.count_distinct(known_or_null("user_id"))
+    return (
+        plays.groupBy(or_unknown(key).alias(key))
+        .agg(viewers.alias("viewers"))
+        .withColumn("share_pct", percent_of("viewers", overall(plays, viewers)))
+    )
+
+
 def reach_curve(plays: DataFrame, percents: Sequence[int] = range(0, 101, 5)) -> DataFrame:
     """For each level of completion, the viewers who got at least that far in some video."""
     counts = _viewer_totals(plays, or_unknown("user_id")).agg(
@@ -150,7 +176,7 @@ def country_kpis(plays: DataFrame) -> DataFrame:
             F.sum("plays").alias("plays"),
             F.count("user_id").alias("viewers"),
             _mean_per_play("watched").alias("mean_watched"),
-            _p90_plays().alias("p90_plays"),
+            _plays_percentile(90),
             _reach(80),
         )
         .select(

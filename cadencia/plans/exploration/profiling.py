@@ -1,6 +1,7 @@
 """Column profiles: types, missing values, ranges and percentiles."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,16 +125,19 @@ def describe_dates(df: DataFrame, column: str = "event_date") -> DataFrame:
     `percentile` holds one counter per distinct date, so the calendar bounds its memory.
     """
 
-    def moment(days: Column) -> Column:
-        return epoch() + F.make_dt_interval(secs=F.floor(days * SECONDS_PER_DAY + 0.5))
+    def moment(seconds: Column) -> Column:
+        return epoch() + F.make_dt_interval(secs=F.floor(seconds + 0.5))
 
-    day_number = F.unix_date(column)
+    day_number, exact_day = F.unix_date(column), F.lit(Decimal(SECONDS_PER_DAY))
     summary = df.agg(
         F.count(column).alias("value_count"),
         F.min(column).alias("first_date"),
         F.max(column).alias("last_date"),
-        moment(F.try_divide(F.sum(day_number).cast("decimal(24,0)"), F.count(column))).alias("mean"),
+        moment(F.try_divide(F.sum(day_number) * exact_day, F.count(column))).alias("mean"),
         F.percentile(day_number, list(QUARTILES.values())).alias("quartiles"),
     )
-    quartiles = {name: moment(F.col("quartiles")[index]) for index, name in enumerate(QUARTILES)}
+    quartiles = {
+        name: moment(F.col("quartiles")[index] * SECONDS_PER_DAY)
+        for index, name in enumerate(QUARTILES)
+    }
     return summary.withColumns(quartiles).drop("quartiles")

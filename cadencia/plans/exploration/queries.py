@@ -51,6 +51,16 @@ def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_labels(PLAYS.read(spark, data_dir))
 
 
+def plays_per_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, upper percentiles and maximum of plays per known viewer."""
+    return kpis.plays_per_user_stats(PLAYS.read(spark, data_dir))
+
+
+def share_of_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of known viewers who have tried each class intensity."""
+    return kpis.share_of_users(PLAYS.read(spark, data_dir), "class_intensity")
+
+
 def reach_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of viewers who ever reach 0%, 5%, ... 100% of a video."""
     return kpis.reach_curve(PLAYS.read(spark, data_dir))

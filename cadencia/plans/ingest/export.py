@@ -34,7 +34,9 @@ def ingest_export(
         quarantine = draft.write("quarantine", rejected_lines(parsed))
         if strict and (fault := quarantine.orderBy("source_file", "line_no").first()):
             raise UnreadableRecord(f"{fault.source_file}, line {fault.line_no}: {fault.reason}")
-        return draft.write("plays", accepted_records(parsed), partition_by=["event_date"])
+        # Rebalancing gives each day few files, yet splits a very busy day over many tasks.
+        plays = accepted_records(parsed).hint("rebalance", "event_date")
+        return draft.write("plays", plays, partition_by=["event_date"])
 
 
 def quarantine_unreadable(headed_lines: DataFrame, output: str) -> DataFrame:

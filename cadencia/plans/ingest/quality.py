@@ -9,7 +9,6 @@ from cadencia.functions.plays import rating, watched_fraction
 from cadencia.operators.joins import lookup_join
 from cadencia.operators.reshape import as_rows
 from cadencia.plans.content.catalog import catalog_titles
-from cadencia.session import persisted
 from cadencia.sources.output import OutputFolder
 
 
@@ -36,29 +35,28 @@ def with_broken_rules(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     known = lookup_join(plays, listed, ["video_name"], "left")
     known = lookup_join(known, repeated, ["event_id"], "left")
-    broken = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in _rules().items()]))
-    return known.withColumn("broken_rules", broken).drop("listed", "deliveries")
+    names = F.array(*[F.when(breaks, name).otherwise("") for name, breaks in _rules().items()])
+    return known.select(*plays.columns, F.array_remove(names, "").alias("broken_rules"))
 
 
 def check_play_quality(plays: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
-    """Split plays into the tables `passed` and `quarantine`; return the failures per rule."""
-    checked = with_broken_rules(plays, catalog)
-    passes = F.size("broken_rules") == 0
-    folder = OutputFolder(plays.sparkSession, output)
-    with persisted(checked), folder.replace() as draft:
-        draft.write_all(
-            {
-                "passed": lambda: checked.where(passes).drop("broken_rules"),
-                "quarantine": lambda: checked.where(~passes),
-            }
-        )
-    stored = folder.read("quarantine").unionByName(folder.read("passed"), allowMissingColumns=True)
+    """Store every play with the rules it breaks, and return the failures per rule.
+
+    The table `checked_plays` has the partitions `outcome=passed` and `outcome=quarantine`.
+    One pass writes both, so each play lands in exactly one of them.
+    """
+    fails = F.size("broken_rules") > 0
+    checked = with_broken_rules(plays, catalog).withColumn(
+        "outcome", F.when(fails, "quarantine").otherwise("passed")
+    )
+    with OutputFolder(plays.sparkSession, output).replace() as draft:
+        stored = draft.write("checked_plays", checked, partition_by=["outcome"])
     failures = {name: F.array_contains("broken_rules", name) for name in _rules()}
-    failures["any_rule"] = F.col("broken_rules").isNotNull()
+    failures["any_rule"] = fails
     return (
         stored.agg(
             F.count("*").alias("rows"),
-            *[F.count_if(fails).alias(name) for name, fails in failures.items()],
+            *[F.count_if(broken).alias(name) for name, broken in failures.items()],
         )
         .select("rows", as_rows({"rule_name": n, "failed_rows": F.col(n)} for n in failures))
         .select("rule_name", "failed_rows", percent_of("failed_rows", "rows").alias("failed_pct"))

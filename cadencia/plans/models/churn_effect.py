@@ -11,6 +11,8 @@ up in the effect. And since viewers are compared at equal activity in the period
 recommendations achieve by raising that very activity is left out.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def recommender_churn_effect(
     phases = {"baseline": first, "current": first.following()}
     steps = run_together(
         plays.sparkSession,
-        [lambda p=period: _segment_estimates(plays, recommendations, p) for period in phases.values()],
+        [partial(_segment_estimates, plays, recommendations, period) for period in phases.values()],
     )
     before, now = (step.alias(phase) for step, phase in zip(steps, phases))
     fall = F.col("baseline.churn") - F.col("current.churn")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.plans.models import (
+    backtest,
     churn,
     churn_effect,
     clicks,
@@ -21,6 +22,14 @@ def recommend_videos(spark: SparkSession, data_dir: str, output: str | None = No
     return tastes.recommend_videos(plays, output or work_folder(spark, "tastes"))
 
 
+def recommender_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Hit rate, recall and variety of the taste model and of popularity on held-out days."""
+    plays = PLAYS.read(spark, data_dir)
+    return backtest.recommender_backtest(plays, output or work_folder(spark, "backtest"))
+
+
 def churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each current viewer's chance of playing nothing in the next 30 days."""
     return churn.churn_model(PLAYS.read(spark, data_dir), output or work_folder(spark, "churn"))

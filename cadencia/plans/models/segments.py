@@ -1,5 +1,7 @@
 """Behaviour segments: k-means over each viewer's activity, completion and taste for intensity."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -60,5 +62,5 @@ def _cluster(points: DataFrame, k: int, starts: int) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     with persisted(points.withColumn("features", array_to_vector("point"))) as vectors:
         runs = [KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
-        models = run_together(points.sparkSession, [lambda r=run: r.fit(vectors) for run in runs])
+        models = run_together(points.sparkSession, [partial(run.fit, vectors) for run in runs])
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -54,7 +54,9 @@ def _charts(history: DataFrame, plays: DataFrame) -> DataFrame:
         .withColumn("chart", F.explode(F.array("rhythm", F.lit(None))))
     )
     order = [F.desc("audience"), "video_name"]
-    share, both_charts = F.col("audience") / F.col("total_audience"), Window.partitionBy("video_name")
+    share = F.col("audience") / F.col("total_audience")
+    # Of a title's two shares, the one within its own rhythm is the larger.
+    both_charts = Window.partitionBy("video_name")
     return running_totals(entries, order, ["titles", "audience"], keys=["chart"]).select(
         "chart",
         F.col("running_titles").alias("rank"),
@@ -83,8 +85,10 @@ def recommend(spark: SparkSession, model_dir: str, k: int = 10) -> DataFrame:
     return best.select("user_id", "place", "video_name", "score")
 
 
-def recommend_videos(plays: DataFrame, output: str, until: date = HOLDOUT_START) -> DataFrame:
+def recommend_videos(
+    plays: DataFrame, output: str, until: date = HOLDOUT_START, k: int = 10
+) -> DataFrame:
     """Train on the plays before `until` into `<output>/model`, and publish `<output>/lists`."""
     train_taste_model(plays.where(F.col("event_date") < until), f"{output}/model")
-    lists = recommend(plays.sparkSession, f"{output}/model")
+    lists = recommend(plays.sparkSession, f"{output}/model", k)
     return publish_table(lists, f"{output}/lists", "recommendations")

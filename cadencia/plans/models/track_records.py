@@ -5,6 +5,7 @@ toward the average by `prior` imaginary average outcomes, so a new id is simply
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def save_track_records(examples: DataFrame, priors: Mapping[str, float], draft:
         totals = [F.count("*").alias(f"{key}_examples"), F.sum("surplus").alias(f"{key}_surplus")]
         return examples.where(F.col(key).isNotNull()).groupBy(key).agg(*totals)
 
-    draft.write_all({f"{key}_record": lambda key=key: record(key) for key in priors})
+    draft.write_all({f"{key}_record": partial(record, key) for key in priors})
 
 
 def with_track_records(

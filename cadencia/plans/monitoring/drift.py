@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.buckets import AGE_EDGES, bin_number
 from cadencia.operators.cumulative import running_totals
+from cadencia.operators.joins import overall
 from cadencia.operators.reshape import as_rows, reindex_labels, stack_numbers
 from cadencia.periods import LAUNCH, Comparison
 
@@ -20,6 +21,8 @@ DRIFT_EDGES = {
 
 CONTINUOUS_COLUMNS = ("video_watched_percentage", "video_length_min", "video_rating")
 
+TEXT_COLUMNS = ("user_country", "user_gender_identity", "video_name", "class_intensity")
+
 # An empty bin counts as this share, which keeps the logarithm finite.
 SMALLEST_SHARE = 1e-6
 
@@ -29,25 +32,27 @@ def alert_level(psi: Column) -> Column:
     return F.when(psi < 0.1, "Ninguna").when(psi < 0.25, "Moderada").when(psi >= 0.25, "Alta")
 
 
+def _bin_drift(baseline_share: Column, current_share: Column) -> Column:
+    """One bin's part of the stability index; null if either share is."""
+    before, now = (
+        F.when(share < SMALLEST_SHARE, SMALLEST_SHARE).otherwise(share)
+        for share in (baseline_share, current_share)
+    )
+    return (now - before) * F.log(now / before)
+
+
 def stability_index(bins: DataFrame, key: str) -> DataFrame:
     """The population stability index `psi` and its `alert` for each key.
 
-    `bins` has one row per key and bin, with its `baseline` and `current` counts. The result
+    `bins` has a few rows per key, each with a bin's `baseline` and `current` counts. The result
     also gives the key's `current_rows`, and is null where either side has no rows at all.
     """
-
-    def share(side: str) -> Column:
-        total = F.sum(side).over(Window.partitionBy(key))
-        return F.when(total > 0, F.greatest(F.col(side) / total, F.lit(SMALLEST_SHARE)))
-
-    before, now = F.col("baseline_share"), F.col("current_share")
+    all_bins = Window.partitionBy(key)
+    shares = [F.try_divide(side, F.sum(side).over(all_bins)) for side in ("baseline", "current")]
     return (
-        bins.withColumns({"baseline_share": share("baseline"), "current_share": share("current")})
+        bins.withColumn("drift", _bin_drift(*shares))
         .groupBy(key)
-        .agg(
-            F.sum("current").alias("current_rows"),
-            F.sum((now - before) * F.log(now / before)).alias("psi"),
-        )
+        .agg(F.sum("current").alias("current_rows"), F.sum("drift").alias("psi"))
         .withColumn("alert", alert_level(F.col("psi")))
     )
 
@@ -70,8 +75,37 @@ def drift_alert(
         "event_date",
         as_rows({"column_name": name, "bin": bin_number(name, edges[name])} for name in edges),
     )
-    indexes = stability_index(_count_per_phase(binned, periods, "column_name", "bin"), "column_name")
-    return reindex_labels(indexes.drop("current_rows"), "column_name", list(edges))
+    bins = _count_per_phase(binned, periods, "column_name", "bin")
+    indexes = stability_index(bins, "column_name").drop("current_rows")
+    return reindex_labels(indexes, "column_name", list(edges))
+
+
+def categorical_drift(
+    plays: DataFrame, periods: Comparison = LAUNCH, columns: Sequence[str] = TEXT_COLUMNS
+) -> DataFrame:
+    """The same index for text columns, with each value as a bin, and the value that moved most.
+
+    That value, null included, is where to start looking: a renamed country or a new hit title.
+    """
+    compared = plays.where(periods.covers())
+    values = compared.unpivot("event_date", list(columns), "column_name", "value")
+    before, now = (
+        F.try_divide(phase, overall(compared, F.count_if(period.covers())))
+        for phase, period in periods.phases.items()
+    )
+    mover = F.max(F.when(F.col("drift") > 0, F.struct("drift", "value", "change_points")))
+    indexes = (
+        _count_per_phase(values, periods, "column_name", "value")
+        .withColumns({"drift": _bin_drift(before, now), "change_points": (now - before) * 100})
+        .groupBy("column_name")
+        .agg(
+            F.sum("drift").alias("psi"),
+            alert_level(F.sum("drift")).alias("alert"),
+            mover["value"].alias("top_mover"),
+            mover["change_points"].alias("change_points"),
+        )
+    )
+    return reindex_labels(indexes, "column_name", columns)
 
 
 def drift_ks_distance(

@@ -1,10 +1,13 @@
-"""The health of the app's event feed: daily volumes, anomalies and errors per platform."""
+"""The health of the feeds: daily volumes, anomalies, late arrivals and errors per platform."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.text import json_string, strict_json
 from cadencia.operators.joins import overall, with_group_totals
@@ -43,8 +46,9 @@ def daily_event_consistency(
 def event_volume_anomalies(
     app_events: DataFrame, period: Period = WATCHED_DAYS, history_days: int = 14, factor: float = 2
 ) -> DataFrame:
-    """Flag days on which an event's volume is over `factor` times, or under one `factor`th of,
-    its median over the days before. The median keeps one bad day from hiding the next.
+    """Flag the days on which an event's volume is off by more than `factor`, up or down.
+
+    The expected volume is the median of the days before, so one bad day cannot hide the next.
     """
     first = period.first - timedelta(days=history_days)
     counts = daily_counts(
@@ -61,6 +65,25 @@ def event_volume_anomalies(
     return counts.withColumn("expected", median).where(period.covers()).withColumn("status", status)
 
 
+def arrival_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, the rows that arrive so many days after their `event_date`.
+
+    `arrived_share` includes all shorter delays. It tells how long to wait before a day's
+    figures can be trusted, and whether a low count for today is normal.
+    """
+    delay = F.datediff(calendar_date("received_at"), "event_date").alias("delay_days")
+    delays = [rows.select(F.lit(name).alias("feed"), delay) for name, rows in feeds.items()]
+    feed = Window.partitionBy("feed")
+    arrived = F.sum("arrivals").over(feed.orderBy("delay_days"))
+    return (
+        reduce(DataFrame.unionByName, delays)
+        .dropna()
+        .groupBy("feed", "delay_days")
+        .agg(F.count("*").alias("arrivals"))
+        .withColumn("arrived_share", arrived / F.sum("arrivals").over(feed))
+    )
+
+
 def platform_event_health(app_events: DataFrame) -> DataFrame:
     """Events, devices and playback errors per platform and app version, to spot a bad release.
 

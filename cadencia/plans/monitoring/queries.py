@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.plans.monitoring import drift, feeds
-from cadencia.sources.tables import APP_EVENTS, PLAYS
+from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 
 
 def drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +11,11 @@ def drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_alert(PLAYS.read(spark, data_dir))
 
 
+def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the text columns since the launch, with the value that moved most."""
+    return drift.categorical_drift(PLAYS.read(spark, data_dir))
+
+
 def drift_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, bin-free drift of the continuous play columns since the launch."""
     return drift.drift_ks_distance(PLAYS.read(spark, data_dir))
@@ -26,6 +31,12 @@ def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.event_volume_anomalies(APP_EVENTS.read(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes for each feed's rows to arrive."""
+    tables = (PLAYS, APP_EVENTS, RECOMMENDATIONS)
+    return feeds.arrival_delays({table.name: table.read(spark, data_dir) for table in tables})
+
+
 def platform_event_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback error rate per platform and app version."""
     return feeds.platform_event_health(APP_EVENTS.read(spark, data_dir))

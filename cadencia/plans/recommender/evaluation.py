@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.plays import by_known_viewer, watched_fraction
 from cadencia.operators.cumulative import running_totals
-from cadencia.operators.joins import lookup_join, overall
+from cadencia.operators.joins import overall, with_group_totals
 from cadencia.operators.ranking import most_frequent
 from cadencia.operators.sequences import first_event_after
 from cadencia.periods import LAUNCH, Comparison
@@ -44,6 +44,33 @@ def ctr_by_model_and_slot(recommendations: DataFrame, target: float = CTR_TARGET
     )
 
 
+def video_click_appeal(recommendations: DataFrame, prior_clicks: float = 10) -> DataFrame:
+    """Each title's clicks over the clicks that its list positions and versions usually get.
+
+    Raw click-through mostly shows where a title was placed. An `appeal` above 1 means that it
+    draws more than others in the same places. `prior_clicks` are added to both sides of the
+    ratio, which keeps a title that was barely shown close to 1.
+    """
+    placement = ["model_version", "slot"]
+    titled = recommendations.where(F.col("video_name").isNotNull())
+    cells = (
+        distinct_impressions(titled, "video_name", *placement, "clicked")
+        .groupBy("video_name", *placement)
+        .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+    )
+    appeal = (F.col("clicks") + prior_clicks) / (F.col("expected_clicks") + prior_clicks)
+    return (
+        with_group_totals(cells, placement, usual_ctr=F.sum("clicks") / F.sum("impressions"))
+        .groupBy("video_name")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.sum("clicks").alias("clicks"),
+            F.sum(F.col("impressions") * F.col("usual_ctr")).alias("expected_clicks"),
+        )
+        .withColumn("appeal", appeal)
+    )
+
+
 def model_score_auc(recommendations: DataFrame) -> DataFrame:
     """Per version, the exact chance that a clicked impression outscores an ignored one.
 

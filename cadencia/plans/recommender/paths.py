@@ -34,11 +34,11 @@ def next_video_transitions(plays: DataFrame, k: int = 5) -> DataFrame:
     """The titles most often played right after each title, as up-next suggestions."""
     steps = video_steps(plays)
     departures = steps.groupBy("video_name").agg(F.sum("transitions").alias("departures"))
-    probability = F.col("transitions") / F.col("departures")
+    probability = (F.col("transitions") / F.col("departures")).alias("probability")
     return (
         top_k_per_group(steps, ["video_name"], [F.desc("transitions"), "next_video"], k)
         .join(departures, "video_name")
-        .select("video_name", "place", "next_video", "transitions", probability.alias("probability"))
+        .select("video_name", "place", "next_video", "transitions", probability)
     )
 
 

@@ -11,6 +11,11 @@ def ctr_by_model_and_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ctr_by_model_and_slot(RECOMMENDATIONS.read(spark, data_dir))
 
 
+def video_click_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's clicks relative to what its list positions would usually draw."""
+    return evaluation.video_click_appeal(RECOMMENDATIONS.read(spark, data_dir))
+
+
 def model_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each version's scores tell clicked impressions from ignored ones."""
     return evaluation.model_score_auc(RECOMMENDATIONS.read(spark, data_dir))

@@ -6,13 +6,16 @@ lines*: `file_id`, `line_no`, `line_text`, the file's `header` names, and `is_re
 false for the header itself and for empty lines.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cadencia.functions.csv_fields import null_if_token, parse_field, split_record
 from cadencia.operators.joins import lookup_join
-from cadencia.operators.reshape import as_rows
+from cadencia.operators.reshape import computed_once
 
 # The columns that get a type. Headers carry these names in upper case.
 EXPORT_TYPES = {
@@ -98,10 +101,7 @@ def head_archived_lines(export_lines: DataFrame) -> DataFrame:
 
 def with_fields(headed_lines: DataFrame) -> DataFrame:
     """Add each line's `fields`, and the `reason` if they cannot be lined up with the header."""
-    # Behind a generator the split runs once. As a plain column, the optimizer would copy it
-    # into every later filter on a field.
-    split = headed_lines.select("*", as_rows([{"fields": split_record("line_text")}]))
-    return split.withColumn(
+    return computed_once(headed_lines, {"fields": split_record("line_text")}).withColumn(
         "reason",
         F.when(F.col("fields").isNull(), "bad_quoting").when(
             F.size("fields") > F.size("header"), "too_many_fields"
@@ -111,32 +111,25 @@ def with_fields(headed_lines: DataFrame) -> DataFrame:
 
 def parse_lines(headed_lines: DataFrame) -> DataFrame:
     """Add the typed columns, the rest as text in `other_columns`, and any `reason` to reject."""
-    header, fields = F.col("header"), F.col("fields")
+    declared = F.lit([name.upper() for name in EXPORT_TYPES])
+    undeclared = F.array_except("header", declared)
+    texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_TYPES)}
 
-    def field_named(name: Column | str) -> Column:
-        return null_if_token(F.get(fields, (F.array_position(header, name) - 1).cast("int")))
+    def field_named(name: Column) -> Column:
+        return null_if_token(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
     def misfit(*kinds: str) -> Column:
         names = [name for name, kind in EXPORT_TYPES.items() if kind in kinds]
-        lost = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in names]
-        return F.greatest(F.lit(False), *lost)
+        return reduce(or_, [texts[name].isNotNull() & F.col(name).isNull() for name in names])
 
-    texts = {f"{name}_text": field_named(name.upper()) for name in EXPORT_TYPES}
-    typed = {name: parse_field(f"{name}_text", kind) for name, kind in EXPORT_TYPES.items()}
-    other_names = F.array_except(header, F.lit([name.upper() for name in EXPORT_TYPES]))
-    other_values = F.transform(other_names, lambda name: field_named(name))
+    lines = computed_once(with_fields(headed_lines), {"texts": F.transform(declared, field_named)})
+    typed = {name: parse_field(texts[name], kind) for name, kind in EXPORT_TYPES.items()}
+    others = F.map_from_arrays(undeclared, F.transform(undeclared, field_named))
     bad_value = F.when(misfit("date"), "bad_date").when(misfit("int", "double"), "bad_number")
     return (
-        with_fields(headed_lines)
-        .withColumns(texts)
-        .select("*", as_rows([typed]))
-        .withColumns(
-            {
-                "other_columns": F.map_from_arrays(other_names, other_values),
-                "reason": F.coalesce("reason", bad_value),
-            }
-        )
-        .drop("header", "fields", *texts)
+        computed_once(lines, typed)
+        .withColumns({"other_columns": others, "reason": F.coalesce("reason", bad_value)})
+        .drop("header", "fields", "texts")
     )
 
 

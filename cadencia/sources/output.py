@@ -127,9 +127,7 @@ class Draft:
         """
         spark = self._folder.spark
         path = f"{self._folder.root}/{table}/version={self._markers[-1].version}"
-        # Rebalancing gives each partition few files, yet splits a hot one over many tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         layout = {
             "schema": rows.schema.jsonValue(),
             "partition_by": list(partition_by),

@@ -47,7 +47,8 @@ def start_app_sessions(
     the stream aggregates fixed time slots, and every batch rebuilds the sessions of the devices
     it touched from their slots. A late event can thus still extend a session or unite two.
     """
-    amounts = {"events": F.lit(1), "watch_events": F.when(F.col("event_name") == "VIDEO_WATCHED", 1)}
+    is_watch = F.col("event_name") == "VIDEO_WATCHED"
+    amounts = {"events": F.lit(1), "watch_events": is_watch.cast("int")}
     timed = app_events.dropna(subset=["device_id", "event_ts"])
     slots = activity_slots(timed, "device_id", "event_ts", gap, amounts)
 

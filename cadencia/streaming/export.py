@@ -17,6 +17,8 @@ from cadencia.sources.export import (
 from cadencia.sources.output import Draft, OutputFolder
 from cadencia.streaming.sink import start_stream
 
+LOAD_LOG = "file_id bigint, accepted bigint, rejected bigint, first_date date, last_date date"
+
 
 def start_export_ingest(
     spark: SparkSession,
@@ -48,9 +50,11 @@ def _load_files(lines: DataFrame, draft: Draft) -> None:
 
 def read_load_log(spark: SparkSession, output: str) -> DataFrame:
     """What was loaded from each export, also if its parts arrived in different batches."""
+    folder = OutputFolder(spark, output)
+    if "loads" not in folder.tables():
+        return spark.createDataFrame([], LOAD_LOG)
     return (
-        OutputFolder(spark, output)
-        .read("loads")
+        folder.read("loads")
         .groupBy("file_id")
         .agg(
             F.sum("accepted").alias("accepted"),

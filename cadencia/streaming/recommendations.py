@@ -27,9 +27,9 @@ def start_sliding_ctr(
     """Maintain `sliding_ctr`: each version's click-through over moving spans of time."""
     rates = (
         recommendations.where(F.col("shown_at").isNotNull())
-        .select("impression_id", "shown_at", or_unknown("model_version").alias("version"), "clicked")
+        .select("impression_id", "shown_at", "model_version", "clicked")
         .dropDuplicates(["impression_id"])
-        .groupBy(F.window("shown_at", span, slide), "version")
+        .groupBy(F.window("shown_at", span, slide), or_unknown("model_version").alias("version"))
         .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
         .select(
             F.col("window.start").alias("span_start"),

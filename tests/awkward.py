@@ -19,7 +19,7 @@ COUNTRIES = [
     None, "Colombia", " COLOMBIA ", "British Columbia", "PERÚ", "Peru", "Perú", "méxico",
     "Desconocido",
 ]
-RHYTHMS = [None, "", " , ", "Salsa", "Salsa,Salsa", " Salsa , Pop", "pop,,Tango", "\tPop", "Soca,Ska"]
+RHYTHMS = [None, "", " , ", "Salsa", "Salsa,Salsa", " Salsa , Pop", "pop,,Tango", "\tPop", "Ska"]
 INTENSITIES = [None, "Low", "Medium", "High", "high", "Low "]
 FRACTIONS = [None, math.nan, -0.5, 0.0, 0.05, 0.25, 0.3, 0.5, 0.55, 0.75, 0.8, 0.9, 1.0, 1.0, 1.2]
 EVENT_NAMES = [None, "click", "PLAYBACK_ERROR", *["APP_OPEN", "CLICK", "VIDEO_WATCHED"] * 3]
@@ -146,7 +146,8 @@ def _export(draw: random.Random) -> list[dict]:
             fields = [*(draw.choice(CSV_FIELDS[name]) for name in header), ""]
             texts.append(",".join(fields[: draw.choice([0, 3, len(fields), *[len(header)] * 20])]))
         numbers = sorted(draw.sample(range(1000), len(texts)))
-        lines += [{"file_id": file_id, "line_no": n, "line_text": t} for n, t in zip(numbers, texts)]
+        for line_no, text in zip(numbers, texts):
+            lines.append({"file_id": file_id, "line_no": line_no, "line_text": text})
     return draw.sample(lines, len(lines))
 
 

@@ -12,10 +12,10 @@ def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
-@pytest.mark.parametrize("arguments", [["nonsense", "data"], ["daily_stats", "data", "--output", "x"]])
+@pytest.mark.parametrize("arguments", ["nonsense data", "daily_stats data --output x"])
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
-        main(["run", *arguments])
+        main(["run", *arguments.split()])
 
 
 def test_a_result_can_be_saved_as_csv(spark, awkward_dir, output):
@@ -23,6 +23,12 @@ def test_a_result_can_be_saved_as_csv(spark, awkward_dir, output):
     assert csv_scan(spark, output).where("place = 1").first().video_name == "Warm-up"
 
 
+def test_any_csv_file_can_be_profiled(spark, tmp_path, capsys):
+    (tmp_path / "hours.csv").write_text("HOUR\n8\nNA\n")
+    main(["profile", str(tmp_path / "hours.csv")])
+    assert "|1|HOUR|double|1|50.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_dashboard_takes_its_periods(spark, awkward_dir, output, capsys):
     periods = "--baseline 2020-01-01 2020-01-31 --current 2025-01-01 2025-01-31".split()
     main(["dashboard", awkward_dir, output, *periods, "--rows", "0"])

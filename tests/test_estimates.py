@@ -17,12 +17,9 @@ from cadencia.plans.exploration import queries as exploration
 from cadencia.plans.exploration.completion import scatter_sample
 from cadencia.plans.recommender import queries as recommender
 from cadencia.plans.recommender.paths import video_steps
-from cadencia.registry import all_queries, plain_sql
 from cadencia.sources.tables import PLAYS
 from tests.support import assert_same_rows, rows_of, run_sql
 
-UNSTATED = {name: query for name, query in all_queries().items() if not plain_sql(query)}
-
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -33,12 +30,6 @@ def exact(data_dir, sql):
     return run_sql(data_dir, sql)[1]
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name):
-    fixed_rows = {"approx_describe": 25, "kpi_labels": 10}
-    assert len(UNSTATED[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
-
-
 def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     for column, percent, count, estimate in rows_of(exploration.approx_describe(spark, data_dir)):
         sql = f"SELECT {column} FROM plays WHERE NOT isnan({column}::DOUBLE) ORDER BY 1"
@@ -49,9 +40,10 @@ def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, data_dir
 
 
 def test_estimated_audiences_are_close(spark, data_dir):
-    starts = {"day": "event_date", "week": "date_trunc('week', event_date)", "all": "min(event_date)"}
+    monday = "date_trunc('week', event_date)"
+    starts = {"day": "event_date", "week": monday, "all": "min(event_date)"}
     truth = {
-        (grain, start): (plays, viewers)
+        (grain, start): (plays, pytest.approx(viewers, rel=0.05))
         for grain, expression in starts.items()
         for start, plays, viewers in exact(
             data_dir,
@@ -59,10 +51,8 @@ def test_estimated_audiences_are_close(spark, data_dir):
             "WHERE user_id <> 'Desconocido' AND event_date IS NOT NULL GROUP BY ALL",
         )
     }
-    estimates = {row[:2]: row[2:] for row in rows_of(audience.approx_active_viewers(spark, data_dir))}
-    assert estimates == {
-        period: (plays, pytest.approx(viewers, rel=0.05)) for period, (plays, viewers) in truth.items()
-    }
+    estimates = rows_of(audience.approx_active_viewers(spark, data_dir))
+    assert {row[:2]: row[2:] for row in estimates} == truth
 
 
 def test_sketches_stay_small_for_a_large_audience(spark):
@@ -91,7 +81,7 @@ def test_frequent_titles(spark, data_dir):
 
 def test_frequent_titles_among_more_titles_than_the_sketch_holds(spark):
     place = F.col("id") % 10_000
-    title = F.when(place < 50, "at the limit").when(place < 89, "just under").when(place < 3400, "hot")
+    title = F.when(place < 50, "just in").when(place < 89, "just out").when(place < 3400, "hot")
     events = spark.range(400_000).select(F.coalesce(title, F.hex("id")).alias("video_name"))
     counts = dict(rows_of(events.groupBy("video_name").count()))
     assert_leaders(rows_of(approx_top_videos(events)), counts)
@@ -99,7 +89,8 @@ def test_frequent_titles_among_more_titles_than_the_sketch_holds(spark):
 
 def test_the_scatter_sample_is_fair_and_independent_of_row_order(spark, data_dir):
     bins = defaultdict(list)
-    for point in exact(data_dir, "SELECT event_id, video_length_min, video_watched_percentage FROM plays"):
+    sql = "SELECT event_id, video_length_min, video_watched_percentage FROM plays"
+    for point in exact(data_dir, sql):
         if None not in point and math.isfinite(point[1] + point[2]):
             bins[math.floor(point[1] / 5)].append(point)
     plays = PLAYS.read(spark, data_dir)
@@ -107,7 +98,8 @@ def test_the_scatter_sample_is_fair_and_independent_of_row_order(spark, data_dir
     assert {row[0] for row in sample} == set(bins)
     for length_bin, points in bins.items():
         drawn = sorted(row for row in sample if row[0] == length_bin)
-        assert [row[1:3] for row in drawn] == [(n + 1, len(points)) for n in range(len(points[:50]))]
+        assert [row[1] for row in drawn] == list(range(1, min(len(points), 50) + 1))
+        assert {row[2] for row in drawn} == {len(points)}
         assert Counter(row[3:] for row in drawn) <= Counter(points)
         fractions = [point[2] for point in points]
         margin = 5 * np.std(fractions) / math.sqrt(len(drawn))

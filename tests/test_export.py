@@ -69,16 +69,18 @@ def test_compressed_files_with_a_byte_order_mark_and_windows_line_ends(spark, tm
     text = "﻿EVENT_HOUR,VIDEO_RATING,USER_ID\r\n8,1,ana\r\n9,,7\r\n"
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(text.encode()))
     columns = infer_export_schema(read_export(spark, str(tmp_path))).drop("file_id")
-    assert_same_rows(
-        rows_of(columns),
-        [(1, "EVENT_HOUR", "bigint", 2), (2, "VIDEO_RATING", "double", 1), (3, "USER_ID", "string", 2)],
-    )
+    assert sorted(rows_of(columns)) == [
+        (1, "EVENT_HOUR", "bigint", 2),
+        (2, "VIDEO_RATING", "double", 1),
+        (3, "USER_ID", "string", 2),
+    ]
 
 
 def test_titles_survive_the_extract(spark, output):
     titles = ['Pop, "Live"', "Back\\", '\\"', " padded ", "#1 🎵", '"', "two\nlines"]
     play = {"user_country": "PERÚ", "video_watched_percentage": 0.8}
-    extract_completed_plays(frame(spark, PLAYS, [{**play, "video_name": t} for t in titles]), output)
+    plays = frame(spark, PLAYS, [{**play, "video_name": title} for title in titles])
+    extract_completed_plays(plays, output)
     read_back = []
     for path in Path(output).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:

@@ -18,7 +18,8 @@ def apply(spark, function, values, kind):
 
 
 def check(spark, function, kind, cases):
-    assert apply(spark, function, [given for given, _ in cases], kind) == [want for _, want in cases]
+    given, expected = zip(*cases)
+    assert apply(spark, function, given, kind) == list(expected)
 
 
 def test_completion_buckets_include_their_lower_edge_only(spark):
@@ -49,7 +50,9 @@ def test_engagement_buckets_leave_no_gaps(spark):
 
 
 def test_age_bands(spark):
-    cases = [(17, None), (18, "18-24 Años"), (34, "25-34 Años"), (35, "35-49 Años"), (50, "50+ Años")]
+    cases = [
+        (17, None), (18, "18-24 Años"), (34, "25-34 Años"), (35, "35-49 Años"), (50, "50+ Años"),
+    ]
     check(spark, buckets.age_band, "int", cases)
 
 

@@ -22,7 +22,14 @@ from cadencia.sources.tables import (
     VIDEO_CATALOG,
     SchemaMismatch,
 )
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, rows_of, stopping_after
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    stopping_after,
+)
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -40,10 +47,12 @@ def test_cleaning_names_every_schema_problem(spark, awkward_dir, output):
 
 def test_every_play_either_passes_or_is_quarantined(spark, awkward_dir, output):
     queries.play_quality_checks(spark, awkward_dir, output)
-    passed, quarantine = map(OutputFolder(spark, output).read, ("passed", "quarantine"))
-    plays, stored = PLAYS.read(spark, awkward_dir), passed.union(quarantine.drop("broken_rules"))
+    checked = OutputFolder(spark, output).read("checked_plays")
+    passed, quarantine = (checked.where(F.col("outcome") == x) for x in ("passed", "quarantine"))
+    plays = PLAYS.read(spark, awkward_dir)
+    stored = passed.union(quarantine).select(*plays.columns)
     assert plays.exceptAll(stored).isEmpty() and stored.exceptAll(plays).isEmpty()
-    assert not passed.isEmpty()
+    assert rows_of(passed.select("broken_rules").distinct()) == [([],)]
     undated = F.array_contains("broken_rules", "missing_date")
     assert quarantine.where(undated != F.col("event_date").isNull()).isEmpty()
 

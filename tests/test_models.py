@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadencia.periods import FIRST_CHURN_PERIOD, HOLDOUT_START
 from cadencia.plans.models import queries
+from cadencia.plans.models.backtest import discoveries, score_lists
 from cadencia.plans.models.churn import churn_model
 from cadencia.plans.models.churn_effect import recommender_churn_effect
 from cadencia.plans.models.clicks import click_model
@@ -27,7 +28,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def auc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def usable_plays(spark, data_dir):
@@ -54,7 +56,8 @@ def test_churn_model_ranks_churners_first(spark, sample_dir):
 def test_churn_model_ignores_the_period_it_predicts(spark, awkward_dir, output):
     plays = PLAYS.read(spark, awkward_dir)
     known_so_far = plays.where(F.col("event_date") <= FIRST_CHURN_PERIOD.following().last)
-    assert_same_probabilities(*[churn_model(p, output).drop("churned") for p in (plays, known_so_far)])
+    scores = [churn_model(rows, output).drop("churned") for rows in (plays, known_so_far)]
+    assert_same_probabilities(*scores)
 
 
 @pytest.mark.parametrize(
@@ -108,22 +111,40 @@ def test_recommendations_beat_popularity_on_held_out_plays(spark, sample_dir):
         played = lists.join(plays.where(held_out()), ["user_id", "video_name"], "left_semi")
         return played.select("user_id").distinct().count()
 
-    popular = popular_unseen_videos(plays.where(~held_out()), k=10)
-    assert hits(queries.recommend_videos(spark, sample_dir)) >= 1.4 * hits(popular)
+    popularity = hits(popular_unseen_videos(plays.where(~held_out()), k=10))
+    tastes = hits(queries.recommend_videos(spark, sample_dir))
+    assert tastes >= 1.4 * popularity
+    backtest = queries.recommender_backtest(spark, sample_dir).orderBy("recommender").collect()
+    assert [row.hit_rate * row.viewers for row in backtest] == pytest.approx([popularity, tastes])
+
+
+def test_backtest_counts_only_what_could_have_been_recommended(spark):
+    def plays(*pairs):
+        return frame(spark, PLAYS, [{"user_id": u, "video_name": v} for u, v in pairs])
+
+    earlier = plays(("ana", "a"), ("luz", "b"), ("luz", "c"), (None, "d"))
+    repeats_and_newcomers = [("ana", "a"), ("ana", "d"), ("sol", "a"), ("ana", None)]
+    later = plays(("ana", "b"), ("ana", "b"), ("ana", "c"), ("luz", "a"), *repeats_and_newcomers)
+    columns = ["user_id", "place", "video_name"]
+    listed = spark.createDataFrame([("ana", 1, "d"), ("ana", 2, "c")], columns)
+    scores = score_lists({"by hand": listed}, discoveries(earlier, later))
+    assert rows_of(scores) == [("by hand", 2, 0.5, 0.25, 0.25, 2)]
 
 
 def test_recommendations_equal_scoring_every_title_for_every_viewer(spark, output):
     draw = random.Random(3)
-    rhythm_of = {f"Class {n}": draw.choice(["Salsa", "Salsa", "Pop", "Ska", None]) for n in range(70)}
+    rhythms = draw.choices(["Salsa", "Salsa", "Pop", "Ska", None], k=70)
+    rhythm_of = {f"Class {n}": rhythm for n, rhythm in enumerate(rhythms)}
     sizes = [70, 66, *[draw.randint(1, 25) for _ in range(60)]]
     seen = {f"u{n}": draw.sample(list(rhythm_of), size) for n, size in enumerate(sizes)}
     plays = [
-        {"user_id": u, "video_name": v, "class_rhythms": rhythm_of[v], "event_date": date(2025, 1, 6)}
+        {"user_id": u, "video_name": v, "class_rhythms": rhythm_of[v], "event_date": HISTORY.first}
         for u, titles in seen.items()
         for v in [*titles, titles[0]]
     ]
-    ignored = [{"user_id": None}, {"video_name": None}, {"user_id": "u9", "event_date": HOLDOUT_START}]
-    lists = recommend_videos(frame(spark, PLAYS, plays + [plays[0] | odd for odd in ignored]), output)
+    too_late = {"user_id": "u9", "event_date": HOLDOUT_START}
+    ignored = [plays[0] | odd for odd in ({"user_id": None}, {"video_name": None}, too_late)]
+    lists = recommend_videos(frame(spark, PLAYS, plays + ignored), output)
 
     audience = Counter(title for titles in seen.values() for title in titles)
     rhythm_audience = Counter(rhythm_of[title] for title in audience.elements())
@@ -135,7 +156,8 @@ def test_recommendations_equal_scoring_every_title_for_every_viewer(spark, outpu
         for title in titles:
             taste[rhythm_of[title]] += 1 - audience[title] / len(seen)
         scores = {
-            title: audience[title] * (taste[rhythm] / rhythm_audience[rhythm] + PRIOR / audience.total())
+            title: taste[rhythm] * audience[title] / rhythm_audience[rhythm]
+            + PRIOR * audience[title] / audience.total()
             for title, rhythm in rhythm_of.items()
             if title not in titles
         }
@@ -146,7 +168,8 @@ def test_recommendations_equal_scoring_every_title_for_every_viewer(spark, outpu
 
 def test_segments_explain_most_of_the_spread(spark, sample_dir, output):
     viewers = queries.viewer_segments(spark, sample_dir, output).toPandas()
-    axes = [np.log(viewers.plays), np.log1p(viewers.active_days), viewers.mean_watched, viewers.high_share]
+    activity = [np.log(viewers.plays), np.log1p(viewers.active_days)]
+    axes = [*activity, viewers.mean_watched, viewers.high_share]
     points = pd.concat([(axis - axis.mean()) / axis.std(ddof=0) for axis in axes], axis=1)
     centres = points.groupby(viewers.segment).transform("mean")
     assert ((points - centres) ** 2).to_numpy().sum() <= 0.4 * (points**2).to_numpy().sum()
@@ -171,7 +194,8 @@ def test_fewer_kinds_of_viewer_than_segments(spark, output):
 
 def test_forecast_beats_repeating_last_week(spark, sample_dir):
     plays = PLAYS.read(spark, sample_dir)
-    last_week = plays.groupBy("user_country", F.date_add("event_date", 7).alias("event_date")).count()
+    a_week_on = F.date_add("event_date", 7).alias("event_date")
+    last_week = plays.groupBy("user_country", a_week_on).count()
     forecast = queries.daily_plays_forecast(spark, sample_dir)
     days = forecast.join(last_week, ["user_country", "event_date"], "left").fillna(0).toPandas()
     naive_error = (days.actual_plays - days["count"]).abs().mean()
@@ -180,9 +204,9 @@ def test_forecast_beats_repeating_last_week(spark, sample_dir):
 
 def test_forecast_continues_a_steady_weekly_pattern(spark):
     days = [HISTORY.first + timedelta(days=n) for n in range(HISTORY.days)]
-    plays = [{"user_country": "Perú", "event_date": day} for day in days for _ in range(day.weekday())]
-    later = [{"user_country": c, "event_date": date(2025, 3, 25)} for c in ("Perú", "new", None)] * 9
-    forecast = daily_plays_forecast(frame(spark, PLAYS, plays + later)).orderBy("event_date").collect()
+    plays = [{"user_country": "Perú", "event_date": d} for d in days for _ in range(d.weekday())]
+    later = [{"user_country": c, "event_date": date(2025, 3, 25)} for c in ("Perú", "new", None)]
+    forecast = sorted(daily_plays_forecast(frame(spark, PLAYS, plays + later * 9)).collect())
     assert [day.actual_plays for day in forecast] == [9, 0, 0, 0, 0, 0, 0]
     assert [day.forecast_plays for day in forecast] == pytest.approx([1, 2, 3, 4, 5, 6, 0])
 
@@ -209,4 +233,4 @@ def test_churn_effect_separates_following_from_being_keen(spark):
     assert overall.effect_error < 1.5
     assert overall.effect_points == pytest.approx(-10, abs=3 * overall.effect_error)
     truly_explained = 10 * overall.current_followers / overall.current_viewers
-    assert overall.explained_points == pytest.approx(truly_explained, abs=3 * overall.explained_error)
+    assert abs(overall.explained_points - truly_explained) <= 3 * overall.explained_error

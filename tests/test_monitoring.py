@@ -17,9 +17,9 @@ def test_only_the_shifted_column_drifts(spark):
         spark,
         PLAYS,
         [
-            {"event_date": period.last, "video_watched_percentage": share, "video_length_min": length}
+            {"event_date": period.last, "video_watched_percentage": share, "video_length_min": size}
             for period, points in ((LAUNCH.baseline, before), (LAUNCH.current, after))
-            for share, length in points
+            for share, size in points
         ],
     )
     alerts = {row.column_name: (row.psi, row.alert) for row in drift_alert(plays).collect()}

@@ -176,7 +176,8 @@ def test_components_span_long_chains_and_hubs(table, draw):
     hub = [(1999, leaf) for leaf in range(1000, 1200)]
     links = [*zip(chain, chain[1:]), *hub, *hub[:5], (5000, 5000), (None, 6000)]
     expected = [(node, 0) for node in chain] + [(node, 1000) for node in (1999, *range(1000, 1200))]
-    assert_same_rows(rows_of(connected_components(table(links, "a int, b int"), "a", "b")), expected)
+    components = connected_components(table(links, "a int, b int"), "a", "b")
+    assert_same_rows(rows_of(components), expected)
 
 
 @pytest.mark.parametrize("shape", ["random", "traps"])
@@ -189,7 +190,8 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(table, draw, sh
     counts = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes])
     moves = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.ones(len(nodes)))
-    edges = table([(*edge, w) for edge, w in weights.items()], "source int, target int, weight long")
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = table(rows, "source int, target int, weight long")
     found, weights_in, scores = zip(*sorted(rows_of(page_rank(edges))))
     assert list(found) == nodes
     assert list(weights_in) == counts.sum(axis=0).tolist()
@@ -214,7 +216,10 @@ def test_co_occurrences_across_tiles(table, draw):
 def test_frequent_itemsets_of_every_size(table, draw):
     sets = baskets(draw, 120, 10, 8)
     subsets = Counter(
-        subset for items in sets for size in range(2, 9) for subset in combinations(sorted(items), size)
+        subset
+        for items in sets
+        for size in range(2, 9)
+        for subset in combinations(sorted(items), size)
     )
     expected = [(list(subset), n) for subset, n in subsets.items() if n >= 6]
     assert max(len(subset) for subset, _ in expected) >= 5

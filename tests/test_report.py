@@ -58,7 +58,7 @@ def test_the_unreadable_record_is_set_aside(report):
 
 def test_profiles_describe_the_data_before_filling(report):
     types = dict(rows_of(report.read("column_types").select("column_name", "data_type")))
-    assert (types["event_date"], types["event_hour"], types["user_age"]) == ("date", "int", "string")
+    assert types == types | {"event_date": "date", "event_hour": "int", "user_age": "string"}
     nulls = rows_of(report.read("null_counts").orderBy("place").select("column_name", "null_count"))
     assert nulls[:5] == [
         ("user_age", 9), ("video_rating", 6), ("user_class_per_week_goal", 3), ("user_id", 2),
@@ -134,9 +134,9 @@ def test_charts(report):
 
     pop = 'Pop, "Live"'
     by_plays = [("Salsa", "4"), ("Bachata", "2"), (pop, "2"), ("Cumbia", "1"), ("Desconocido", "1")]
-    by_minutes = [(pop, "68"), ("Salsa", "27"), ("Bachata", "17"), ("Desconocido", "6"), ("Cumbia", "0")]
+    by_minutes = [(pop, "68"), ("Salsa", "27"), ("Bachata", "17"), ("Desconocido", "6")]
     assert chart("top_videos_by_plays") == by_plays
-    assert chart("top_videos_by_minutes") == by_minutes
+    assert chart("top_videos_by_minutes") == [*by_minutes, ("Cumbia", "0")]
     assert report.read("length_vs_completion").count() == 9
 
 

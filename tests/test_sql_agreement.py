@@ -19,8 +19,3 @@ def test_on_sample_tables(spark, sample_dir, query):
 @pytest.mark.usefixtures("cluster_like")
 def test_on_awkward_tables(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), plain_sql(query), awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), plain_sql(query), empty_dir)

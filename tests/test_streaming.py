@@ -13,7 +13,14 @@ from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming import queries, sink
 from cadencia.streaming.export import read_load_log, start_export_ingest
 from cadencia.streaming.plays import start_viewer_totals
-from tests.support import Stopped, add_file, assert_matches_sql, assert_same_rows, rows_of, stopping_after
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    stopping_after,
+)
 
 LIVE_TABLES = {
     "daily_event_counts": queries.stream_daily_event_counts,
@@ -26,7 +33,7 @@ LIVE_TABLES = {
 
 
 @pytest.mark.parametrize("table", LIVE_TABLES)
-def test_shuffled_arrivals_with_a_crash_in_between(spark, awkward_rows, awkward_dir, tmp_path, table):
+def test_shuffled_arrivals_with_a_crash(spark, awkward_rows, awkward_dir, tmp_path, table):
     query, data, output = LIVE_TABLES[table], tmp_path / "data", str(tmp_path / "output")
     if table == "daily_drift":
         queries.store_drift_baseline(PLAYS.read(spark, awkward_dir), output)
@@ -102,5 +109,6 @@ def test_landed_files_are_loaded_once(spark, tmp_path, output):
         [(1, 2, 2, date(2025, 1, 2), date(2025, 1, 6)), (2, 0, 0, None, None)],
     )
     folder = OutputFolder(spark, output)
-    assert_same_rows(rows_of(folder.read("plays").select("line_no", "user_id")), [(2, "ana"), (4, "luz")])
+    plays = folder.read("plays").select("line_no", "user_id")
+    assert_same_rows(rows_of(plays), [(2, "ana"), (4, "luz")])
     assert_same_rows(rows_of(folder.read("quarantine").select("line_no")), [(3,), (5,)])
