@@ -107,10 +107,13 @@ def first_event_after(
     Probes and events are sorted together, so they are never multiplied into pairs.
     """
     event = F.struct(event_time, *events.drop(*keys, event_time).columns)
-    slotted_events = events.withColumn("slot", time_slot(event_time, reach)).select(
-        *keys, "slot", F.col(event_time).alias("_at"), event.alias("match")
+    # Copies share a slot, so they are merged first.
+    slotted_events = (
+        events.distinct()
+        .withColumn("slot", time_slot(event_time, reach))
+        .select(*keys, "slot", F.col(event_time).alias("_at"), event.alias("match"))
     )
-    slotted_probes = in_reachable_slots(probes, probe_time, reach).withColumn(
+    slotted_probes = in_reachable_slots(probes.distinct(), probe_time, reach).withColumn(
         "_at", F.col(probe_time)
     )
     from_then_on = (

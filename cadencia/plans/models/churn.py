@@ -51,7 +51,7 @@ def with_churned(viewers: DataFrame, plays: DataFrame, period: Period) -> DataFr
 def train_churn_model(plays: DataFrame, period: Period, model_dir: str) -> None:
     """Learn who of the period's viewers stayed away in the next period, and save the weights."""
     examples = with_churned(viewer_behaviour(plays, period), plays, period)
-    model = LinearModel.fit_logistic(examples, behaviour_features(), F.col("churned"))
+    model = LinearModel.fit(examples, behaviour_features(), F.col("churned"), "binomial")
     publish_table(model.to_table(plays.sparkSession), model_dir, "weights")
 
 

@@ -82,8 +82,8 @@ def _prevented_churn(viewers: DataFrame) -> Column:
         "saw_lists": F.col("lists") > 0,
     }
     followed, churned = F.col("followed"), F.col("churned")
-    following = LinearModel.fit_logistic(viewers, features, followed)
-    churning = LinearModel.fit_logistic(viewers.where(~followed), features, churned)
+    following = LinearModel.fit(viewers, features, followed, "binomial")
+    churning = LinearModel.fit(viewers.where(~followed), features, churned, "binomial")
     shortfall = churning.probability(features) - churned.cast("int")
     odds = F.least(F.exp(following.value(features)), F.lit(LARGEST_WEIGHT))
     # Where like non-followers also fall short of the churn model, that is the model's error.

@@ -45,7 +45,7 @@ def train_click_model(recommendations: DataFrame, model_dir: str) -> None:
     with persisted(examples), OutputFolder(spark, model_dir).replace() as draft:
         save_track_records(examples, PRIORS, draft)
         described = with_track_records(examples, PRIORS, draft, leave_out_own=True)
-        model = LinearModel.fit_logistic(described, _features(), clicked)
+        model = LinearModel.fit(described, _features(), clicked, "binomial")
         draft.write("weights", model.to_table(spark))
 
 

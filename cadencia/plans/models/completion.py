@@ -24,13 +24,18 @@ RECENT_DAYS = 28
 LONGEST_CLASS_MINUTES = 240
 
 
-def _usable(plays: DataFrame) -> DataFrame:
+def _attributable(plays: DataFrame) -> DataFrame:
+    """Dated plays of a title by a known viewer. Implausible fractions and lengths become null."""
     fraction, length = F.col("video_watched_percentage"), F.col("video_length_min")
-    plausible_length = F.when((length > 0) & (length <= LONGEST_CLASS_MINUTES), length)
     return (
-        plays.where(by_known_viewer() & fraction.between(0, 1))
+        plays.where(by_known_viewer())
         .dropna(subset=["event_date", "video_name"])
-        .select(*PRIORS, "event_date", fraction.alias("fraction"), plausible_length.alias("length"))
+        .select(
+            *PRIORS,
+            "event_date",
+            F.when(fraction.between(0, 1), fraction).alias("fraction"),
+            F.when((length > 0) & (length <= LONGEST_CLASS_MINUTES), length).alias("length"),
+        )
     )
 
 
@@ -46,7 +51,7 @@ def _features() -> Features:
 
 def train_completion_model(plays: DataFrame, model_dir: str) -> None:
     """Learn from the plays with a fraction from 0 to 1, and save the records and weights."""
-    spark, usable = plays.sparkSession, _usable(plays)
+    spark, usable = plays.sparkSession, _attributable(plays).dropna(subset=["fraction"])
     age_in_days = F.datediff(overall(usable, F.max("event_date")), "event_date")
     examples = with_surplus(usable, F.col("fraction")).withColumn(
         "recent", age_in_days < RECENT_DAYS
@@ -54,7 +59,7 @@ def train_completion_model(plays: DataFrame, model_dir: str) -> None:
     with persisted(examples), OutputFolder(spark, model_dir).replace() as draft:
         save_track_records(examples, PRIORS, draft)
         described = with_track_records(examples, PRIORS, draft, leave_out_own=True)
-        model = LinearModel.fit_least_squares(described, _features(), F.col("fraction"))
+        model = LinearModel.fit(described, _features(), F.col("fraction"), "gaussian")
         draft.write("weights", model.to_table(spark))
 
 
@@ -73,12 +78,13 @@ def completion_model(
     """Train on the plays before `holdout_start`, and predict each later viewer and title pair."""
     train_completion_model(plays.where(F.col("event_date") < holdout_start), model_dir)
     pairs = (
-        _usable(plays.where(F.col("event_date") >= holdout_start))
+        _attributable(plays.where(F.col("event_date") >= holdout_start))
         .groupBy("user_id", "video_name")
         .agg(
-            F.count("*").alias("test_plays"),
+            F.count("fraction").alias("test_plays"),
             F.avg("fraction").alias("actual_fraction"),
             F.avg("length").alias("length"),
         )
+        .where(F.col("test_plays") > 0)
     )
     return predict_completion(pairs, model_dir).drop("length")

@@ -1,11 +1,12 @@
 """Linear models that MLlib fits, a table stores, and a plain column expression applies."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ INTERCEPT = "(intercept)"
 RIDGE = 1e-4
 
 Features = Mapping[str, Column]
+Family = Literal["binomial", "gaussian"]
 
 
 @dataclass(frozen=True)
@@ -27,28 +29,20 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit_logistic(cls, rows: DataFrame, features: Features, label: Column) -> "LinearModel":
-        estimator = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-5)
-        return cls._fit(estimator, rows, features, label)
-
-    @classmethod
-    def fit_least_squares(cls, rows: DataFrame, features: Features, label: Column) -> "LinearModel":
-        return cls._fit(LinearRegression(solver="normal", regParam=RIDGE), rows, features, label)
-
-    @classmethod
-    def _fit(
-        cls,
-        estimator: LogisticRegression | LinearRegression,
-        rows: DataFrame,
-        features: Features,
-        label: Column,
+    def fit(
+        cls, rows: DataFrame, features: Features, label: Column, family: Family
     ) -> "LinearModel":
+        """Fit a logistic ('binomial') or least-squares ('gaussian') model in a few passes.
+
+        Without examples, or with only one outcome among them, the model is a constant.
+        """
         vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
         examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))
         with persisted(examples):
-            if examples.isEmpty():
-                return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
-            fitted = estimator.fit(examples)
+            lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+            if lowest == highest:
+                return cls({INTERCEPT: _constant(lowest, family), **dict.fromkeys(features, 0.0)})
+            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(examples)
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         return cls(dict(zip([INTERCEPT, *features], weights)))
 
@@ -66,3 +60,12 @@ class LinearModel:
 
     def probability(self, features: Features) -> Column:
         return 1 / (1 + F.exp(-self.value(features)))
+
+
+def _constant(outcome: float | None, family: Family) -> float:
+    """The intercept that always predicts the given outcome."""
+    if outcome is None:
+        return 0.0
+    if family == "binomial":
+        return math.inf if outcome else -math.inf
+    return outcome

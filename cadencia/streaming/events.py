@@ -10,6 +10,7 @@ from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
 from cadencia.operators.sequences import activity_slots, merge_slots
 from cadencia.sources.output import Draft
+from cadencia.streaming.copies import drop_copies
 from cadencia.streaming.sink import start_stream, start_upserts
 
 # A longer silence than this ends an app session.
@@ -21,17 +22,12 @@ def start_daily_event_counts(
 ) -> StreamingQuery:
     """Maintain `daily_event_counts`: distinct events per day and name, so re-sends count once."""
     keys = ["event_day", "event_name"]
-    counts = (
-        app_events.where(F.col("event_ts").isNotNull())
-        .select(
-            calendar_date("event_ts").alias("event_day"),
-            or_unknown("event_name").alias("event_name"),
-            "event_id",
-        )
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("events"))
+    events = app_events.where(F.col("event_ts").isNotNull()).select(
+        calendar_date("event_ts").alias("event_day"),
+        or_unknown("event_name").alias("event_name"),
+        "event_id",
     )
+    counts = drop_copies(events).groupBy(*keys).agg(F.count("*").alias("events"))
     return start_upserts(counts, output, "daily_event_counts", keys, interval)
 
 

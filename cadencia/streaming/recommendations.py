@@ -13,6 +13,7 @@ from cadencia.operators.sequences import in_reachable_slots
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.recommender.evaluation import ATTRIBUTION_WINDOW
 from cadencia.sources.output import Draft
+from cadencia.streaming.copies import drop_copies
 from cadencia.streaming.sink import start_stream, start_upserts
 
 
@@ -25,10 +26,9 @@ def start_sliding_ctr(
     target: float = CTR_TARGET,
 ) -> StreamingQuery:
     """Maintain `sliding_ctr`: each version's click-through over moving spans of time."""
+    timed = recommendations.where(F.col("shown_at").isNotNull())
     rates = (
-        recommendations.where(F.col("shown_at").isNotNull())
-        .select("impression_id", "shown_at", "model_version", "clicked")
-        .dropDuplicates(["impression_id"])
+        drop_copies(timed.select("impression_id", "shown_at", "model_version", "clicked"))
         .groupBy(F.window("shown_at", span, slide), or_unknown("model_version").alias("version"))
         .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
         .select(
@@ -56,22 +56,13 @@ def start_click_to_play(
     join key, so a row meets only the nearby part of a busy viewer's history.
     """
     keys = ["user_id", "video_name"]
-    clicks = (
-        recommendations.where(F.col("clicked") & by_known_viewer())
-        .select("impression_id", "shown_at", *keys)
-        .dropna()
-        .dropDuplicates(["impression_id"])
-    )
-    starts = (
-        plays.where(by_known_viewer())
-        .select("event_id", "event_ts", *keys)
-        .dropna()
-        .dropDuplicates()
-        .withColumn("slot", time_slot("event_ts", window))
-    )
+    clicks = recommendations.where(F.col("clicked") & by_known_viewer())
+    clicks = drop_copies(clicks.select("impression_id", "shown_at", *keys).dropna())
+    starts = plays.where(by_known_viewer())
+    starts = drop_copies(starts.select("event_id", "event_ts", *keys).dropna())
     matches = (
         in_reachable_slots(clicks, "shown_at", window)
-        .join(starts, [*keys, "slot"])
+        .join(starts.withColumn("slot", time_slot("event_ts", window)), [*keys, "slot"])
         .where(F.col("event_ts").between(F.col("shown_at"), F.col("shown_at") + F.lit(window)))
         .select("impression_id", "event_id", "event_ts", "shown_at", *keys)
     )

@@ -12,9 +12,18 @@ from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
 
+USING_ARROW = (
+    "similar_videos",
+    "co_watched_video_sets",
+    "stream_daily_event_counts",
+    "stream_sliding_ctr",
+    "stream_click_to_play",
+)
+
 
 def plan_of(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    execution = df._jdf.queryExecution()
+    return (execution.analyzed() if df.isStreaming else execution.executedPlan()).toString()
 
 
 @pytest.fixture(scope="module", params=QUERIES)
@@ -33,6 +42,7 @@ def empty_run(request, spark, empty_dir):
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch.object(DataFrame, "checkpoint", recording(DataFrame.checkpoint)),
         patch.object(DataFrame, "write", property(recording(DataFrame.write.fget))),
+        patch.object(DataFrame, "writeStream", property(recording(DataFrame.writeStream.fget))),
     ):
         result = QUERIES[request.param](spark, empty_dir)
         plans.append(plan_of(result))
@@ -51,10 +61,9 @@ def test_no_cross_join_and_no_forced_broadcast(empty_run):
     assert not re.search("CartesianProduct|Broadcast", empty_run.plans)
 
 
-def test_only_pair_counting_leaves_the_jvm(empty_run):
-    counts_pairs = empty_run.name in ("similar_videos", "co_watched_video_sets")
+def test_rows_leave_the_jvm_only_to_count_pairs_or_thin_out_copies(empty_run):
     in_python = set(re.findall(r"\w*(?:EvalPython|InPandas|InArrow)", empty_run.plans))
-    assert in_python == ({"MapInArrow"} if counts_pairs else set())
+    assert in_python == ({"MapInArrow"} if empty_run.name in USING_ARROW else set())
 
 
 @pytest.fixture
