@@ -1,8 +1,8 @@
 """Daily statistics that are kept current delivery by delivery.
 
-Distinct viewers cannot be added up, so the output folder remembers who was seen on which day
-in `seen_viewers`. A delivery adds only the pairs that are new, and rewrites in `daily_totals`
-only the days it touches. Both tables and the delivery's name are committed together.
+Distinct viewers cannot be added up, so each delivery is first reduced to one row per day and
+viewer and appended to `viewer_days`. The days it touches are then worked out again from that
+table and upserted into `daily_stats`. Both tables and the delivery's name are committed together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,64 +10,57 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
-from cadencia.functions.numbers import sum_or_zero
 from cadencia.functions.plays import watched_fraction
-from cadencia.session import persisted
 from cadencia.sources.output import OutputFolder
 
-VIEWER_DAY = ["event_date", "user_id"]
-TOTALS = ("viewers", "plays", "watched_sum", "watched_count", "deliveries")
-
 
 def load_delivery(plays: DataFrame, delivery: str, output: str) -> bool:
     """Add one named delivery to the statistics. False if it was loaded before."""
-    folder = OutputFolder(plays.sparkSession, output)
-    loaded = folder.labels()
-    if f"delivery {delivery}" in loaded:
+    folder, label = OutputFolder(plays.sparkSession, output), f"delivery {delivery}"
+    if label in folder.labels():
         return False
-    per_viewer = (
+    with folder.update(label) as draft:
+        added = draft.write("viewer_days", _viewer_days(plays, delivery))
+        days = [day for (day,) in added.select("event_date").distinct().collect()]
+        touched = draft.read("viewer_days").where(F.col("event_date").isin(days))
+        draft.write("daily_stats", _daily_stats(touched), upsert_by=["event_date"])
+    return True
+
+
+def _viewer_days(plays: DataFrame, delivery: str) -> DataFrame:
+    return (
         plays.where(F.col("event_date").isNotNull())
         .groupBy("event_date", or_unknown("user_id").alias("user_id"))
         .agg(
             F.count("*").alias("plays"),
-            sum_or_zero(watched_fraction()).alias("watched_sum"),
+            F.sum(watched_fraction()).alias("watched_sum"),
             F.count(watched_fraction()).alias("watched_count"),
+            F.lit(delivery).alias("delivery"),
         )
+        # In date order, Parquet statistics let later deliveries skip the days they don't touch.
+        .sortWithinPartitions("event_date")
     )
-    with persisted(per_viewer), folder.update(f"delivery {delivery}") as draft:
-        days = per_viewer.select("event_date").distinct()
-        changes = [per_viewer, days.withColumn("deliveries", F.lit(1))]
-        newly_seen = per_viewer.select(*VIEWER_DAY)
-        if loaded:
-            # As constants, the bounds let the scan skip the files of all other days.
-            first, last = per_viewer.agg(F.min("event_date"), F.max("event_date")).first()
-            seen = folder.read("seen_viewers").where(F.col("event_date").between(first, last))
-            newly_seen = newly_seen.join(seen, VIEWER_DAY, "left_anti")
-            changes.append(folder.read("daily_totals").join(days, "event_date", "left_semi"))
-        newly_seen = draft.write("seen_viewers", newly_seen.sortWithinPartitions("event_date"))
 
-        combined = newly_seen.withColumn("viewers", F.lit(1))
-        for change in changes:
-            combined = combined.unionByName(change, allowMissingColumns=True)
-        totals = combined.groupBy("event_date").agg(*[sum_or_zero(n).alias(n) for n in TOTALS])
-        draft.write("daily_totals", totals, upsert_by=["event_date"])
-    return True
+
+def _daily_stats(viewer_days: DataFrame) -> DataFrame:
+    return viewer_days.groupBy("event_date").agg(
+        F.count_distinct("user_id").alias("total_usuarios"),
+        F.sum("plays").alias("total_reproducciones"),
+        F.try_divide(F.sum("watched_sum"), F.sum("watched_count")).alias("avg_watched_percentage"),
+        F.count_distinct("delivery").cast("int").alias("deliveries"),
+    )
 
 
 def read_daily_stats(spark: SparkSession, output: str) -> DataFrame:
     """The statistics of everything loaded so far."""
-    totals = OutputFolder(spark, output).read("daily_totals")
-    return totals.select(
-        "event_date",
-        F.col("viewers").alias("total_usuarios"),
-        F.col("plays").alias("total_reproducciones"),
-        F.try_divide("watched_sum", "watched_count").alias("avg_watched_percentage"),
-        F.col("deliveries").cast("int"),
-    )
+    return OutputFolder(spark, output).read("daily_stats")
 
 
 def load_monthly_deliveries(plays: DataFrame, output: str) -> DataFrame:
-    """Load each calendar month of arrivals as a delivery, oldest first, skipping finished ones."""
+    """Load each calendar month of arrivals as a delivery, oldest first, skipping finished ones.
+
+    A month is loaded once, so pass only months that are over.
+    """
     month = F.trunc(calendar_date("received_at"), "month")
     months = plays.select(month.alias("start"), F.add_months(month, 1).alias("end")).distinct()
     spans = sorted(months.collect())

@@ -1,17 +1,19 @@
 """Corrections to stored plays, merged as updates, inserts and deletes.
 
-The output folder holds three tables: `plays`; `applied`, the revision in force for each
-revised event; and `set_aside`, revisions of an unknown kind. Remembering what was applied,
-deletes included, lets revisions arrive in any order and any number of times.
+The output folder holds three tables: `plays`, partitioned by week; `applied`, the revision in
+force for each revised event; and `set_aside`, revisions of an unknown kind. Remembering what
+was applied, deletes included, lets revisions arrive in any order and any number of times.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadencia.functions.dates import week_start
+from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import rating, watched_fraction
 from cadencia.operators.joins import lookup_join
 from cadencia.operators.ranking import top_k_per_group
-from cadencia.sources.output import OutputFolder
+from cadencia.sources.output import OutputFolder, Snapshot
 from cadencia.sources.tables import PLAY_REVISIONS
 
 CHANGE_TYPES = ("upsert", "delete")
@@ -26,6 +28,7 @@ def _as_stored(rows: DataFrame, revised: bool) -> DataFrame:
         watched_fraction().alias("video_watched_percentage"),
         rating().alias("video_rating"),
         F.lit(revised).alias("revised"),
+        or_unknown(week_start("event_date"), "undated").alias("week"),
     )
 
 
@@ -34,32 +37,41 @@ def store_plays(plays: DataFrame, output: str) -> None:
     folder = OutputFolder(plays.sparkSession, output)
     if "plays" not in folder.tables():
         with folder.replace("first load") as draft:
-            draft.write("plays", _as_stored(plays, revised=False))
+            draft.write("plays", _as_stored(plays, revised=False), partition_by=["week"])
 
 
 def merge_revisions(revisions: DataFrame, output: str) -> DataFrame:
     """Merge revisions into the stored plays and return the new table.
 
     An event's latest revision wins. It removes all rows of the event and, if it is an upsert,
-    adds one in their place. Readers see the old table until the merge has finished.
+    adds one in their place. Only the weeks that lose or gain a row are rewritten, and readers
+    see the old table until the merge has finished.
     """
-    folder = OutputFolder(revisions.sparkSession, output)
-    known = PLAY_REVISIONS.check(revisions).select(*PLAY_REVISIONS.columns)
-    for table in {"applied", "set_aside"}.intersection(folder.tables()):
-        known = known.unionByName(folder.read(table))
+    revisions = PLAY_REVISIONS.check(revisions).select(*PLAY_REVISIONS.columns)
     applies = F.coalesce(F.col("change_type").isin(*CHANGE_TYPES), F.lit(False))
-    newest_first = [F.desc("revised_at"), F.desc("revision_id")]
-    winners = top_k_per_group(known.where(applies), ["event_id"], newest_first, 1).drop("place")
+    folder = OutputFolder(revisions.sparkSession, output)
     stored = folder.read("plays")
+    with folder.update("merge") as draft:
+        draft.write("set_aside", revisions.where(~applies).distinct(), upsert_by=["revision_id"])
+        winners = _new_winners(revisions.where(applies), folder.snapshot())
+        winners = draft.write("applied", winners, upsert_by=["event_id"])
+
+        revised_ids = winners.select("event_id")
+        removed = lookup_join(stored, revised_ids, ["event_id"], "left_semi")
+        added = _as_stored(winners.where(F.col("change_type") == "upsert"), revised=True)
+        if weeks := [week for (week,) in removed.union(added).select("week").distinct().collect()]:
+            touched = f"week IN ({', '.join(map(repr, weeks))})"
+            kept = lookup_join(stored.where(touched), revised_ids, ["event_id"], "left_anti")
+            rewritten = kept.unionByName(added).hint("rebalance", "week")
+            draft.write("plays", rewritten, partition_by=["week"], replace_where=touched)
+    return folder.read("plays").drop("week")
+
 
-    with folder.replace("merge") as draft:
-        applied = draft.write("applied", winners)
-        untouched = lookup_join(stored, applied.select("event_id"), ["event_id"], "left_anti")
-        upserts = _as_stored(applied.where(F.col("change_type") == "upsert"), revised=True)
-        draft.write_all(
-            {
-                "plays": lambda: untouched.unionByName(upserts),
-                "set_aside": lambda: known.where(~applies).distinct(),
-            }
-        )
-    return folder.read("plays")
+def _new_winners(revisions: DataFrame, stored: Snapshot) -> DataFrame:
+    """Each event's latest revision, unless that or a later one has been applied already."""
+    contenders = revisions.withColumn("is_new", F.lit(True))
+    if "applied" in stored.tables():
+        contenders = contenders.unionByName(stored.read("applied"), allowMissingColumns=True)
+    newest_first = [F.desc("revised_at"), F.desc("revision_id"), F.asc_nulls_first("is_new")]
+    winners = top_k_per_group(contenders, ["event_id"], newest_first, 1)
+    return winners.where("is_new").select(*revisions.columns)

@@ -51,7 +51,7 @@ def train_click_model(recommendations: DataFrame, model_dir: str) -> None:
 
 def score_clicks(recommendations: DataFrame, model_dir: str) -> DataFrame:
     """Each impression's click probability by a saved model, next to whether it was clicked."""
-    saved = OutputFolder(recommendations.sparkSession, model_dir)
+    saved = OutputFolder(recommendations.sparkSession, model_dir).snapshot()
     probability = LinearModel.from_table(saved.read("weights")).probability(_features())
     return with_track_records(_impressions(recommendations), PRIORS, saved).select(
         "impression_id", probability.alias("click_probability"), "clicked"

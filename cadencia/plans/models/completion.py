@@ -65,7 +65,7 @@ def train_completion_model(plays: DataFrame, model_dir: str) -> None:
 
 def predict_completion(pairs: DataFrame, model_dir: str) -> DataFrame:
     """Add a saved model's `predicted_fraction` to rows of `user_id`, `video_name` and `length`."""
-    saved = OutputFolder(pairs.sparkSession, model_dir)
+    saved = OutputFolder(pairs.sparkSession, model_dir).snapshot()
     value = LinearModel.from_table(saved.read("weights")).value(_features())
     fraction = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
     described = with_track_records(pairs.withColumn("recent", F.lit(True)), PRIORS, saved)

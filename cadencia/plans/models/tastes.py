@@ -70,7 +70,7 @@ def _charts(history: DataFrame, plays: DataFrame) -> DataFrame:
 
 def recommend(spark: SparkSession, model_dir: str, k: int = 10) -> DataFrame:
     """The `k` best unplayed titles for every viewer in a saved model."""
-    saved = OutputFolder(spark, model_dir)
+    saved = OutputFolder(spark, model_dir).snapshot()
     charts = saved.read("charts")
     taken = lookup_join(saved.read("history"), charts, ["video_name"])
     unseen = first_free_ranks(taken, ["user_id", "chart"], "rank", k).drop("place")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.operators.joins import lookup_join, overall
-from cadencia.sources.output import Draft, OutputFolder
+from cadencia.sources.output import Draft, Snapshot
 
 
 def with_surplus(examples: DataFrame, outcome: Column) -> DataFrame:
@@ -32,7 +32,7 @@ def save_track_records(examples: DataFrame, priors: Mapping[str, float], draft:
 def with_track_records(
     rows: DataFrame,
     priors: Mapping[str, float],
-    model: Draft | OutputFolder,
+    model: Snapshot,
     leave_out_own: bool = False,
 ) -> DataFrame:
     """Add the saved `<key>_record` of each key.

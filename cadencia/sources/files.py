@@ -13,7 +13,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Fetched as one text, "{path,path}": a call per entry is slow for a folder with thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    entries = listing.split(f",{file_system.getUri().getScheme()}:")
+    return sorted(entry.rpartition("/")[2] for entry in entries if entry)
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cadencia.functions.columns import verbatim
 from cadencia.session import run_together
 from cadencia.sources.files import create_file, list_names, read_file
 
@@ -33,6 +34,15 @@ class Marker(NamedTuple):
     label: str
 
 
+class Layout(NamedTuple):
+    """How one version of a table was written, stored beside its files. See `Draft.write`."""
+
+    schema: dict
+    partition_by: Sequence[str]
+    upsert_by: Sequence[str]
+    replace_where: str | None
+
+
 class OutputFolder:
     """The tables that one job maintains under `root`."""
 
@@ -48,35 +58,36 @@ class OutputFolder:
         """Append or upsert rows, which become visible when the block ends without error."""
         return self._publish(UPDATES, label)
 
-    def labels(self) -> list[str]:
-        """The labels of all finished versions, oldest first: the record of what was loaded."""
-        return [marker.label for marker in self._markers()]
+    def snapshot(self) -> "Snapshot":
+        """The tables as they are now, for reading several without mixing two runs."""
+        return Snapshot(self.spark, self.root, self._markers())
 
     def tables(self) -> list[str]:
-        markers = self._markers()
-        names = [name for name in list_names(self.spark, self.root) if not name.startswith("_")]
-        return [name for name in names if self._live_paths(name, markers)]
+        return self.snapshot().tables()
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._read(table, self._markers())
+        return self.snapshot().read(table)
+
+    def labels(self) -> list[str]:
+        """The labels of all finished versions, oldest first: the record of what was loaded."""
+        return [marker.label for marker in self._markers()]
 
     def updates_since_replaced(self) -> int:
-        return sum(marker.effect == UPDATES for marker in _live(self._markers()))
+        return sum(marker.effect == UPDATES for marker in self.snapshot().live)
 
     def compact(self) -> None:
         """Rewrite the current rows as one version, so that reads stop merging many small ones."""
-        markers = self._markers()
+        current = self.snapshot()
         with self.replace("compaction") as draft:
-            for table in self.tables():
-                layout = self._layout(self._live_paths(table, markers)[-1])
-                draft.write(table, self.read(table), layout["partition_by"], layout["upsert_by"])
+            for table in current.tables():
+                layout = current.layout(table, current.versions(table)[-1])
+                draft.write(table, current.read(table), layout.partition_by, layout.upsert_by)
 
     @contextmanager
     def _publish(self, effect: str, label: str) -> Iterator["Draft"]:
         earlier = self._markers()
         marker = Marker(f"{len(earlier) + 1:09d}-{uuid.uuid4().hex[:8]}", effect, label)
-        yield Draft(self, [*earlier, marker])
+        yield Draft(self.spark, self.root, [*earlier, marker])
         name = f"{marker.version}.{effect}.{quote(label, safe='')}"
         create_file(self.spark, f"{self.root}/_done/{name}")
 
@@ -84,35 +95,56 @@ class OutputFolder:
         names = list_names(self.spark, f"{self.root}/_done")
         return [Marker(*map(unquote, name.split(".", 2))) for name in names]
 
-    def _live_paths(self, table: str, markers: Sequence[Marker]) -> list[str]:
+
+class Snapshot:
+    """The tables of an output folder as of one version."""
+
+    def __init__(self, spark: SparkSession, root: str, markers: Sequence[Marker]) -> None:
+        self.spark = spark
+        self.root = root
+        # Only the last replacement and the updates after it still count.
+        replacements = [index for index, marker in enumerate(markers) if marker.effect == REPLACES]
+        self.live = markers[max(replacements, default=0) :]
+
+    def tables(self) -> list[str]:
+        names = list_names(self.spark, self.root)
+        return [name for name in names if not name.startswith("_") and self.versions(name)]
+
+    def versions(self, table: str) -> list[str]:
+        """The versions that make up a table, oldest first. Earlier ones can be deleted."""
         written = set(list_names(self.spark, f"{self.root}/{table}"))
-        folders = [f"version={marker.version}" for marker in _live(markers)]
-        return [f"{self.root}/{table}/{folder}" for folder in folders if folder in written]
+        return [marker.version for marker in self.live if f"version={marker.version}" in written]
 
-    def _layout(self, path: str) -> dict:
-        return json.loads(read_file(self.spark, f"{path}/_layout.json"))
+    def layout(self, table: str, version: str) -> Layout:
+        text = read_file(self.spark, f"{self._path(table, version)}/_layout.json")
+        return Layout(**json.loads(text))
 
-    def _read(self, table: str, markers: Sequence[Marker]) -> DataFrame:
-        paths = self._live_paths(table, markers)
-        if not paths:
+    def read(self, table: str) -> DataFrame:
+        versions = self.versions(table)
+        if not versions:
             raise FileNotFoundError(f"{self.root} holds no finished table named {table}.")
-        layout = self._layout(paths[-1])
-        schema = StructType.fromJson(layout["schema"])
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("version", "string"))
-        rows = reader.option("basePath", f"{self.root}/{table}").parquet(*paths)
-        if layout["upsert_by"] and len(paths) > 1:
-            newest_first = Window.partitionBy(*layout["upsert_by"]).orderBy(F.desc("version"))
+        layout = self.layout(table, versions[-1])
+        schema = StructType.fromJson(layout.schema)
+        rows = (
+            self.spark.read.schema(StructType(list(schema)).add("version", "string"))
+            .option("basePath", f"{self.root}/{table}")
+            .parquet(*[self._path(table, version) for version in versions])
+        )
+        if layout.replace_where:
+            for version in versions[1:]:
+                replaced = F.expr(self.layout(table, version).replace_where)
+                rows = rows.where((F.col("version") >= version) | ~replaced)
+        if layout.upsert_by and len(versions) > 1:
+            newest_first = Window.partitionBy(*layout.upsert_by).orderBy(F.desc("version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*columns)
+        return rows.select(*map(verbatim, schema.names))
 
+    def _path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/version={version}"
 
-class Draft:
-    """A version that is being written and that readers cannot see yet."""
 
-    def __init__(self, folder: OutputFolder, markers: Sequence[Marker]) -> None:
-        self._folder = folder
-        self._markers = markers
+class Draft(Snapshot):
+    """A version that is being written. Only its own reads see it so far."""
 
     def write(
         self,
@@ -120,21 +152,19 @@ class Draft:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         upsert_by: Sequence[str] = (),
+        replace_where: str | None = None,
     ) -> DataFrame:
         """Write this version's rows of a table, and return them as read back.
 
-        With `upsert_by`, they take the place of all earlier rows that have the same key.
+        In an update they are appended, unless they take the place of earlier rows: those with
+        the same `upsert_by` key, or the partitions that meet the SQL condition `replace_where`.
+        All updates of a table must make the same choice.
         """
-        spark = self._folder.spark
-        path = f"{self._folder.root}/{table}/version={self._markers[-1].version}"
+        path = self._path(table, self.live[-1].version)
         rows.write.partitionBy(*partition_by).parquet(path)
-        layout = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "upsert_by": list(upsert_by),
-        }
-        create_file(spark, f"{path}/_layout.json", json.dumps(layout))
-        return self._folder._read(table, self._markers[-1:])
+        layout = Layout(rows.schema.jsonValue(), partition_by, upsert_by, replace_where)
+        create_file(self.spark, f"{path}/_layout.json", json.dumps(layout._asdict()))
+        return Snapshot(self.spark, self.root, self.live[-1:]).read(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and write independent tables at the same time."""
@@ -142,17 +172,7 @@ class Draft:
         def writer(table: str) -> Callable[[], DataFrame]:
             return lambda: self.write(table, tables[table]())
 
-        run_together(self._folder.spark, map(writer, tables))
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it will be once this version is finished."""
-        return self._folder._read(table, self._markers)
-
-
-def _live(markers: Sequence[Marker]) -> Sequence[Marker]:
-    """The versions that still count: the last replacement and every update after it."""
-    replacements = [index for index, marker in enumerate(markers) if marker.effect == REPLACES]
-    return markers[max(replacements, default=0) :]
+        run_together(self.spark, map(writer, tables))
 
 
 def publish_table(rows: DataFrame, output: str, table: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the batch jobs store, and how they behave when stopped and run again."""
 
+from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +81,23 @@ def test_a_stopped_merge_leaves_the_old_table(spark, output):
     assert rows_of(merged.select("event_id")) == [(2,)]
 
 
+def test_a_merge_rewrites_only_the_weeks_it_changes(spark, output):
+    days = {1: MONDAY, 2: date(2025, 1, 13), 3: date(2025, 1, 20), 4: None}
+    plays = [{"event_id": number, "event_date": day} for number, day in days.items()]
+    store_plays(frame(spark, PLAYS, plays), output)
+    moves = [{"event_id": 1, "event_date": days[2]}, {"event_id": 4, "event_date": days[2]}]
+    for move in (*moves, *moves):
+        revision = {**move, "change_type": "upsert", "revised_at": datetime(2025, 2, 1)}
+        merged = merge_revisions(frame(spark, PLAY_REVISIONS, [revision]), output)
+    expected = [(1, days[2]), (2, days[2]), (3, days[3]), (4, days[2])]
+    assert_same_rows(rows_of(merged.select("event_id", "event_date")), expected)
+    times_written = Counter(path.name for path in Path(output).glob("plays/*/week=*"))
+    assert (times_written["week=2025-01-13"], times_written["week=2025-01-20"]) == (3, 1)
+    folder = OutputFolder(spark, output)
+    folder.compact()
+    assert_same_rows(rows_of(folder.read("plays").select("event_id", "event_date")), expected)
+
+
 def test_deliveries_correct_only_their_days_and_load_once(spark, output):
     def delivery(*plays):
         columns = ("event_date", "user_id", "video_watched_percentage")
@@ -86,7 +105,7 @@ def test_deliveries_correct_only_their_days_and_load_once(spark, output):
 
     assert load_delivery(delivery((MONDAY, "ana", 1.0), (TUESDAY, "ana", None)), "first", output)
     late = delivery((MONDAY, "ana", 0.5), (MONDAY, None, 0.0), (None, "luz", 1.0))
-    with stopping_after("seen_viewers"), pytest.raises(Stopped):
+    with stopping_after("viewer_days"), pytest.raises(Stopped):
         load_delivery(late, "late", output)
     assert load_delivery(late, "late", output)
     assert not load_delivery(late, "late", output)
@@ -94,7 +113,7 @@ def test_deliveries_correct_only_their_days_and_load_once(spark, output):
     assert_same_rows(
         rows_of(read_daily_stats(spark, output)), [(MONDAY, 2, 3, 0.5, 2), (TUESDAY, 1, 1, None, 1)]
     )
-    ever_written = spark.read.parquet(f"{output}/daily_totals")
+    ever_written = spark.read.parquet(f"{output}/daily_stats")
     assert ever_written.where(F.col("event_date") == TUESDAY).count() == 1
 
 

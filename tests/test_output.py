@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cadencia.session import shared_folder
+from cadencia.session import cut_lineage, shared_folder
 from cadencia.sources.output import OutputFolder, publish_table
 from tests.support import assert_same_rows, rows_of
 
@@ -67,6 +67,30 @@ def test_a_partitioned_table_keeps_its_columns_and_types(spark, output, days):
     assert_same_rows(rows_of(stored), [(day, 1) for day in days])
 
 
+def test_a_folder_name_may_hold_spaces_and_commas(spark, tmp_path):
+    output = str(tmp_path / "años, 2025")
+    for size in (1, 2):
+        publish_table(spark.range(size), output, "numbers")
+    assert OutputFolder(spark, output).read("numbers").count() == 2
+
+
+def test_a_snapshot_keeps_reading_the_run_it_began_with(spark, output):
+    publish_table(spark.range(1), output, "numbers")
+    snapshot = OutputFolder(spark, output).snapshot()
+    publish_table(spark.range(2), output, "numbers")
+    assert snapshot.read("numbers").count() == 1
+
+
+def test_cut_lineage_needs_neither_its_source_nor_an_executor_cache(spark, tmp_path):
+    source = tmp_path / "lines.txt"
+    source.write_text("kept")
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stored = cut_lineage(spark.read.text(str(source)))
+    source.write_text("lost")
+    assert rows_of(stored) == [("kept",)]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     return SimpleNamespace(sparkContext=context, conf=settings)
