@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import ColumnOrName
-from cadencia.operators.joins import lookup_join
 from cadencia.session import cut_lineage
 
 
@@ -28,35 +27,42 @@ def running_totals(
     ranged = cut_lineage(
         df.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
     )
+    so_far = (
+        Window.partitionBy(*keys, "_range")
+        .orderBy(F.desc("_opens_range"), *order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {
+        **{f"running_{name}": F.sum(name).over(so_far) for name in amounts},
+        **{f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts},
+    }
+    return (
+        ranged.withColumn("_opens_range", F.lit(False))
+        .unionByName(_opening_balances(ranged, amounts, keys), allowMissingColumns=True)
+        # One range per task. Hashing them would pile several onto some tasks.
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .withColumns(sums)
+        .where(~F.col("_opens_range"))
+        .select(*df.columns, *sums)
+    )
+
+
+def _opening_balances(ranged: DataFrame, amounts: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A row to start each group and range with: the sums of earlier ranges, and of all."""
     group = Window.partitionBy(*keys).orderBy("_range")
     earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    return (
         ranged.groupBy(*keys, "_range")
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
             *keys,
             "_range",
-            *[F.sum(amount).over(earlier_ranges).alias(f"running_{amount}") for amount in amounts],
-            *[F.sum(amount).over(all_ranges).alias(f"total_{amount}") for amount in amounts],
+            F.lit(True).alias("_opens_range"),
+            *[F.sum(name).over(earlier_ranges).alias(name) for name in amounts],
+            *[F.sum(name).over(all_ranges).alias(f"total_{name}") for name in amounts],
         )
     )
-    so_far_in_range = (
-        Window.partitionBy(*keys, "_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {
-        f"running_{amount}": F.zeroifnull(f"running_{amount}") + F.sum(amount).over(so_far_in_range)
-        for amount in amounts
-    }
-    return (
-        lookup_join(ranged, offsets, [*keys, "_range"])
-        # One range per task. Hashing them would pile several onto some tasks.
-        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
-        .withColumns(running)
-        .drop("_range")
-    )
 
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], number: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import named
+from cadencia.session import cut_lineage
+
+BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
 def lookup_join(
@@ -25,6 +28,20 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Compute a lookup table now, and mark it for broadcast if it proves small.
+
+    Spark expects whatever is derived from a huge table to be huge. By the time adaptive
+    execution learns better, it has already shuffled the other side of the join. A lookup over
+    the limit, or in a session that has broadcasts turned off, is left to a shuffle join.
+    """
+    stored = cut_lineage(lookup)
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= limit_bytes else stored
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group in one task.
 

@@ -9,7 +9,7 @@ of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.operators.joins import lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.ranking import top_k_per_group
 from cadencia.session import cut_lineage
 
@@ -99,7 +99,8 @@ def _possible_matches(
     of the join, so a pair that fails one never becomes a row.
     """
     listed = _postings(sets, threshold)
-    lists = listed.groupBy("item").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    chunks = F.ceil(F.count("*") / chunk_size).alias("chunks")
+    lists = broadcast_if_small(listed.groupBy("item").agg(chunks))
     others = lookup_join(listed, lists, ["item"]).withColumn(
         "chunk", F.pmod(F.xxhash64("id"), F.col("chunks"))
     )

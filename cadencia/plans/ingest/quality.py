@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cadencia.functions.missing import nan_to_null
 from cadencia.functions.numbers import percent_of
 from cadencia.functions.plays import rating, watched_fraction
-from cadencia.operators.joins import lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.reshape import as_rows
 from cadencia.plans.content.catalog import catalog_titles
 from cadencia.sources.output import OutputFolder
@@ -34,7 +34,7 @@ def with_broken_rules(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         plays.groupBy("event_id").agg(F.count("*").alias("deliveries")).where("deliveries > 1")
     )
     known = lookup_join(plays, listed, ["video_name"], "left")
-    known = lookup_join(known, repeated, ["event_id"], "left")
+    known = lookup_join(known, broadcast_if_small(repeated), ["event_id"], "left")
     names = F.array(*[F.when(breaks, name).otherwise("") for name, breaks in _rules().items()])
     return known.select(*plays.columns, F.array_remove(names, "").alias("broken_rules"))
 

@@ -14,7 +14,7 @@ from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.cooccurrence import co_occurrences
 from cadencia.operators.cumulative import number_rows
 from cadencia.operators.itemsets import frequent_itemsets
-from cadencia.operators.joins import lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.ranking import first_free_ranks, top_k_per_group
 from cadencia.operators.reshape import as_rows
 from cadencia.operators.set_similarity import similar_sets
@@ -31,7 +31,7 @@ def _viewings(plays: DataFrame, title_order: Column) -> tuple[DataFrame, DataFra
     """
     seen = cut_lineage(plays.where(by_known_viewer()).select("user_id", "video_name").distinct())
     audiences = seen.dropna().groupBy("video_name").agg(F.count("*").alias("audience"))
-    titles = cut_lineage(number_rows(audiences, [title_order, "video_name"], "title_no"))
+    titles = broadcast_if_small(number_rows(audiences, [title_order, "video_name"], "title_no"))
     return lookup_join(seen, titles, ["video_name"], "left").select("user_id", "title_no"), titles
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cadencia.functions.csv_fields import null_if_token, parse_field, split_record
-from cadencia.operators.joins import lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.reshape import computed_once
+from cadencia.session import cut_lineage
 
 # The columns that get a type. Headers carry these names in upper case.
 EXPORT_TYPES = {
@@ -60,7 +61,8 @@ def head_file_lines(lines: DataFrame) -> DataFrame:
     added to its line numbers. The path itself is kept in `source_file`.
     """
     split = ["source_file", "split_start"]
-    positioned = lines.withColumn("position", F.monotonically_increasing_id())
+    # How files are split depends on the number of executors, so both passes must share one scan.
+    positioned = cut_lineage(lines.withColumn("position", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("source_file").orderBy("split_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     splits = (
@@ -77,7 +79,7 @@ def head_file_lines(lines: DataFrame) -> DataFrame:
         .withColumn("header", _header_names("header"))
     )
     return (
-        lookup_join(positioned, splits, split)
+        lookup_join(positioned, broadcast_if_small(splits), split)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .select("source_file", "file_id", "line_no", "line_text", "header", _is_record())
     )
@@ -94,7 +96,7 @@ def head_archived_lines(export_lines: DataFrame) -> DataFrame:
             _header_names("first.line_text").alias("header"),
         )
     )
-    return lookup_join(export_lines, headers, ["file_id"]).select(
+    return lookup_join(export_lines, broadcast_if_small(headers), ["file_id"]).select(
         "file_id", "line_no", "line_text", "header", _is_record()
     )
 

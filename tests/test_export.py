@@ -61,7 +61,9 @@ def test_a_file_split_over_tasks_keeps_its_header_and_line_numbers(spark, tmp_pa
     (tmp_path / "long.csv").write_text("\n".join(lines), encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
-        read = rows_of(read_export(spark, str(tmp_path)).select("line_no", "line_text", "header"))
+        headed = read_export(spark, str(tmp_path))
+    # By now Spark would split the file differently, as it does when executors come and go.
+    read = rows_of(headed.select("line_no", "line_text", "header"))
     assert_same_rows(read, [(n, line, ["USER_ID"]) for n, line in enumerate(lines, start=1)])
 
 

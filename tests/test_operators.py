@@ -16,7 +16,7 @@ from cadencia.operators.cooccurrence import co_occurrences
 from cadencia.operators.cumulative import number_rows, running_totals
 from cadencia.operators.graphs import connected_components, page_rank
 from cadencia.operators.itemsets import frequent_itemsets
-from cadencia.operators.joins import with_group_totals
+from cadencia.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 from cadencia.operators.quantiles import describe_values
 from cadencia.operators.ranking import first_free_ranks, most_frequent
 from cadencia.operators.sampling import stratified_sample
@@ -60,6 +60,15 @@ def test_a_hot_key_is_split_over_tasks_in_a_lookup(spark):
     assert sizes.first()[0] == 20_000**2 + 40_000
 
 
+@pytest.mark.parametrize(("limit_bytes", "broadcast"), [(10_000, True), (100, False)])
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, limit_bytes, broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        lookup = broadcast_if_small(spark.range(100), limit_bytes)
+        joined = lookup_join(spark.range(50, 1000), lookup, ["id"])
+        assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert joined.count() == 50
+
+
 def test_running_totals_carry_across_ranges(table, draw):
     rows = [(draw.choice(["hot"] * 8 + [None, "rare"]), n, draw.randrange(9)) for n in range(600)]
     expected = []

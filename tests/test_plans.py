@@ -57,7 +57,7 @@ def test_empty_tables_give_the_right_result(empty_run, empty_dir):
         assert len(empty_run.result.collect()) == fixed_rows.get(empty_run.name, 0)
 
 
-def test_no_cross_join_and_no_forced_broadcast(empty_run):
+def test_no_cross_join_and_no_need_for_a_broadcast(empty_run):
     assert not re.search("CartesianProduct|Broadcast", empty_run.plans)
 
 
