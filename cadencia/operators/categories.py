@@ -1,6 +1,7 @@
 """Plays and distinct viewers over a short, fixed list of categories."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +10,33 @@ from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.reshape import as_rows
 
 
+class Category(NamedTuple):
+    """The constant columns that name a category, and the condition that its rows meet."""
+
+    names: Mapping[str, object]
+    holds: Column
+
+
+def bucket_categories(name: str, bucket: Column, labels: Sequence[str]) -> list[Category]:
+    """A category for each label that `bucket` can take, numbered from 1 in `bucket_no`."""
+    return [
+        Category({name: label, "bucket_no": number}, bucket == label)
+        for number, label in enumerate(labels, start=1)
+    ]
+
+
 def category_audience(
-    plays: DataFrame,
-    category: Column,
-    labels: Sequence[str],
-    viewer: Column,
-    keys: Sequence[str] = (),
+    plays: DataFrame, categories: Sequence[Category], viewer: Column, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and label, empty categories included.
+    """One row per group and category, empty ones included.
 
-    Gives `category`, `category_no`, `plays`, distinct non-null `viewers`, and the group's whole
-    `audience`, which includes viewers whose plays are in no category. All of it comes from one
+    Gives the category's names, its `plays`, its distinct non-null `viewers`, and the group's
+    whole `audience`, which includes viewers who are in no category. All of it comes from one
     row per viewer with a counter per category, so the plays are scanned and shuffled once.
     """
-    counters = [f"plays_{number}" for number in range(len(labels))]
-    per_viewer = (
-        plays.select(*keys, viewer.alias("viewer"), category.alias("category"))
-        .groupBy(*keys, "viewer")
-        .agg(*[F.count_if(F.col("category") == x).alias(n) for x, n in zip(labels, counters)])
+    counters = [f"plays_{index}" for index in range(len(categories))]
+    per_viewer = plays.groupBy(*keys, viewer.alias("viewer")).agg(
+        *[F.count_if(category.holds).alias(name) for category, name in zip(categories, counters)]
     )
     is_viewer = F.col("viewer").isNotNull()
     totals = per_viewer.groupBy(*keys).agg(
@@ -34,13 +44,12 @@ def category_audience(
         F.array(*map(sum_or_zero, counters)).alias("play_counts"),
         F.array(*[F.count_if(is_viewer & (F.col(n) > 0)) for n in counters]).alias("viewer_counts"),
     )
-    categories = as_rows(
+    rows = as_rows(
         {
-            "category": label,
-            "category_no": index + 1,
+            **category.names,
             "plays": F.col("play_counts")[index],
             "viewers": F.col("viewer_counts")[index],
         }
-        for index, label in enumerate(labels)
+        for index, category in enumerate(categories)
     )
-    return totals.select(*keys, categories, "audience")
+    return totals.select(*keys, rows, "audience")

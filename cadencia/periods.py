@@ -53,12 +53,6 @@ class Comparison:
     def covers(self, day: str = "event_date") -> Column:
         return self.baseline.covers(day) | self.current.covers(day)
 
-    def phase(self, day: str = "event_date") -> Column:
-        """'baseline' or 'current', and null for a day in neither period."""
-        return F.when(self.baseline.covers(day), "baseline").when(
-            self.current.covers(day), "current"
-        )
-
 
 # The 45 days before the new recommenders went live, and the 45 days from then on.
 LAUNCH = Comparison(

@@ -10,7 +10,7 @@ from cadencia.functions.dates import week_start
 from cadencia.functions.missing import known_or_null, nan_to_null, or_unknown
 from cadencia.functions.numbers import format_label, percent_of, sum_or_zero
 from cadencia.functions.plays import rating, watched_fraction, watched_minutes
-from cadencia.operators.categories import category_audience
+from cadencia.operators.categories import bucket_categories, category_audience
 from cadencia.operators.quantiles import QUARTILES, describe_values
 from cadencia.operators.ranking import top_k, top_k_per_group
 
@@ -52,16 +52,16 @@ def video_scorecard(plays: DataFrame) -> DataFrame:
 
 def completion_by_video(plays: DataFrame) -> DataFrame:
     """Where viewers leave each title: its plays and known viewers per quarter of completion."""
+    quarter = completion_bucket(watched_fraction(), close_last=True)
     counts = category_audience(
         plays.where(F.col("video_name").isNotNull()),
-        completion_bucket(watched_fraction(), close_last=True),
-        COMPLETION_LABELS,
+        bucket_categories("completion_bucket", quarter, COMPLETION_LABELS),
         known_or_null("user_id"),
         keys=["video_name"],
     )
     return counts.select(
         "video_name",
-        F.col("category").alias("completion_bucket"),
+        "completion_bucket",
         "plays",
         "viewers",
         percent_of("viewers", "audience").alias("viewer_share_pct"),

@@ -1,7 +1,5 @@
 """Business results, each set against its baseline."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from cadencia.functions.buckets import ENGAGEMENT_LABELS, engagement_bucket
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.numbers import percent_of
 from cadencia.functions.plays import by_known_viewer, watched_fraction
-from cadencia.operators.categories import category_audience
+from cadencia.operators.categories import Category, bucket_categories, category_audience
 from cadencia.operators.joins import overall
 from cadencia.periods import FIRST_CHURN_PERIOD, LAUNCH, Comparison, Period
 
@@ -103,13 +101,11 @@ def event_volume_vs_baseline(app_events: DataFrame, periods: Comparison = LAUNCH
 
 def engagement_distribution(plays: DataFrame, periods: Comparison = LAUNCH) -> DataFrame:
     """Abandoned, low, medium and complete plays, and their viewers, in each period."""
-    cell = F.concat(periods.phase(), F.lit(":"), engagement_bucket(watched_fraction()))
-    cells = [":".join(pair) for pair in product(periods.phases, ENGAGEMENT_LABELS)]
-    counts = category_audience(plays.where(periods.covers()), cell, cells, F.col("user_id"))
-    return counts.select(
-        F.substring_index("category", ":", 1).alias("phase"),
-        F.substring_index("category", ":", -1).alias("engagement_bucket"),
-        ((F.col("category_no") - 1) % len(ENGAGEMENT_LABELS) + 1).alias("bucket_no"),
-        "plays",
-        "viewers",
-    )
+    bucket = engagement_bucket("video_watched_percentage")
+    cells = [
+        Category({"phase": phase, **names}, period.covers() & holds)
+        for phase, period in periods.phases.items()
+        for names, holds in bucket_categories("engagement_bucket", bucket, ENGAGEMENT_LABELS)
+    ]
+    compared = plays.where(periods.covers())
+    return category_audience(compared, cells, F.col("user_id")).drop("audience")

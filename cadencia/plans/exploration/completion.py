@@ -7,7 +7,7 @@ from cadencia.functions.buckets import COMPLETION_LABELS, completion_bucket
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.numbers import percent_of, round_half_even
 from cadencia.functions.plays import is_plottable, watched_fraction
-from cadencia.operators.categories import category_audience
+from cadencia.operators.categories import bucket_categories, category_audience
 from cadencia.operators.correlation import correlate
 from cadencia.operators.sampling import stratified_sample
 
@@ -21,10 +21,10 @@ def completion_summary(plays: DataFrame, close_last: bool = False) -> DataFrame:
     to the very end are in no quarter unless `close_last` is set.
     """
     quarter = completion_bucket(watched_fraction(), close_last)
-    counts = category_audience(plays, quarter, COMPLETION_LABELS, or_unknown("user_id"))
-    return counts.select(
-        F.col("category").alias("completion_bucket"),
-        F.col("category_no").alias("bucket_no"),
+    quarters = bucket_categories("completion_bucket", quarter, COMPLETION_LABELS)
+    return category_audience(plays, quarters, or_unknown("user_id")).select(
+        "completion_bucket",
+        "bucket_no",
         F.col("plays").alias("total_eventos"),
         F.col("viewers").alias("usuarios_unicos"),
         round_half_even(percent_of("viewers", "audience")).alias("porc_participacion_usuarios"),

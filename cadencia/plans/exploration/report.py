@@ -105,4 +105,5 @@ def report_digest(clean: DataFrame, country: str = "Colombia", titles: int = 10)
     is_title = F.col("section") == "title"
     contenders = totals.where(is_title).drop("section").select("*", charts)
     charted = top_k_per_group(contenders, ["section"], [F.desc("score"), "item"], titles)
-    return totals.where(~is_title).unionByName(charted.select(*totals.columns))
+    digest = totals.where(~is_title).unionByName(charted.select(*totals.columns))
+    return digest.orderBy("section", "item")

@@ -61,13 +61,13 @@ def load_monthly_deliveries(plays: DataFrame, output: str) -> DataFrame:
 
     A month is loaded once, so pass only months that are over.
     """
-    month = F.trunc(calendar_date("received_at"), "month")
-    months = plays.select(month.alias("start"), F.add_months(month, 1).alias("end")).distinct()
-    spans = sorted(months.collect())
-    for start, end in spans:
-        since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
-        arrived = plays.where((F.col("received_at") >= since) & (F.col("received_at") < until))
-        load_delivery(arrived, f"{start:%Y-%m}", output)
-    if not spans:
+    received = F.col("received_at")
+    months = plays.select(F.trunc(calendar_date(received), "month")).distinct().collect()
+    for (month,) in sorted(months):
+        since = F.lit(month).cast("timestamp_ntz")
+        until = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+        arrived = plays.where((received >= since) & (received < until))
+        load_delivery(arrived, f"{month:%Y-%m}", output)
+    if not months:
         load_delivery(plays, "empty", output)
     return read_daily_stats(plays.sparkSession, output)

@@ -6,18 +6,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when it first arrives.
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Merge equal rows that share an Arrow batch. This takes no shuffle and no state.
 
-    On a stream, `dropDuplicates` shuffles every row to the task that holds its state, so a
-    client stuck re-sending one event would flood that task. Copies are thinned out beforehand
-    within each Arrow batch.
+    Stateful operators shuffle every row to the task that holds its state, so without this a
+    client stuck re-sending one event would flood that task.
     """
 
     # Defined in here so that Spark ships it whole, and executors need not have this package.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from copies.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    return stream.mapInArrow(distinct_per_batch, stream.schema)
+
+
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, when it first arrives."""
+    return thin_out_copies(stream).dropDuplicates()

@@ -38,7 +38,7 @@ def start_export_ingest(
 def _load_files(lines: DataFrame, draft: Draft) -> None:
     day = F.when(is_accepted(), F.col("event_date"))
     with persisted(parse_lines(head_file_lines(lines))) as parsed:
-        loads = parsed.groupBy("file_id").agg(
+        loads = parsed.groupBy("file_id", "source_file").agg(
             F.count_if(is_accepted()).alias("accepted"),
             F.count_if(is_rejected()).alias("rejected"),
             F.min(day).alias("first_date"),

@@ -13,7 +13,7 @@ from cadencia.operators.sequences import in_reachable_slots
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.recommender.evaluation import ATTRIBUTION_WINDOW
 from cadencia.sources.output import Draft
-from cadencia.streaming.copies import drop_copies
+from cadencia.streaming.copies import drop_copies, thin_out_copies
 from cadencia.streaming.sink import start_stream, start_upserts
 
 
@@ -52,19 +52,21 @@ def start_click_to_play(
 ) -> StreamingQuery:
     """Append to `click_plays` each click with every play of that title by that viewer soon after.
 
-    Copies are removed before the join, so they cannot multiply. The time slot is part of the
-    join key, so a row meets only the nearby part of a busy viewer's history.
+    The time slot is part of the join key, so a row meets only the nearby part of a busy viewer's
+    history. Copied clicks are dropped before the join, so that copies cannot multiply. Copied
+    plays are dropped after it, where there are far fewer rows to remember.
     """
     keys = ["user_id", "video_name"]
     clicks = recommendations.where(F.col("clicked") & by_known_viewer())
     clicks = drop_copies(clicks.select("impression_id", "shown_at", *keys).dropna())
     starts = plays.where(by_known_viewer())
-    starts = drop_copies(starts.select("event_id", "event_ts", *keys).dropna())
+    starts = thin_out_copies(starts.select("event_id", "event_ts", *keys).dropna())
     matches = (
         in_reachable_slots(clicks, "shown_at", window)
         .join(starts.withColumn("slot", time_slot("event_ts", window)), [*keys, "slot"])
         .where(F.col("event_ts").between(F.col("shown_at"), F.col("shown_at") + F.lit(window)))
         .select("impression_id", "event_id", "event_ts", "shown_at", *keys)
+        .dropDuplicates()
     )
 
     def append(new_matches: DataFrame, draft: Draft) -> None:

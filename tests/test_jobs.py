@@ -12,7 +12,7 @@ from cadencia.plans.dashboard.queries import dashboard_refresh
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.plans.ingest import queries
 from cadencia.plans.ingest.cleaning import clean_plays, publish_clean_plays
-from cadencia.plans.ingest.incremental import load_delivery, read_daily_stats
+from cadencia.plans.ingest.incremental import load_delivery, load_monthly_deliveries, read_daily_stats
 from cadencia.plans.ingest.revisions import merge_revisions, store_plays
 from cadencia.registry import plain_sql
 from cadencia.sources.output import OutputFolder
@@ -117,6 +117,11 @@ def test_deliveries_correct_only_their_days_and_load_once(spark, output):
     assert ever_written.where(F.col("event_date") == TUESDAY).count() == 1
 
 
+def test_an_arrival_at_the_end_of_the_calendar_is_loaded_too(spark, output):
+    plays = frame(spark, PLAYS, [{"event_date": MONDAY, "received_at": datetime(9999, 12, 31)}])
+    assert rows_of(load_monthly_deliveries(plays, output)) == [(MONDAY, 1, 1, None, 1)]
+
+
 def test_the_dashboard_switches_over_only_when_all_panels_are_written(
     spark, awkward_dir, empty_dir, output
 ):
