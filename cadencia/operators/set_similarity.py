@@ -6,86 +6,104 @@ pairs. Sets still short of partners then get an exact search with the prefix and
 of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.ranking import top_k_per_group
+from cadencia.operators.reshape import computed_once
 from cadencia.session import cut_lineage
 
 BANDS = 3
-FINGERPRINT_WORDS = tuple(f"word_{number}" for number in range(4))
+FINGERPRINT_WORDS = 8
+SEEKERS_PER_BLOCK = 64
 
 # Bounds are loosened by this much, so that floating-point error never drops a borderline pair.
 SLACK = 1e-9
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, partners: int, chunk_size: int = 2000
+    sets: DataFrame, threshold: float, partners: int, chunk_size: int = 20_000
 ) -> DataFrame:
     """Each `id` with `partners` values of `other_id`, or all it has, of `similarity >= threshold`.
 
     `sets` has one row per `id`, with `items` as an ascending array of distinct whole numbers.
     The search is fastest when rare items have the lowest numbers.
     """
-    sets = cut_lineage(sets.select("id", "items"))
-    quick = cut_lineage(_verified(_bucket_mates(sets, partners), sets, threshold, partners))
+    sets = sets.select("id", "items")
+    sets = cut_lineage(sets.withColumns({"buckets": _buckets(), "fingerprint": _fingerprint()}))
+    quick = cut_lineage(_best_partners(_bucket_mates(sets, partners), threshold, partners))
     settled = quick.where(F.col("place") == partners).select("id")
+
     seekers = sets.join(settled, "id", "left_anti")
-    candidates = _possible_matches(seekers, sets, threshold, chunk_size)
-    searched = _verified(candidates, sets, threshold, partners)
+    items = sets.select("id", "items")
+    pairs = _possible_matches(seekers, sets, threshold, chunk_size).distinct()
+    pairs = lookup_join(pairs, items, ["id"])
+    pairs = lookup_join(pairs, items.toDF("other_id", "other_items"), ["other_id"])
+    searched = _best_partners(pairs, threshold, partners)
     return quick.join(settled, "id", "left_semi").unionByName(searched).drop("place")
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: float, partners: int) -> DataFrame:
-    """The most similar candidates of each set that truly reach the threshold."""
-    pairs = lookup_join(candidates.distinct(), sets, ["id"])
-    pairs = lookup_join(pairs, sets.toDF("other_id", "other_items"), ["other_id"])
-    shared = F.size(F.array_intersect("items", "other_items"))
+def _best_partners(pairs: DataFrame, threshold: float, partners: int) -> DataFrame:
+    """Of pairs that carry both sets' items, each set's most similar that reach the threshold."""
+    shared = F.col("shared")
     similarity = shared / (F.size("items") + F.size("other_items") - shared)
-    alike = pairs.select("id", "other_id", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
+    alike = (
+        computed_once(pairs, {"shared": F.size(F.array_intersect("items", "other_items"))})
+        .select("id", "other_id", similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+        .distinct()
     )
     return top_k_per_group(alike, ["id"], [F.desc("similarity"), "other_id"], partners)
 
 
-def _bucket_mates(sets: DataFrame, partners: int) -> DataFrame:
-    """Each set with the few representatives of its buckets."""
+def _buckets() -> Column:
+    """A bucket per band, from two MinHashes of the items. Near copies mostly share one."""
 
     def min_hash(seed: int) -> Column:
         return F.array_min(F.transform("items", lambda item: F.xxhash64(item, F.lit(seed))))
 
-    buckets = [F.xxhash64(min_hash(2 * band), min_hash(2 * band + 1)) for band in range(BANDS)]
-    members = sets.select("id", F.explode(F.array(*buckets)).alias("bucket"))
-    representatives = top_k_per_group(members, ["bucket"], ["id"], partners + 1)
-    return (
-        lookup_join(members, representatives.selectExpr("bucket", "id AS other_id"), ["bucket"])
-        .where(F.col("id") != F.col("other_id"))
-        .select("id", "other_id")
-    )
+    return F.array(*[F.xxhash64(min_hash(band), min_hash(BANDS + band)) for band in range(BANDS)])
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set under every item that can be the first it shares with a similar set.
+def _bucket_mates(sets: DataFrame, partners: int) -> DataFrame:
+    """Each set with the few representatives of its buckets."""
+    members = sets.select("id", "items", F.explode("buckets").alias("bucket"))
+    leaders = top_k_per_group(members, ["bucket"], ["id"], partners + 1).drop("place")
+    mates = lookup_join(members, leaders.toDF("other_id", "other_items", "bucket"), ["bucket"])
+    return mates.where(F.col("id") != F.col("other_id"))
 
-    `remaining` counts its items from that one on, and the words are a 256-bit fingerprint.
-    """
 
-    def word(number: int) -> Column:
+def _fingerprint() -> Column:
+    """The items folded into a bitmap of fixed width, as an array of 64-bit words."""
+
+    def word(number: Column) -> Column:
         def add(bits: Column, item: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (item % 64).cast("int"))
-            in_word = F.shiftright(item, 6) % len(FINGERPRINT_WORDS) == number
+            in_word = F.shiftright(item, 6) % FINGERPRINT_WORDS == number
             return F.when(in_word, bits.bitwiseOR(bit)).otherwise(bits)
 
         return F.aggregate("items", F.lit(0).cast("bigint"), add)
 
-    size = F.size("items")
-    prefix = F.slice("items", 1, (size - F.ceil(size * threshold - SLACK) + 1).cast("int"))
+    return F.transform(F.lit(list(range(FINGERPRINT_WORDS))), word)
+
+
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set under every `item` that can be the first it shares with a similar set.
+
+    The later that item, the fewer are left to share, and the smaller the `largest_partner`.
+    """
+    size = F.col("size")
+    first_shared = F.slice("items", 1, (size - F.ceil(size * threshold - SLACK) + 1).cast("int"))
+    largest_partner = (size - F.col("skipped")) * (1 + 1 / threshold) - size + SLACK
     return (
-        sets.withColumns({name: word(number) for number, name in enumerate(FINGERPRINT_WORDS)})
-        .withColumn("size", size)
-        .select("id", "size", *FINGERPRINT_WORDS, F.posexplode(prefix).alias("skipped", "item"))
-        .withColumn("remaining", F.col("size") - F.col("skipped"))
+        sets.withColumn("size", F.size("items"))
+        .select("id", "size", "fingerprint", F.posexplode(first_shared).alias("skipped", "item"))
+        .withColumn("largest_partner", largest_partner.cast("int"))
         .drop("skipped")
     )
 
@@ -95,32 +113,58 @@ def _possible_matches(
 ) -> DataFrame:
     """Pairs of a seeker and any set that no cheap bound rules out.
 
-    An item's list of sets is cut into chunks that different tasks search. The bounds are part
-    of the join, so a pair that fails one never becomes a row.
+    An item's list of sets is cut into chunks, and a task screens one chunk of seekers against
+    one chunk of the list. However common the item, a task thus holds about two chunks.
     """
     listed = _postings(sets, threshold)
     chunks = F.ceil(F.count("*") / chunk_size).alias("chunks")
     lists = broadcast_if_small(listed.groupBy("item").agg(chunks))
-    others = lookup_join(listed, lists, ["item"]).withColumn(
-        "chunk", F.pmod(F.xxhash64("id"), F.col("chunks"))
-    )
-    probes = lookup_join(_postings(seekers, threshold), lists, ["item"]).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+
+    def tiles(postings: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
+        placed = (
+            lookup_join(postings, lists, ["item"])
+            .withColumn(own_axis, F.pmod(F.xxhash64("id"), F.col("chunks")))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        )
+        # Both sides stem from `sets`. Renaming gives each its own columns, as a cogroup needs.
+        return placed.toDF(*placed.columns).groupBy("item", "seeker_chunk", "listed_chunk")
+
+    id_type = sets.schema["id"].dataType.simpleString()
+    return (
+        tiles(_postings(seekers, threshold), "seeker_chunk", "listed_chunk")
+        .cogroup(tiles(listed, "listed_chunk", "seeker_chunk"))
+        .applyInArrow(_tile_screen(threshold), f"id {id_type}, other_id {id_type}")
+        .where(F.col("id") != F.col("other_id"))
     )
 
-    def other(name: str) -> Column:
-        return F.col(f"other_{name}")
-
-    both_sizes = F.col("size") + other("size")
-    needed = both_sizes * (threshold / (1 + threshold)) - SLACK
-    # Every bit in which the fingerprints differ takes an item that only one of the sets has.
-    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(other(word))) for word in FINGERPRINT_WORDS)
-    possible = [
-        F.col("item") == other("item"),
-        F.col("chunk") == other("chunk"),
-        F.least("remaining", other("remaining")) >= needed,
-        both_sizes - unshared >= 2 * needed,
-        F.col("id") != other("id"),
-    ]
-    others = others.toDF(*[f"other_{name}" for name in others.columns])
-    return probes.join(others, possible).select("id", "other_id")
+
+def _tile_screen(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that screens a tile. Only pairs that pass every bound become rows."""
+    unshared_allowance = (1 - threshold) / (1 + threshold) + SLACK
+
+    def unpack(postings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = postings["fingerprint"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        sizes, limits = postings["size"].to_numpy(), postings["largest_partner"].to_numpy()
+        return sizes, limits, words.reshape(-1, FINGERPRINT_WORDS).T.copy()
+
+    def screen(seekers: pa.Table, listed: pa.Table) -> pa.Table:
+        sizes, limits, words = unpack(seekers)
+        other_sizes, other_limits, other_words = unpack(listed)
+        # Seekers alike in size and limit rule out the same part of the list, so they go together.
+        order = np.lexsort((limits, np.floor(2 * np.log2(sizes))))
+        found = [np.empty((2, 0), dtype=np.int64)]
+        for start in range(0, len(order), SEEKERS_PER_BLOCK):
+            block = order[start : start + SEEKERS_PER_BLOCK]
+            fits = (other_sizes <= limits[block].max()) & (other_limits >= sizes[block].min())
+            others = np.flatnonzero(fits)
+            # Each bit in which two fingerprints differ takes an item that only one set has.
+            unshared = np.zeros((len(block), len(others)), dtype=np.uint16)
+            for own, theirs in zip(words, other_words):
+                unshared += np.bitwise_count(own[block, None] ^ theirs[others])
+            allowed = (sizes[block, None] + other_sizes[others]) * unshared_allowance
+            rows, columns = np.nonzero(unshared <= allowed)
+            found.append(np.stack([block[rows], others[columns]]))
+        one, other = np.hstack(found)
+        return pa.table({"id": seekers["id"].take(one), "other_id": listed["id"].take(other)})
+
+    return screen

@@ -2,8 +2,8 @@
 
 Files differ in their columns and column order, and hold some unreadable records. They are
 read either from a folder or from the `export_lines` archive table. Both ways give *headed
-lines*: `file_id`, `line_no`, `line_text`, the file's `header` names, and `is_record`, which is
-false for the header itself and for empty lines.
+lines*: `file_id`, `line_no`, `line_text`, the file's `header` names and column `layout`, and
+`is_record`, which is false for the header itself and for empty lines.
 """
 
 from functools import reduce
@@ -76,12 +76,11 @@ def head_file_lines(lines: DataFrame) -> DataFrame:
             (F.col("header_no") + lines_before - F.col("first.position")).alias("shift"),
             F.first("first.line_text").over(in_file).alias("header"),
         )
-        .withColumn("header", _header_names("header"))
     )
     return (
-        lookup_join(positioned, broadcast_if_small(splits), split)
+        lookup_join(positioned, _read_headers(splits), split)
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .select("source_file", "file_id", "line_no", "line_text", "header", _is_record())
+        .select("source_file", "file_id", "line_no", "line_text", "header", "layout", _is_record())
     )
 
 
@@ -93,11 +92,11 @@ def head_archived_lines(export_lines: DataFrame) -> DataFrame:
         .select(
             "file_id",
             F.col("first.line_no").alias("header_no"),
-            _header_names("first.line_text").alias("header"),
+            F.col("first.line_text").alias("header"),
         )
     )
-    return lookup_join(export_lines, broadcast_if_small(headers), ["file_id"]).select(
-        "file_id", "line_no", "line_text", "header", _is_record()
+    return lookup_join(export_lines, _read_headers(headers), ["file_id"]).select(
+        "file_id", "line_no", "line_text", "header", "layout", _is_record()
     )
 
 
@@ -113,25 +112,23 @@ def with_fields(headed_lines: DataFrame) -> DataFrame:
 
 def parse_lines(headed_lines: DataFrame) -> DataFrame:
     """Add the typed columns, the rest as text in `other_columns`, and any `reason` to reject."""
-    declared = F.lit([name.upper() for name in EXPORT_TYPES])
-    undeclared = F.array_except("header", declared)
     texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_TYPES)}
 
-    def field_named(name: Column) -> Column:
-        return null_if_token(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+    def fields_at(positions: str) -> Column:
+        return F.transform(positions, lambda position: null_if_token(F.get("fields", position)))
 
     def misfit(*kinds: str) -> Column:
         names = [name for name, kind in EXPORT_TYPES.items() if kind in kinds]
         return reduce(or_, [texts[name].isNotNull() & F.col(name).isNull() for name in names])
 
-    lines = computed_once(with_fields(headed_lines), {"texts": F.transform(declared, field_named)})
+    lines = computed_once(with_fields(headed_lines), {"texts": fields_at("layout.declared_at")})
     typed = {name: parse_field(texts[name], kind) for name, kind in EXPORT_TYPES.items()}
-    others = F.map_from_arrays(undeclared, F.transform(undeclared, field_named))
+    others = F.map_from_arrays("layout.other_names", fields_at("layout.others_at"))
     bad_value = F.when(misfit("date"), "bad_date").when(misfit("int", "double"), "bad_number")
     return (
         computed_once(lines, typed)
         .withColumns({"other_columns": others, "reason": F.coalesce("reason", bad_value)})
-        .drop("header", "fields", "texts")
+        .drop("header", "layout", "fields", "texts")
     )
 
 
@@ -153,8 +150,21 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_rejected()).select("file_id", "line_no", "reason", "line_text", *origin)
 
 
-def _header_names(line: str) -> Column:
-    return F.coalesce(split_record(line), F.split(line, ","))
+def _read_headers(files: DataFrame) -> DataFrame:
+    """Split each `header` line into names, and work out once where the columns stand."""
+
+    def positions(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+    declared = F.lit([name.upper() for name in EXPORT_TYPES])
+    others = F.array_except("header", declared)
+    layout = F.struct(
+        positions(declared).alias("declared_at"),
+        others.alias("other_names"),
+        positions(others).alias("others_at"),
+    )
+    names = F.coalesce(split_record("header"), F.split("header", ","))
+    return broadcast_if_small(files.withColumn("header", names).withColumn("layout", layout))
 
 
 def _is_record() -> Column:

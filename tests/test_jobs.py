@@ -12,7 +12,11 @@ from cadencia.plans.dashboard.queries import dashboard_refresh
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.plans.ingest import queries
 from cadencia.plans.ingest.cleaning import clean_plays, publish_clean_plays
-from cadencia.plans.ingest.incremental import load_delivery, load_monthly_deliveries, read_daily_stats
+from cadencia.plans.ingest.incremental import (
+    load_delivery,
+    load_monthly_deliveries,
+    read_daily_stats,
+)
 from cadencia.plans.ingest.revisions import merge_revisions, store_plays
 from cadencia.registry import plain_sql
 from cadencia.sources.output import OutputFolder

@@ -12,13 +12,14 @@ from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
 
-USING_ARROW = (
-    "similar_videos",
-    "co_watched_video_sets",
-    "stream_daily_event_counts",
-    "stream_sliding_ctr",
-    "stream_click_to_play",
-)
+PYTHON_STEPS = {
+    "similar_videos": {"MapInArrow"},
+    "co_watched_video_sets": {"MapInArrow"},
+    "similar_viewers": {"FlatMapCoGroupsInArrow"},
+    "stream_daily_event_counts": {"MapInArrow"},
+    "stream_sliding_ctr": {"MapInArrow"},
+    "stream_click_to_play": {"MapInArrow"},
+}
 
 
 def plan_of(df: DataFrame) -> str:
@@ -61,9 +62,9 @@ def test_no_cross_join_and_no_need_for_a_broadcast(empty_run):
     assert not re.search("CartesianProduct|Broadcast", empty_run.plans)
 
 
-def test_rows_leave_the_jvm_only_to_count_pairs_or_thin_out_copies(empty_run):
+def test_rows_leave_the_jvm_only_in_the_known_arrow_steps(empty_run):
     in_python = set(re.findall(r"\w*(?:EvalPython|InPandas|InArrow)", empty_run.plans))
-    assert in_python == ({"MapInArrow"} if empty_run.name in USING_ARROW else set())
+    assert in_python == PYTHON_STEPS.get(empty_run.name, set())
 
 
 @pytest.fixture
