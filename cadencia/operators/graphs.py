@@ -83,6 +83,7 @@ def page_rank(
 
     def step(scores: DataFrame) -> DataFrame:
         stays = F.col("node") == F.col("next")
+        # A hash join reuses the partitioning of both sides, and spares sorting the edges.
         return (
             moves.join(scores.hint("shuffle_hash"), "node")
             .groupBy("next")

@@ -1,7 +1,8 @@
 WITH changes AS (
     SELECT user_id, event_date, max(user_class_per_week_goal) AS goal
     FROM plays
-    WHERE user_id <> 'Desconocido' AND event_date IS NOT NULL AND NOT isnan(user_class_per_week_goal)
+    WHERE user_id <> 'Desconocido' AND event_date IS NOT NULL
+        AND NOT isnan(user_class_per_week_goal)
     GROUP BY user_id, event_date
     QUALIFY goal IS DISTINCT FROM lag(goal) OVER (PARTITION BY user_id ORDER BY event_date)
 )

@@ -18,7 +18,8 @@ rhythms AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, rhythm) = 1
 ),
 leading_levels AS (
-    SELECT user_id, class_intensity, list_position(['Low', 'Medium', 'High'], class_intensity) AS level
+    SELECT user_id, class_intensity,
+           list_position(['Low', 'Medium', 'High'], class_intensity) AS level
     FROM plays
     WHERE level IS NOT NULL
     GROUP BY user_id, class_intensity

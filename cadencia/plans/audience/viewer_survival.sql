@@ -1,6 +1,7 @@
 WITH people AS (
     SELECT CASE WHEN max(user_age) >= 50 THEN '50+ Años' WHEN max(user_age) >= 35 THEN '35-49 Años'
-                WHEN max(user_age) >= 25 THEN '25-34 Años' WHEN max(user_age) >= 18 THEN '18-24 Años'
+                WHEN max(user_age) >= 25 THEN '25-34 Años'
+                WHEN max(user_age) >= 18 THEN '18-24 Años'
                 ELSE 'Desconocido' END AS age_band,
            max(event_date) - min(event_date) AS lifetime,
            max(max(event_date)) OVER () - 30 - min(event_date) AS observed

@@ -13,6 +13,7 @@ runs AS (
 )
 SELECT user_id, count(*)::INT AS streaks, max(length) AS longest_days,
        first(first_day ORDER BY length DESC, first_day) AS longest_start,
-       coalesce(max(length) FILTER (last_day = (SELECT max(event_date) FROM active)), 0) AS current_days
+       coalesce(max(length) FILTER (last_day = (SELECT max(event_date) FROM active)), 0)
+           AS current_days
 FROM runs
 GROUP BY user_id

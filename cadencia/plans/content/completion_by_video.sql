@@ -1,6 +1,7 @@
 WITH clean AS (
     SELECT video_name, nullif(user_id, 'Desconocido') AS viewer,
-           CASE WHEN if(isnan(video_watched_percentage), NULL, video_watched_percentage) BETWEEN 0 AND 1
+           CASE WHEN NOT isnan(video_watched_percentage)
+                     AND video_watched_percentage BETWEEN 0 AND 1
                 THEN least(floor(video_watched_percentage * 4), 3) + 1 END AS reached,
            unnest([1, 2, 3, 4]) AS bucket
     FROM plays

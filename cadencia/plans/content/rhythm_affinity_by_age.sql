@@ -7,7 +7,8 @@ WITH adults AS (
     WHERE user_age >= 18
 ),
 listed AS (
-    SELECT *, unnest(list_distinct([trim(x, ' ') FOR x IN string_split(class_rhythms, ',')])) AS rhythm
+    SELECT *, unnest(list_distinct([trim(x, ' ') FOR x IN string_split(class_rhythms, ',')]))
+               AS rhythm
     FROM adults
 )
 SELECT age_band, rhythm, count(*) AS plays, count(*) / max(band_rows) AS band_share,

@@ -4,7 +4,8 @@ WITH listed AS (
     FROM plays
 ),
 leading_levels AS (
-    SELECT rhythm, class_intensity, list_position(['Low', 'Medium', 'High'], class_intensity) AS level
+    SELECT rhythm, class_intensity,
+           list_position(['Low', 'Medium', 'High'], class_intensity) AS level
     FROM listed
     WHERE level IS NOT NULL
     GROUP BY rhythm, class_intensity

@@ -1,7 +1,9 @@
 WITH clean AS (
     SELECT coalesce(video_name, 'Desconocido') AS video_name, event_date,
-           coalesce(user_id, 'Desconocido') AS viewer, if(isnan(video_rating), NULL, video_rating) AS rating,
-           if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS watched, if(isnan(video_length_min), NULL, video_length_min) AS length
+           coalesce(user_id, 'Desconocido') AS viewer,
+           if(isnan(video_rating), NULL, video_rating) AS rating,
+           if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS watched,
+           if(isnan(video_length_min), NULL, video_length_min) AS length
     FROM plays
 )
 SELECT video_name, count(*) AS plays, count(DISTINCT viewer) AS viewers, count(rating) AS ratings,

@@ -7,7 +7,8 @@ WITH weekly AS (
 )
 SELECT this.country AS user_country, this.monday AS week_start,
        row_number() OVER (
-           PARTITION BY this.country, this.monday ORDER BY this.n DESC, this.video_name)::INT AS place,
+           PARTITION BY this.country, this.monday ORDER BY this.n DESC, this.video_name)::INT
+               AS place,
        this.video_name, this.n AS plays, coalesce(earlier.n, 0) AS previous_plays
 FROM weekly AS this
 LEFT JOIN weekly AS earlier ON earlier.country = this.country

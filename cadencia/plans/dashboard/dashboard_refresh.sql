@@ -4,7 +4,9 @@ WITH active AS (
     WHERE user_id <> 'Desconocido' AND event_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 ),
 dated AS (
-    SELECT 'watched' AS card, event_date, if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS share FROM plays
+    SELECT 'watched' AS card, event_date, video_watched_percentage AS share
+    FROM plays
+    WHERE NOT isnan(share)
     UNION ALL
     SELECT 'events', event_date, 1 FROM app_events
     UNION ALL
@@ -31,7 +33,8 @@ SELECT card,
             ELSE 100 * avg(share) FILTER (NOT is_current) END AS baseline_value,
        CASE card WHEN 'events' THEN count(share) FILTER (is_current)
             ELSE 100 * avg(share) FILTER (is_current) END AS current_value,
-       CASE card WHEN 'events' THEN 100 * (current_value - baseline_value) / nullif(baseline_value, 0)
+       CASE card WHEN 'events' THEN 100 * (current_value - baseline_value)
+           / nullif(baseline_value, 0)
             ELSE current_value - baseline_value END AS delta
 FROM (VALUES ('watched'), ('events'), ('ctr'), ('coverage'), ('churn')) AS cards(card)
 LEFT JOIN observations USING (card)

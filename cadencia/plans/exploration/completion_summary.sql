@@ -1,5 +1,7 @@
 WITH clean AS (
-    SELECT coalesce(user_id, 'Desconocido') AS viewer, video_watched_percentage AS watched FROM plays
+    SELECT coalesce(user_id, 'Desconocido') AS viewer,
+           video_watched_percentage AS watched
+    FROM plays
 )
 SELECT completion_bucket, bucket_no, count(viewer) AS total_eventos,
        count(DISTINCT viewer) AS usuarios_unicos,

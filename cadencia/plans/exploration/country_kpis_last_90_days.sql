@@ -7,7 +7,9 @@ WITH recent AS (
 ),
 busiest AS (
     SELECT user_country, quantile_cont(n, 0.9) AS p90
-    FROM (SELECT user_country, viewer, count(*) AS n FROM recent WHERE viewer IS NOT NULL GROUP BY ALL)
+    FROM (
+        SELECT user_country, viewer, count(*) AS n FROM recent WHERE viewer IS NOT NULL GROUP BY ALL
+    )
     GROUP BY user_country
 )
 SELECT user_country, count(*) AS plays, count(DISTINCT viewer) AS viewers,

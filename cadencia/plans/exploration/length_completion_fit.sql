@@ -6,8 +6,10 @@ WITH points AS (
 ),
 ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY g ORDER BY x) + count(*) OVER (PARTITION BY g, x) / 2 AS x_rank,
-           rank() OVER (PARTITION BY g ORDER BY y) + count(*) OVER (PARTITION BY g, y) / 2 AS y_rank,
+           rank() OVER (PARTITION BY g ORDER BY x) + count(*) OVER (PARTITION BY g, x) / 2
+               AS x_rank,
+           rank() OVER (PARTITION BY g ORDER BY y) + count(*) OVER (PARTITION BY g, y) / 2
+               AS y_rank,
            min(x) OVER whole < max(x) OVER whole AND min(y) OVER whole < max(y) OVER whole AS varies
     FROM points
     WINDOW whole AS (PARTITION BY g)

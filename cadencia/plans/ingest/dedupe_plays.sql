@@ -1,6 +1,7 @@
 WITH clean AS (
     SELECT event_id, received_at, event_date, user_id, video_name,
-           if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS video_watched_percentage
+           if(isnan(video_watched_percentage), NULL, video_watched_percentage)
+               AS video_watched_percentage
     FROM plays
 )
 SELECT *, count(*) OVER (PARTITION BY event_id) AS deliveries

@@ -1,4 +1,7 @@
-WITH clean AS (SELECT *, if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS watched FROM plays)
+WITH clean AS (
+    SELECT *, if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS watched
+    FROM plays
+)
 SELECT event_id, coalesce(event_date, event_ts::DATE) AS play_date,
        dayname(play_date) AS day_of_week,
        CASE WHEN watched < 0 THEN NULL WHEN watched < 0.25 THEN '0 - 25%'

@@ -21,7 +21,8 @@ spread AS (
     FROM headed
 ),
 tallied AS (
-    SELECT file_id, column_no, header[column_no] AS column_name, count(*) FILTER (counted) AS records,
+    SELECT file_id, column_no, header[column_no] AS column_name,
+           count(*) FILTER (counted) AS records,
            count(cells[column_no]) FILTER (counted) AS non_null_values,
            count(*) FILTER (counted AND regexp_full_match(cells[column_no], '[+-]?\d+')) AS wholes,
            count(*) FILTER (counted AND regexp_full_match(

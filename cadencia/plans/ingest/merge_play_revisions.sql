@@ -10,6 +10,7 @@ merged AS (
     SELECT *, true AS revised FROM winners WHERE change_type = 'upsert'
 )
 SELECT event_id, event_date, user_id, video_name,
-       if(isnan(video_watched_percentage), NULL, video_watched_percentage) AS video_watched_percentage,
+       if(isnan(video_watched_percentage), NULL, video_watched_percentage)
+           AS video_watched_percentage,
        if(isnan(video_rating), NULL, video_rating) AS video_rating, revised
 FROM merged

@@ -2,7 +2,8 @@ WITH flags AS (
     SELECT event_date IS NULL AS missing_date, user_id IS NULL AS missing_user,
            video_name IS NULL AS missing_video,
            event_hour NOT BETWEEN 0 AND 23 AS bad_hour,
-           if(isnan(video_watched_percentage), NULL, video_watched_percentage) NOT BETWEEN 0 AND 1 AS bad_fraction,
+           if(isnan(video_watched_percentage), NULL, video_watched_percentage) NOT BETWEEN 0 AND 1
+               AS bad_fraction,
            if(isnan(video_rating), NULL, video_rating) NOT BETWEEN 0 AND 1 AS bad_rating,
            video_length_min <= 0 AS bad_length,
            video_name IS NOT NULL AND NOT EXISTS (

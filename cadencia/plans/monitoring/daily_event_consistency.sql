@@ -1,4 +1,6 @@
-WITH named AS (SELECT coalesce(event_name, 'Desconocido') AS event_name, event_date FROM app_events),
+WITH named AS (
+    SELECT coalesce(event_name, 'Desconocido') AS event_name, event_date FROM app_events
+),
 offsets AS (SELECT DISTINCT event_name, unnest(range(-6, 1))::INT AS day_offset FROM named),
 grid AS (SELECT *, (SELECT max(event_date) FROM named) + day_offset AS event_date FROM offsets)
 SELECT event_date, event_name, day_offset, count(named.event_name) AS events,

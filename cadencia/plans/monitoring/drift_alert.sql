@@ -1,5 +1,6 @@
 WITH monitored(column_name, edges) AS (
-    VALUES ('video_watched_percentage', [0.25, 0.5, 0.75, 1]), ('video_rating', [0.25, 0.5, 0.75, 1]),
+    VALUES ('video_watched_percentage', [0.25, 0.5, 0.75, 1]),
+           ('video_rating', [0.25, 0.5, 0.75, 1]),
            ('video_length_min', [10, 20, 30, 45]), ('event_hour', [6, 12, 18]),
            ('user_age', [18, 25, 35, 50])
 ),
@@ -16,7 +17,8 @@ shares AS (
     SELECT column_name,
            count(*) FILTER (NOT launched)
                / (SELECT nullif(count(*), 0) FROM compared WHERE NOT launched) AS b,
-           count(*) FILTER (launched) / (SELECT nullif(count(*), 0) FROM compared WHERE launched) AS c
+           count(*) FILTER (launched) / (SELECT nullif(count(*), 0) FROM compared WHERE launched)
+               AS c
     FROM cells JOIN monitored USING (column_name)
     GROUP BY column_name, CASE WHEN NOT isnan(x) THEN len([e FOR e IN edges IF e <= x]) END
 ),

@@ -16,6 +16,7 @@ gaps AS (
 )
 SELECT column_name, count(*) FILTER (NOT launched) AS baseline_values,
        count(*) FILTER (launched) AS current_values, max(abs(gap)) AS distance
-FROM (VALUES ('video_watched_percentage'), ('video_length_min'), ('video_rating')) AS wanted(column_name)
+FROM (VALUES ('video_watched_percentage'), ('video_length_min'), ('video_rating'))
+    AS wanted(column_name)
 LEFT JOIN gaps USING (column_name)
 GROUP BY column_name

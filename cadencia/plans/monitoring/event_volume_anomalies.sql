@@ -1,4 +1,6 @@
-WITH named AS (SELECT coalesce(event_name, 'Desconocido') AS event_name, event_date FROM app_events),
+WITH named AS (
+    SELECT coalesce(event_name, 'Desconocido') AS event_name, event_date FROM app_events
+),
 grid AS (
     SELECT event_name, DATE '2025-01-01' + unnest(range(90))::INT AS event_date
     FROM (SELECT DISTINCT event_name FROM named)

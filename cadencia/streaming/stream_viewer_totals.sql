@@ -5,7 +5,8 @@ WITH clean AS (
     WHERE user_id <> 'Desconocido'
 )
 SELECT user_id, count(*) AS plays, count(*) FILTER (watched >= 0.9) AS completed_plays,
-       coalesce(sum(if(isnan(video_length_min), NULL, video_length_min) * watched), 0) AS watched_minutes,
+       coalesce(sum(if(isnan(video_length_min), NULL, video_length_min) * watched), 0)
+           AS watched_minutes,
        max(event_ts) FILTER (placed) AS last_played_at,
        last(video_name ORDER BY event_ts, video_name) FILTER (placed) AS last_video
 FROM clean
