@@ -6,11 +6,13 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cadencia.registry import plain_sql
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming import queries, sink
+from cadencia.streaming.copies import thin_out_copies
 from cadencia.streaming.export import read_load_log, start_export_ingest
 from cadencia.streaming.plays import start_viewer_totals
 from tests.support import (
@@ -76,6 +78,13 @@ def test_a_running_stream_upserts_changed_viewers_and_compacts(spark, tmp_path,
     assert all(spark.conf.get(key, None) is None for key in sink.STATE_SETTINGS)
 
 
+def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
+    event = F.when(F.col("id") % 3 > 0, F.col("id")).alias("event")
+    thinned = thin_out_copies(spark.range(60_000, numPartitions=2).select(event))
+    assert thinned.where("event IS NULL").count() < 20
+    assert thinned.where("event IS NOT NULL").count() == 40_000
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
     def arrive(*minutes):
         times = [datetime(2025, 1, 6, 9, minute) for minute in minutes]
