@@ -47,6 +47,8 @@ def first_free_ranks(taken: DataFrame, keys: Sequence[str], rank: str, k: int) -
     ranks are read off the gaps between taken ones, so no group is paired with all ranks.
     """
     in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(rank))
+    # A row gives out the places in the gap just below its rank, and the last row all the rest.
+    # `least` skips a null rank, which thus has all k places below it.
     gaps = (
         taken.withColumn("_taken_before", F.row_number().over(in_order) - 1)
         .withColumn("_free_before", F.least(F.col(rank) - 1 - F.col("_taken_before"), F.lit(k)))

@@ -66,7 +66,7 @@ def daily_counts(
     Every key in `rows` gets the whole series, also if all its rows fall outside the range.
     A key's counts meet in one task only after aggregation, one number per day.
     """
-    in_range = F.when(F.col("event_date").between(F.col("_first"), F.col("_last")), True)
+    in_range = F.col("event_date").between(F.col("_first"), F.col("_last"))
     counted = (
         rows.groupBy(*keys, "event_date")
         .agg(F.count("*").alias(count))

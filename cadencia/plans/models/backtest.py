@@ -30,7 +30,7 @@ def discoveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def score_lists(lists: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
-    """Judge each recommender's lists of `user_id`, `place` and `video_name` by the `discoveries`.
+    """Score each recommender's lists of `user_id`, `place` and `video_name` by the `discoveries`.
 
     Over the viewers who discovered something: `hit_rate` is the share whose list held one of
     their discoveries, `recall` the mean share of their discoveries that it held, and

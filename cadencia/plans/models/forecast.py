@@ -15,8 +15,8 @@ HISTORY = Period(date(2025, 1, 1), date(2025, 3, 24))
 # Each week of history counts this much as the week after it.
 WEEKLY_DECAY = 0.75
 
-# Weighted plays after which a country's own weekly rhythm counts as much as the worldwide one.
-RHYTHM_PRIOR = 2000
+# Weighted plays after which a country's own weekday shares count as much as the worldwide ones.
+WEEKDAY_PRIOR = 2000
 
 # The share of the recent worldwide trend that is assumed to continue.
 TREND_DAMPING = 0.8
@@ -29,6 +29,8 @@ def daily_plays_forecast(plays: DataFrame, history: Period = HISTORY, days: int
     the worldwide trend. Small countries borrow the weekday shares of all countries, as their
     own are mostly noise. All countries are fitted together, by aggregation alone.
     """
+    if history.days < 7:
+        raise ValueError("The history must cover every weekday.")
     ahead = history.following(days)
     span = Period(history.first, ahead.last)
     located = plays.where(F.col("user_country").isNotNull() & span.covers())
@@ -64,7 +66,7 @@ def _usual_plays(past: DataFrame) -> DataFrame:
     )
     country = Window.partitionBy("user_country")
     weekly_plays, evidence = F.sum("plays").over(country), F.sum("evidence").over(country)
-    trust = evidence / (evidence + RHYTHM_PRIOR)
+    trust = evidence / (evidence + WEEKDAY_PRIOR)
     usual = trust * F.col("plays") + (1 - trust) * weekly_plays * F.col("world_share")
     return (
         lookup_join(recent, worldwide, ["weekday"])

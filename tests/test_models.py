@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cadencia.periods import FIRST_CHURN_PERIOD, HOLDOUT_START
+from cadencia.periods import FIRST_CHURN_PERIOD, HOLDOUT_START, Period
 from cadencia.plans.models import queries
 from cadencia.plans.models.backtest import discoveries, score_lists
 from cadencia.plans.models.churn import churn_model
@@ -211,6 +211,11 @@ def test_forecast_continues_a_steady_weekly_pattern(spark):
     assert [day.forecast_plays for day in forecast] == pytest.approx([1, 2, 3, 4, 5, 6, 0])
 
 
+def test_forecast_needs_a_week_of_history(spark):
+    with pytest.raises(ValueError, match="every weekday"):
+        daily_plays_forecast(frame(spark, PLAYS, []), Period.starting(HISTORY.first, days=6))
+
+
 def test_churn_effect_separates_following_from_being_keen(spark):
     # Simulated viewers: keen ones both follow more and churn less. Following itself does
     # nothing in the first period, and takes 10 points off churn in the second.
