@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme that Spark would give it, for readers and writers outside Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
