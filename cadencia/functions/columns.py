@@ -1,8 +1,8 @@
 """Small conveniences for passing columns around."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -21,3 +21,16 @@ def verbatim(name: str) -> Column:
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """Alias each expression with its key."""
     return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A lower-case name for a helper column, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
