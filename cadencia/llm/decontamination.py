@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.llm.frames import document_key, free_name, stored, texts_of, with_findings
+from cadencia.functions.columns import free_name
+from cadencia.llm.frames import document_key, stored, texts_of, with_findings
 from cadencia.operators.joins import lookup_join
 
 # Kana and ideographs, which are written without spaces and so count as one word each.

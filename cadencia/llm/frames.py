@@ -5,18 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadencia.functions.columns import free_name
 from cadencia.operators.joins import broadcast_if_small
 from cadencia.session import through_table, work_folder
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until no column of `rows` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def document_key() -> Column:
     """Tells documents apart even where ids are null or reused. Only exact repeats share a key."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -38,10 +31,11 @@ def with_findings(
     `derive` gets that row as a struct, null where there is none. The texts are shuffled only if
     the findings prove too large to broadcast.
     """
-    name = free_name(docs, "_found")
+    key, name = free_name(docs, "_doc"), free_name(docs, "_found")
     found = broadcast_if_small(findings.select(F.struct("*").alias(name)))
-    joined = docs.join(found, document_key() == F.col(name)["doc"], "left")
-    return joined.withColumns(dict(derive(F.col(name)))).drop(name)
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(found, F.col(key) == F.col(name)["doc"], "left")
+    return joined.withColumns(dict(derive(F.col(name)))).drop(key, name)
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadencia.functions.columns import free_name
 from cadencia.llm.batches import Blocks, map_blocks, whole_text, with_text_results
-from cadencia.llm.frames import free_name
 from cadencia.llm.texts import SPACE, as_code_points, lower_letters, offsets_of
 
 UNDETERMINED = "und"

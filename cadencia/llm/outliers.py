@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadencia.functions.columns import free_name
 from cadencia.llm.batches import Blocks, map_batches
-from cadencia.llm.frames import free_name
 from cadencia.llm.gaussians import Gaussian, chi_square_quantile, moment_sums, squared_distance
 from cadencia.llm.text_statistics import FEATURES
 from cadencia.operators.joins import broadcast_if_small, lookup_join

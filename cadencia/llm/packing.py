@@ -10,11 +10,12 @@ packs almost as tightly as the whole corpus would, and mixes sources as training
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +65,8 @@ def pack_documents(
     Only a document that no sequence can hold is cut, into the longest pieces possible and a
     rest. A row has the `doc_id`, the `piece` number from 0, its `start` in the document, its
     `length`, its `ids` as little-endian unsigned 32-bit integers, and its `sequence_id` and
-    `offset` there. The result depends on the rows alone, not on their order or partitions, so a
-    repeated task packs as the lost one did.
+    `offset` there. Which pieces share a sequence depends on the rows alone, not on their order or
+    partitions, so a repeated task packs as the lost one did.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any
     others, and ties go by `doc_id` and text. An empty table gives no rows. Other columns are
@@ -73,17 +74,18 @@ def pack_documents(
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     pools = max(math.ceil(rows.count() / pool_size), 1)
-    pool = F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int")
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int"))
     return map_blocks(
-        rows.repartitionById(pools, pool).sortWithinPartitions("doc_id", "text"),
-        lambda blocks: _pack_pool(blocks, encoding, capacity, pool_size),
+        pooled.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text"),
+        lambda blocks: _pack_pools(blocks, encoding, capacity, pool_size),
         PIECE_COLUMNS,
         ENCODING_BLOCK_BYTES,
     )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each sequence's `ids`, with the `doc_ids` and `lengths` that attention masks are built from."""
+    """Each sequence's `ids`, with the `doc_ids` and `lengths` that an attention mask needs."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -116,30 +118,37 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pack_pool(blocks: Blocks, encoding: Encoding, capacity: Capacity, pool_size: int) -> Blocks:
-    next_id = TaskContext.get().partitionId() << 32
-    for pieces in _lots(blocks, encoding, capacity, pool_size):
-        if len(pieces):
+def _pack_pools(blocks: Blocks, encoding: Encoding, capacity: Capacity, pool_size: int) -> Blocks:
+    for pool, own in groupby(_split_by_pool(blocks), lambda block: block["pool"][0].as_py()):
+        next_id = pool << 32
+        cut = (_cut(block, encoding, capacity.longest_piece) for block in own)
+        # Repeated rows hash to one pool, however many there are.
+        for pieces in _lots(cut, capacity.tokens, 2 * pool_size):
             sequences, offsets = best_fit(pieces["length"].to_numpy(), capacity)
             placed = pieces.append_column("sequence_id", pa.array(next_id + sequences))
-            yield from placed.append_column("offset", pa.array(offsets)).to_batches(PIECES_PER_BATCH)
-            next_id += int(sequences.max()) + 1
+            placed = placed.append_column("offset", pa.array(offsets))
+            yield from placed.to_batches(PIECES_PER_BATCH)
+            next_id += int(sequences.max(initial=-1)) + 1
+
+
+def _split_by_pool(blocks: Blocks) -> Blocks:
+    for block in blocks:
+        starts = np.flatnonzero(np.diff(block["pool"], prepend=-1)).tolist()
+        yield from (block[start:end] for start, end in pairwise([*starts, len(block)]))
 
 
-def _lots(blocks: Blocks, encoding: Encoding, capacity: Capacity, pool_size: int):
+def _lots(cut: Iterable[pa.Table], full_length: int, most: int) -> Iterator[pa.Table]:
     """Tables of pieces to pack together. A piece that fills a sequence need not wait for others."""
     waiting = []
-    for block in blocks:
-        pieces = _cut(block, encoding, capacity.longest_piece)
-        full = pieces["length"].to_numpy() == capacity.tokens
+    for pieces in cut:
+        full = pieces["length"].to_numpy() == full_length
         yield pieces.filter(full)
-        waiting.append(pieces.filter(~full))
-        # Repeated rows hash to one pool, however many there are.
-        if sum(map(len, waiting)) >= 2 * pool_size:
-            yield pa.concat_tables(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_tables(waiting)
+        rest = pa.concat_tables([*waiting, pieces.filter(~full)])
+        while len(rest) > most:
+            yield rest[:most]
+            rest = rest[most:]
+        waiting = [rest]
+    yield from waiting
 
 
 def _cut(block: pa.RecordBatch, encoding: Encoding, longest: int) -> pa.Table:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.llm.frames import free_name
+from cadencia.functions.columns import free_name
 from cadencia.llm.gaussians import Gaussian, moment_sums, squared_distance
 from cadencia.llm.text_statistics import FEATURES
 

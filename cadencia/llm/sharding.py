@@ -10,25 +10,34 @@ over all slots by id.
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadencia.llm.frames import free_name
+from cadencia.functions.columns import free_name
 from cadencia.sources.output import OutputFolder
 
 UNOWNED = -1
 
+# Many small strips to a task even out the luck of hashing.
+STRIPS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard that owns each slot, and the slots whose documents are spread by id."""
+    """The shard that owns each slot, and the slots whose documents are spread by id.
+
+    `sizes` and `rows` are the bytes and documents in each slot when they were last counted.
+    """
 
     version: int
     owners: tuple[int, ...]
     crowded: frozenset[int] = frozenset()
+    sizes: tuple[int, ...] = field(default=(), compare=False)
+    rows: tuple[int, ...] = field(default=(), compare=False)
 
     def slot(self) -> Column:
         slots = len(self.owners)
@@ -42,6 +51,8 @@ class SlotMap:
             "virtual_slot": pa.array(slots, pa.int32()),
             "shard": pa.array(self.owners, pa.int32()),
             "crowded": [slot in self.crowded for slot in slots],
+            "size": self.sizes,
+            "rows": self.rows,
         }
         return spark.createDataFrame(pa.table(columns))
 
@@ -68,15 +79,14 @@ def update_slot_map(
     current = read_slot_map(spark, folder) or SlotMap(0, (UNOWNED,) * slots)
     if not 0 < shards <= len(current.owners):
         raise ValueError(f"There must be between 1 and {len(current.owners)} shards.")
-    sizes = _slot_sizes(docs, current)
-    too_large = sum(sizes) / shards / 2
-    crowded = {slot for slot, size in enumerate(sizes) if size > too_large}
-    edited = replace(current, crowded=current.crowded | crowded)
-    if edited != current:
-        sizes = _slot_sizes(docs, edited)
-    edited = replace(edited, owners=rebalance(edited.owners, sizes, shards, tolerance))
+    edited = _measured(current, docs)
+    too_large = sum(edited.sizes) / shards / 2
+    crowded = {slot for slot, size in enumerate(edited.sizes) if size > too_large}
+    if crowded - current.crowded:
+        edited = _measured(replace(edited, crowded=current.crowded | crowded), docs)
+    edited = replace(edited, owners=rebalance(edited.owners, edited.sizes, shards, tolerance))
     if edited == current:
-        return current
+        return edited
     version = current.version + 1
     with OutputFolder(spark, folder).update(f"map {version}") as draft:
         rows = edited.as_table(spark).withColumn("map_version", F.lit(version))
@@ -91,9 +101,11 @@ def read_slot_map(spark: SparkSession, folder: str, version: int | None = None)
         return None
     history = maps.read("slot_map")
     version = version or history.agg(F.max("map_version")).first()[0]
-    rows = sorted(history.where(F.col("map_version") == version).collect())
-    crowded = frozenset(row.virtual_slot for row in rows if row.crowded)
-    return SlotMap(version, tuple(row.shard for row in rows), crowded) if rows else None
+    slots = sorted(history.where(F.col("map_version") == version).drop("map_version").collect())
+    if not slots:
+        return None
+    numbers, owners, is_crowded, sizes, rows = zip(*slots)
+    return SlotMap(version, owners, frozenset(compress(numbers, is_crowded)), sizes, rows)
 
 
 def rebalance(
@@ -129,7 +141,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
     Null texts count as equal to each other. Repeated rows share a slot.
     """
-    owners = slot_map.as_table(docs.sparkSession).drop("crowded")
+    owners = slot_map.as_table(docs.sparkSession).select("virtual_slot", "shard")
     slotted = docs.drop("shard").withColumn("virtual_slot", slot_map.slot())
     return slotted.join(F.broadcast(owners), "virtual_slot")
 
@@ -137,27 +149,42 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> DataFrame:
     """Write all rows to a new folder, one subfolder per `shard`, and return them as stored.
 
-    `position` numbers a shard's rows from 0 without gaps, by slot, then `doc_id` with nulls
-    first, then text. Rows are numbered within their slot, so no task holds a whole shard.
+    `position` numbers a shard's rows from 0 without gaps, slot by slot. A slot that is large for
+    one task is cut into strips by id. Each strip is numbered on its own, from the prefix sum of
+    the earlier ones, by `doc_id` with nulls first and then by text. An empty table writes no rows.
     """
-    placed = assign_shards(docs, slot_map)
-    base = free_name(placed, "_rows_before")
-    slots_in_order = Window.partitionBy("shard").orderBy("virtual_slot")
-    bases = (
-        placed.groupBy("shard", "virtual_slot")
-        .count()
-        .select("virtual_slot", (F.sum("count").over(slots_in_order) - F.col("count")).alias(base))
+    spark, placed = docs.sparkSession, assign_shards(docs, slot_map)
+    strip, base = free_name(placed, "_strip"), free_name(placed, "_rows_before")
+    strips = slot_map.as_table(spark).select("virtual_slot", _strips(slot_map, spark).alias(strip))
+    placed = placed.join(F.broadcast(strips), "virtual_slot").withColumn(
+        strip, F.pmod(F.xxhash64("doc_id"), F.col(strip))
     )
-    in_slot = Window.partitionBy("shard", "virtual_slot").orderBy("doc_id", "text")
+    place = ["shard", "virtual_slot", strip]
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy(*place)) - F.col("count")
+    bases = placed.groupBy(*place).count().select(*place, rows_before.alias(base))
+    in_strip = Window.partitionBy(*place).orderBy("doc_id", "text")
     numbered = (
-        placed.join(F.broadcast(bases), "virtual_slot")
-        .withColumn("position", F.col(base) + F.row_number().over(in_slot) - 1)
-        .drop(base)
+        placed.join(F.broadcast(bases), place)
+        .withColumn("position", F.col(base) + F.row_number().over(in_strip) - 1)
+        .drop(base, strip)
     )
     numbered.write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
+def _strips(slot_map: SlotMap, spark: SparkSession) -> Column:
+    """A slot's strips, by its share of the bytes or of the rows, whichever is larger.
+
+    They number at most the slots plus twice `STRIPS_PER_TASK` for each shuffle partition.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    totals = {"size": sum(slot_map.sizes), "rows": sum(slot_map.rows)}
+    share = F.greatest(*[F.col(name) / max(total, 1) for name, total in totals.items()])
+    return F.floor(share * tasks * STRIPS_PER_TASK) + 1
 
 
-def _slot_sizes(docs: DataFrame, slot_map: SlotMap) -> list[int]:
-    sizes = dict(docs.groupBy(slot_map.slot()).agg(F.sum(stored_size())).collect())
-    return [sizes.get(slot, 0) for slot in range(len(slot_map.owners))]
+def _measured(slot_map: SlotMap, docs: DataFrame) -> SlotMap:
+    totals = docs.groupBy(slot_map.slot()).agg(F.struct(F.sum(stored_size()), F.count("*")))
+    found = dict(totals.collect())
+    sizes, rows = zip(*(found.get(slot, (0, 0)) for slot in range(len(slot_map.owners))))
+    return replace(slot_map, sizes=sizes, rows=rows)

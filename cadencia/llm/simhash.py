@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cadencia.functions.columns import free_name
 from cadencia.llm.batches import with_text_results
-from cadencia.llm.frames import document_key, free_name, stored
+from cadencia.llm.frames import document_key, stored
 from cadencia.llm.texts import flatten, split_words
 from cadencia.operators.graphs import connected_components
 from cadencia.operators.joins import broadcast_if_small, lookup_join

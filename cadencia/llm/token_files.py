@@ -38,15 +38,15 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
     """Encode whole texts into a new folder in ascending `doc_id` order, and return the manifest.
 
     There is at most one part per shuffle partition. A null or empty text is the end id alone.
-    Null ids come first, rows with one id are ordered by text, and repeated rows are all written.
-    An empty table gives an empty manifest. Other columns are ignored.
+    Null ids come first, a hash of the text orders rows with one id, and repeated rows are all
+    written. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
     parts_uri = full_uri(spark, f"{folder}/parts")
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     parts = map_blocks(
         ordered,
