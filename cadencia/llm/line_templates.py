@@ -11,7 +11,10 @@ Approach with Fixed Depth Tree" (2017):
 That parser takes lines one by one and lets the first be the founder. Here the result depends on no
 order, and no leaf is gathered in one task. A line's tokens are ranked by how many documents have
 them at that place in the leaf. The rarest one that would still have to be constant names the
-founder: the line with the lowest hash that holds it.
+founder: the most typical line that holds it.
+
+In a large corpus every leaf is crowded with ordinary prose. So a line first travels as a few
+hashes, one for each stretch of its tokens, and is parsed only if one of those recurs.
 """
 
 from dataclasses import dataclass
@@ -19,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadencia.functions.columns import using
 from cadencia.llm.frames import document_key, stored, texts_of, with_findings
 from cadencia.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 
@@ -27,11 +31,18 @@ WILDCARD = "<*>"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The tree's depth in `leading_tokens`, the share of equal tokens that joins a line to a
-    founder, and the number of documents from which a template counts as recurring."""
+    """The tree's depth in `leading_tokens`, and what makes a template.
+
+    A line joins a founder if the share `similarity` of its tokens is equal, and at least
+    `min_constants` of them unless it has fewer. The tokens after the leading ones are cut into
+    `stretches`, of which a template must leave one without a wildcard of step 4. It recurs if it
+    is found in `min_documents` documents.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.7
+    min_constants: int = 4
+    stretches: int = 4
     min_documents: int = 5
 
 
@@ -50,8 +61,9 @@ def drop_template_lines(
     Lines end at a line feed and are numbered from 0. With `keep_first`, a template's first line in
     the document with the smallest id stays, so that a much-copied text survives once.
 
-    Every row is returned. Blank lines stay, a null text stays null, and a text that loses all its
-    lines is empty. Null ids sort first. Repeated rows are one document and change alike.
+    Every row is returned, so an empty table gives none. Blank lines stay, a null text stays null,
+    and a text that loses all its lines is empty. Null ids sort first. Repeated rows are one
+    document and change alike. Texts and lines of any length are read whole.
     """
     lines, _ = _parse(docs, tree)
     dropped = lookup_join(lines, _recurring(lines, tree), ["template_id"])
@@ -60,7 +72,7 @@ def drop_template_lines(
     findings = dropped.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
     def cleaned(found: Column) -> dict[str, Column]:
-        shorter = _let(F.split("text", "\n"), lambda lines: _without(lines, found["line_nos"]))
+        shorter = using(F.split("text", "\n"), lambda lines: _without(lines, found["line_nos"]))
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(shorter),
             "dropped_lines": F.coalesce(found["line_nos"], F.array()),
@@ -69,11 +81,6 @@ def drop_template_lines(
     return with_findings(docs, findings, cleaned)
 
 
-def _let(value: Column, use) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _without(lines: Column, line_nos: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
     return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
@@ -86,53 +93,72 @@ def _tokens(line: Column) -> Column:
         return F.when(2 * fields <= F.size(words), hidden).otherwise(words)
 
     words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    return F.when(line.rlike("[0-9]"), _let(words, masked)).otherwise(words)
+    return F.when(line.rlike("[0-9]"), using(words, masked)).otherwise(words)
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return _occurrences(lines, "template_id").where(F.col("documents") >= tree.min_documents)
 
 
-def _occurrences(lines: DataFrame, *keys: str) -> DataFrame:
+def _occurrences(lines: DataFrame, key: str) -> DataFrame:
     """For each key, the number of `documents` with such a line, and the `first` of those lines."""
     return (
-        lines.groupBy(*keys, "doc")
+        lines.groupBy(key, "doc")
         .agg(F.min("line_no").alias("line_no"))
-        .groupBy(*keys)
+        .groupBy(key)
         .agg(F.count("*").alias("documents"), F.min(F.struct("doc", "line_no")).alias("first"))
     )
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The `template_id` of every line that could recur, and the `template` of each id."""
-    lines = _lines_in_busy_leaves(docs, tree)
-    templates = stored(_generalise(_wordings(docs, lines), tree.similarity), "templates")
+    lines = _lines_with_a_recurring_stretch(docs, tree)
+    templates = stored(_generalise(_wordings(docs, lines), tree), "templates")
     ids = templates.select("wording", "template_id")
     parsed = lookup_join(lines, ids, ["wording"]).select("doc", "line_no", "template_id")
     return stored(parsed, "parsed-lines"), templates
 
 
-def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Hashes of the `leaf` and `wording` of each line, where the leaf has lines enough to recur."""
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+def _leaf(tree: TemplateTree) -> Column:
+    return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+
+
+def _stretch_hashes(tree: TemplateTree) -> Column:
+    """A line with fewer tokens left than there are stretches repeats some of them."""
+    rest = F.greatest(F.size("tokens") - tree.leading_tokens, F.lit(0))
+
+    def stretch(number: int) -> Column:
+        start, end = ((rest * n / tree.stretches).cast("int") for n in (number, number + 1))
+        width = F.greatest(end - start, F.lit(1))
+        tokens = F.slice("tokens", start + tree.leading_tokens + 1, width)
+        return F.xxhash64(_leaf(tree), F.lit(number), tokens)
+
+    return F.array(*map(stretch, range(tree.stretches)))
+
+
+def _lines_with_a_recurring_stretch(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `doc` and `line_no` of each such line, and the hash of its `wording`."""
     lines = stored(
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
-        .select("doc", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("wording")),
+        .withColumns({"wording": F.xxhash64("tokens"), "stretches": _stretch_hashes(tree)})
+        .drop("line", "tokens"),
         "lines",
     )
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    return stored(lookup_join(lines, broadcast_if_small(busy), ["leaf"]), "busy-lines")
+    stretches = lines.select("doc", "line_no", "wording", F.explode("stretches").alias("stretch"))
+    recurring = stretches.groupBy("stretch").count().where(F.col("count") >= tree.min_documents)
+    found = lookup_join(stretches, broadcast_if_small(recurring.drop("count")), ["stretch"], "semi")
+    return stored(found.drop("stretch").distinct(), "recurring-lines")
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per distinct line, with the `tokens` read from the first document that has it."""
     wanted = (
-        _occurrences(lines, "leaf", "wording")
+        _occurrences(lines, "wording")
         .groupBy("first.doc")
-        .agg(F.collect_list(F.struct("first.line_no", "leaf", "wording", "documents")).alias("own"))
+        .agg(F.collect_list(F.struct("first.line_no", "wording", "documents")).alias("own"))
     )
 
     def with_line(lines: Column) -> Column:
@@ -140,14 +166,14 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     return stored(
         texts_of(docs, wanted)
-        .select(F.inline(_let(F.split("text", "\n"), with_line)))
+        .select(F.inline(using(F.split("text", "\n"), with_line)))
         .distinct()
-        .select("leaf", "wording", "documents", _tokens(F.col("line")).alias("tokens")),
+        .select("wording", "documents", _tokens(F.col("line")).alias("tokens")),
         "wordings",
     )
 
 
-def _generalise(wordings: DataFrame, similarity: float) -> DataFrame:
+def _generalise(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` and `template_id` of every `wording`."""
     founders = wordings.selectExpr("wording AS founder", "tokens AS founder_tokens")
     differing = F.filter(
@@ -155,9 +181,9 @@ def _generalise(wordings: DataFrame, similarity: float) -> DataFrame:
         lambda place: F.col("tokens")[place] != F.col("founder_tokens")[place],
     )
     followers = stored(
-        lookup_join(wordings.join(_founders(wordings, similarity), "wording"), founders, ["founder"])
+        lookup_join(wordings.join(_founders(wordings, tree), "wording"), founders, ["founder"])
         .withColumn("fields", differing)
-        .where(F.size("tokens") - F.size("fields") >= _needed("tokens", similarity))
+        .where(F.size("tokens") - F.size("fields") >= _needed("tokens", tree))
         .select("wording", "founder", "fields"),
         "followers",
     )
@@ -181,22 +207,36 @@ def _generalise(wordings: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _needed(tokens: str, similarity: float) -> Column:
+def _needed(tokens: str, tree: TemplateTree) -> Column:
     """How many of a line's tokens must be constant."""
-    return F.greatest(F.ceil(F.size(tokens) * similarity - 1e-9), F.lit(1)).cast("int")
+    share = F.ceil(F.size(tokens) * tree.similarity - 1e-9).cast("int")
+    return F.least(F.greatest(share, F.lit(max(tree.min_constants, 1))), F.size(tokens))
+
 
+def _founders(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `founder` that each `wording` is to be compared with, unless it is its own.
 
-def _founders(wordings: DataFrame, similarity: float) -> DataFrame:
-    """The `founder` that each `wording` is to be compared with, unless it is its own."""
-    cells = wordings.select("*", F.posexplode("tokens").alias("place", "token")).select(
-        "wording", "documents", F.xxhash64("leaf", "place", "token").alias("cell")
+    A cell is a token at one place of one leaf. A line is the more typical, the more documents
+    have its deciding cell, and after that the more have the line itself.
+    """
+    cells = (
+        wordings.withColumn("leaf", _leaf(tree))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .select("wording", "documents", F.xxhash64("leaf", "place", "token").alias("cell"))
     )
-    commonest_first = F.sort_array(F.collect_list(F.struct("support", "holder")), asc=False)
-    deciding = F.element_at("cells", _needed("cells", similarity))
-    return (
-        with_group_totals(cells, ["cell"], support=F.sum("documents"), holder=F.min("wording"))
-        .groupBy("wording")
+    commonest_first = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
+    ranked = stored(
+        with_group_totals(cells, ["cell"], support=F.sum("documents"))
+        .groupBy("wording", "documents")
         .agg(commonest_first.alias("cells"))
-        .select("wording", deciding["holder"].alias("founder"))
-        .where("founder != wording")
+        .withColumn("deciding", F.element_at("cells", _needed("cells", tree))),
+        "ranked-cells",
+    )
+    standing = F.struct("deciding.support", "documents", "wording").alias("standing")
+    holders = (
+        ranked.select(standing, F.explode("cells.cell").alias("cell"))
+        .groupBy("cell")
+        .agg(F.max("standing")["wording"].alias("founder"))
     )
+    chosen = lookup_join(ranked.select("wording", "deciding.cell"), holders, ["cell"])
+    return chosen.where("founder != wording").drop("cell")
