@@ -5,24 +5,27 @@ hashes of template windows. Windows that match at one distance form an alignment
 slots are filled consistently: where the item repeats a value, the document repeats one too.
 Only built-in functions are used.
 
-The corpus is first screened against a Bloom filter of the benchmark's windows, whose size is
-fixed. Only the documents that do share a window are aligned.
+The corpus is read once, and its windows pass a Bloom filter of the benchmark's, whose size is
+fixed. Only the few windows that pass are shuffled, and no text is.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.functions.columns import free_name
-from cadencia.llm.frames import document_key, stored, texts_of, with_findings
+from cadencia.functions.columns import free_name, named
+from cadencia.llm.frames import document_key, stored, with_findings
 from cadencia.operators.joins import lookup_join
 
 # Kana and ideographs, which are written without spaces and so count as one word each.
 UNSPACED = r"\x{3040}-\x{9FFF}"
-UNIT_SIGNS = r"[%°\p{Sc}]"
-WORD = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{UNSPACED}\p{{N}}]|{UNIT_SIGNS}"
+UNIT_SIGN = r"[%°\p{Sc}]"
+LETTERS = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++"
+DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
+WORD = rf"{LETTERS}|{DIGITS}|[{UNSPACED}\p{{N}}]|{UNIT_SIGN}"
 
 # English words for numbers, and for the units that can follow one, in the singular.
 NUMBER_WORDS = """
@@ -37,7 +40,7 @@ UNIT_WORDS = """
     cent dollar euro percent degree
 """.split()
 
-# The filter has at most this many rows of 64 bits: 7 million windows let 1 in 50 through.
+# The filter has at most this many rows of 64 bits: 7 million windows let 1 in 50 others through.
 FILTER_ROWS = 2**20
 
 
@@ -99,23 +102,23 @@ def drop_contaminated(
     return flagged.where(clean).drop(clean)
 
 
-def spaced_words(text: Column) -> Column:
-    """The words, numbers and unit signs of a text, each followed and preceded by one space."""
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+def words_of(text: Column) -> Column:
+    """The words, numbers and unit signs of a text, as written."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def template_of(spaced: Column) -> Column:
-    """`spaced_words` as an array in lower case, with `<name>`, `<number>` and `<unit>` in it.
+def template_of(words: Column) -> Column:
+    """An array of words in lower case, with `<number>`, `<unit>` and `<name>` in place of those.
 
     Any capitalised word can be a name, also at the start of a sentence, unless it is a number.
     """
     numbers, units = _any_of(NUMBER_WORDS), _any_of(UNIT_WORDS)
     name = rf" (?=\p{{Lu}})(?!(?i:{numbers}) )\p{{Lu}}\p{{Ll}}++(?= )"
-    text = F.lower(F.regexp_replace(spaced, name, " <name>"))
+    text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    text = F.lower(F.regexp_replace(text, name, " <name>"))
     text = F.regexp_replace(text, rf" (?:[0-9][^ ]*+|{numbers})(?= )", " <number>")
-    with_units = F.regexp_replace(text, rf" (?:{UNIT_SIGNS}|(?<=<number> ){units}s?)(?= )", " <unit>")
-    return F.split(F.trim(with_units), " ")
+    text = F.regexp_replace(text, rf" (?:{UNIT_SIGN}|(?<=<number> ){units}s?)(?= )", " <unit>")
+    return F.split(F.trim(text), " ")
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -128,10 +131,15 @@ def _any_of(words: Sequence[str]) -> str:
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     index = _index(benchmark, rules)
     widths = sorted(row.width for row in index.select("width").distinct().collect())
-    suspects = texts_of(docs, _suspects(docs, index, widths)).distinct()
-    windows = _filled_windows(_with_widths(_read(suspects, spaced_words(F.col("text"))), widths))
+    bloom = _bloom_filter(index.select(F.explode(F.array(_shape(), "key")).alias("hash")))
+    windows = _windows(
+        docs.select(document_key().alias("doc"), words_of(F.col("text")).alias("words")),
+        F.explode(F.lit(widths).cast("array<int>")),
+    )
+    # The shape is quicker to hash than the key, and rules out nearly every window.
+    passed = _maybe_in(bloom, _keyed(_maybe_in(bloom, windows, _shape())), F.col("key"))
     aligned = lookup_join(
-        windows.selectExpr("doc", "key", "place AS doc_place", "words AS doc_words"),
+        passed.selectExpr("doc", "key", "place AS doc_place", "words AS doc_words"),
         index.select("key", "item", "place", "template", "words"),
         ["key"],
     )
@@ -139,80 +147,70 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
 
 
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of every item. Changing a text's case changes what looks like a name, so an
-    item is also read as if it had no capitals, and as if all its words had one."""
-    spaced = spaced_words(F.col("text"))
-    readings = benchmark.select(
-        "item_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.explode(F.array(spaced, F.lower(spaced), F.initcap(spaced))).alias("text"),
-    )
-    length = F.size("words")
+    """The windows of every item.
+
+    Changing a text's case changes what looks like a name, so an item is also read as if it had
+    no capitals, and as if all its words had one.
+    """
+    words, length = words_of(F.col("text")), F.size("words")
+    readings = F.array(words, *[F.transform(words, case) for case in (F.lower, F.initcap)])
     items = (
-        _read(readings, F.col("text"))
+        benchmark.select("item_id", "text", F.explode(readings).alias("words"))
         .where(length >= max(rules.shortest_item, 2))
-        .withColumn("item", F.struct("item_id", "text_hash", length.alias("length")))
-        .withColumn("width", F.least(length, F.lit(rules.window)))
+        .withColumn("item", F.struct("item_id", F.xxhash64("text"), length.alias("length")))
     )
-    windows = _filled_windows(items).drop("item_id", "text_hash").distinct()
-    return stored(windows, "benchmark-windows")
+    windows = _windows(items.select("item", "words"), F.least(length, F.lit(rules.window)))
+    return stored(_keyed(windows).distinct(), "benchmark-windows")
 
 
-def _read(rows: DataFrame, spaced: Column) -> DataFrame:
-    """Replace `text` with its `template` and, place for place, its `words` in lower case."""
+def _windows(texts: DataFrame, width: Column) -> DataFrame:
+    """One row per `place` at which a window starts, with its `template` and its `words`."""
+    last = F.size("words") - F.col("width") + 1
+    cut = {name: F.slice(name, F.col("place"), F.col("width")) for name in ("template", "words")}
     return (
-        rows.withColumn("text", spaced)
-        .withColumn("template", template_of(F.col("text")))
-        .withColumn("words", F.split(F.trim(F.lower("text")), " "))
-        .drop("text")
+        texts.withColumn("template", template_of(F.col("words")))
+        .withColumn("width", width)
+        .withColumn("place", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumns(cut)
     )
 
 
-def _with_widths(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    return rows.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
+def _shape() -> Column:
+    return F.xxhash64("template")
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """One row per `place` at which a window starts, with `template` and `words` cut to it."""
-    last = F.size("template") - F.col("width") + 1
-    places = F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
-    cut = {name: F.slice(name, F.col("place"), F.col("width")) for name in ("template", "words")}
-    return rows.withColumn("place", places).withColumns(cut)
-
+def _keyed(windows: DataFrame) -> DataFrame:
+    """Put the words in lower case, and add the `key` to join on.
 
-def _filled_windows(rows: DataFrame) -> DataFrame:
-    """Windows with the `key` to join on. A template that is nearly all placeholders would match
-    every table of numbers or list of names, so such a window must match word for word."""
+    A template that is nearly all placeholders would match every table of numbers or list of
+    names, so such a window must match word for word.
+    """
     fixed_words = F.size(F.filter("template", lambda word: ~word.startswith("<")))
-    key = F.xxhash64(F.when(fixed_words >= 2, F.col("template")).otherwise(F.col("words")))
-    return _windows(rows).withColumn("key", key)
-
-
-def _suspects(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The key `doc` of each document that shares a template window with the benchmark."""
-    shape = F.xxhash64("template").alias("shape")
-    row = F.pmod("shape", F.lit(FILTER_ROWS))
-    bits = F.expr(" | ".join(f"(1L << int(shape >> {shift} & 63))" for shift in (32, 38, 44, 50)))
-    known = index.select(shape).distinct()
-    bloom = known.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
-    texts = _read(docs.select(document_key().alias("doc"), "text"), spaced_words(F.col("text")))
-    passed = (
-        _windows(_with_widths(texts, widths))
-        .select("doc", shape)
-        .join(
-            F.broadcast(bloom),
-            (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits),
-            "left_semi",
-        )
-    )
-    return lookup_join(passed, known, ["shape"], "left_semi").select("doc").distinct()
+    key = F.when(fixed_words >= 2, _shape()).otherwise(F.xxhash64("words"))
+    return windows.withColumn("words", F.transform("words", F.lower)).withColumn("key", key)
+
+
+def _filter_place(hashed: Column) -> tuple[Column, Column]:
+    """The row of the filter that a hash falls into, and the four bits that it sets there."""
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return F.pmod(hashed, F.lit(FILTER_ROWS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def _bloom_filter(hashes: DataFrame) -> DataFrame:
+    row, bits = _filter_place(F.col("hash"))
+    return F.broadcast(hashes.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits")))
+
+
+def _maybe_in(bloom: DataFrame, rows: DataFrame, hashed: Column) -> DataFrame:
+    row, bits = _filter_place(hashed)
+    is_set = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi")
 
 
 def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """From pairs of equal windows to one `match` per document and item."""
-    word_pairs = F.arrays_zip(
-        F.col("template").alias("kind"), F.col("words").alias("was"), F.col("doc_words").alias("now")
-    )
+    word_pairs = F.arrays_zip(*named({"kind": "template", "was": "words", "now": "doc_words"}))
     words = aligned.select(
         "doc",
         "item",
