@@ -3,7 +3,7 @@
 The disguise is treated as a noisy channel. Each run of characters has a few possible readings,
 each at a cost, which together form a lattice. The Viterbi algorithm finds the path through it that
 is cheapest under the channel and a character language model of the corpus. Leaving a character as
-it is written is always a reading, so ordinary text tends to stay.
+it is written is always a reading, so text that the model finds ordinary stays.
 
 Costs are negative natural logarithms of probabilities.
 """
@@ -61,8 +61,8 @@ class CharacterModel:
         codes, offsets = as_code_points(texts)
         starts, ends = _suspect_stretches(codes)
         owners = np.searchsorted(offsets, starts) - 1
-        text_starts = offsets[owners] + 1
-        stretches = zip(owners.tolist(), (starts - text_starts).tolist(), (ends - text_starts).tolist())
+        shift = offsets[owners] + 1
+        stretches = np.column_stack([owners, starts - shift, ends - shift]).tolist()
         restored = texts.to_pylist()
         for owner, own in groupby(stretches, key=lambda stretch: stretch[0]):
             text, parts, done = restored[owner], [], 0
@@ -180,7 +180,7 @@ class _Decoder:
 
 
 def _suspect_stretches(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the words, and rows of lone characters, that show signs of disguise."""
+    """The starts and ends of the words, and rows of lone characters, that look disguised."""
 
     def at(flags: np.ndarray, step: int) -> np.ndarray:
         """Whether the character `step` places further on is flagged."""

@@ -18,7 +18,6 @@ from cadencia.llm.text_statistics import with_text_statistics
 from cadencia.llm.token_files import read_token_files, write_token_files
 from cadencia.llm.tokenizer import Encoding, vocabulary_path
 from cadencia.llm.toxicity import fit_toxicity_model, score_toxicity
-from cadencia.operators.joins import broadcast_if_small
 from cadencia.session import work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -106,8 +105,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from two thirds of the labels."""
     docs = DOCUMENTS.read(spark, sf_dir).select("doc_id", "text")
-    examples = docs.join(_training_labels(spark, sf_dir, "toxic"), "doc_id")
-    model = fit_toxicity_model(examples, fit_character_model(docs))
+    model = fit_toxicity_model(docs, _training_labels(spark, sf_dir), fit_character_model(docs))
     return _predictions(score_toxicity(docs, model, threshold=0.7))
 
 
@@ -120,7 +118,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each document for quality, having learned from two thirds of the labels."""
     statistics = _statistics(spark, sf_dir)
-    examples = statistics.join(_training_labels(spark, sf_dir, "quality"), "doc_id")
+    examples = statistics.join(_training_labels(spark, sf_dir), "doc_id")
     return _predictions(score_quality(statistics, fit_quality_model(examples), threshold=0.5))
 
 
@@ -134,9 +132,8 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
-def _training_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
-    labels = LABELS.read(spark, sf_dir).where(_fold(3) != 1)
-    return broadcast_if_small(labels.select("doc_id", label))
+def _training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return LABELS.read(spark, sf_dir).select(*LABELS.columns).where(_fold(3) != 1)
 
 
 def _predictions(scored: DataFrame) -> DataFrame:

@@ -11,24 +11,21 @@ fingerprints of one segment value meet only if they also agree on part of their
 """
 
 from functools import reduce
-from itertools import combinations, pairwise, repeat
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from cadencia.functions.columns import free_name
 from cadencia.llm.batches import with_text_results
 from cadencia.llm.frames import document_key, stored
-from cadencia.llm.texts import flatten, split_words
+from cadencia.llm.texts import shingle_hashes
 from cadencia.operators.graphs import connected_components
 from cadencia.operators.joins import broadcast_if_small, lookup_join
 
 BITS = 64
-SEED = 42
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -124,7 +121,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
         by_part(holders.union(visitors), "one")
         .join(by_part(holders, "other"), ["bucket", "segment", "part"])
         .where(F.bit_count(differing) <= max_distance)
-        .where((is_visit | (F.col("one") < F.col("other"))) & (F.col("part") == first_agreeing_part))
+        .where(is_visit | (F.col("one") < F.col("other")))
+        .where(F.col("part") == first_agreeing_part)
         .select("one", "other")
     )
 
@@ -160,7 +158,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("own")), "classes")
     components = connected_components(close_fingerprints(distinct, max_distance), "one", "other")
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    firsts = members.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("of"))
+    firsts = members.dropna(subset="component").groupBy("component").agg(F.min("own").alias("of"))
     classes = lookup_join(
         members.withColumn("component", F.coalesce("component", "fingerprint")),
         firsts,
@@ -171,9 +169,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    shingles, owners = _shingles(texts, shingle_words)
-    encoded = shingles.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, encoded, repeat(SEED)), "<u8", len(encoded))
+    hashes, owners = shingle_hashes(texts, shingle_words)
     # Counting each byte's values, then adding up their bits, is faster than going bit by bit.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little")
     votes = [
@@ -182,19 +178,3 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     ]
     majority = 2 * np.hstack(votes) > np.bincount(owners, minlength=len(texts))[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
-
-
-def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The shingles of all texts, and for each the index of its text."""
-    lists = split_words(pc.ascii_lower(texts))
-    words, owners = flatten(lists)
-    space = pa.scalar(" ", words.type)
-    windows = max(len(words) - size + 1, 0)
-    joined = pc.binary_join_element_wise(*(words[i : i + windows] for i in range(size)), space)
-    within_text = owners[:windows] == owners[size - 1 :]
-    lengths = np.bincount(owners, minlength=len(texts))
-    short = np.flatnonzero((lengths > 0) & (lengths < size))
-    return (
-        pa.concat_arrays([joined.filter(within_text), pc.binary_join(lists.take(short), space)]),
-        np.concatenate([owners[:windows][within_text], short]),
-    )

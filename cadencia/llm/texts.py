@@ -2,13 +2,18 @@
 
 import sys
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 SPACE = ord(" ")
 
+# The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
+SHINGLE_SEED = 42
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some runs starts when they are laid end to end, and where the last ends."""
@@ -82,3 +87,29 @@ def distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
     pairs = np.sort(owners.astype(np.int64) << 32 | numbers)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of every run of `size` words, and for each the index of its text.
+
+    The words are joined by spaces, with A to Z in lower case. A shorter text is one shingle.
+    """
+    shingles, owners = _shingles(texts, size)
+    encoded = shingles.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = map(xxh64_intdigest, encoded, repeat(SHINGLE_SEED))
+    return np.fromiter(hashes, "<u8", len(encoded)), owners
+
+
+def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    lists = split_words(pc.ascii_lower(texts))
+    words, owners = flatten(lists)
+    space = pa.scalar(" ", words.type)
+    windows = max(len(words) - size + 1, 0)
+    joined = pc.binary_join_element_wise(*(words[i : i + windows] for i in range(size)), space)
+    within_text = owners[:windows] == owners[size - 1 :]
+    lengths = np.bincount(owners, minlength=len(texts))
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    return (
+        pa.concat_arrays([joined.filter(within_text), pc.binary_join(lists.take(short), space)]),
+        np.concatenate([owners[:windows][within_text], short]),
+    )

@@ -1,10 +1,12 @@
 """Scoring documents for toxicity, after undoing the disguises of their words.
 
-The restored text is scored by a noisy-OR: each toxic term in it makes it toxic with a chance of
-its own, so an insult is not diluted by a long text around it. Terms are words and the beginnings of
-words, which cover inflections. They and their chances are learned from labelled examples.
+A lexicon of words and of word beginnings, which cover inflections, is learned from labelled
+examples. A restored text's evidence is the sum of its distinct words' weights. A long text gathers
+some by luck, so the excess over that, in standard deviations, is what a logistic curve turns into
+a chance.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,69 +15,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.llm.batches import whole_text, with_text_results
+from cadencia.llm.batches import Blocks, map_blocks, with_text_results
 from cadencia.llm.deobfuscation import CharacterModel, deobfuscate
 from cadencia.llm.frames import stored
-from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, offsets_of
+from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, shingle_hashes
 
 STEM_LENGTHS = range(3, 9)
 
-# The chances that a term can be given.
-CHANCES = np.array([0.2, 0.35, 0.5, 0.65, 0.75, 0.85, 0.92, 0.97])
+# Before any label is seen, this many terms are expected to be toxic, and of the texts that hold
+# such a term this many to be toxic for each clean one.
+EXPECTED_TERMS = 30
+EXPECTED_ODDS = 8
+
+# A term that is less likely than this to be toxic stays out of the lexicon.
+LEAST_BELIEF = 0.05
+
+# Examples are near copies if they agree on both MinHashes of any band.
+COPY_BANDS = 4
+COPY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chance that each term makes a text toxic, and the `background` chance without any.
+    """The weight of each term, a clean text's evidence per word, and the curve's two constants.
 
     A term that ends in a space is a whole word; any other is the beginning of one.
     """
 
     characters: CharacterModel
-    chances: dict[str, float]
-    background: float
+    weights: dict[str, float]
+    luck: float
+    curve: tuple[float, float]
 
 
 def fit_toxicity_model(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     characters: CharacterModel,
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
-    """Learn up to `max_terms` toxic terms from the restored texts of labelled examples.
+    """Learn up to `max_terms` terms from the restored texts of the documents that `labels` names.
 
-    At most `max_examples` distinct examples are used, those with the lowest hashes. Copies count
-    once, or every rare word of a much-copied toxic text would look toxic. Rows whose label is not
-    0 or 1 are ignored. Without examples there are no terms, and the background is 0.5.
+    At most `max_examples` labelled ids are used, those with the lowest hashes. Copies and near
+    copies count once, or every rare word of a much-copied toxic text would look toxic. Null ids
+    and labels other than 0 and 1 are ignored. Without examples, every text will score 0.5.
     """
-    labelled = examples.where(F.col(label).isin(0, 1))
-    sample = _lowest_hashes(labelled.select(whole_text(), (F.col(label) == 1).alias("toxic")), max_examples)
-    sample = stored(
-        deobfuscate(sample, characters).selectExpr("restored_text AS text", "toxic"), "examples"
-    )
-    toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    candidates = _telling_terms(sample, (toxic + 1) / (toxic + clean + 2), max_terms)
-    terms = candidates["term"].combine_chunks()
-
-    def found(texts: pa.Array) -> dict:
-        owners, numbers = _find(texts, terms)
-        return {"terms": _lists(owners, pa.array(numbers, pa.int32()), len(texts))}
-
-    holders = with_text_results(sample.where("toxic"), found, "terms array<int>").select("terms")
-    numbers, owners = flatten(holders.orderBy("terms").toArrow()["terms"].combine_chunks())
-    chances, background = _explain(
-        owners, numbers.to_numpy(), candidates["clean"].to_numpy(), toxic, clean
-    )
-    chosen = {term: chance for term, chance in zip(terms.to_pylist(), chances.tolist()) if chance}
-    return ToxicityModel(characters, chosen, background)
+    sample = _without_copies(_restored_sample(docs, labels, characters, label, max_examples))
+    toxic, examples = sample.agg(F.count_if("toxic"), F.count("*")).first()
+    base_rate = (toxic + 1) / (examples + 2)
+    counts = map_blocks(sample, _count_terms, "term string, toxic long, clean long").groupBy("term")
+    counts = stored(counts.sum().toDF("term", "toxic", "clean"), "term-counts")
+    prior_odds = min(EXPECTED_TERMS / max(counts.count(), 1), 0.1)
+    terms, in_toxic, in_clean = (c.combine_chunks() for c in _leaning(counts, base_rate, max_terms))
+
+    def weights(less_toxic: int, less_clean: int) -> np.ndarray:
+        holders = in_toxic.to_numpy() - less_toxic, np.maximum(in_clean.to_numpy() - less_clean, 0)
+        return np.array([_weight(t, c, base_rate, prior_odds) for t, c in zip(*holders)])
+
+    # The curve is fitted as if each example had been left out of the lexicon, like a new text.
+    left_out = {"if_toxic": weights(1, 0), "if_clean": weights(0, 1)}
+    measured = with_text_results(
+        sample,
+        lambda texts: _evidence(texts, terms, left_out),
+        "words long, if_toxic double, if_clean double",
+    ).selectExpr("if(toxic, if_toxic, if_clean) AS evidence", "words", "toxic")
+    evidence, words, is_toxic = (column.to_numpy() for column in measured.toArrow().columns)
+    luck = float(evidence[~is_toxic].sum() / max(words[~is_toxic].sum(), 1))
+    curve = _fit_curve(_features(evidence, words, luck), is_toxic)
+    lexicon = {term: own for term, own in zip(terms.to_pylist(), weights(0, 0).tolist()) if own}
+    return ToxicityModel(characters, lexicon, luck, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add the chance that the whole text is toxic as `score`, and `predicted`, 1 from `threshold`.
 
-    A term counts once however often it occurs. A text without terms, such as a null or empty one,
-    gets the background chance. Each row is scored on its own, without a shuffle.
+    A null or empty text is scored as one without evidence. Each row is scored on its own, without
+    a shuffle, so equal texts get equal scores and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = with_text_results(docs, lambda texts: _score(texts, shared.value), "score double")
@@ -83,18 +100,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> dict:
-    terms = pa.array(list(model.chances), pa.string())
-    owners, numbers = _find(model.characters.restore(texts), terms)
-    harmless = np.log1p(-np.array(list(model.chances.values())))
-    all_harmless = np.exp(np.bincount(owners, harmless[numbers], minlength=len(texts)))
-    return {"score": 1 - (1 - model.background) * all_harmless}
+    terms = pa.array(list(model.weights), pa.string())
+    weights = np.array(list(model.weights.values()))
+    found = _evidence(model.characters.restore(texts), terms, {"evidence": weights})
+    return {"score": _logistic((_features(**found, luck=model.luck) * model.curve).sum(axis=1))}
+
+
+def _restored_sample(
+    docs: DataFrame, labels: DataFrame, characters: CharacterModel, label: str, most: int
+) -> DataFrame:
+    """The sample is drawn from the labels alone, so no text is shuffled for it."""
+    drawn = (
+        labels.where(F.col(label).isin(0, 1))
+        .select("doc_id", (F.col(label) == 1).alias("toxic"))
+        .distinct()
+        .orderBy(F.xxhash64("doc_id"), "toxic")
+        .limit(most)
+    )
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return deobfuscate(examples, characters).selectExpr("restored_text AS text", "toxic")
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first in all their bands."""
+    banded = with_text_results(examples, _band_keys, "keys array<long>")
+    banded = stored(banded.withColumn("example", F.xxhash64("text", "toxic")), "banded-examples")
+    firsts = (
+        banded.select("example", "toxic", F.posexplode("keys").alias("band", "key"))
+        .groupBy("toxic", "band", "key")
+        .agg(F.min("example").alias("example"))
+        .groupBy("example")
+        .count()
+        .where(F.col("count") == COPY_BANDS)
+    )
+    kept = banded.select("example", "text", "toxic").dropDuplicates(["example"])
+    return stored(kept.join(firsts, "example", "left_semi").drop("example"), "examples")
 
 
-def _lowest_hashes(rows: DataFrame, most: int) -> DataFrame:
-    """The cut is found from the hashes alone, so that only the chosen texts are shuffled."""
-    draw = F.xxhash64(*rows.columns)
-    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(most)
-    return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0])).distinct()
+def _band_keys(texts: pa.Array) -> dict:
+    hashes, owners = shingle_hashes(texts, COPY_SHINGLE_WORDS)
+    lowest = np.full((2 * COPY_BANDS, len(texts)), 2**64 - 1, np.uint64)
+    for own in lowest:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+        np.minimum.at(own, owners, hashes)
+    keys = (lowest[:COPY_BANDS] ^ lowest[COPY_BANDS:]).view(np.int64)
+    return {"keys": pa.array(keys.T.tolist(), pa.list_(pa.int64()))}
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
@@ -103,73 +153,73 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     return [ended, *(pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS)]
 
 
-def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text's index and a word's number, and the words by number."""
-    words, owners = flatten(letter_words(texts))
-    numbers, vocabulary = number_values(words)
-    return *distinct_pairs(owners, numbers), vocabulary
-
-
-def _find(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's index and the index of one of `terms` in it."""
-    owners, words, vocabulary = _distinct_words(texts)
-    matches = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _forms(vocabulary)]
-    matches = np.column_stack(matches)[words]
-    rows, forms = np.nonzero(matches >= 0)
-    return distinct_pairs(owners[rows], matches[rows, forms])
+def _count_terms(blocks: Blocks) -> Blocks:
+    """For each term, the toxic and the clean texts of a block that hold it."""
+    for block in blocks:
+        words, owners = flatten(letter_words(block["text"]))
+        numbers, vocabulary = number_values(words)
+        owners, numbers = distinct_pairs(owners, numbers)
+        forms = _forms(vocabulary)
+        found, terms = number_values(pa.concat_arrays(forms))
+        found = found.reshape(len(forms), len(vocabulary))[:, numbers]
+        owners, found = distinct_pairs(np.tile(owners, len(forms)), found.ravel())
+        is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
+        counts = [np.bincount(found[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic)]
+        yield pa.record_batch([terms, *counts], ["term", "toxic", "clean"])
 
 
-def _all_terms(texts: pa.Array) -> dict:
-    owners, words, vocabulary = _distinct_words(texts)
-    forms = _forms(vocabulary)
-    numbers, terms = number_values(pa.concat_arrays(forms))
-    numbers = numbers.reshape(len(forms), len(vocabulary))[:, words]
-    owners, numbers = distinct_pairs(np.tile(owners, len(forms)), numbers.ravel())
-    return {"terms": _lists(owners, terms.take(numbers), len(texts))}
-
-
-def _lists(owners: np.ndarray, values: pa.Array, size: int) -> pa.Array:
-    offsets = offsets_of(np.bincount(owners, minlength=size))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def _telling_terms(sample: DataFrame, base_rate: float, most: int) -> pa.Table:
-    """The terms that lean most clearly towards toxic texts, with their number of `clean` ones."""
+def _leaning(counts: DataFrame, base_rate: float, most: int) -> list[pa.ChunkedArray]:
+    """The columns of the terms that lean most clearly towards toxic texts."""
     texts = F.col("toxic") + F.col("clean")
     excess = (F.col("toxic") - base_rate * texts) / F.sqrt(texts)
-    return (
-        with_text_results(sample, _all_terms, "terms array<string>")
-        .select(F.explode("terms").alias("term"), "toxic")
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-        .where((F.col("toxic") > 1) & (excess > 0))
-        .orderBy(excess.desc(), F.length("term").desc(), "term")
-        .limit(most)
-        .toArrow()
-    )
+    leaning = counts.where((F.col("toxic") > 1) & (excess > 0))
+    return leaning.orderBy(excess.desc(), "term").limit(most).toArrow().columns
 
 
-def _explain(
-    owners: np.ndarray, terms: np.ndarray, clean_holders: np.ndarray, toxic: int, clean: int
-) -> tuple[np.ndarray, float]:
-    """Each term's chance, and the background, from the pairs of a toxic text and a term in it.
+def _weight(toxic: int, clean: int, base_rate: float, prior_odds: float) -> float:
+    """The log of how much rarer clean texts are among a term's holders, if that is no accident.
 
-    Terms are added one at a time, always the one that makes the labels likeliest, for as long as
-    that beats what the best of so many candidates gains by luck. A word that merely keeps company
-    with an insult explains nothing new, and is left out.
+    The chance that it is none compares two accounts of the counts: the base rate, and a share of
+    toxic holders drawn from a beta distribution with the expected odds.
     """
-    chances = np.zeros(len(clean_holders))
-    unexplained = np.ones(toxic)
-    # One more clean text is assumed for each term, so that a rare one is not taken for certain.
-    loss = np.outer(np.log1p(-CHANCES), clean_holders + 1)
-    while True:
-        background = (unexplained.sum() + 1) / (unexplained.sum() + clean + 2)
-        missed = (1 - background) * unexplained
-        lifts = np.log1p(np.outer(CHANCES, missed / (1 - missed)))
-        gains = loss + [np.bincount(terms, lift[owners], len(chances)) for lift in lifts]
-        gains[:, chances > 0] = 0
-        if gains.max(initial=0) <= np.log(len(chances) + 1) / 2:
-            return chances, float(background)
-        level, term = np.unravel_index(gains.argmax(), gains.shape)
-        chances[term] = CHANCES[level]
-        unexplained[owners[terms == term]] *= 1 - CHANCES[level]
+    expected = toxic + EXPECTED_ODDS
+    if_toxic = math.lgamma(expected) + math.lgamma(clean + 1) - math.lgamma(expected + clean + 1)
+    if_neutral = toxic * math.log(base_rate) + clean * math.log(1 - base_rate)
+    belief = _logistic(math.log(prior_odds * EXPECTED_ODDS) + if_toxic - if_neutral)
+    share = (toxic + base_rate) / (toxic + clean + 1)
+    strength = max(math.log((1 - base_rate) / (1 - share)), 0)
+    return belief * strength if belief >= LEAST_BELIEF else 0.0
+
+
+def _evidence(texts: pa.Array, terms: pa.Array, weightings: dict[str, np.ndarray]) -> dict:
+    """Each text's distinct `words`, and its evidence by each weighting of their best terms."""
+    words, owners = flatten(letter_words(texts))
+    numbers, vocabulary = number_values(words)
+    owners, numbers = distinct_pairs(owners, numbers)
+    found = {"words": np.bincount(owners, minlength=len(texts))}
+    matches = np.stack([pc.index_in(form, terms).fill_null(-1) for form in _forms(vocabulary)])
+    for name, weights in weightings.items():
+        of_word = np.append(weights, 0)[matches].max(axis=0)
+        found[name] = np.bincount(owners, of_word[numbers], len(texts)).astype(float)
+    return found
+
+
+def _features(evidence: np.ndarray, words: np.ndarray, luck: float) -> np.ndarray:
+    excess = (evidence - luck * words) / np.sqrt(1 + luck * words)
+    return np.column_stack([np.ones(len(words)), np.arcsinh(excess)])
+
+
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _fit_curve(features: np.ndarray, is_toxic: np.ndarray, ridge: float = 0.1) -> tuple:
+    """Logistic regression by Newton's method. The ridge keeps it finite if the classes part."""
+    factors = np.zeros(features.shape[1])
+    for _ in range(50):
+        chances = _logistic(features @ factors)
+        slope = features.T @ (is_toxic - chances) - ridge * factors
+        curvature = (features.T * chances * (1 - chances)) @ features + ridge * np.eye(len(factors))
+        step = np.linalg.solve(curvature, slope)
+        factors += step / max(np.abs(step).max(), 1)
+    return tuple(factors.tolist())
