@@ -39,7 +39,7 @@ def with_findings(
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `text` to a table that is unique by key `doc`. A repeated document repeats its row."""
+    """Add the `text` to a table that is unique by `doc`. A repeated document repeats its row."""
     return docs.select(document_key().alias("doc"), "text").join(broadcast_if_small(wanted), "doc")
 
 

@@ -77,7 +77,7 @@ def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     languages: list[str] | None = None,
-    min_score: float = 0.4,
+    min_score: float = 0.5,
     text_profile_size: int = 300,
 ) -> DataFrame:
     """The rows, unchanged, that are identified with at least `min_score`.

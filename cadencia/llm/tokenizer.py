@@ -118,7 +118,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _keeps_words_apart(config: dict) -> bool:
-    """Whether a vocabulary is of a kind that may be encoded word by word. Others get whole texts."""
+    """Whether a vocabulary may be encoded word by word. Any other kind gets whole texts."""
 
     def steps(part: dict | None, members: str) -> list[dict]:
         return part.get(members, [part]) if part else []

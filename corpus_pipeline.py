@@ -22,9 +22,12 @@ from cadencia.session import through_table, work_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop texts that resemble none.
 
-    Null texts and those without letters go. If no row names a language, all do.
+    Null texts and those without letters go. If no row names a language, only they do.
     """
-    return keep_languages(docs, fit_language_profiles(docs)).select(*DOCUMENTS.columns)
+    docs, profiles = docs.select(*DOCUMENTS.columns), fit_language_profiles(docs)
+    if not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, profiles)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
