@@ -62,7 +62,7 @@ def null_if_token(field: ColumnOrName) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def parse_field(field: ColumnOrName, kind: str) -> Column:
+def parse_field(field: ColumnOrName, kind: str, date_format: str | None = None) -> Column:
     """The text as a value of the Spark SQL type `kind`; null if it is not one.
 
     Nothing is trimmed. A whole number may be written with a zero fraction, as in '8.0'.
@@ -76,7 +76,7 @@ def parse_field(field: ColumnOrName, kind: str) -> Column:
             number == F.rint(number), number.try_cast(kind)
         )
     if kind == "date":
-        return parse_event_date(field)
+        return parse_event_date(field, date_format)
     return field.try_cast(kind)
 
 

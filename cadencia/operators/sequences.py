@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.dates import time_slot
 from cadencia.functions.numbers import sum_or_zero
+from cadencia.operators.joins import lookup_join
 
 
 def activity_slots(
@@ -34,10 +35,14 @@ def activity_slots(
 
 
 def merge_slots(slots: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Unite `activity_slots` at most `gap` apart into sessions, numbered per key from 1."""
+    """Unite `activity_slots` at most `gap` apart into sessions, numbered per key from 1.
+
+    Earlier sessions may be among the rows, and may overlap the slots.
+    """
     amounts = slots.drop(key, "slot", "started_at", "ended_at").columns
-    in_order = Window.partitionBy(key).orderBy("slot")
-    continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.lit(gap)
+    in_order = Window.partitionBy(key).orderBy("started_at")
+    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= last_end + F.lit(gap)
     return (
         slots.withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("session_no", F.sum("opens").over(in_order))
@@ -62,26 +67,27 @@ def with_previous_event(
     key: str,
     time: str,
     tie_breakers: Sequence[str],
-    slot_width: timedelta = timedelta(minutes=5),
+    reach: timedelta,
+    reaches_per_slot: int = 8,
 ) -> DataFrame:
-    """Add `previous`: the time and tie-breakers of the key's preceding event, or null.
+    """Add `previous`: the time and tie-breakers of the key's preceding event, if within `reach`.
 
-    Events must be distinct in those columns. Neighbours are found inside each slot, and then
-    the first and last events of a key's slots are lined up to link one slot to the next.
+    Events must be distinct in those columns. Those near the end of a slot are lent to the next
+    one too, so a single window finds every neighbour.
     """
-    order = [time, *tie_breakers]
-    event = F.struct(*order)
+    order, width = [time, *tie_breakers], reach * reaches_per_slot
+    own, following = F.col("_own_slot"), F.col("_own_slot") + F.lit(width)
+    lent_to = F.when(F.col(time) + F.lit(reach) >= following, following)
     in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
-    inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
-    # Events at the edge of a slot share the null group; the rest already have their answer.
-    across_slots = Window.partitionBy(key, F.when(inner, F.col("_slot"))).orderBy(*order)
+    in_reach = F.col(time) <= F.col("previous")[time] + F.lit(reach)
     return (
-        events.withColumn("_slot", time_slot(time, slot_width))
-        .withColumns(
-            {"previous": F.lag(event).over(in_slot), "_next_time": F.lead(time).over(in_slot)}
-        )
-        .withColumn("previous", F.coalesce("previous", F.lag(event).over(across_slots)))
-        .drop("_slot", "_next_time")
+        events.withColumn("_own_slot", time_slot(time, width))
+        .withColumn("_slot", F.explode(F.array(own, lent_to)))
+        .where(F.col("_slot").isNotNull())
+        .withColumn("previous", F.lag(F.struct(*order)).over(in_slot))
+        .where(F.col("_slot") == own)
+        .withColumn("previous", F.when(in_reach, F.col("previous")))
+        .drop("_slot", "_own_slot")
     )
 
 
@@ -107,15 +113,17 @@ def first_event_after(
     Probes and events are sorted together, so they are never multiplied into pairs.
     """
     event = F.struct(event_time, *events.drop(*keys, event_time).columns)
-    # Copies share a slot, so they are merged first.
-    slotted_events = (
-        events.distinct()
-        .withColumn("slot", time_slot(event_time, reach))
-        .select(*keys, "slot", F.col(event_time).alias("_at"), event.alias("match"))
-    )
     slotted_probes = in_reachable_slots(probes.distinct(), probe_time, reach).withColumn(
         "_at", F.col(probe_time)
     )
+    place = [*keys, "slot"]
+    probed = slotted_probes.select(*place).distinct()
+    # Only the slots that a probe reaches are sorted, with one event for each instant.
+    slotted_events = (
+        lookup_join(events.withColumn("slot", time_slot(event_time, reach)), probed, place, "semi")
+        .groupBy(*place, F.col(event_time).alias("_at"))
+        .agg(F.min(event).alias("match"))
+    )
     from_then_on = (
         Window.partitionBy(*keys, "slot")
         .orderBy(F.desc("_at"), F.col("match").isNull())

@@ -50,6 +50,16 @@ class Comparison:
     def phases(self) -> dict[str, Period]:
         return {"baseline": self.baseline, "current": self.current}
 
+    @property
+    def span(self) -> Period:
+        """Both periods and any days between them."""
+        both = self.phases.values()
+        return Period(min(each.first for each in both), max(each.last for each in both))
+
+    def first_churn_period(self, days: int = 30) -> Period:
+        """Churn is followed over this period and the two equally long ones after it."""
+        return Period.starting(self.baseline.first, days)
+
     def covers(self, day: str = "event_date") -> Column:
         return self.baseline.covers(day) | self.current.covers(day)
 
@@ -60,8 +70,7 @@ LAUNCH = Comparison(
     current=Period(date(2025, 2, 15), date(2025, 3, 31)),
 )
 
-# Churn is followed over this period and the two equally long ones after it.
-FIRST_CHURN_PERIOD = Period.starting(LAUNCH.baseline.first, days=30)
+FIRST_CHURN_PERIOD = LAUNCH.first_churn_period()
 
 # Models learn from the days before this one and are evaluated on the rest.
 HOLDOUT_START = date(2025, 3, 18)

@@ -1,9 +1,11 @@
 """Row-by-row preparation of plays. Nothing here shuffles."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from cadencia.functions.buckets import age_band, completion_bucket
 from cadencia.functions.columns import verbatim
@@ -49,14 +51,17 @@ CLEAN_TABLE_COLUMNS = (
 def fill_unknown(df: DataFrame, exclude: Collection[str], label: str = UNKNOWN) -> DataFrame:
     """Turn every column outside `exclude` into text, with `label` where it is missing.
 
-    Excluded columns keep their type; only their NaN becomes null.
+    Excluded columns keep their type; only their NaN becomes null. In a map, each value is filled.
     """
     kept = {name.lower() for name in exclude}
+    fill = partial(or_unknown, label=label)
     columns = []
     for field in df.schema:
         value = nan_to_null(verbatim(field.name)) if can_hold_nan(field) else verbatim(field.name)
-        filled = value if field.name.lower() in kept else or_unknown(value, label)
-        columns.append(filled.alias(field.name))
+        if field.name.lower() not in kept:
+            is_map = isinstance(field.dataType, MapType)
+            value = F.transform_values(value, lambda _, v: fill(v)) if is_map else fill(value)
+        columns.append(value.alias(field.name))
     return df.select(*columns)
 
 

@@ -13,7 +13,7 @@ from cadencia.sources.export import (
     rejected_lines,
     with_fields,
 )
-from cadencia.sources.output import OutputFolder, publish_table
+from cadencia.sources.output import Draft, OutputFolder, publish_table
 
 
 class UnreadableRecord(ValueError):
@@ -21,7 +21,11 @@ class UnreadableRecord(ValueError):
 
 
 def ingest_export(
-    spark: SparkSession, export_path: str, output: str, strict: bool = False
+    spark: SparkSession,
+    export_path: str,
+    output: str,
+    strict: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Load CSV files into the table `plays`, partitioned by day, and return that table.
 
@@ -29,14 +33,27 @@ def ingest_export(
     load instead and the earlier tables stay in place. Both tables are replaced together, so
     a rerun neither loses nor doubles records.
     """
-    parsed = parse_lines(read_export(spark, export_path))
-    with persisted(parsed), OutputFolder(spark, output).replace() as draft:
+    with OutputFolder(spark, output).replace() as draft:
+        return load_export(draft, export_path, date_format, strict)
+
+
+def load_export(
+    draft: Draft,
+    export_path: str,
+    date_format: str | None = None,
+    strict: bool = False,
+    by_day: bool = True,
+) -> DataFrame:
+    """Parse CSV files once into a draft's tables `plays` and `quarantine`, and return the first."""
+    with persisted(parse_lines(read_export(draft.spark, export_path), date_format)) as parsed:
         quarantine = draft.write("quarantine", rejected_lines(parsed))
         if strict and (fault := quarantine.orderBy("source_file", "line_no").first()):
             raise UnreadableRecord(f"{fault.source_file}, line {fault.line_no}: {fault.reason}")
+        plays = accepted_records(parsed)
+        if not by_day:
+            return draft.write("plays", plays)
         # Rebalancing gives each day few files, yet splits a very busy day over many tasks.
-        plays = accepted_records(parsed).hint("rebalance", "event_date")
-        return draft.write("plays", plays, partition_by=["event_date"])
+        return draft.write("plays", plays.hint("rebalance", "event_date"), ["event_date"])
 
 
 def quarantine_unreadable(headed_lines: DataFrame, output: str) -> DataFrame:

@@ -1,32 +1,60 @@
 """Daily statistics that are kept current delivery by delivery.
 
 Distinct viewers cannot be added up, so each delivery is first reduced to one row per day and
-viewer and appended to `viewer_days`. The days it touches are then worked out again from that
-table and upserted into `daily_stats`. Both tables and the delivery's name are committed together.
+viewer and kept in `viewer_days`. The days it touches are then worked out again from that table
+and upserted into `daily_stats`. Both are committed together with a checksum in `deliveries`, which
+tells whether a delivery that comes again has changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import watched_fraction
+from cadencia.plans.ingest.checksums import changed_parts
 from cadencia.sources.output import OutputFolder
 
 
 def load_delivery(plays: DataFrame, delivery: str, output: str) -> bool:
-    """Add one named delivery to the statistics. False if it was loaded before."""
-    folder, label = OutputFolder(plays.sparkSession, output), f"delivery {delivery}"
-    if label in folder.labels():
+    """Load one named delivery, in place of any earlier one of that name.
+
+    False, with nothing written, if it is empty or was loaded before with the very same rows.
+    """
+    folder = OutputFolder(plays.sparkSession, output)
+    changed = _changed_deliveries(plays, F.lit(delivery), folder)
+    if changed.isEmpty():
         return False
-    with folder.update(label) as draft:
-        added = draft.write("viewer_days", _viewer_days(plays, delivery))
-        days = [day for (day,) in added.select("event_date").distinct().collect()]
-        touched = draft.read("viewer_days").where(F.col("event_date").isin(days))
-        draft.write("daily_stats", _daily_stats(touched), upsert_by=["event_date"])
+    _replace_delivery(plays, delivery, changed, folder)
     return True
 
 
+def _changed_deliveries(plays: DataFrame, delivery: Column, folder: OutputFolder) -> DataFrame:
+    used = ("event_date", "user_id", "video_watched_percentage")
+    rows = plays.select(delivery.alias("delivery"), *used)
+    return changed_parts(rows, "delivery", folder.snapshot(), "deliveries")
+
+
+def _replace_delivery(
+    plays: DataFrame, delivery: str, checksums: DataFrame, folder: OutputFolder
+) -> None:
+    is_own = F.col("delivery") == delivery
+    with folder.update(f"delivery {delivery}") as draft:
+        earlier = draft.read("viewer_days") if "viewer_days" in draft.tables() else None
+        rows = _viewer_days(plays, delivery)
+        own = draft.write("viewer_days", rows, partition_by=["delivery"], replaces=[delivery])
+        if earlier is not None:
+            own = own.union(earlier.where(is_own))
+        days = own.select("event_date").distinct().toArrow()
+        touched = draft.read("viewer_days").where(F.col("event_date").isin(days[0].to_pylist()))
+        # A day that only the delivery's earlier rows had is left without statistics, and goes.
+        listed = plays.sparkSession.createDataFrame(days)
+        stats = listed.join(_daily_stats(touched), "event_date", "left")
+        gone = "deliveries IS NULL"
+        draft.write("daily_stats", stats, upsert_by=["event_date"], deleted_where=gone)
+        draft.write("deliveries", checksums.where(is_own), upsert_by=["delivery"])
+
+
 def _viewer_days(plays: DataFrame, delivery: str) -> DataFrame:
     return (
         plays.where(F.col("event_date").isNotNull())
@@ -57,17 +85,19 @@ def read_daily_stats(spark: SparkSession, output: str) -> DataFrame:
 
 
 def load_monthly_deliveries(plays: DataFrame, output: str) -> DataFrame:
-    """Load each calendar month of arrivals as a delivery, oldest first, skipping finished ones.
+    """Load each calendar month of arrivals as a delivery, oldest first.
 
-    A month is loaded once, so pass only months that are over.
+    A month whose rows are as they were is skipped. One that has grown, as the current month
+    does, is loaded again in place of its earlier rows.
     """
-    received = F.col("received_at")
-    months = plays.select(F.trunc(calendar_date(received), "month")).distinct().collect()
-    for (month,) in sorted(months):
-        since = F.lit(month).cast("timestamp_ntz")
-        until = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+    folder, received = OutputFolder(plays.sparkSession, output), F.col("received_at")
+    month_of_row = F.trunc(calendar_date(received), "month").cast("string")
+    changed = _changed_deliveries(plays, month_of_row, folder)
+    for (month,) in sorted(changed.select("delivery").collect()):
+        first_day = calendar_date(F.lit(month))
+        since, until = (F.add_months(first_day, n).cast("timestamp_ntz") for n in (0, 1))
         arrived = plays.where((received >= since) & (received < until))
-        load_delivery(arrived, f"{month:%Y-%m}", output)
-    if not months:
-        load_delivery(plays, "empty", output)
-    return read_daily_stats(plays.sparkSession, output)
+        _replace_delivery(arrived, month, changed, folder)
+    if not folder.tables():
+        _replace_delivery(plays, "empty", changed, folder)
+    return folder.read("daily_stats")

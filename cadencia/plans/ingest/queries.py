@@ -5,7 +5,7 @@ Jobs that write take an `output` folder, and use a new one in the shared scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.ingest import cleaning, export, incremental, quality, revisions
+from cadencia.plans.ingest import cleaning, export, facts, incremental, quality, revisions
 from cadencia.session import work_folder
 from cadencia.sources.export import head_archived_lines
 from cadencia.sources.tables import APP_EVENTS, EXPORT_LINES, PLAY_REVISIONS, PLAYS, VIDEO_CATALOG
@@ -67,7 +67,15 @@ def merge_play_revisions(
     """Store the plays and merge later corrections into them."""
     output = output or work_folder(spark, "revised-plays")
     revisions.store_plays(PLAYS.read(spark, data_dir), output)
-    return revisions.merge_revisions(PLAY_REVISIONS.read(spark, data_dir), output)
+    merged = revisions.merge_revisions(PLAY_REVISIONS.read(spark, data_dir), output)
+    return merged.select(*revisions.REVISED, "revised")
+
+
+def play_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one trusted row per play from the export, the tracker and the corrections."""
+    tables = (PLAYS, APP_EVENTS, PLAY_REVISIONS, VIDEO_CATALOG)
+    sources = [table.read(spark, data_dir) for table in tables]
+    return facts.publish_play_facts(*sources, output or work_folder(spark, "play-facts"))
 
 
 def incremental_daily_stats(

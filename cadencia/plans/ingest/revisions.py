@@ -1,77 +1,121 @@
 """Corrections to stored plays, merged as updates, inserts and deletes.
 
-The output folder holds three tables: `plays`, partitioned by week; `applied`, the revision in
-force for each revised event; and `set_aside`, revisions of an unknown kind. Remembering what
-was applied, deletes included, lets revisions arrive in any order and any number of times.
+The output folder holds `plays`, partitioned by week; `applied`, the revision in force for each
+revised event; `set_aside`, revisions of an unknown kind; and `loaded`, a checksum of each week's
+source rows. Remembering what was applied, deletes included, lets plays and revisions arrive in
+any order and any number of times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.dates import week_start
-from cadencia.functions.missing import or_unknown
-from cadencia.functions.plays import rating, watched_fraction
+from cadencia.functions.missing import nan_to_null, or_unknown
 from cadencia.operators.joins import lookup_join
-from cadencia.operators.ranking import top_k_per_group
-from cadencia.sources.output import OutputFolder, Snapshot
-from cadencia.sources.tables import PLAY_REVISIONS
+from cadencia.plans.ingest.checksums import changed_parts
+from cadencia.session import cut_lineage
+from cadencia.sources.output import Draft, OutputFolder, Snapshot
+from cadencia.sources.tables import PLAY_REVISIONS, PLAYS
 
 CHANGE_TYPES = ("upsert", "delete")
 
+# What a revision states, and what a revised play keeps from its latest delivery.
+REVISED = tuple(name for name in PLAYS.columns if name in PLAY_REVISIONS.columns)
+DETAILS = ("received_at", *(c for c in PLAYS.columns if c not in (*REVISED, "received_at")))
 
-def _as_stored(rows: DataFrame, revised: bool) -> DataFrame:
-    return rows.select(
-        "event_id",
-        "event_date",
-        "user_id",
-        "video_name",
-        watched_fraction().alias("video_watched_percentage"),
-        rating().alias("video_rating"),
-        F.lit(revised).alias("revised"),
-        or_unknown(week_start("event_date"), "undated").alias("week"),
-    )
+
+def is_applicable() -> Column:
+    """Whether a revision is of a known kind; never null."""
+    return F.coalesce(F.col("change_type").isin(*CHANGE_TYPES), F.lit(False))
 
 
 def store_plays(plays: DataFrame, output: str) -> None:
-    """Create the stored table from unrevised plays, unless it exists already."""
+    """Add the plays that are not stored yet, and apply the revisions already merged to them.
+
+    Pass the whole source or only its new rows. A row is stored as often as it occurs in one
+    call. Weeks whose rows are the same as last time are not compared again.
+    """
     folder = OutputFolder(plays.sparkSession, output)
-    if "plays" not in folder.tables():
-        with folder.replace("first load") as draft:
-            draft.write("plays", _as_stored(plays, revised=False), partition_by=["week"])
+    stored, offered = folder.snapshot(), _as_stored(PLAYS.check(plays), revised=False)
+    changed = changed_parts(offered, "week", stored, "loaded")
+    if "plays" in stored.tables():
+        if not (weeks := _weeks(changed)):
+            return
+        in_weeks = F.col("week").isin(weeks)
+        offered = offered.where(in_weeks).exceptAll(stored.read("plays").where(in_weeks))
+    with folder.update("load") as draft:
+        draft.write("loaded", changed, upsert_by=["week"])
+        added = draft.write("plays", offered, partition_by=["week"]).select("event_id").distinct()
+        if "applied" in stored.tables():
+            _enforce(stored.read("applied").join(added, "event_id", "left_semi"), draft)
 
 
 def merge_revisions(revisions: DataFrame, output: str) -> DataFrame:
-    """Merge revisions into the stored plays and return the new table.
+    """Merge revisions into the stored plays and return the new table, with all its columns.
 
     An event's latest revision wins. It removes all rows of the event and, if it is an upsert,
     adds one in their place. Only the weeks that lose or gain a row are rewritten, and readers
     see the old table until the merge has finished.
     """
     revisions = PLAY_REVISIONS.check(revisions).select(*PLAY_REVISIONS.columns)
-    applies = F.coalesce(F.col("change_type").isin(*CHANGE_TYPES), F.lit(False))
     folder = OutputFolder(revisions.sparkSession, output)
-    stored = folder.read("plays")
     with folder.update("merge") as draft:
-        draft.write("set_aside", revisions.where(~applies).distinct(), upsert_by=["revision_id"])
-        winners = _new_winners(revisions.where(applies), folder.snapshot())
-        winners = draft.write("applied", winners, upsert_by=["event_id"])
-
-        revised_ids = winners.select("event_id")
-        removed = lookup_join(stored, revised_ids, ["event_id"], "left_semi")
-        added = _as_stored(winners.where(F.col("change_type") == "upsert"), revised=True)
-        if weeks := [week for (week,) in removed.union(added).select("week").distinct().collect()]:
-            touched = f"week IN ({', '.join(map(repr, weeks))})"
-            kept = lookup_join(stored.where(touched), revised_ids, ["event_id"], "left_anti")
-            rewritten = kept.unionByName(added).hint("rebalance", "week")
-            draft.write("plays", rewritten, partition_by=["week"], replace_where=touched)
+        unknown = revisions.where(~is_applicable()).distinct()
+        draft.write("set_aside", unknown, upsert_by=["revision_id"])
+        _enforce(_new_winners(revisions.where(is_applicable()), draft), draft)
     return folder.read("plays").drop("week")
 
 
+def _as_stored(rows: DataFrame, revised: bool) -> DataFrame:
+    return rows.select(
+        *[nan_to_null(c).alias(c) if kind == "double" else c for c, kind in PLAYS.columns.items()],
+        F.lit(revised).alias("revised"),
+        or_unknown(week_start("event_date"), "undated").alias("week"),
+    )
+
+
+def _weeks(rows: DataFrame) -> list[str]:
+    return [week for (week,) in rows.select("week").distinct().collect()]
+
+
 def _new_winners(revisions: DataFrame, stored: Snapshot) -> DataFrame:
     """Each event's latest revision, unless that or a later one has been applied already."""
-    contenders = revisions.withColumn("is_new", F.lit(True))
+    fields = ", ".join(f"{name} {PLAYS.columns[name]}" for name in DETAILS)
+    contenders = revisions.withColumns(
+        {"details": F.lit(None).cast(f"struct<{fields}>"), "in_force": F.lit(False)}
+    )
     if "applied" in stored.tables():
-        contenders = contenders.unionByName(stored.read("applied"), allowMissingColumns=True)
-    newest_first = [F.desc("revised_at"), F.desc("revision_id"), F.asc_nulls_first("is_new")]
-    winners = top_k_per_group(contenders, ["event_id"], newest_first, 1)
-    return winners.where("is_new").select(*revisions.columns)
+        applied = stored.read("applied").withColumn("in_force", F.lit(True))
+        contenders = contenders.unionByName(applied)
+    revision = F.struct(*revisions.columns).alias("revision")
+    ranked = F.struct("revised_at", "revision_id", "in_force", revision)
+    return (
+        contenders.groupBy("event_id")
+        .agg(F.max(ranked).alias("winner"), F.max("details").alias("details"))
+        .where(~F.col("winner.in_force"))
+        .select("winner.revision.*", "details")
+    )
+
+
+def _enforce(winners: DataFrame, draft: Draft) -> None:
+    """Put revisions in the place of their events' rows, and record them in `applied`.
+
+    The `details` of an event's latest delivery are recorded too, so that they outlast a delete.
+    """
+    stored, winners = draft.read("plays"), cut_lineage(winners)
+    revised_ids = winners.select("event_id")
+    removed = lookup_join(stored, revised_ids, ["event_id"], "left_semi")
+    delivered = removed.groupBy("event_id").agg(F.max(F.struct(*DETAILS)).alias("delivered"))
+    winners = (
+        winners.join(delivered, "event_id", "left")
+        .withColumn("details", F.greatest("details", "delivered"))
+        .drop("delivered")
+    )
+    winners = draft.write("applied", winners, upsert_by=["event_id"])
+    upserts = winners.where(F.col("change_type") == "upsert").select("*", "details.*")
+    added = _as_stored(upserts, revised=True)
+    if weeks := _weeks(removed.unionByName(added)):
+        touched = stored.where(F.col("week").isin(weeks))
+        kept = lookup_join(touched, revised_ids, ["event_id"], "left_anti")
+        rewritten = kept.unionByName(added).hint("rebalance", "week")
+        draft.write("plays", rewritten, partition_by=["week"], replaces=weeks)

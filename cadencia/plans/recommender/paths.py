@@ -21,8 +21,7 @@ def video_steps(plays: DataFrame, gap: timedelta = WORKOUT_GAP) -> DataFrame:
         .distinct()
     )
     return (
-        with_previous_event(starts, "user_id", "event_ts", ["event_id", "video_name"])
-        .where(F.col("event_ts") <= F.col("previous.event_ts") + F.lit(gap))
+        with_previous_event(starts, "user_id", "event_ts", ["event_id", "video_name"], gap)
         .select(F.col("previous.video_name"), F.col("video_name").alias("next_video"))
         .where(F.col("video_name") != F.col("next_video"))
         .groupBy("video_name", "next_video")

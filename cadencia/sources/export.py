@@ -31,6 +31,15 @@ EXPORT_TYPES = {
     "user_class_per_week_goal": "double",
 }
 
+# These get a type too, but a value that does not fit is null rather than a reason to reject its
+# record. They also stay among the other columns, as they were written.
+OPTIONAL_TYPES = {
+    "user_age": "int",
+    "user_gender_identity": "string",
+    "class_rhythms": "string",
+    "class_intensity": "string",
+}
+
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Headed lines of one CSV file, or of all files below a folder."""
@@ -110,8 +119,12 @@ def with_fields(headed_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(headed_lines: DataFrame) -> DataFrame:
-    """Add the typed columns, the rest as text in `other_columns`, and any `reason` to reject."""
+def parse_lines(headed_lines: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Add the typed columns, the rest as text in `other_columns`, and any `reason` to reject.
+
+    Only lines with a reason keep their `line_text`. Dates are ISO dates, unless `date_format`
+    gives a Spark datetime pattern.
+    """
     texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_TYPES)}
 
     def fields_at(positions: str) -> Column:
@@ -122,12 +135,13 @@ def parse_lines(headed_lines: DataFrame) -> DataFrame:
         return reduce(or_, [texts[name].isNotNull() & F.col(name).isNull() for name in names])
 
     lines = computed_once(with_fields(headed_lines), {"texts": fields_at("layout.declared_at")})
-    typed = {name: parse_field(texts[name], kind) for name, kind in EXPORT_TYPES.items()}
+    typed = {name: parse_field(texts[name], EXPORT_TYPES[name], date_format) for name in texts}
     others = F.map_from_arrays("layout.other_names", fields_at("layout.others_at"))
     bad_value = F.when(misfit("date"), "bad_date").when(misfit("int", "double"), "bad_number")
     return (
         computed_once(lines, typed)
         .withColumns({"other_columns": others, "reason": F.coalesce("reason", bad_value)})
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .drop("header", "layout", "fields", "texts")
     )
 
@@ -141,7 +155,13 @@ def is_rejected() -> Column:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(is_accepted()).select("file_id", "line_no", *EXPORT_TYPES, "other_columns")
+    optional = [
+        parse_field(F.col("other_columns")[name.upper()], kind).alias(name)
+        for name, kind in OPTIONAL_TYPES.items()
+    ]
+    return parsed.where(is_accepted()).select(
+        "file_id", "line_no", *EXPORT_TYPES, *optional, "other_columns"
+    )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -151,17 +171,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _read_headers(files: DataFrame) -> DataFrame:
-    """Split each `header` line into names, and work out once where the columns stand."""
+    """Split each `header` line into names, and work out once where the columns stand.
+
+    Of columns with one name, the first keeps it. The others get their position after as many
+    underscores as make the name new: the header `A,TAG,TAG` gives `TAG` and `TAG_3`.
+    """
+    header = F.col("header")
+    indexes = F.sequence(F.lit(0), F.size(header) - 1)
+
+    def first_at(name: Column) -> Column:
+        return F.array_position(header, name).cast("int") - 1
+
+    def unique_name(index: Column) -> Column:
+        def numbered(extra: Column) -> Column:
+            underscores = F.repeat(F.lit("_"), extra + 1)
+            return F.concat(header[index], underscores, (index + 1).cast("string"))
 
-    def positions(names: Column) -> Column:
-        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        new_names = F.array_except(F.transform(indexes, numbered), header)
+        return F.when(first_at(header[index]) == index, header[index]).otherwise(new_names[0])
 
-    declared = F.lit([name.upper() for name in EXPORT_TYPES])
-    others = F.array_except("header", declared)
+    declared_at = F.transform(F.lit([name.upper() for name in EXPORT_TYPES]), first_at)
+    others_at = F.array_except(indexes, declared_at)
     layout = F.struct(
-        positions(declared).alias("declared_at"),
-        others.alias("other_names"),
-        positions(others).alias("others_at"),
+        declared_at.alias("declared_at"),
+        F.transform(others_at, unique_name).alias("other_names"),
+        others_at.alias("others_at"),
     )
     names = F.coalesce(split_record("header"), F.split("header", ","))
     return broadcast_if_small(files.withColumn("header", names).withColumn("layout", layout))

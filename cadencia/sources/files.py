@@ -1,10 +1,27 @@
-"""Small marker and description files, on whichever file system Spark itself can reach."""
+"""Small marker files and streams of new files, on whichever file system Spark itself can reach."""
+
+import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that picks up every file it has not seen yet, however old its modification time.
+
+    By default Spark ignores a file that is dated a week before the newest one, as a file that
+    was moved in or restored can be. The price is that the stream remembers every file's name.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -14,26 +31,30 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    # Fetched as one text, "{path,path}": a call per entry is slow for a folder with thousands.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-    entries = listing.split(f",{file_system.getUri().getScheme()}:")
-    return sorted(entry.rpartition("/")[2] for entry in entries if entry)
+def count_numbered_files(spark: SparkSession, folder: str) -> int:
+    """How many of the files 1, 2, 3, ... a folder holds, by a search that lists none of them."""
+    file_system, _ = _locate(spark, folder)
+
+    def is_absent(number: int) -> bool:
+        return not file_system.exists(_path(spark, f"{folder}/{number}"))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a file, and fail rather than replace an existing one."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all, and fail rather than replace one."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    unfinished = _path(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"Another job has written {path}.")
 
 
 def read_file(spark: SparkSession, path: str) -> str:

@@ -1,46 +1,43 @@
 """Output folders whose Parquet tables change all together or not at all.
 
-Every run writes to folders of its own, `<root>/<table>/version=<id>`, and then creates one
-marker in `<root>/_done`. Readers only see versions with a marker. A run that stops halfway
-thus leaves the previous tables readable, and nothing is ever overwritten or deleted.
+Every write goes to a folder of its own, `<root>/<table>/version=<id>`. A run ends by adding one
+numbered marker to `<root>/_done`, which names the versions that now make up each table. Readers
+go by the last marker. A run that stops halfway thus leaves the previous tables readable, and
+nothing is ever overwritten or deleted.
 
-One job at a time may write to an output folder.
+One job at a time may write to an output folder. Of two that overlap, the later to finish fails.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadencia.functions.columns import verbatim
+from cadencia.functions.columns import free_name, verbatim
 from cadencia.session import run_together
-from cadencia.sources.files import create_file, list_names, read_file
+from cadencia.sources.files import count_numbered_files, create_file, read_file
 
-REPLACES = "replaces"
-UPDATES = "updates"
+# This many versions that hold equally many writes are rewritten as one. Both the versions that a
+# reader opens and the times that a row is rewritten then grow with the logarithm of the writes.
+VERSIONS_PER_MERGE = 8
 
 
-class Marker(NamedTuple):
-    """A finished version: its id, whether it replaces or updates the tables, and its label."""
-
-    version: str
-    effect: str
-    label: str
-
-
-class Layout(NamedTuple):
-    """How one version of a table was written, stored beside its files. See `Draft.write`."""
+class Version(NamedTuple):
+    """One folder of a table, how it was written (see `Draft.write`), and the writes it holds."""
 
+    folder: str
     schema: dict
     partition_by: Sequence[str]
     upsert_by: Sequence[str]
-    replace_where: str | None
+    deleted_where: str | None
+    replaces: Sequence[str]
+    writes: int
 
 
 class OutputFolder:
@@ -52,15 +49,15 @@ class OutputFolder:
 
     def replace(self, label: str = "run") -> AbstractContextManager["Draft"]:
         """Write a whole new set of tables, which takes over when the block ends without error."""
-        return self._publish(REPLACES, label)
+        return self._publish(label, keep_tables=False)
 
     def update(self, label: str) -> AbstractContextManager["Draft"]:
         """Append or upsert rows, which become visible when the block ends without error."""
-        return self._publish(UPDATES, label)
+        return self._publish(label, keep_tables=True)
 
     def snapshot(self) -> "Snapshot":
         """The tables as they are now, for reading several without mixing two runs."""
-        return Snapshot(self.spark, self.root, self._markers())
+        return self._after_run(self._runs())
 
     def tables(self) -> list[str]:
         return self.snapshot().tables()
@@ -69,82 +66,79 @@ class OutputFolder:
         return self.snapshot().read(table)
 
     def labels(self) -> list[str]:
-        """The labels of all finished versions, oldest first: the record of what was loaded."""
-        return [marker.label for marker in self._markers()]
-
-    def updates_since_replaced(self) -> int:
-        return sum(marker.effect == UPDATES for marker in self.snapshot().live)
+        """The labels of all finished runs, oldest first: the record of what was loaded."""
+        return [self._after_run(run + 1).label for run in range(self._runs())]
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version, so that reads stop merging many small ones."""
-        current = self.snapshot()
-        with self.replace("compaction") as draft:
-            for table in current.tables():
-                layout = current.layout(table, current.versions(table)[-1])
-                draft.write(table, current.read(table), layout.partition_by, layout.upsert_by)
+        """Rewrite every table as one version. It loads nothing, so it repeats the last label."""
+        with self.update(self.snapshot().label) as draft:
+            for table, versions in draft.versions.items():
+                draft.merge_last(table, len(versions))
 
     @contextmanager
-    def _publish(self, effect: str, label: str) -> Iterator["Draft"]:
-        earlier = self._markers()
-        marker = Marker(f"{len(earlier) + 1:09d}-{uuid.uuid4().hex[:8]}", effect, label)
-        yield Draft(self.spark, self.root, [*earlier, marker])
-        name = f"{marker.version}.{effect}.{quote(label, safe='')}"
-        create_file(self.spark, f"{self.root}/_done/{name}")
-
-    def _markers(self) -> list[Marker]:
-        names = list_names(self.spark, f"{self.root}/_done")
-        return [Marker(*map(unquote, name.split(".", 2))) for name in names]
+    def _publish(self, label: str, keep_tables: bool) -> Iterator["Draft"]:
+        runs = self._runs()
+        kept = self._after_run(runs).versions if keep_tables else {}
+        yield (draft := Draft(self.spark, self.root, label, kept))
+        for table, versions in draft.versions.items():
+            while sum(v.writes == versions[-1].writes for v in versions) >= VERSIONS_PER_MERGE:
+                draft.merge_last(table, VERSIONS_PER_MERGE)
+        tables = {name: [each._asdict() for each in own] for name, own in draft.versions.items()}
+        marker = json.dumps({"label": label, "tables": tables})
+        create_file(self.spark, f"{self.root}/_done/{runs + 1}", marker)
+
+    def _runs(self) -> int:
+        return count_numbered_files(self.spark, f"{self.root}/_done")
+
+    def _after_run(self, run: int) -> "Snapshot":
+        if not run:
+            return Snapshot(self.spark, self.root, "", {})
+        marker = json.loads(read_file(self.spark, f"{self.root}/_done/{run}"))
+        tables = {name: [Version(**each) for each in own] for name, own in marker["tables"].items()}
+        return Snapshot(self.spark, self.root, marker["label"], tables)
 
 
 class Snapshot:
-    """The tables of an output folder as of one version."""
+    """An output folder after the run named `label`: each table's `versions`, oldest first."""
 
-    def __init__(self, spark: SparkSession, root: str, markers: Sequence[Marker]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, label: str, versions: dict[str, list[Version]]
+    ) -> None:
         self.spark = spark
         self.root = root
-        # Only the last replacement and the updates after it still count.
-        replacements = [index for index, marker in enumerate(markers) if marker.effect == REPLACES]
-        self.live = markers[max(replacements, default=0) :]
+        self.label = label
+        self.versions = versions
 
     def tables(self) -> list[str]:
-        names = list_names(self.spark, self.root)
-        return [name for name in names if not name.startswith("_") and self.versions(name)]
-
-    def versions(self, table: str) -> list[str]:
-        """The versions that make up a table, oldest first. Earlier ones can be deleted."""
-        written = set(list_names(self.spark, f"{self.root}/{table}"))
-        return [marker.version for marker in self.live if f"version={marker.version}" in written]
-
-    def layout(self, table: str, version: str) -> Layout:
-        text = read_file(self.spark, f"{self._path(table, version)}/_layout.json")
-        return Layout(**json.loads(text))
+        return sorted(self.versions)
 
     def read(self, table: str) -> DataFrame:
-        versions = self.versions(table)
-        if not versions:
+        if table not in self.versions:
             raise FileNotFoundError(f"{self.root} holds no finished table named {table}.")
-        layout = self.layout(table, versions[-1])
-        schema = StructType.fromJson(layout.schema)
-        rows = (
-            self.spark.read.schema(StructType(list(schema)).add("version", "string"))
-            .option("basePath", f"{self.root}/{table}")
-            .parquet(*[self._path(table, version) for version in versions])
-        )
-        if layout.replace_where:
-            for version in versions[1:]:
-                replaced = F.expr(self.layout(table, version).replace_where)
-                rows = rows.where((F.col("version") >= version) | ~replaced)
-        if layout.upsert_by and len(versions) > 1:
-            newest_first = Window.partitionBy(*layout.upsert_by).orderBy(F.desc("version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*map(verbatim, schema.names))
-
-    def _path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/version={version}"
+        rows, deleted = self._combine(self.versions[table]), self.versions[table][-1].deleted_where
+        return rows.where(~F.expr(deleted)) if deleted else rows
+
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of some versions, less those that a later one of them takes the place of."""
+        newest_first, replaced = [], []
+        for version in reversed(versions):
+            schema = StructType.fromJson(version.schema)
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{version.folder}")
+            if replaced:
+                rows = rows.where(~F.col(version.partition_by[0]).isin(replaced))
+            newest_first.append(rows.select(*map(verbatim, schema.names)))
+            replaced += version.replaces
+        if len(versions) == 1 or not versions[-1].upsert_by:
+            return reduce(DataFrame.unionByName, newest_first)
+        age = free_name(rows, "_age")
+        aged = [rows.withColumn(age, F.lit(number)) for number, rows in enumerate(newest_first)]
+        by_age = F.rank().over(Window.partitionBy(*versions[-1].upsert_by).orderBy(age))
+        ranked = reduce(DataFrame.unionByName, aged).withColumn(age, by_age)
+        return ranked.where(F.col(age) == 1).drop(age)
 
 
 class Draft(Snapshot):
-    """A version that is being written. Only its own reads see it so far."""
+    """A run that is being written. Only its own reads see it so far."""
 
     def write(
         self,
@@ -152,19 +146,25 @@ class Draft(Snapshot):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         upsert_by: Sequence[str] = (),
-        replace_where: str | None = None,
+        deleted_where: str | None = None,
+        replaces: Sequence[str] = (),
     ) -> DataFrame:
-        """Write this version's rows of a table, and return them as read back.
+        """Add rows to a table, and return them as read back.
 
-        In an update they are appended, unless they take the place of earlier rows: those with
-        the same `upsert_by` key, or the partitions that meet the SQL condition `replace_where`.
-        All updates of a table must make the same choice.
+        They are appended, unless they take the place of earlier rows: those with the same
+        `upsert_by` key, or those whose first partition column has a value in `replaces`. An
+        upserted row that meets the SQL condition `deleted_where` only removes its key. All writes
+        of a table must have the same partition columns, key and condition.
         """
-        path = self._path(table, self.live[-1].version)
-        rows.write.partitionBy(*partition_by).parquet(path)
-        layout = Layout(rows.schema.jsonValue(), partition_by, upsert_by, replace_where)
-        create_file(self.spark, f"{path}/_layout.json", json.dumps(layout._asdict()))
-        return Snapshot(self.spark, self.root, self.live[-1:]).read(table)
+        version = Version("", {}, partition_by, upsert_by, deleted_where, replaces, writes=1)
+        version = self._store(table, rows, version)
+        self.versions.setdefault(table, []).append(version)
+        return self._combine([version])
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of one table, and return them as read back."""
+        self.versions.pop(table, None)
+        return self.write(table, rows)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and write independent tables at the same time."""
@@ -174,6 +174,21 @@ class Draft(Snapshot):
 
         run_together(self.spark, map(writer, tables))
 
+    def merge_last(self, table: str, count: int) -> None:
+        """Rewrite a table's latest versions as one, which changes none of its rows."""
+        latest = self.versions[table][-count:]
+        merged = latest[-1]._replace(
+            replaces=sorted({value for version in latest for value in version.replaces}),
+            writes=sum(version.writes for version in latest),
+        )
+        rows = self._combine(latest).hint("rebalance", *merged.partition_by)
+        self.versions[table][-count:] = [self._store(table, rows, merged)]
+
+    def _store(self, table: str, rows: DataFrame, version: Version) -> Version:
+        folder = f"{table}/version={uuid.uuid4().hex}"
+        rows.write.partitionBy(*version.partition_by).parquet(f"{self.root}/{folder}")
+        return version._replace(folder=folder, schema=rows.schema.jsonValue())
+
 
 def publish_table(rows: DataFrame, output: str, table: str) -> DataFrame:
     """Replace the single table of an output folder, and return it as stored."""

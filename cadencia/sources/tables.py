@@ -8,6 +8,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadencia.periods import Period
+from cadencia.sources.files import new_files
+from cadencia.sources.output import OutputFolder
+
+
+class Source(str):
+    """A path that batch queries take in place of a data folder's, with two more abilities.
+
+    It may be the output folder of a job, such as a loaded CSV export. And with `dates`, tables
+    that have an `event_date` are limited to those days.
+    """
+
+    dates: Period | None
+
+    def __new__(cls, path: str, dates: Period | None = None) -> "Source":
+        source = super().__new__(cls, path)
+        source.dates = dates
+        return source
+
+    def read(self, spark: SparkSession, table: "Table") -> DataFrame:
+        stored = OutputFolder(spark, self).snapshot()
+        is_stored = table.name in stored.tables()
+        rows = stored.read(table.name) if is_stored else table.read(spark, str(self))
+        is_limited = self.dates and "event_date" in table.columns
+        return rows.where(self.dates.covers()) if is_limited else rows
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -25,13 +51,15 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if isinstance(data_dir, Source):
+            return data_dir.read(spark, self)
         return spark.read.parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
         """The table as a stream that picks up files as they are added."""
-        reader = spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch)
+        reader = new_files(spark, files_per_batch).schema(self.ddl)
         # A stream takes a plain path for a folder. As a pattern it also matches a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
@@ -134,4 +162,22 @@ VIDEO_CATALOG = Table(
     },
 )
 
-ALL_TABLES = (PLAYS, EXPORT_LINES, PLAY_REVISIONS, APP_EVENTS, RECOMMENDATIONS, VIDEO_CATALOG)
+MODEL_ASSIGNMENTS = Table(
+    "model_assignments",
+    {
+        "assignment_id": "bigint",
+        "user_id": "string",
+        "model_version": "string",
+        "assigned_at": "timestamp_ntz",
+    },
+)
+
+ALL_TABLES = (
+    PLAYS,
+    EXPORT_LINES,
+    PLAY_REVISIONS,
+    APP_EVENTS,
+    RECOMMENDATIONS,
+    VIDEO_CATALOG,
+    MODEL_ASSIGNMENTS,
+)

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
+from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.sequences import activity_slots, merge_slots
+from cadencia.session import persisted
 from cadencia.sources.output import Draft
 from cadencia.streaming.copies import drop_copies
 from cadencia.streaming.sink import start_stream, start_upserts
@@ -40,18 +42,64 @@ def start_app_sessions(
     """Maintain `app_sessions`: each device's runs of events, including those still open.
 
     Spark's session windows emit a session only once a watermark has closed it for good. Here
-    the stream aggregates fixed time slots, and every batch rebuilds the sessions of the devices
-    it touched from their slots. A late event can thus still extend a session or unite two.
+    every batch is merged with the stored sessions that lie next to it, so a late event can still
+    extend a session or unite two. The stream keeps no state. The table is partitioned by each
+    session's `last_day`, and a batch reads none from before the days it touches.
     """
-    is_watch = F.col("event_name") == "VIDEO_WATCHED"
-    amounts = {"events": F.lit(1), "watch_events": is_watch.cast("int")}
-    timed = app_events.dropna(subset=["device_id", "event_ts"])
-    slots = activity_slots(timed, "device_id", "event_ts", gap, amounts)
-
-    def rebuild_touched_devices(changed: DataFrame, draft: Draft) -> None:
-        changed = draft.write("activity_slots", changed, upsert_by=["device_id", "slot"])
-        touched = draft.read("activity_slots").join(changed, "device_id", "left_semi")
-        sessions = merge_slots(touched, "device_id", gap).drop("session_no")
-        draft.write("app_sessions", sessions, upsert_by=["device_id"])
-
-    return start_stream(slots, output, rebuild_touched_devices, "update", interval)
+    amounts = {"events": F.lit(1), "watch_events": F.col("is_watch").cast("int")}
+    timed = app_events.dropna(subset=["device_id", "event_ts"]).select(
+        "device_id", "event_ts", (F.col("event_name") == "VIDEO_WATCHED").alias("is_watch")
+    )
+
+    def extend_sessions(batch: DataFrame, draft: Draft) -> None:
+        slots = activity_slots(batch, "device_id", "event_ts", gap, amounts).drop("slot")
+        with persisted(slots):
+            is_first = "app_sessions" not in draft.tables()
+            nearby = slots.limit(0) if is_first else _nearby(draft.read("app_sessions"), slots, gap)
+            draft.write(
+                "app_sessions",
+                _session_changes(nearby, merge_slots(slots.union(nearby), "device_id", gap)),
+                partition_by=["last_day"],
+                upsert_by=["device_id", "started_at", "ended_at", "first_day", "last_day"],
+                deleted_where="events = 0",
+            )
+
+    return start_stream(timed, output, extend_sessions, "append", interval)
+
+
+def _nearby(sessions: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that come within `gap` of the span of their device's slots."""
+    spans = slots.groupBy(F.col("device_id").alias("device")).agg(
+        (F.min("started_at") - F.lit(gap)).alias("since"),
+        (F.max("ended_at") + F.lit(gap)).alias("until"),
+    )
+    # As constants, the first and last day decide which files are opened at all.
+    days = [F.unix_date(calendar_date(end)) for end in (F.min("since"), F.max("until"))]
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in spans.agg(*days).first())
+    touches = F.expr("device_id = device AND ended_at >= since AND started_at <= until")
+    return (
+        sessions.where((F.col("last_day") >= first) & (F.col("first_day") <= last))
+        .join(spans, touches, "left_semi")
+        .select(*slots.columns)
+    )
+
+
+def _session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """New and changed sessions, and those that have become part of another, with no events."""
+    now, key = F.col("is_current"), ["device_id", "started_at", "ended_at"]
+    return (
+        after.select(*before.columns, F.lit(True).alias("is_current"))
+        .union(before.withColumn("is_current", F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            *[sum_or_zero(F.when(now, F.col(c))).alias(c) for c in before.drop(*key).columns],
+            sum_or_zero(F.when(~now, F.col("events"))).alias("earlier_events"),
+        )
+        .where(F.col("events") != F.col("earlier_events"))
+        .select(
+            *before.columns,
+            calendar_date("started_at").alias("first_day"),
+            calendar_date("ended_at").alias("last_day"),
+        )
+        .hint("rebalance", "last_day")
+    )

@@ -1,5 +1,7 @@
 """Loading CSV export files as they land in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from cadencia.sources.export import (
     parse_lines,
     rejected_lines,
 )
+from cadencia.sources.files import new_files
 from cadencia.sources.output import Draft, OutputFolder
 from cadencia.streaming.sink import start_stream
 
@@ -26,18 +29,19 @@ def start_export_ingest(
     output: str,
     interval: str | None = None,
     files_per_batch: int = 10_000,
+    date_format: str | None = None,
 ) -> StreamingQuery:
     """Append each new file below `landing` to the tables `plays`, `quarantine` and `loads`.
 
     A file is read once, so it must be complete when it appears: write it elsewhere and move it.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return start_stream(file_lines(reader, landing), output, _load_files, "append", interval)
+    lines = file_lines(new_files(spark, files_per_batch), landing)
+    return start_stream(lines, output, partial(_load_files, date_format), "append", interval)
 
 
-def _load_files(lines: DataFrame, draft: Draft) -> None:
+def _load_files(date_format: str | None, lines: DataFrame, draft: Draft) -> None:
     day = F.when(is_accepted(), F.col("event_date"))
-    with persisted(parse_lines(head_file_lines(lines))) as parsed:
+    with persisted(parse_lines(head_file_lines(lines), date_format)) as parsed:
         loads = parsed.groupBy("file_id", "source_file").agg(
             F.count_if(is_accepted()).alias("accepted"),
             F.count_if(is_rejected()).alias("rejected"),

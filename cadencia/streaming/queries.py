@@ -26,7 +26,7 @@ def stream_app_sessions(spark: SparkSession, data_dir: str, output: str | None =
     """Live app sessions per device."""
     output = output or work_folder(spark, "app-sessions")
     start_app_sessions(APP_EVENTS.stream(spark, data_dir), output).awaitTermination()
-    return OutputFolder(spark, output).read("app_sessions")
+    return OutputFolder(spark, output).read("app_sessions").drop("first_day", "last_day")
 
 
 def stream_viewer_totals(
@@ -62,4 +62,4 @@ def stream_click_to_play(
     output = output or work_folder(spark, "click-to-play")
     impressions, plays = RECOMMENDATIONS.stream(spark, data_dir), PLAYS.stream(spark, data_dir)
     start_click_to_play(impressions, plays, output).awaitTermination()
-    return OutputFolder(spark, output).read("click_plays")
+    return OutputFolder(spark, output).read("click_plays").drop("day")

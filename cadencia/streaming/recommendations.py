@@ -2,20 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadencia.functions.dates import time_slot
+from cadencia.functions.columns import named
+from cadencia.functions.dates import calendar_date, time_slot
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.sequences import in_reachable_slots
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.recommender.evaluation import ATTRIBUTION_WINDOW
 from cadencia.sources.output import Draft
-from cadencia.streaming.copies import drop_copies, thin_out_copies
+from cadencia.streaming.copies import drop_copies
 from cadencia.streaming.sink import start_stream, start_upserts
 
+PAIR = ("user_id", "video_name")
+
 
 def start_sliding_ctr(
     recommendations: DataFrame,
@@ -52,24 +55,48 @@ def start_click_to_play(
 ) -> StreamingQuery:
     """Append to `click_plays` each click with every play of that title by that viewer soon after.
 
-    The time slot is part of the join key, so a row meets only the nearby part of a busy viewer's
-    history. Copied clicks are dropped before the join, so that copies cannot multiply. Copied
-    plays are dropped after it, where there are far fewer rows to remember.
+    A join of two streams would keep all rows in state, and those of a hot key in one task.
+    Instead, clicks and plays are appended to `moments`, which is partitioned by day. Each batch
+    is joined to the days around it by an ordinary join, whose hot keys Spark splits. The time slot
+    is part of the key, so a row meets only the nearby part of a busy viewer's history.
     """
-    keys = ["user_id", "video_name"]
-    clicks = recommendations.where(F.col("clicked") & by_known_viewer())
-    clicks = drop_copies(clicks.select("impression_id", "shown_at", *keys).dropna())
-    starts = plays.where(by_known_viewer())
-    starts = thin_out_copies(starts.select("event_id", "event_ts", *keys).dropna())
-    matches = (
+    clicks = _moments(recommendations.where("clicked"), "click", "impression_id", "shown_at")
+    starts = _moments(plays, "play", "event_id", "event_ts")
+
+    def match_new_rows(batch: DataFrame, draft: Draft) -> None:
+        by_day = ["side", "day"]
+        new = draft.write("moments", batch.distinct().hint("rebalance", *by_day), by_day)
+        nearby = _on_days_within(window, new)
+        known = draft.read("moments").where(nearby)
+        matches = _pairs(new, known, window)
+        if "click_plays" in draft.tables():
+            earlier = draft.read("click_plays").where(nearby)
+            matches = matches.union(_pairs(known, new, window)).subtract(earlier)
+        draft.write("click_plays", matches.hint("rebalance", "day"), ["day"])
+
+    return start_stream(clicks.union(starts), output, match_new_rows, "append", interval)
+
+
+def _moments(rows: DataFrame, side: str, number: str, time: str) -> DataFrame:
+    columns = {"side": F.lit(side), "id": number, "at": time, "day": calendar_date(time)}
+    return rows.where(by_known_viewer()).select(*named(columns), *PAIR).dropna()
+
+
+def _on_days_within(window: timedelta, moments: DataFrame) -> Column:
+    """A filter for the days that `window` reaches from the moments. The calendar bounds them."""
+    ends = [calendar_date(F.col("at") + F.lit(shift)) for shift in (-window, window)]
+    days = moments.select(F.explode(F.sequence(*map(F.unix_date, ends)))).distinct().collect()
+    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+
+
+def _pairs(with_clicks: DataFrame, with_plays: DataFrame, window: timedelta) -> DataFrame:
+    clicks = with_clicks.where("side = 'click'").selectExpr(
+        "id AS impression_id", "at AS shown_at", "day", *PAIR
+    )
+    starts = with_plays.where("side = 'play'").selectExpr("id AS event_id", "at AS event_ts", *PAIR)
+    return (
         in_reachable_slots(clicks, "shown_at", window)
-        .join(starts.withColumn("slot", time_slot("event_ts", window)), [*keys, "slot"])
+        .join(starts.withColumn("slot", time_slot("event_ts", window)), [*PAIR, "slot"])
         .where(F.col("event_ts").between(F.col("shown_at"), F.col("shown_at") + F.lit(window)))
-        .select("impression_id", "event_id", "event_ts", "shown_at", *keys)
-        .dropDuplicates()
+        .select("impression_id", "event_id", "event_ts", "shown_at", *PAIR, "day")
     )
-
-    def append(new_matches: DataFrame, draft: Draft) -> None:
-        draft.write("click_plays", new_matches)
-
-    return start_stream(matches, output, append, "append", interval)

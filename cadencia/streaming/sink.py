@@ -18,9 +18,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Upserted tables are rewritten after this many batches, which bounds what a reader must merge.
-BATCHES_PER_COMPACTION = 50
-
 
 def start_stream(
     stream: DataFrame,
@@ -38,14 +35,12 @@ def start_stream(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        if label in folder.labels():
+        if folder.snapshot().label == label:
             # Written before a crash, and now replayed. It must still run to rebuild its state.
             batch.write.format("noop").mode("append").save()
             return
         with folder.update(label) as draft:
             write_batch(batch, draft)
-        if mode == "update" and folder.updates_since_replaced() >= BATCHES_PER_COMPACTION:
-            folder.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).trigger(**trigger)

@@ -45,6 +45,9 @@ PROPERTIES = [
     '{"platform": null, "app": {"version": "cat\\u00e1logo"}}',
     '{"platform": 7, "app": "2.0"}',
     '{"platform": "null", "app": {"version": 2}}',
+    '{"platform": "tv", "app": {"version": "1", "k": 1, "k": 2}, "x": {"k": 1, "k": 2}}',
+    '{"app": ["version"], "platform": "web", "marker": [], "fault": 1}',
+    '{"platform": "ios"},"end of text"',
 ]
 
 # Deliberately corrupted CSV fields among sound ones.
@@ -63,6 +66,10 @@ CSV_FIELDS = {
     "VIDEO_LENGTH_MIN": [*["10", "2.", ".5", "-1E+1"] * 6, "nan", "inf", "1d", "0x1"],
     "VIDEO_WATCHED_PERCENTAGE": [*["0", "0.25", "0.6", "1", '"0.75"'] * 4, "-1.#IND", "50%"],
     "APP_BUILD": ["1", "-2", "+3"],
+    "USER_AGE": [*[""] * 30, "17", "34.0", "2e1", "60.5", "old"],
+    "USER_GENDER_IDENTITY": [*["NA"] * 30, "Man", "Woman"],
+    "CLASS_RHYTHMS": ["", "Salsa", '" Salsa , Pop"', '"pop,,Tango"'],
+    "CLASS_INTENSITY": ["", "Low", "High", "high"],
 }
 
 
@@ -137,6 +144,24 @@ def _revision(draw: random.Random, number: int) -> dict:
     }
 
 
+def _upload(number: int) -> dict:
+    draw = random.Random(number)
+    return {
+        "video_id": number,
+        "video_length_min": draw.choice([None, math.nan, 10.0, 45.0]),
+        "published_on": draw.choice([None, *DAYS[1::5]]),
+    }
+
+
+def _assignment(draw: random.Random, number: int) -> dict:
+    return {
+        "assignment_id": number,
+        "user_id": draw.choice(USERS),
+        "model_version": draw.choice([None, "popular_v0", "v1", "V1"]),
+        "assigned_at": datetime(2025, 2, draw.choice([15, 15, 20])),
+    }
+
+
 def _export(draw: random.Random) -> list[dict]:
     lines = []
     for file_id, length in ((-3, 0), (1, 1), (2, 40), (3, 120), (2**40, 200)):
@@ -165,7 +190,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         tables.RECOMMENDATIONS.name: with_copies([_impression(draw, n) for n in range(800)]),
         tables.PLAY_REVISIONS.name: with_copies([_revision(draw, n) for n in range(200)]),
         tables.VIDEO_CATALOG.name: [
-            {"video_id": number, "video_name": draw.choice(TITLES)} for number in range(60)
+            {**_upload(number), "video_name": draw.choice(TITLES)} for number in range(60)
         ],
         tables.EXPORT_LINES.name: _export(draw),
+        tables.MODEL_ASSIGNMENTS.name: with_copies([_assignment(draw, n) for n in range(50)]),
     }

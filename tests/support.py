@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -25,7 +26,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-ID_COLUMNS = ("event_id", "impression_id", "request_id", "revision_id", "video_id")
+ID_COLUMNS = ("event_id", "impression_id", "request_id", "revision_id", "video_id", "assignment_id")
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
@@ -42,11 +43,18 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
-def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping]) -> None:
+def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping]) -> Path:
     """Add one more Parquet file to a table of a data folder."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    return path
+
+
+def back_date(path: Path, days: int) -> None:
+    modified = path.stat().st_mtime - days * 86_400
+    os.utime(path, (modified, modified))
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,8 +55,30 @@ def test_updates_append_or_upsert_and_survive_compaction(spark, output):
     latest = [(0, "a/1.csv"), (1, "b: 50%"), (2, "b: 50%"), (3, "c")]
     assert_same_rows(rows_of(folder.read("latest")), latest)
     assert folder.read("log").count() == 7
-    assert folder.labels() == ["a/1.csv", "b: 50%", "compaction", "c"]
-    assert folder.updates_since_replaced() == 1
+    assert folder.labels() == ["a/1.csv", "b: 50%", "b: 50%", "c"]
+    assert [len(versions) for versions in folder.snapshot().versions.values()] == [2, 2]
+
+
+@patch("cadencia.sources.output.VERSIONS_PER_MERGE", 2)
+def test_small_versions_are_merged_without_rewriting_the_large_ones(spark, output):
+    folder = OutputFolder(spark, output)
+    for run in range(7):
+        rows = spark.range(run, run + 1).selectExpr("id AS version", "string(id % 3) AS _age")
+        with folder.update(f"run {run}") as draft:
+            draft.write("appended", rows)
+            draft.write("upserted", rows, upsert_by=["_age"], deleted_where="version = 4")
+            draft.write("replaced", rows, partition_by=["_age"], replaces=[str(run % 3)])
+    expected = {"appended": range(7), "upserted": [5, 6], "replaced": [4, 5, 6]}
+    for table, runs in expected.items():
+        assert_same_rows(rows_of(folder.read(table)), [(run, str(run % 3)) for run in runs])
+        assert [version.writes for version in folder.snapshot().versions[table]] == [4, 2, 1]
+
+
+def test_of_two_overlapping_runs_the_later_to_finish_fails(spark, output):
+    with pytest.raises(FileExistsError), OutputFolder(spark, output).replace() as draft:
+        draft.write("numbers", spark.range(5))
+        publish_table(spark.range(2), output, "numbers")
+    assert OutputFolder(spark, output).read("numbers").count() == 2
 
 
 @pytest.mark.parametrize("days", [[], [None], [date(2025, 1, 1), None]])

@@ -1,6 +1,6 @@
 """Streams give the batch answer, whatever the arrival order, batch boundaries and restarts."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cadencia.registry import plain_sql
+from cadencia.sources.files import create_file
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming import queries, sink
@@ -20,6 +21,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    back_date,
     rows_of,
     stopping_after,
 )
@@ -41,7 +43,8 @@ def test_shuffled_arrivals_with_a_crash(spark, awkward_rows, awkward_dir, tmp_pa
         queries.store_drift_baseline(PLAYS.read(spark, awkward_dir), output)
     for arrival in range(3):
         for source in (PLAYS, APP_EVENTS, RECOMMENDATIONS):
-            add_file(data, source, awkward_rows[source.name][arrival::3])
+            # Files that are moved in keep an old time, so each is dated a month before the last.
+            back_date(add_file(data, source, awkward_rows[source.name][arrival::3]), 30 * arrival)
         if arrival == 1:
             with stopping_after(table), pytest.raises(StreamingQueryException, match="Stopped"):
                 query(spark, str(data), output)
@@ -54,7 +57,12 @@ def test_shuffled_arrivals_with_a_crash(spark, awkward_rows, awkward_dir, tmp_pa
 def test_a_batch_written_just_before_a_crash_is_not_counted_twice(spark, tmp_path, output):
     play = {"user_id": "ana"}
     add_file(tmp_path, PLAYS, [play, play])
-    crash = patch.object(OutputFolder, "updates_since_replaced", side_effect=Stopped)
+
+    def commit_then_stop(*arguments):
+        create_file(*arguments)
+        raise Stopped
+
+    crash = patch("cadencia.sources.output.create_file", commit_then_stop)
     with crash, pytest.raises(StreamingQueryException, match="Stopped"):
         queries.stream_viewer_totals(spark, str(tmp_path), output)
     add_file(tmp_path, PLAYS, [play])
@@ -67,12 +75,13 @@ def test_a_running_stream_upserts_changed_viewers_and_compacts(spark, tmp_path,
     for _ in range(2):
         add_file(tmp_path, PLAYS, [{"user_id": "ana"}])
     plays = PLAYS.stream(spark, str(tmp_path), files_per_batch=1)
-    with patch.object(sink, "BATCHES_PER_COMPACTION", 2):
+    with patch("cadencia.sources.output.VERSIONS_PER_MERGE", 2):
         running = start_viewer_totals(plays, output, interval="100 milliseconds")
         running.processAllAvailable()
         running.stop()
     folder = OutputFolder(spark, output)
-    assert folder.labels() == ["batch 0", "batch 1", "compaction", "batch 2"]
+    assert folder.labels() == ["batch 0", "batch 1", "batch 2"]
+    assert [version.writes for version in folder.snapshot().versions["viewer_totals"]] == [2, 1]
     totals = folder.read("viewer_totals").select("user_id", "plays")
     assert_same_rows(rows_of(totals), [("ana", 3), ("luz", 1)])
     assert all(spark.conf.get(key, None) is None for key in sink.STATE_SETTINGS)
@@ -96,11 +105,41 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
     assert arrive(20) == [(0, 50, 3)]
 
 
+def test_a_session_grows_across_midnight_in_both_directions(spark, tmp_path, output):
+    midnight = datetime(2025, 1, 7)
+    for minutes in ([-10], [15, 15], [-40], [0, 46], []):
+        times = [midnight + timedelta(minutes=minute) for minute in minutes]
+        add_file(tmp_path, APP_EVENTS, [{"device_id": "tv", "event_ts": time} for time in times])
+        sessions = queries.stream_app_sessions(spark, str(tmp_path), output)
+    assert sorted(row.events for row in sessions.collect()) == [1, 5]
+    assert sessions.orderBy("started_at").first().ended_at == datetime(2025, 1, 7, 0, 15)
+
+
+@pytest.mark.parametrize("table", ["app_sessions", "click_plays"])
+def test_a_batch_opens_no_file_of_earlier_days(spark, tmp_path, output, table):
+    def arrive(days):
+        for source in (PLAYS, APP_EVENTS, RECOMMENDATIONS):
+            who = {"user_id": "ana", "device_id": "tv", "video_name": "Salsa", "clicked": True}
+            times = [datetime(2025, 1, day, 12) for day in days]
+            add_file(tmp_path, source, [{**who, "event_ts": at, "shown_at": at} for at in times])
+        return LIVE_TABLES[table](spark, str(tmp_path), output)
+
+    arrive(range(1, 11))
+    history = {path: path.read_bytes() for path in Path(output).rglob("*.parquet")}
+    for path, content in history.items():
+        path.write_bytes(b"deliberately corrupted".ljust(len(content)))
+    result = arrive([11])
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert result.count() == 11
+
+
 def test_landed_files_are_loaded_once(spark, tmp_path, output):
-    def land(name, text):
+    def land(name, text, age_in_days=0):
         path = Path(tmp_path, "landing", name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
+        back_date(path, age_in_days)
 
     def load():
         start_export_ingest(spark, str(tmp_path / "landing"), output).awaitTermination()
@@ -109,7 +148,7 @@ def test_landed_files_are_loaded_once(spark, tmp_path, output):
     land("file_id=1.csv", "EVENT_DATE,USER_ID\n2025-01-06,ana\n2025-01-32,ana\n")
     land("file_id=2.csv", "USER_ID\n")
     load()
-    land("file_id=1/line_offset=2.csv", 'USER_ID,EVENT_DATE\nluz,2025-01-02\n"luz,2024-01-01\n')
+    land("file_id=1/line_offset=2.csv", 'USER_ID,EVENT_DATE\nluz,2025-01-02\n"luz,2024-01-01\n', 30)
     with stopping_after("plays"), pytest.raises(StreamingQueryException, match="Stopped"):
         load()
     load()
