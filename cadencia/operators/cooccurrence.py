@@ -1,4 +1,4 @@
-"""How many groups contain each pair of items, as a tiled matrix product.
+"""How many groups contain each pair of items, counted in the tiles of a matrix.
 
 Listing the pairs of every group would produce rows by the square of a group's size. Instead
 the item-by-item matrix is cut into tiles, each task adds its groups into one tile of counters
@@ -7,13 +7,15 @@ its output does not grow with the number of groups it reads.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_PER_STEP = 2**21
+
 
 def co_occurrences(
     memberships: DataFrame, group: str, item: str, minimum: int = 1, tile_size: int = 2048
@@ -24,17 +26,32 @@ def co_occurrences(
     they are, the fewer tiles there will be.
     """
 
-    # Defined in here so that Spark ships it whole, and executors need not have this package.
+    # Defined in here so that Spark ships them whole, and executors need not have this package.
+    def steps(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """Runs of rows that belong to one tile and hold a bounded number of pairs."""
+        lefts, rights = (items.value_lengths().to_numpy() for items in batch.columns[2:])
+        step = np.cumsum(lefts.astype(np.int64) * rights) // PAIRS_PER_STEP
+        runs = np.stack([step, batch["left_start"], batch["right_start"]])
+        starts = np.flatnonzero(np.diff(runs, prepend=-1).any(axis=0)).tolist()
+        return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+    def cells(rows: pa.RecordBatch) -> np.ndarray:
+        """The place in the tile of each left item with each right item of the same row."""
+        lefts, rights = rows.columns[2:]
+        row = np.repeat(np.arange(len(rows)), lefts.value_lengths())
+        partners, first = rights.value_lengths().to_numpy()[row], rights.offsets.to_numpy()[row]
+        shift = first - (partners.cumsum() - partners)
+        partner = np.arange(partners.sum()) + np.repeat(shift, partners)
+        left_places = lefts.flatten().to_numpy().astype(np.int64) * tile_size
+        return np.repeat(left_places, partners) + rights.values.to_numpy()[partner]
+
     def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-        )
-        for (left_start, right_start), members in groupby(rows, key=lambda row: row[:2]):
+        runs = (rows for batch in batches for rows in steps(batch))
+        for corner, own in groupby(runs, key=lambda rows: [rows[side][0] for side in (0, 1)]):
+            left_start, right_start = (start.as_py() for start in corner)
             counters = np.zeros((tile_size, tile_size), dtype=np.int64)
-            for _, _, left_items, right_items in members:
-                counters[left_items[:, None], right_items] += 1
+            for rows in own:
+                np.add.at(counters.reshape(-1), cells(rows), 1)
             left, right = counters.nonzero()
             wanted = left + left_start < right + right_start
             left, right = left[wanted], right[wanted]

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.operators.joins import lookup_join, with_group_totals
+from cadencia.operators.joins import lookup_join, may_broadcast, with_group_totals
 from cadencia.operators.reshape import as_rows
 from cadencia.session import cut_lineage, through_table, work_folder
 
@@ -79,13 +79,15 @@ def page_rank(
     chance = (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     # A loop that is never taken keeps a node that nothing leads to in the table.
     loops = nodes.select("node", "node", F.lit(0.0))
-    moves = cut_lineage(edges.join(nodes, "node").select("node", "next", chance).union(loops))
+    moves = edges.join(nodes, "node").select("node", "next", chance).union(loops)
+    moves = cut_lineage(moves.hint("rebalance"))
+    # Either way the edges are not sorted, and few scores spare shuffling them too.
+    strategy = "broadcast" if may_broadcast(nodes) else "shuffle_hash"
 
     def step(scores: DataFrame) -> DataFrame:
         stays = F.col("node") == F.col("next")
-        # A hash join reuses the partitioning of both sides, and spares sorting the edges.
         return (
-            moves.join(scores.hint("shuffle_hash"), "node")
+            moves.join(scores.hint(strategy), "node")
             .groupBy("next")
             .agg(
                 (1 + F.sum(F.col("score") * F.col("chance"))).alias("score"),

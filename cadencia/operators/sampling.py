@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.ranking import top_k_per_group
+from cadencia.session import cut_lineage
 
 MANTISSA_STEPS = 2**52
 
@@ -15,26 +17,49 @@ def hashed_uniform(*columns: Column | str) -> Column:
     return (F.pmod(F.xxhash64(*columns), F.lit(MANTISSA_STEPS)) + 0.5) / MANTISSA_STEPS
 
 
-def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """`size` rows of every stratum without replacement, numbered from 1 in `draw_no`.
+def stratified_sample(
+    df: DataFrame, strata: Sequence[str], size: int, seed: int = 0, cells_per_draw: int = 32
+) -> DataFrame:
+    """`size` rows of every stratum without replacement, with `draw_no` from 1 and `stratum_rows`.
 
     Every row is equally likely, identical rows being separate candidates. The sample depends
     only on the rows and the seed: not on their order, the partitioning or task retries.
 
-    Each row waits an exponential time taken from a hash, and the earliest are drawn. Identical
-    rows are counted rather than numbered. Only the first `size` of them to finish can matter,
-    and the pause before each is an exponential time divided by the copies still waiting.
+    Rows are hashed into cells, and the draws are first dealt to the cells by their counts alone.
+    Only the rows of cells that got a draw are shuffled, about one in `cells_per_draw`.
     """
-    columns = df.columns
-    copies = (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+    cell = [*strata, "_cell"]
+    cells = df.withColumn("_cell", F.pmod(F.hash(F.lit(seed), *df.columns), size * cells_per_draw))
+    counts = cut_lineage(cells.groupBy(*cell).agg(F.count("*").alias("_copies")))
+    sizes = counts.groupBy(*strata).agg(F.sum("_copies").alias("stratum_rows"))
+    dealt = broadcast_if_small(
+        lookup_join(_draw(counts, strata, size, seed), sizes, strata)
+        .groupBy(*cell, "stratum_rows")
+        .agg(F.sort_array(F.collect_list("draw_no")).alias("_draw_nos"))
     )
+    copies = lookup_join(cells, dealt, cell)
+    copies = copies.groupBy(*copies.columns).agg(F.count("*").alias("_copies"))
+    return (
+        _draw(copies, cell, size, seed)
+        .withColumn("draw_no", F.try_element_at("_draw_nos", F.col("draw_no")))
+        .where(F.col("draw_no").isNotNull())
+        .select(*df.columns, "draw_no", "stratum_rows")
+    )
+
+
+def _draw(counted: DataFrame, groups: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Draw `size` times per group from distinct rows, each of which stands for its `_copies`.
+
+    Each copy waits an exponential time taken from a hash, and the earliest are drawn. Only the
+    first `size` copies to finish can matter, and the pause before each is an exponential time
+    divided by the copies still waiting.
+    """
+    columns = counted.drop("_copies").columns
+    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
     still_waiting = F.col("_copies") - F.col("_copy") + 1
     pause = -F.log(hashed_uniform(F.lit(seed), *columns, "_copy")) / still_waiting
-    timed = copies.withColumn(
+    timed = counted.withColumn("_copy", copy).withColumn(
         "_wait", F.sum(pause).over(Window.partitionBy(*columns).orderBy("_copy"))
     )
-    drawn = top_k_per_group(timed, strata, ["_wait", *columns], size, place="draw_no")
+    drawn = top_k_per_group(timed, groups, ["_wait", *columns], size, place="draw_no")
     return drawn.select(*columns, "draw_no")

@@ -1,170 +1,107 @@
-"""For each set, a few other sets with a high Jaccard similarity. No set that has one is missed.
+"""For each set, a few other sets with a high Jaccard similarity, at a cost linear in the sets.
 
-The search has two passes. The first compares each set with a few representatives of its MinHash
-buckets. It is linear, and settles crowds of near copies, which would otherwise match in all
-pairs. Sets still short of partners then get an exact search with the prefix and position filters
-of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+A band puts the items in a random order and sorts the sets by their first items, as in Bawa et al.,
+"LSH Forest" (2005). Similar sets often start alike, so each set is compared only with a fixed
+number of its neighbours in that order. No item or crowd is too common for this: it merely fills a
+longer stretch of the order, which is cut into ranges of equal size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.ranking import top_k_per_group
-from cadencia.operators.reshape import computed_once
-from cadencia.session import cut_lineage
+from cadencia.session import cut_lineage, through_table, work_folder
 
-BANDS = 3
-FINGERPRINT_WORDS = 8
-SEEKERS_PER_BLOCK = 64
+BANDS_PER_PASS = 12
+SORTED_BY_ITEMS = 6
 
-# Bounds are loosened by this much, so that floating-point error never drops a borderline pair.
-SLACK = 1e-9
+Batches = Iterator[pa.RecordBatch]
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, partners: int, chunk_size: int = 20_000
+    sets: DataFrame, threshold: float, partners: int, neighbours: int = 16, tolerance: float = 0.03
 ) -> DataFrame:
-    """Each `id` with `partners` values of `other_id`, or all it has, of `similarity >= threshold`.
+    """Each `id` with up to `partners` values of `other_id`, of an exact `similarity >= threshold`.
 
-    `sets` has one row per `id`, with `items` as an ascending array of distinct whole numbers.
-    The search is fastest when rare items have the lowest numbers.
+    `sets` has one row per `id`, with `items` as a non-empty array of distinct whole numbers. A
+    set is settled once it has a partner. The rest are searched in further passes with new bands,
+    until as many passes again would, at the last one's yield, settle under `tolerance` more sets.
+    A few sets can thus be missed, and which partners are found depends on the partitioning.
     """
-    sets = sets.select("id", "items")
-    sets = cut_lineage(sets.withColumns({"buckets": _buckets(), "fingerprint": _fingerprint()}))
-    quick = cut_lineage(_best_partners(_bucket_mates(sets, partners), threshold, partners))
-    settled = quick.where(F.col("place") == partners).select("id")
-
-    seekers = sets.join(settled, "id", "left_anti")
-    items = sets.select("id", "items")
-    pairs = _possible_matches(seekers, sets, threshold, chunk_size).distinct()
-    pairs = lookup_join(pairs, items, ["id"])
-    pairs = lookup_join(pairs, items.toDF("other_id", "other_items"), ["other_id"])
-    searched = _best_partners(pairs, threshold, partners)
-    return quick.join(settled, "id", "left_semi").unionByName(searched).drop("place")
-
-
-def _best_partners(pairs: DataFrame, threshold: float, partners: int) -> DataFrame:
-    """Of pairs that carry both sets' items, each set's most similar that reach the threshold."""
-    shared = F.col("shared")
-    similarity = shared / (F.size("items") + F.size("other_items") - shared)
-    alike = (
-        computed_once(pairs, {"shared": F.size(F.array_intersect("items", "other_items"))})
-        .select("id", "other_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
-    return top_k_per_group(alike, ["id"], [F.desc("similarity"), "other_id"], partners)
-
-
-def _buckets() -> Column:
-    """A bucket per band, from two MinHashes of the items. Near copies mostly share one."""
-
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64(item, F.lit(seed))))
-
-    return F.array(*[F.xxhash64(min_hash(band), min_hash(BANDS + band)) for band in range(BANDS)])
-
-
-def _bucket_mates(sets: DataFrame, partners: int) -> DataFrame:
-    """Each set with the few representatives of its buckets."""
-    members = sets.select("id", "items", F.explode("buckets").alias("bucket"))
-    leaders = top_k_per_group(members, ["bucket"], ["id"], partners + 1).drop("place")
-    mates = lookup_join(members, leaders.toDF("other_id", "other_items", "bucket"), ["bucket"])
-    return mates.where(F.col("id") != F.col("other_id"))
-
-
-def _fingerprint() -> Column:
-    """The items folded into a bitmap of fixed width, as an array of 64-bit words."""
-
-    def word(number: Column) -> Column:
-        def add(bits: Column, item: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (item % 64).cast("int"))
-            in_word = F.shiftright(item, 6) % FINGERPRINT_WORDS == number
-            return F.when(in_word, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate("items", F.lit(0).cast("bigint"), add)
-
-    return F.transform(F.lit(list(range(FINGERPRINT_WORDS))), word)
-
-
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set under every `item` that can be the first it shares with a similar set.
-
-    The later that item, the fewer are left to share, and the smaller the `largest_partner`.
-    """
-    size = F.col("size")
-    first_shared = F.slice("items", 1, (size - F.ceil(size * threshold - SLACK) + 1).cast("int"))
-    largest_partner = (size - F.col("skipped")) * (1 + 1 / threshold) - size + SLACK
-    return (
-        sets.withColumn("size", F.size("items"))
-        .select("id", "size", "fingerprint", F.posexplode(first_shared).alias("skipped", "item"))
-        .withColumn("largest_partner", largest_partner.cast("int"))
-        .drop("skipped")
-    )
-
-
-def _possible_matches(
-    seekers: DataFrame, sets: DataFrame, threshold: float, chunk_size: int
-) -> DataFrame:
-    """Pairs of a seeker and any set that no cheap bound rules out.
-
-    An item's list of sets is cut into chunks, and a task screens one chunk of seekers against
-    one chunk of the list. However common the item, a task thus holds about two chunks.
-    """
-    listed = _postings(sets, threshold)
-    chunks = F.ceil(F.count("*") / chunk_size).alias("chunks")
-    lists = broadcast_if_small(listed.groupBy("item").agg(chunks))
-
-    def tiles(postings: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
-        placed = (
-            lookup_join(postings, lists, ["item"])
-            .withColumn(own_axis, F.pmod(F.xxhash64("id"), F.col("chunks")))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    folder = work_folder(sets.sparkSession, "similar-sets")
+    sets = cut_lineage(sets.select("id", "items"))
+    id_type = sets.schema["id"].dataType.simpleString()
+    columns = f"id {id_type}, other_id {id_type}, similarity double"
+    found, settled = sets.sparkSession.createDataFrame([], columns).limit(0), 0
+    for done in count():
+        matched = found.select("id", F.lit(True).alias("settled")).distinct()
+        pairs = (
+            _in_band_order(sets.join(matched, "id", "left"), done * BANDS_PER_PASS)
+            .mapInArrow(_neighbour_search(threshold, partners, neighbours), columns)
+            .distinct()
         )
-        # Both sides stem from `sets`. Renaming gives each its own columns, as a cogroup needs.
-        return placed.toDF(*placed.columns).groupBy("item", "seeker_chunk", "listed_chunk")
+        best = top_k_per_group(pairs, ["id"], [F.desc("similarity"), "other_id"], partners)
+        best = through_table(best, f"{folder}/pass-{done}")
+        found, newly_settled = found.union(best.drop("place")), best.where("place = 1").count()
+        settled += newly_settled
+        if done and newly_settled * done <= tolerance * settled:
+            return found
 
-    id_type = sets.schema["id"].dataType.simpleString()
+
+def _in_band_order(sets: DataFrame, first_band: int) -> DataFrame:
+    bands = F.lit(list(range(first_band, first_band + BANDS_PER_PASS)))
+    shuffled = F.sort_array(F.transform("items", lambda item: F.hash("band", item)))
     return (
-        tiles(_postings(seekers, threshold), "seeker_chunk", "listed_chunk")
-        .cogroup(tiles(listed, "listed_chunk", "seeker_chunk"))
-        .applyInArrow(_tile_screen(threshold), f"id {id_type}, other_id {id_type}")
-        .where(F.col("id") != F.col("other_id"))
+        sets.withColumn("band", F.explode(bands))
+        .withColumn("first_items", F.slice(shuffled, 1, SORTED_BY_ITEMS))
+        .repartitionByRange("band", "first_items", F.hash("band", "id"))
+        .sortWithinPartitions("band", "first_items", F.hash("band", "id"))
+        .select("id", "items", F.isnull("settled").alias("seeks"))
     )
 
 
-def _tile_screen(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that screens a tile. Only pairs that pass every bound become rows."""
-    unshared_allowance = (1 - threshold) / (1 + threshold) + SLACK
-
-    def unpack(postings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = postings["fingerprint"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        sizes, limits = postings["size"].to_numpy(), postings["largest_partner"].to_numpy()
-        return sizes, limits, words.reshape(-1, FINGERPRINT_WORDS).T.copy()
-
-    def screen(seekers: pa.Table, listed: pa.Table) -> pa.Table:
-        sizes, limits, words = unpack(seekers)
-        other_sizes, other_limits, other_words = unpack(listed)
-        # Seekers alike in size and limit rule out the same part of the list, so they go together.
-        order = np.lexsort((limits, np.floor(2 * np.log2(sizes))))
-        found = [np.empty((2, 0), dtype=np.int64)]
-        for start in range(0, len(order), SEEKERS_PER_BLOCK):
-            block = order[start : start + SEEKERS_PER_BLOCK]
-            fits = (other_sizes <= limits[block].max()) & (other_limits >= sizes[block].min())
-            others = np.flatnonzero(fits)
-            # Each bit in which two fingerprints differ takes an item that only one set has.
-            unshared = np.zeros((len(block), len(others)), dtype=np.uint16)
-            for own, theirs in zip(words, other_words):
-                unshared += np.bitwise_count(own[block, None] ^ theirs[others])
-            allowed = (sizes[block, None] + other_sizes[others]) * unshared_allowance
-            rows, columns = np.nonzero(unshared <= allowed)
-            found.append(np.stack([block[rows], others[columns]]))
-        one, other = np.hstack(found)
-        return pa.table({"id": seekers["id"].take(one), "other_id": listed["id"].take(other)})
-
-    return screen
+def _neighbour_search(
+    threshold: float, partners: int, neighbours: int
+) -> Callable[[Batches], Batches]:
+    """A closure, so that Spark ships it whole and executors need not have this package."""
+
+    def alike(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners = rows["items"].value_parent_indices().to_numpy()
+        items = rows["items"].flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+        # In this order, two entries are close only for the same item in sets that are close.
+        spacing = len(rows) + neighbours
+        entries = np.sort(items * spacing + owners)
+        shared = np.zeros((len(rows), neighbours + 1), np.int64)
+        for step in range(1, neighbours + 1):
+            gaps = entries[step:] - entries[:-step]
+            close = np.flatnonzero(gaps <= neighbours)
+            np.add.at(shared, (entries[close] % spacing, gaps[close]), 1)
+        one, gap = shared.nonzero()
+        sizes = np.bincount(owners, minlength=len(rows))
+        similarity = shared[one, gap] / (sizes[one] + sizes[one + gap] - shared[one, gap])
+        enough = similarity >= threshold
+        return one[enough], (one + gap)[enough], similarity[enough]
+
+    def best_partners(rows: pa.RecordBatch) -> pa.RecordBatch:
+        low, high, similarity = alike(rows)
+        one, other, similarity = np.r_[low, high], np.r_[high, low], np.r_[similarity, similarity]
+        ids = rows["id"].dictionary_encode().indices.to_numpy()
+        wanted = rows["seeks"].to_numpy(zero_copy_only=False)[one] & (ids[one] != ids[other])
+        order = np.flatnonzero(wanted)[np.lexsort((-similarity[wanted], one[wanted]))]
+        kept = order[np.arange(len(order)) - np.searchsorted(one[order], one[order]) < partners]
+        pairs = [rows["id"].take(one[kept]), rows["id"].take(other[kept]), similarity[kept]]
+        return pa.record_batch(pairs, ["id", "other_id", "similarity"])
+
+    def search(batches: Batches) -> Batches:
+        carried = []
+        for batch in batches:
+            rows = pa.concat_batches([*carried, batch])
+            carried = [rows[-neighbours:]]
+            yield best_partners(rows)
+
+    return search

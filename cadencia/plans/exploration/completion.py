@@ -58,11 +58,8 @@ def scatter_sample(
     `bin_plays` gives the size of the band, from which a plot can weight the points.
     """
     points = plays.where(is_plottable()).select(_length_bin(minutes), "event_id", *POINT)
-    sizes = points.groupBy("length_bin").agg(F.count("*").alias("bin_plays"))
-    return (
-        stratified_sample(points, ["length_bin"], per_bin, seed)
-        .join(sizes, "length_bin")
-        .select("length_bin", "draw_no", "bin_plays", "event_id", *POINT)
+    return stratified_sample(points, ["length_bin"], per_bin, seed).select(
+        "length_bin", "draw_no", F.col("stratum_rows").alias("bin_plays"), "event_id", *POINT
     )
 
 

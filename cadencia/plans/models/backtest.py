@@ -23,6 +23,7 @@ def discoveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
         plays.where(by_known_viewer()).select(*PAIR).dropna().distinct()
         for plays in (earlier, later)
     )
+    before = cut_lineage(before)
     found = after.join(before, PAIR, "left_anti")
     for key in PAIR:
         found = lookup_join(found, before.select(key).distinct(), [key], "left_semi")
@@ -63,7 +64,7 @@ def recommender_backtest(
     earlier = plays.where(F.col("event_date") < holdout_start)
     later = plays.where(F.col("event_date") >= holdout_start)
     lists = {
-        "popularity": popular_unseen_videos(earlier, k),
+        "popularity": cut_lineage(popular_unseen_videos(earlier, k)),
         "tastes": recommend_videos(plays, output, holdout_start, k),
     }
     return score_lists(lists, cut_lineage(discoveries(earlier, later)))

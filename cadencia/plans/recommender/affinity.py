@@ -49,6 +49,8 @@ def popular_unseen_videos(plays: DataFrame, k: int = 5) -> DataFrame:
 def similar_videos(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """For each title, those whose audience overlaps most with its own, by cosine similarity."""
     seen, titles = _viewings(_titled(plays), F.desc("audience"))
+    # Titles are numbered by falling audience, so those too small to share enough come last.
+    seen = seen.where(F.col("title_no") <= titles.where(F.col("audience") >= min_shared).count())
     both_ways = as_rows(
         {"title_no": F.col(one), "other_no": F.col(other)}
         for one, other in (("left", "right"), ("right", "left"))
@@ -76,7 +78,7 @@ def similar_viewers(
     seen, _ = _viewings(_titled(plays), F.asc("audience"))
     histories = (
         seen.groupBy(F.col("user_id").alias("id"))
-        .agg(F.sort_array(F.collect_list("title_no")).alias("items"))
+        .agg(F.collect_list("title_no").alias("items"))
         .where(F.size("items") >= min_titles)
     )
     return similar_sets(histories, threshold, partners).withColumnsRenamed(

@@ -107,7 +107,7 @@ def test_the_scatter_sample_is_fair_and_independent_of_row_order(spark, data_dir
     assert_same_rows(rows_of(scatter_sample(plays.repartition(7), per_bin=50)), sample)
 
 
-def test_look_alikes_equal_a_comparison_of_all_viewers(spark, data_dir):
+def test_look_alikes_come_close_to_a_comparison_of_all_viewers(spark, data_dir):
     sql = (
         "SELECT user_id, list(DISTINCT video_name) FROM plays "
         "WHERE user_id <> 'Desconocido' AND video_name IS NOT NULL GROUP BY 1"
@@ -121,8 +121,8 @@ def test_look_alikes_equal_a_comparison_of_all_viewers(spark, data_dir):
     }
     found = rows_of(recommender.similar_viewers(spark, data_dir))
     assert found and all(alike[a, b] == similarity for a, b, similarity in found)
-    possible = Counter(a for a, _ in alike)
-    assert Counter(a for a, *_ in found) == {a: min(n, 3) for a, n in possible.items()}
+    partners = Counter(a for a, *_ in found)
+    assert len(partners) >= 0.98 * len({a for a, _ in alike}) and max(partners.values()) <= 3
 
 
 def test_video_rank_equals_the_solution_of_its_equations(spark, data_dir):

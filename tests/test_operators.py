@@ -144,12 +144,13 @@ def test_sessions_split_only_after_more_than_the_gap(table, draw):
 
 
 def test_previous_events_are_found_within_and_across_slots(table, draw):
-    events = sorted(timed_events(draw, 900))
+    events, reach = sorted(timed_events(draw, 900)), timedelta(minutes=3)
     expected = [
-        (event[2], before[2] if before and before[0] == event[0] else None)
-        for before, event in zip([None, *events], events)
+        (number, before[2] if before and before[0] == key and before[1] + reach >= time else None)
+        for before, (key, time, number) in zip([None, *events], events)
     ]
-    linked = with_previous_event(table(events, "k string, t timestamp_ntz, n int"), "k", "t", ["n"])
+    rows = table(events, "k string, t timestamp_ntz, n int")
+    linked = with_previous_event(rows, "k", "t", ["n"], reach, reaches_per_slot=2)
     assert_same_rows(rows_of(linked.select("n", F.col("previous.n").alias("before"))), expected)
 
 
@@ -170,11 +171,13 @@ def test_as_of_join_takes_the_earliest_event_in_reach(table, draw):
     assert_same_rows(rows_of(matched.select("probe", "match.n")), expected)
 
 
-def test_identical_rows_are_separate_candidates_for_a_sample(spark):
+@pytest.mark.parametrize("cells_per_draw", [1, 32])
+def test_identical_rows_are_separate_candidates_for_a_sample(spark, cells_per_draw):
     # In each of 300 strata, 30 of the 40 rows are copies of one another.
     value = F.greatest(F.col("id") % 40, F.lit(29)).alias("value")
     rows = spark.range(12_000).select(F.floor(F.col("id") / 40).alias("stratum"), value)
-    drawn = rows_of(stratified_sample(rows, ["stratum"], 8))
+    sample = stratified_sample(rows, ["stratum"], 8, cells_per_draw=cells_per_draw)
+    drawn = rows_of(sample.where("stratum_rows = 40").drop("stratum_rows"))
     assert Counter(draw_no for *_, draw_no in drawn) == dict.fromkeys(range(1, 9), 300)
     assert np.mean([value == 29 for _, value, _ in drawn]) == pytest.approx(0.75, abs=0.03)
     assert max(Counter(row[:2] for row in drawn if row[1] != 29).values()) == 1
@@ -236,7 +239,7 @@ def test_frequent_itemsets_of_every_size(table, draw):
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.6])
-def test_every_set_gets_as_many_similar_sets_as_it_can(table, draw, threshold):
+def test_nearly_every_set_that_has_a_similar_one_gets_one(table, draw, threshold):
     spread_out = [{item * 67 for item in items} for items in baskets(draw, 250, 24, 12)]
     sets = spread_out + [{1, 2, 3, 4, 5}] * 120
     alike = {
@@ -246,8 +249,8 @@ def test_every_set_gets_as_many_similar_sets_as_it_can(table, draw, threshold):
         if a != b and len(one & other) / len(one | other) >= threshold
     }
     rows = table(enumerate(map(sorted, sets)), "id int, items array<long>")
-    found = rows_of(similar_sets(rows, threshold, partners=3, chunk_size=16))
+    found = rows_of(similar_sets(rows, threshold, partners=3))
     assert all(alike[a, b] == similarity for a, b, similarity in found)
     assert len(set(found)) == len(found)
-    possible = Counter(a for a, _ in alike)
-    assert Counter(a for a, *_ in found) == {a: min(n, 3) for a, n in possible.items()}
+    partners = Counter(a for a, *_ in found)
+    assert len(partners) >= 0.98 * len({a for a, _ in alike}) and max(partners.values()) == 3

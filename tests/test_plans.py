@@ -7,7 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from cadencia.plans.recommender.paths import video_steps
 from cadencia.registry import all_queries, plain_sql
+from cadencia.sources.tables import PLAYS
 from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
@@ -15,10 +17,9 @@ QUERIES = all_queries()
 PYTHON_STEPS = {
     "similar_videos": {"MapInArrow"},
     "co_watched_video_sets": {"MapInArrow"},
-    "similar_viewers": {"FlatMapCoGroupsInArrow"},
+    "similar_viewers": {"MapInArrow"},
     "stream_daily_event_counts": {"MapInArrow"},
     "stream_sliding_ctr": {"MapInArrow"},
-    "stream_click_to_play": {"MapInArrow"},
 }
 
 
@@ -102,3 +103,14 @@ def test_periods_reach_the_scan(plan, name):
 def test_only_the_needed_columns_are_read(plan):
     columns = re.search(r"ReadSchema: struct<(.*)>", plan("daily_stats"))[1]
     assert columns == "event_date:date,user_id:string,video_watched_percentage:double"
+
+
+def test_steps_between_titles_take_one_window_and_two_shuffles_of_the_plays(spark, sample_dir):
+    steps = re.findall(r"Exchange|Window\b", plan_of(video_steps(PLAYS.read(spark, sample_dir))))
+    assert steps == ["Exchange", "Window", "Exchange", "Exchange"]
+
+
+@pytest.mark.parametrize("name", ["scatter_sample", "recommendation_attribution"])
+def test_plays_are_thinned_out_by_a_join_before_any_shuffle(plan, name):
+    up_to_the_scan = plan(name).partition("plays.parquet")[0]
+    assert re.findall(r"Exchange|Join", up_to_the_scan)[-1] == "Join"
