@@ -13,7 +13,7 @@ recommendations achieve by raising that very activity is left out.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.buckets import activity_level, age_band
@@ -25,9 +25,6 @@ from cadencia.plans.models.churn import behaviour_features, viewer_behaviour, wi
 from cadencia.plans.models.linear import LinearModel
 from cadencia.session import cut_lineage, run_together
 
-# One non-follower may stand in for at most this many followers, which bounds the variance.
-LARGEST_WEIGHT = 50.0
-
 
 def recommender_churn_effect(
     plays: DataFrame, recommendations: DataFrame, first: Period = FIRST_CHURN_PERIOD
@@ -38,7 +35,11 @@ def recommender_churn_effect(
     `effect_points` is how following changed the current followers' churn, negative if it fell.
     `explained_points` is the part of `fall_points` that following accounts for: the churn it
     prevents now, minus the churn it already prevented in the baseline. Each comes with an
-    approximate standard error.
+    approximate standard error, as does their ratio, `explained_share`.
+
+    No weight is clipped. `largest_weight` is how many current followers a single non-follower
+    stands in for, and `effective_others` how many equally weighted ones they are all worth.
+    Where the first is large or the second small, the estimate rests on a few viewers.
     """
     phases = {"baseline": first, "current": first.following()}
     steps = run_together(
@@ -48,6 +49,7 @@ def recommender_churn_effect(
     before, now = (step.alias(phase) for step, phase in zip(steps, phases))
     fall = F.col("baseline.churn") - F.col("current.churn")
     explained = F.col("current.prevented") - F.col("baseline.prevented")
+    explained_error = F.hypot("current.prevented_error", "baseline.prevented_error")
     return before.join(now, ["dimension", "segment"], "full").select(
         "dimension",
         "segment",
@@ -59,8 +61,11 @@ def recommender_churn_effect(
         F.col("current.effect").alias("effect_points"),
         F.col("current.effect_error").alias("effect_error"),
         explained.alias("explained_points"),
-        F.hypot("current.prevented_error", "baseline.prevented_error").alias("explained_error"),
+        explained_error.alias("explained_error"),
         F.when(fall > 0, explained / fall).alias("explained_share"),
+        F.when(fall > 0, explained_error / fall).alias("explained_share_error"),
+        "current.largest_weight",
+        "current.effective_others",
     )
 
 
@@ -74,8 +79,8 @@ def _viewers(plays: DataFrame, recommendations: DataFrame, period: Period) -> Da
     return viewers.join(exposure, "user_id", "left").fillna({"lists": 0, "followed": False})
 
 
-def _prevented_churn(viewers: DataFrame) -> Column:
-    """Each viewer's contribution to the number of churners that following prevented."""
+def _with_prevented_churn(viewers: DataFrame) -> DataFrame:
+    """Add each viewer's part in the churn that following `prevented`, and the others' `weight`."""
     features = {
         **behaviour_features(),
         "log_lists": F.log1p("lists"),
@@ -85,9 +90,10 @@ def _prevented_churn(viewers: DataFrame) -> Column:
     following = LinearModel.fit(viewers, features, followed, "binomial")
     churning = LinearModel.fit(viewers.where(~followed), features, churned, "binomial")
     shortfall = churning.probability(features) - churned.cast("int")
-    odds = F.least(F.exp(following.value(features)), F.lit(LARGEST_WEIGHT))
+    odds = F.exp(following.value(features))
     # Where like non-followers also fall short of the churn model, that is the model's error.
-    return F.when(followed, shortfall).otherwise(-odds * shortfall)
+    prevented = F.when(followed, shortfall).otherwise(-odds * shortfall) * 100
+    return viewers.withColumns({"prevented": prevented, "weight": F.when(~followed, odds)})
 
 
 def _segment_estimates(plays: DataFrame, recommendations: DataFrame, period: Period) -> DataFrame:
@@ -103,7 +109,7 @@ def _segment_estimates(plays: DataFrame, recommendations: DataFrame, period: Per
     prevented = F.when(followers < everyone, F.sum("prevented"))
     error = F.when(followers < everyone, F.stddev_samp("prevented") * F.sqrt(everyone))
     return (
-        viewers.withColumn("prevented", _prevented_churn(viewers) * 100)
+        _with_prevented_churn(viewers)
         .select("*", as_rows({"dimension": name, "segment": x} for name, x in segments.items()))
         .groupBy("dimension", "segment")
         .agg(
@@ -115,5 +121,7 @@ def _segment_estimates(plays: DataFrame, recommendations: DataFrame, period: Per
             F.try_divide(error, followers).alias("effect_error"),
             (prevented / everyone).alias("prevented"),
             (error / everyone).alias("prevented_error"),
+            F.max("weight").alias("largest_weight"),
+            F.expr("try_divide(pow(sum(weight), 2), sum(pow(weight, 2))) AS effective_others"),
         )
     )

@@ -21,10 +21,12 @@ from cadencia.sources.output import OutputFolder
 PRIORS = {"user_id": 5, "video_name": 15}
 
 RECENT_DAYS = 28
+
+# By default, a longer class is taken for a logging error and its length for unknown.
 LONGEST_CLASS_MINUTES = 240
 
 
-def _attributable(plays: DataFrame) -> DataFrame:
+def _attributable(plays: DataFrame, longest_minutes: float) -> DataFrame:
     """Dated plays of a title by a known viewer. Implausible fractions and lengths become null."""
     fraction, length = F.col("video_watched_percentage"), F.col("video_length_min")
     return (
@@ -34,7 +36,7 @@ def _attributable(plays: DataFrame) -> DataFrame:
             *PRIORS,
             "event_date",
             F.when(fraction.between(0, 1), fraction).alias("fraction"),
-            F.when((length > 0) & (length <= LONGEST_CLASS_MINUTES), length).alias("length"),
+            F.when((length > 0) & (length <= longest_minutes), length).alias("length"),
         )
     )
 
@@ -49,9 +51,12 @@ def _features() -> Features:
     }
 
 
-def train_completion_model(plays: DataFrame, model_dir: str) -> None:
+def train_completion_model(
+    plays: DataFrame, model_dir: str, longest_minutes: float = LONGEST_CLASS_MINUTES
+) -> None:
     """Learn from the plays with a fraction from 0 to 1, and save the records and weights."""
-    spark, usable = plays.sparkSession, _attributable(plays).dropna(subset=["fraction"])
+    spark = plays.sparkSession
+    usable = _attributable(plays, longest_minutes).dropna(subset=["fraction"])
     age_in_days = F.datediff(overall(usable, F.max("event_date")), "event_date")
     examples = with_surplus(usable, F.col("fraction")).withColumn(
         "recent", age_in_days < RECENT_DAYS
@@ -73,12 +78,16 @@ def predict_completion(pairs: DataFrame, model_dir: str) -> DataFrame:
 
 
 def completion_model(
-    plays: DataFrame, model_dir: str, holdout_start: date = HOLDOUT_START
+    plays: DataFrame,
+    model_dir: str,
+    holdout_start: date = HOLDOUT_START,
+    longest_minutes: float = LONGEST_CLASS_MINUTES,
 ) -> DataFrame:
     """Train on the plays before `holdout_start`, and predict each later viewer and title pair."""
-    train_completion_model(plays.where(F.col("event_date") < holdout_start), model_dir)
+    earlier = plays.where(F.col("event_date") < holdout_start)
+    train_completion_model(earlier, model_dir, longest_minutes)
     pairs = (
-        _attributable(plays.where(F.col("event_date") >= holdout_start))
+        _attributable(plays.where(F.col("event_date") >= holdout_start), longest_minutes)
         .groupBy("user_id", "video_name")
         .agg(
             F.count("fraction").alias("test_plays"),

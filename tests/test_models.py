@@ -239,3 +239,25 @@ def test_churn_effect_separates_following_from_being_keen(spark):
     assert overall.effect_points == pytest.approx(-10, abs=3 * overall.effect_error)
     truly_explained = 10 * overall.current_followers / overall.current_viewers
     assert abs(overall.explained_points - truly_explained) <= 3 * overall.explained_error
+
+
+def test_churn_effect_is_found_in_the_one_age_band_that_has_it(spark):
+    # Simulated viewers: following takes 20 points off churn among the young, and none otherwise.
+    draw, period = random.Random(6), FIRST_CHURN_PERIOD.following()
+    plays, impressions = [], []
+    for number in range(6000):
+        viewer = {"user_id": str(number), "user_age": [20, 60][number % 2]}
+        follows = draw.random() < 0.5
+        plays.append({**viewer, "event_date": period.first})
+        impressions.append({**viewer, "event_date": period.first, "clicked": follows})
+        if draw.random() >= 0.4 - 0.2 * (follows and viewer["user_age"] == 20):
+            plays.append({**viewer, "event_date": period.following().first})
+    estimates = recommender_churn_effect(
+        frame(spark, PLAYS, plays), frame(spark, RECOMMENDATIONS, impressions)
+    )
+    young, old = sorted(estimates.where("dimension = 'age'").collect())
+    for band, effect in ((young, -20), (old, 0)):
+        assert band.effect_points == pytest.approx(effect, abs=3 * band.effect_error)
+        assert band.effect_error < 2 and band.largest_weight == pytest.approx(1, abs=0.15)
+        others = band.current_viewers - band.current_followers
+        assert band.effective_others == pytest.approx(others, rel=0.01)
