@@ -1,11 +1,19 @@
 """Matching and splitting free text, and reading text out of JSON."""
 
 import re
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cadencia.functions.columns import ColumnOrName, as_column
+from cadencia.functions.columns import ColumnOrName, as_column, using
+
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def matches_anywhere(text: ColumnOrName, pattern: str) -> Column:
@@ -19,19 +27,27 @@ def list_entries(text: ColumnOrName, separator: str = ",") -> Column:
     return F.array_remove(F.array_distinct(entries), "")
 
 
-def strict_json(text: ColumnOrName) -> Column:
-    """The text parsed into a variant; null unless all of it is one valid JSON value.
+def json_string(text: ColumnOrName, path: str) -> Column:
+    """The string at a dotted path, if all of the text is one valid JSON object; else null.
 
-    Spark's parser stops after the first value and ignores what follows. Placed in an array
-    ahead of a marker, the text is only accepted if the marker comes right after it.
+    Of a repeated key, the last value counts. Spark's parser stops after the first value and
+    ignores what follows, so the text is parsed between two markers and must be all that stands
+    between them. The marker is the text's own hash, which the text cannot imitate.
     """
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end of text"]')))
-
-
-def json_string(document: ColumnOrName, path: str) -> Column:
-    """The string at a dotted path of a `strict_json` document; null for any other value."""
-    complete = F.try_variant_get(document, "$[1]", "string") == "end of text"
-    is_string = F.schema_of_variant(F.try_variant_get(document, f"$[0].{path}", "variant"))
-    return F.when(
-        complete & (is_string == "STRING"), F.try_variant_get(document, f"$[0].{path}", "string")
-    )
+    text, (*parents, key) = as_column(text), path.split(".")
+    code = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"marker":'), code, F.lit("}"))
+    marked = F.concat(F.lit('{"parts":['), F.concat_ws(",", marker, text, marker), F.lit("]}"))
+    wanted = f"`{key}` variant"
+    for parent in reversed(parents):
+        wanted = f"`{parent}` struct<{wanted}>"
+    schema = f"parts array<struct<{wanted}, marker string>>, fault string"
+
+    def value(parsed: Column) -> Column:
+        before, document, after = (F.get(parsed["parts"], index) for index in range(3))
+        is_alone = (before["marker"] == code) & (after["marker"] == before["marker"])
+        found = reduce(getitem, [*parents, key], document)
+        is_string = F.schema_of_variant(found) == "STRING"
+        return F.when(parsed["fault"].isNull() & is_alone & is_string, found.cast("string"))
+
+    return using(F.from_json(marked, schema, STRICT_JSON), value)

@@ -4,27 +4,33 @@ WITH compared AS (
     FROM plays
     WHERE event_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 ),
-shares AS (
-    SELECT column_name, x,
-           count(*) FILTER (NOT launched)
-               / (SELECT nullif(count(*), 0) FROM compared WHERE NOT launched) AS b,
-           count(*) FILTER (launched)
-               / (SELECT nullif(count(*), 0) FROM compared WHERE launched) AS c
+counted AS (
+    SELECT column_name, x, count(*) FILTER (NOT launched) AS before,
+           count(*) FILTER (launched) AS after,
+           (SELECT count(*) FROM compared WHERE NOT launched) AS n,
+           (SELECT count(*) FROM compared WHERE launched) AS m
     FROM compared UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE launched)))
     GROUP BY column_name, x
 ),
 parts AS (
-    SELECT *, greatest(b, 1e-6) AS low_b, greatest(c, 1e-6) AS low_c,
-           (low_c - low_b) * ln(low_c / low_b) AS part
-    FROM shares
-    WHERE b + c IS NOT NULL
+    SELECT column_name, common, CASE WHEN common THEN x END AS label,
+           sum(before) / n AS b, sum(after) / m AS c, 1 / n + 1 / m AS luck,
+           (greatest(c, 1e-6) - greatest(b, 1e-6)) * ln(greatest(c, 1e-6) / greatest(b, 1e-6))
+               AS part
+    FROM (SELECT *, (before + after) * least(n, m) >= 20 * (n + m) AS common FROM counted)
+    WHERE n > 0 AND m > 0
+    GROUP BY column_name, common, label, n, m
+),
+indexes AS (
+    SELECT column_name, greatest(sum(part) - (count(*) - 1) * max(luck), 0) AS psi,
+           CASE WHEN psi >= 0.25 THEN 'Alta' WHEN psi >= 0.1 THEN 'Moderada'
+                ELSE 'Ninguna' END AS alert,
+           last(label ORDER BY part, label NULLS FIRST) FILTER (common AND part > 0) AS top_mover,
+           last(100 * (c - b) ORDER BY part, label NULLS FIRST) FILTER (common AND part > 0)
+               AS change_points
+    FROM parts
+    GROUP BY column_name
 )
-SELECT column_name, sum(part) AS psi,
-       CASE WHEN psi >= 0.25 THEN 'Alta' WHEN psi >= 0.1 THEN 'Moderada'
-            WHEN psi < 0.1 THEN 'Ninguna' END AS alert,
-       last(x ORDER BY part, x NULLS FIRST) FILTER (part > 0) AS top_mover,
-       last(100 * (c - b) ORDER BY part, x NULLS FIRST) FILTER (part > 0) AS change_points
 FROM (VALUES ('user_country'), ('user_gender_identity'), ('video_name'), ('class_intensity'))
      AS wanted(column_name)
-LEFT JOIN parts USING (column_name)
-GROUP BY column_name
+LEFT JOIN indexes USING (column_name)

@@ -41,27 +41,36 @@ def _bin_drift(baseline_share: Column, current_share: Column) -> Column:
     return (now - before) * F.log(now / before)
 
 
-def stability_index(bins: DataFrame, key: str) -> DataFrame:
+def stability_index(bins: DataFrame, *keys: str) -> DataFrame:
     """The population stability index `psi` and its `alert` for each key.
 
     `bins` has a few rows per key, each with a bin's `baseline` and `current` counts. The result
     also gives the key's `current_rows`, and is null where either side has no rows at all.
     """
-    all_bins = Window.partitionBy(key)
+    all_bins = Window.partitionBy(*keys)
     shares = [F.try_divide(side, F.sum(side).over(all_bins)) for side in ("baseline", "current")]
     return (
         bins.withColumn("drift", _bin_drift(*shares))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.sum("current").alias("current_rows"), F.sum("drift").alias("psi"))
         .withColumn("alert", alert_level(F.col("psi")))
     )
 
 
-def _count_per_phase(rows: DataFrame, periods: Comparison, *keys: str) -> DataFrame:
+def count_per_phase(rows: DataFrame, periods: Comparison, *keys: str) -> DataFrame:
+    """Each key's rows in the `baseline` and in the `current` period."""
     counts = [F.count_if(period.covers()).alias(phase) for phase, period in periods.phases.items()]
     return rows.groupBy(*keys).agg(*counts)
 
 
+def binned_columns(
+    plays: DataFrame, edges: Mapping[str, Sequence[float]] = DRIFT_EDGES
+) -> DataFrame:
+    """For every play and `column_name`, the play's `event_date` and the `bin` of its value."""
+    bins = as_rows({"column_name": name, "bin": bin_number(name, edges[name])} for name in edges)
+    return plays.select("event_date", bins)
+
+
 def drift_alert(
     plays: DataFrame,
     periods: Comparison = LAUNCH,
@@ -71,39 +80,48 @@ def drift_alert(
 
     Missing values form a bin of their own, so a column that stops being filled also alerts.
     """
-    binned = plays.where(periods.covers()).select(
-        "event_date",
-        as_rows({"column_name": name, "bin": bin_number(name, edges[name])} for name in edges),
-    )
-    bins = _count_per_phase(binned, periods, "column_name", "bin")
+    binned = binned_columns(plays.where(periods.covers()), edges)
+    bins = count_per_phase(binned, periods, "column_name", "bin")
     indexes = stability_index(bins, "column_name").drop("current_rows")
     return reindex_labels(indexes, "column_name", list(edges))
 
 
 def categorical_drift(
-    plays: DataFrame, periods: Comparison = LAUNCH, columns: Sequence[str] = TEXT_COLUMNS
+    plays: DataFrame,
+    periods: Comparison = LAUNCH,
+    columns: Sequence[str] = TEXT_COLUMNS,
+    min_expected: int = 20,
 ) -> DataFrame:
-    """The same index for text columns, with each value as a bin, and the value that moved most.
+    """The same index for text columns, less what chance adds to it, and the value that moved most.
 
     That value, null included, is where to start looking: a renamed country or a new hit title.
+    A value has a bin of its own if its overall share gives it `min_expected` rows in the smaller
+    period. All rarer ones count together as one bin, so that small tables raise no false alerts.
     """
     compared = plays.where(periods.covers())
     values = compared.unpivot("event_date", list(columns), "column_name", "value")
-    before, now = (
-        F.try_divide(phase, overall(compared, F.count_if(period.covers())))
-        for phase, period in periods.phases.items()
+    phase_rows = F.array(*[F.count_if(period.covers()) for period in periods.phases.values()])
+    sizes = [F.col("sizes")[side].cast("double") for side in (0, 1)]
+    rows = F.col("baseline") + F.col("current")
+    before, now = (F.sum(phase) / size for phase, size in zip(periods.phases, sizes))
+    bins = (
+        count_per_phase(values, periods, "column_name", "value")
+        .withColumn("sizes", overall(compared, phase_rows))
+        .where(F.least(*sizes) > 0)
+        .withColumn("common", rows * F.least(*sizes) >= min_expected * sum(sizes))
+        .groupBy("column_name", "sizes", "common", F.expr("if(common, value, NULL) AS value"))
+        .agg(_bin_drift(before, now).alias("drift"), ((now - before) * 100).alias("change_points"))
     )
-    mover = F.max(F.when(F.col("drift") > 0, F.struct("drift", "value", "change_points")))
-    indexes = (
-        _count_per_phase(values, periods, "column_name", "value")
-        .withColumns({"drift": _bin_drift(before, now), "change_points": (now - before) * 100})
-        .groupBy("column_name")
-        .agg(
-            F.sum("drift").alias("psi"),
-            alert_level(F.sum("drift")).alias("alert"),
-            mover["value"].alias("top_mover"),
-            mover["change_points"].alias("change_points"),
-        )
+    # Between two samples of one distribution, the index is a chi-square variable with this mean.
+    chance = (F.count("*") - 1) * F.max(sum(1 / size for size in sizes))
+    psi = F.greatest(F.sum("drift") - chance, F.lit(0.0))
+    moved = F.col("common") & (F.col("drift") > 0)
+    mover = F.max(F.when(moved, F.struct("drift", "value", "change_points")))
+    indexes = bins.groupBy("column_name").agg(
+        psi.alias("psi"),
+        alert_level(psi).alias("alert"),
+        mover["value"].alias("top_mover"),
+        mover["change_points"].alias("change_points"),
     )
     return reindex_labels(indexes, "column_name", columns)
 
@@ -116,7 +134,7 @@ def drift_ks_distance(
     It is the widest gap between their shares of values at or below any one value.
     """
     values = stack_numbers(plays.where(periods.covers()), columns, keep=["event_date"])
-    counts = _count_per_phase(values, periods, "column_name", "value")
+    counts = count_per_phase(values, periods, "column_name", "value")
     before, now = (F.try_divide(f"running_{phase}", f"total_{phase}") for phase in periods.phases)
     distances = (
         running_totals(counts, ["value"], list(periods.phases), keys=["column_name"])

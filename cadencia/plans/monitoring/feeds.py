@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
-from cadencia.functions.text import json_string, strict_json
+from cadencia.functions.text import json_string
 from cadencia.operators.joins import overall, with_group_totals
 from cadencia.operators.reshape import daily_counts
 from cadencia.periods import Period
@@ -91,10 +91,9 @@ def platform_event_health(app_events: DataFrame) -> DataFrame:
     otherwise invalid are reported as unknown rather than half read.
     """
     return (
-        app_events.select("device_id", "event_name", strict_json("event_props").alias("props"))
-        .groupBy(
-            or_unknown(json_string("props", "platform")).alias("platform"),
-            or_unknown(json_string("props", "app.version")).alias("app_version"),
+        app_events.groupBy(
+            or_unknown(json_string("event_props", "platform")).alias("platform"),
+            or_unknown(json_string("event_props", "app.version")).alias("app_version"),
         )
         .agg(
             F.count("*").alias("events"),

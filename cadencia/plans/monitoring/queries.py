@@ -2,23 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.monitoring import drift, feeds
+from cadencia.periods import LAUNCH, Comparison
+from cadencia.plans.monitoring import capacity, drift, feeds
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 
 
-def drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_alert(spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH) -> DataFrame:
     """Stability index and alert level of five play columns since the launch."""
-    return drift.drift_alert(PLAYS.read(spark, data_dir))
+    return drift.drift_alert(PLAYS.read(spark, data_dir), periods)
 
 
-def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_drift(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Drift of the text columns since the launch, with the value that moved most."""
-    return drift.categorical_drift(PLAYS.read(spark, data_dir))
+    return drift.categorical_drift(PLAYS.read(spark, data_dir), periods)
 
 
-def drift_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_ks_distance(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Exact, bin-free drift of the continuous play columns since the launch."""
-    return drift.drift_ks_distance(PLAYS.read(spark, data_dir))
+    return drift.drift_ks_distance(PLAYS.read(spark, data_dir), periods)
 
 
 def daily_event_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,8 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_event_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback error rate per platform and app version."""
     return feeds.platform_event_health(APP_EVENTS.read(spark, data_dir))
+
+
+def concurrent_plays(spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH) -> DataFrame:
+    """Classes playing at the same time in each hour, at the peak and on average."""
+    return capacity.concurrent_plays(PLAYS.read(spark, data_dir), periods.span)

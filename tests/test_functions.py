@@ -126,8 +126,19 @@ def test_json_must_be_complete_and_hold_a_string(spark):
         ('{"app": {"version": "1.0"}}, {}', None),
         ('{"app": {"version": 1.0}}', None),
         ('[{"app": {"version": "1.0"}}]', None),
+        ('{"app": {"version": "1.0"}, "x": {"k": 1, "k": 2}}', "1.0"),
+        ('{"app": {"version": "1.0", "version": "2.0"}}', "2.0"),
+        ('{"app": {"version": "1.0"}},"end of text"', None),
+        ('{"app": {"version": "1.0"}}, null', None),
+        ('{}], "parts": [{}, {"app": {"version": "1.0"}}', None),
+        ('{"app": {"version": "1.0", "x": tru}}', None),
+        ('{"app": {"version": "1.0"}, "x": NaN}', None),
+        ('{"app": {"version": "1.0"}, "x": "\\q"}', None),
+        ('{"app": "{\\"version\\": \\"1.0\\"}"}', None),
+        ("", None),
+        (None, None),
     ]
-    check(spark, lambda x: text.json_string(text.strict_json(x), "app.version"), "string", cases)
+    check(spark, lambda x: text.json_string(x, "app.version"), "string", cases)
 
 
 def test_records_written_by_the_csv_module_split_back_into_their_fields(spark):

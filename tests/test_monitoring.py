@@ -1,10 +1,14 @@
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from cadencia.periods import LAUNCH, Period
-from cadencia.plans.monitoring.drift import drift_alert, drift_ks_distance
+from cadencia.plans.monitoring.capacity import concurrent_plays
+from cadencia.plans.monitoring.drift import categorical_drift, drift_alert, drift_ks_distance
 from cadencia.plans.monitoring.feeds import daily_event_consistency, event_volume_anomalies
 from cadencia.sources.tables import APP_EVENTS, PLAYS
 from tests.support import assert_same_rows, frame, rows_of
@@ -31,6 +35,36 @@ def test_only_the_shifted_column_drifts(spark):
     )
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_text_columns_alert_on_a_planted_shift_but_not_on_random_dates(spark, sample_dir, scale):
+    day = F.date_add(F.lit(LAUNCH.baseline.first), F.pmod(F.hash("event_id"), F.lit(90)))
+    plays = PLAYS.read(spark, str(Path(sample_dir).with_name(scale))).withColumn("event_date", day)
+    assert {row.alert for row in categorical_drift(plays).collect()} == {"Ninguna"}
+    moves = LAUNCH.current.covers() & (F.pmod(F.xxhash64("event_id"), F.lit(8)) == 0)
+    shifted = plays.withColumn("video_name", F.when(moves, "New hit").otherwise(plays.video_name))
+    alerts = categorical_drift(shifted).where("alert != 'Ninguna'")
+    assert rows_of(alerts.select("column_name", "top_mover")) == [("video_name", "New hit")]
+
+
+def test_plays_overlap_only_while_both_run(spark):
+    def play(hour, minute, length, day=6):
+        start = datetime(2025, 1, day, hour, minute)
+        return {"event_ts": start, "video_length_min": length, "video_watched_percentage": 0.5}
+
+    plays = [play(23, 30, 120.0, day=5), play(0, 30, 30.0), play(0, 40, 60.0), play(22, 0, 1e300)]
+    hours = concurrent_plays(frame(spark, PLAYS, plays), Period.starting(date(2025, 1, 6), 1))
+    hours = hours.selectExpr("hour(hour_start)", "peak_plays", "minute(peak_at)", "mean_plays")
+    assert_same_rows(
+        rows_of(hours),
+        [
+            (0, 2, 40, 65 / 60),
+            (1, 1, 0, 10 / 60),
+            *[(hour, 0, None, 0.0) for hour in range(2, 22)],
+            *[(hour, 1, 0, 1.0) for hour in (22, 23)],
+        ],
+    )
+
+
 def feed(spark, daily_counts):
     days = [date(2025, 1, 1) + timedelta(days=n) for n in range(len(daily_counts))]
     events = [{"event_date": day} for day, count in zip(days, daily_counts) for _ in range(count)]
