@@ -8,22 +8,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison, Period
+from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.dashboard.refresh import refresh_dashboard
+from cadencia.plans.dashboard.segmentation import write_segmentation_report
 from cadencia.plans.exploration.profiling import schema_report
 from cadencia.plans.exploration.report import write_exploratory_report
 from cadencia.plans.ingest.export import ingest_export
-from cadencia.registry import all_queries, writes_output
+from cadencia.registry import all_queries
 from cadencia.session import build_session
 from cadencia.sources.csv_files import csv_scan, write_csv
 from cadencia.sources.output import OutputFolder
-from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
+from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG, Source
 from cadencia.streaming.export import read_load_log, start_export_ingest
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one of the listed queries on a data folder."""
-    output = {"output": options.output} if options.output else {}
-    return all_queries()[options.query](spark, options.data, **output)
+    """Run one of the listed queries on a data folder, or on a loaded export."""
+    source = Source(options.data, options.dates)
+    return all_queries()[options.query](spark, source, **_query_options(options))
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -33,29 +35,40 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the exploratory report on a CSV export."""
-    return write_exploratory_report(spark, options.export, options.output, options.country)
+    return write_exploratory_report(
+        spark, options.export, options.output, options.country, options.dates, options.date_format
+    )
+
+
+def segments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a CSV export, and write its rhythm and age panels."""
+    return write_segmentation_report(
+        spark, options.export, options.output, options.dates, options.date_format
+    )
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a CSV export into a typed table of plays."""
-    return ingest_export(spark, options.export, options.output, options.strict)
+    return ingest_export(spark, options.export, options.output, options.strict, options.date_format)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the new CSV files in a landing folder, once or at an interval."""
-    start_export_ingest(spark, options.landing, options.output, options.interval).awaitTermination()
+    start_export_ingest(
+        spark, options.landing, options.output, options.interval, date_format=options.date_format
+    ).awaitTermination()
     return read_load_log(spark, options.output)
 
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh the dashboard's tables for a baseline and a current period."""
-    tables = (PLAYS, APP_EVENTS, RECOMMENDATIONS, VIDEO_CATALOG)
-    periods = Comparison(Period(*options.baseline), Period(*options.current))
+    tables, periods = (PLAYS, APP_EVENTS, RECOMMENDATIONS, VIDEO_CATALOG), _periods(options)
     return refresh_dashboard(
         *[table.read(spark, options.data) for table in tables],
         options.output,
         periods,
-        Period.starting(periods.baseline.first, options.churn_days),
+        periods.first_churn_period(options.churn_days),
+        options.target,
     )
 
 
@@ -64,6 +77,24 @@ def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, options.output).read(options.table)
 
 
+def _periods(options: argparse.Namespace) -> Comparison:
+    return Comparison(options.baseline or LAUNCH.baseline, options.current or LAUNCH.current)
+
+
+def _query_options(options: argparse.Namespace) -> dict:
+    periods = _periods(options) if options.baseline or options.current else None
+    given = {"output": options.output, "periods": periods, "target": options.target}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+class _StorePeriod(argparse.Action):
+    def __call__(self, parser, options, days, flag=None) -> None:
+        try:
+            setattr(options, self.dest, Period(*map(date.fromisoformat, days)))
+        except ValueError as error:
+            parser.error(f"{flag}: {error}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cadencia")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -79,24 +110,33 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         return command
 
-    add(run, "query", "data").add_argument("--output", help="where a job keeps its tables")
+    def add_period(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+        days = {"nargs": 2, "metavar": ("FIRST", "LAST"), "action": _StorePeriod}
+        command.add_argument(flag, help=purpose, **days)
+
+    running = add(run, "query", "data")
+    running.add_argument("--output", help="where a job keeps its tables")
     add(profile, "csv")
-    add(report, "export", "output").add_argument("--country", default="Colombia")
-    add(ingest, "export", "output").add_argument(
-        "--strict", action="store_true", help="fail on an unreadable record"
-    )
-    add(watch, "landing", "output").add_argument("--interval", help="such as '1 minute'")
+    reporting = add(report, "export", "output")
+    reporting.add_argument("--country", default="Colombia")
+    segmenting = add(segments, "export", "output")
+    loading = add(ingest, "export", "output")
+    loading.add_argument("--strict", action="store_true", help="fail on an unreadable record")
+    watching = add(watch, "landing", "output")
+    watching.add_argument("--interval", help="such as '1 minute'")
     add(show, "output", "table")
-    refresh = add(dashboard, "data", "output")
-    refresh.add_argument("--churn-days", type=int, default=30)
-    for phase, period in LAUNCH.phases.items():
-        refresh.add_argument(
-            f"--{phase}",
-            nargs=2,
-            type=date.fromisoformat,
-            default=(period.first, period.last),
-            metavar=("FIRST", "LAST"),
-        )
+    refreshing = add(dashboard, "data", "output")
+    refreshing.add_argument("--churn-days", type=int, default=30)
+
+    for command in (running, reporting, segmenting):
+        add_period(command, "--dates", "analyse only the rows of these days")
+    for command in (reporting, segmenting, loading, watching):
+        command.add_argument("--date-format", help="a Spark datetime pattern, such as dd/MM/yyyy")
+    for command in (running, refreshing):
+        command.add_argument("--target", type=float, help="the lowest acceptable click-through")
+        for phase in LAUNCH.phases:
+            add_period(command, f"--{phase}", f"the {phase} period of a comparison")
+    refreshing.set_defaults(target=CTR_TARGET)
     return parser
 
 
@@ -110,8 +150,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run":
         if options.query not in queries:
             parser.error(f"there is no query named {options.query}; see 'cadencia list'")
-        if options.output and not writes_output(queries[options.query]):
-            parser.error(f"{options.query} keeps no tables; use --save to store its result")
+        accepted = inspect.signature(queries[options.query]).parameters
+        if refused := sorted(_query_options(options).keys() - accepted):
+            parser.error(f"{options.query} takes no {' and no '.join(refused)}")
+        if options.dates and options.query.startswith("stream_"):
+            parser.error("a stream reads all its rows, and takes no dates")
 
     result = options.job(SparkSession.getActiveSession() or build_session(), options)
     if not options.save:

@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.dashboard import business, recommendations
+from cadencia.periods import LAUNCH, Comparison
+from cadencia.plans.dashboard import business, recommendations, status
+from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.session import work_folder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    periods: Comparison = LAUNCH,
+    target: float = CTR_TARGET,
+) -> DataFrame:
     """Publish all dashboard tables and return the five headline cards."""
     return refresh_dashboard(
         PLAYS.read(spark, data_dir),
@@ -16,37 +24,63 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
         RECOMMENDATIONS.read(spark, data_dir),
         VIDEO_CATALOG.read(spark, data_dir),
         output or work_folder(spark, "dashboard"),
+        periods,
+        periods.first_churn_period(),
+        target,
     )
 
 
-def watch_rate_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_status_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    periods: Comparison = LAUNCH,
+    target: float = CTR_TARGET,
+) -> DataFrame:
+    """Publish the click-through verdict and the overall drift status of every day since launch."""
+    plays, impressions = PLAYS.read(spark, data_dir), RECOMMENDATIONS.read(spark, data_dir)
+    history = status.status_history(plays, impressions, periods, target)
+    return status.publish_status(history, output or work_folder(spark, "dashboard"))
+
+
+def watch_rate_vs_baseline(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Mean percent watched before and after the launch."""
-    return business.watch_rate_vs_baseline(PLAYS.read(spark, data_dir))
+    return business.watch_rate_vs_baseline(PLAYS.read(spark, data_dir), periods)
 
 
-def watch_rate_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_rate_contributions(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Each title's part in the change in percent watched, split into rate and mix."""
-    return business.watch_rate_contributions(PLAYS.read(spark, data_dir))
+    return business.watch_rate_contributions(PLAYS.read(spark, data_dir), periods)
 
 
-def churn_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_vs_baseline(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Thirty-day churn now and in the period before."""
-    return business.churn_vs_baseline(PLAYS.read(spark, data_dir))
+    return business.churn_vs_baseline(PLAYS.read(spark, data_dir), periods.first_churn_period())
 
 
-def event_volume_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_volume_vs_baseline(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Tracked events before and after the launch."""
-    return business.event_volume_vs_baseline(APP_EVENTS.read(spark, data_dir))
+    return business.event_volume_vs_baseline(APP_EVENTS.read(spark, data_dir), periods)
 
 
-def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_distribution(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """Abandoned, low, medium and complete plays before and after the launch."""
-    return business.engagement_distribution(PLAYS.read(spark, data_dir))
+    return business.engagement_distribution(PLAYS.read(spark, data_dir), periods)
 
 
-def recommendation_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_ctr(spark: SparkSession, data_dir: str, target: float = CTR_TARGET) -> DataFrame:
     """Overall click-through against its target."""
-    return recommendations.recommendation_ctr(RECOMMENDATIONS.read(spark, data_dir))
+    return recommendations.recommendation_ctr(RECOMMENDATIONS.read(spark, data_dir), target)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from cadencia.periods import FIRST_CHURN_PERIOD, LAUNCH, Comparison, Period
 from cadencia.plans.audience.activity import age_segment_activity
 from cadencia.plans.content.rhythms import top_rhythms
 from cadencia.plans.dashboard import business
-from cadencia.plans.dashboard.recommendations import catalog_coverage
+from cadencia.plans.dashboard.recommendations import CTR_TARGET, catalog_coverage
+from cadencia.plans.dashboard.status import status_history, write_verdicts
 from cadencia.plans.monitoring.drift import drift_alert
 from cadencia.plans.monitoring.feeds import daily_event_consistency
 from cadencia.sources.output import OutputFolder
@@ -25,6 +26,7 @@ def refresh_dashboard(
     output: str,
     periods: Comparison = LAUNCH,
     first_churn_period: Period = FIRST_CHURN_PERIOD,
+    target: float = CTR_TARGET,
 ) -> DataFrame:
     """Replace every panel's table in `output`, and return the headline cards.
 
@@ -44,8 +46,10 @@ def refresh_dashboard(
                 "engagement": lambda: business.engagement_distribution(plays, periods),
                 "top_rhythms": lambda: top_rhythms(plays),
                 "age_segments": lambda: age_segment_activity(plays),
+                "status_history": lambda: status_history(plays, recommendations, periods, target),
             }
         )
+        write_verdicts(draft)
     return folder.read("cards")
 
 

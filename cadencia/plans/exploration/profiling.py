@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import verbatim
@@ -35,6 +35,9 @@ MISSING_FLAGS = {
     "no_goal": "user_class_per_week_goal",
 }
 
+# The length of the ranking of columns by missing values.
+NULL_PLACES = 29
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -58,9 +61,36 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, limit: int = 29) -> DataFrame:
+def map_report(df: DataFrame, column: str, skip: Sequence[str] = (), after: int = 0) -> DataFrame:
+    """A `schema_report` of the keys of a map of texts, as if each were a column.
+
+    Keys take the positions `after` the given one, in the order of their names.
+    """
+    rows = overall(df, F.count("*"))
+    null_count = rows - F.col("filled")
+    return (
+        df.select(F.explode(column).alias("column_name", "value"))
+        .where(~F.col("column_name").isin(*skip))
+        .groupBy("column_name")
+        .agg(F.count("value").alias("filled"))
+        .select(
+            (F.row_number().over(Window.orderBy("column_name")) + after).alias("position"),
+            "column_name",
+            F.lit("string").alias("data_type"),
+            null_count.alias("null_count"),
+            percent_of(null_count, rows).alias("null_pct"),
+        )
+    )
+
+
+def null_profile(df: DataFrame, limit: int = NULL_PLACES) -> DataFrame:
     """The `limit` columns with most missing values. Run it before any filling."""
-    ranked = top_k(schema_report(df), [F.desc("null_count"), "column_name"], limit)
+    return emptiest_columns(schema_report(df), limit)
+
+
+def emptiest_columns(report: DataFrame, limit: int = NULL_PLACES) -> DataFrame:
+    """The `null_profile` that follows from a `schema_report`."""
+    ranked = top_k(report, [F.desc("null_count"), "column_name"], limit)
     return ranked.select("column_name", "place", "null_count", "null_pct")
 
 

@@ -10,37 +10,42 @@ from cadencia.functions.plays import watched_fraction, watched_minutes
 from cadencia.functions.text import matches_anywhere
 from cadencia.operators.ranking import top_k, top_k_per_group
 from cadencia.operators.reshape import as_rows
+from cadencia.periods import Period
 from cadencia.plans.content import videos
 from cadencia.plans.exploration import completion, habits, kpis, profiling
 from cadencia.plans.ingest.cleaning import clean_plays
-from cadencia.session import persisted
-from cadencia.sources.export import accepted_records, parse_lines, read_export, rejected_lines
+from cadencia.plans.ingest.export import load_export
+from cadencia.sources.export import OPTIONAL_TYPES
 from cadencia.sources.output import OutputFolder
 
 FILE_ORDER = ("file_id", "line_no")
 
 
 def write_exploratory_report(
-    spark: SparkSession, export_path: str, output: str, country: str = "Colombia"
+    spark: SparkSession,
+    export_path: str,
+    output: str,
+    country: str = "Colombia",
+    dates: Period | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Replace the report in `output` with one on the given export, and return its digest.
 
     The CSV is parsed once, into the table `plays`; every other table then scans only the
     columns it needs. The profiles describe the data as delivered, the analyses after cleaning.
+    With `dates`, both cover only those days.
     """
     folder = OutputFolder(spark, output)
     with folder.replace() as draft:
-        with persisted(parse_lines(read_export(spark, export_path))) as parsed:
-            draft.write("quarantine", rejected_lines(parsed))
-            loaded = _with_other_columns(draft.write("plays", accepted_records(parsed)))
+        loaded = load_export(draft, export_path, date_format, by_day=False)
+        loaded = loaded.where(dates.covers()) if dates else loaded
         raw, clean = loaded.drop(*FILE_ORDER), clean_plays(loaded)
         draft.write_all(
             {
                 "numeric_profile": lambda: profiling.describe_numeric(raw),
                 "digest": lambda: report_digest(clean, country),
                 "date_profile": lambda: profiling.describe_dates(raw),
-                "column_types": lambda: profiling.schema_report(raw),
-                "null_counts": lambda: profiling.null_profile(raw),
+                "column_types": lambda: _all_columns(raw),
                 "raw_preview": lambda: top_k(loaded, FILE_ORDER, 10),
                 "clean_preview": lambda: top_k(clean, FILE_ORDER, 10),
                 "kpi_summary": lambda: kpis.kpi_summary(clean),
@@ -52,19 +57,15 @@ def write_exploratory_report(
                 "top_videos_by_minutes": lambda: videos.top_videos_by_minutes(clean),
             }
         )
+        draft.write("null_counts", profiling.emptiest_columns(draft.read("column_types")))
     return folder.read("digest")
 
 
-def _with_other_columns(records: DataFrame) -> DataFrame:
-    """Spread the map of undeclared columns into text columns, so that they are profiled too."""
-    found = records.select(F.explode(F.map_keys("other_columns")).alias("name")).distinct()
-    names = {row.name.lower(): row.name for row in sorted(found.collect())}
-    others = [
-        F.col("other_columns")[name].alias(column)
-        for column, name in names.items()
-        if column and column not in (*records.columns, "place", "version")
-    ]
-    return records.select("*", *others).drop("other_columns")
+def _all_columns(records: DataFrame) -> DataFrame:
+    """The typed columns, then the export's other columns under the names that its headers use."""
+    typed, also_typed = records.drop("other_columns"), [name.upper() for name in OPTIONAL_TYPES]
+    others = profiling.map_report(records, "other_columns", also_typed, after=len(typed.columns))
+    return profiling.schema_report(typed).unionByName(others)
 
 
 def report_digest(clean: DataFrame, country: str = "Colombia", titles: int = 10) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.recommender import affinity, evaluation, paths
-from cadencia.sources.tables import PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
+from cadencia.periods import LAUNCH, Comparison
+from cadencia.plans.recommender import affinity, evaluation, experiment, history, paths
+from cadencia.session import work_folder
+from cadencia.sources.output import publish_table
+from cadencia.sources.tables import MODEL_ASSIGNMENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
 
 
 def ctr_by_model_and_slot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +45,28 @@ def recommendation_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_watch_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_watch_uplift(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
     """The change in completion since the launch among each version's viewers."""
     return evaluation.model_watch_uplift(
-        RECOMMENDATIONS.read(spark, data_dir), PLAYS.read(spark, data_dir)
+        RECOMMENDATIONS.read(spark, data_dir), PLAYS.read(spark, data_dir), periods
     )
 
 
+def experiment_churn(spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH) -> DataFrame:
+    """Churn since the launch by randomly assigned version, against the old recommender's."""
+    plays, assignments = PLAYS.read(spark, data_dir), MODEL_ASSIGNMENTS.read(spark, data_dir)
+    return experiment.experiment_churn(plays, assignments, periods)
+
+
+def impression_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each impression with what was known of its viewer and title when it was shown."""
+    impressions, plays = RECOMMENDATIONS.read(spark, data_dir), PLAYS.read(spark, data_dir)
+    rows = history.impression_history(impressions, plays)
+    return publish_table(rows, output or work_folder(spark, "impressions"), "impression_history")
+
+
 def next_video_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five titles most often played right after each title."""
     return paths.next_video_transitions(PLAYS.read(spark, data_dir))

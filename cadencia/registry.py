@@ -32,10 +32,6 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def writes_output(query: Query) -> bool:
-    return "output" in inspect.signature(query).parameters
-
-
 def plain_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the same result, if the query has one."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

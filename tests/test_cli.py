@@ -3,6 +3,17 @@ import pytest
 from cadencia.cli import main
 from cadencia.registry import all_queries
 from cadencia.sources.csv_files import csv_scan
+from tests.support import assert_same_rows, rows_of
+
+# A made-up export whose dates put the day first.
+EXPORT = """\
+EVENT_DATE,USER_ID,USER_AGE,USER_GENDER_IDENTITY,CLASS_RHYTHMS,CLASS_INTENSITY
+06/01/2025,ana,34.0,Woman,"Salsa, Pop",High
+07/01/2025,ana,old,NA,Salsa,High
+08/01/2025,luz,19,,Salsa,Low
+09/01/2025,luz,19,,,Low
+01/06/2024,eva,60,Woman,Tango,Low
+"""
 
 
 def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
@@ -12,7 +23,16 @@ def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
-@pytest.mark.parametrize("arguments", ["nonsense data", "daily_stats data --output x"])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "nonsense data",
+        "daily_stats data --output x",
+        "daily_stats data --current 2025-03-01 2025-03-02",
+        "daily_stats data --dates 2025-03-02 2025-03-01",
+        "stream_app_sessions data --dates 2025-03-01 2025-03-02",
+    ],
+)
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(["run", *arguments.split()])
@@ -34,3 +54,47 @@ def test_the_dashboard_takes_its_periods(spark, awkward_dir, output, capsys):
     main(["dashboard", awkward_dir, output, *periods, "--rows", "0"])
     main(["show", output, "cards"])
     assert "|events|0.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.fixture
+def export(tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT)
+    return [str(tmp_path / "export.csv"), str(tmp_path / "tables"), "--date-format", "dd/MM/yyyy"]
+
+
+@pytest.fixture
+def result(spark, tmp_path_factory):
+    def run(*arguments):
+        main([*arguments, "--save", saved := str(tmp_path_factory.mktemp("result") / "rows")])
+        return rows_of(spark.read.parquet(saved))
+
+    return run
+
+
+def test_a_loaded_export_feeds_the_analyses(export, result):
+    result("ingest", *export)
+    assert result("run", "top_rhythms", export[1], "--dates", "2025-01-07", "2025-01-08") == [
+        ("Salsa", 1, 2, 100.0, "Low/High")
+    ]
+    bands = {row[:2] for row in result("run", "age_segment_activity", export[1]) if row[1]}
+    assert bands == {("18-24 Años", "Desconocido"), ("25-34 Años", "Woman"), ("50+ Años", "Woman")}
+
+
+def test_the_segments_cover_the_latest_90_days_or_the_given_ones(export, result):
+    assert_same_rows(
+        result("segments", *export),
+        [
+            ("rhythm", "Salsa", None, 3, 75.0, "High"),
+            ("rhythm", "Pop", None, 1, 25.0, "High"),
+            *[("age", "25-34 Años", gender, 1, 50.0, "Baja") for gender in (None, "Woman")],
+            *[("age", "18-24 Años", gender, 1, 50.0, "Baja") for gender in (None, "Desconocido")],
+        ],
+    )
+    earlier = result("segments", *export, "--dates", "2024-01-01", "2024-12-31")
+    assert {row[1] for row in earlier} == {"Tango", "50+ Años"}
+
+
+def test_a_single_panel_takes_its_periods(awkward_dir, result):
+    periods = ["--baseline", "2020-01-01", "2020-01-31"]
+    ((before, now, _),) = result("run", "event_volume_vs_baseline", awkward_dir, *periods)
+    assert before == 0 < now

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from cadencia.plans.exploration.report import write_exploratory_report
 from cadencia.plans.ingest.cleaning import extract_completed_plays
 from cadencia.plans.ingest.export import UnreadableRecord, infer_export_schema, ingest_export
 from cadencia.sources.csv_files import csv_scan
@@ -46,6 +47,22 @@ def test_columns_are_matched_by_name_in_each_file(spark, export, output):
     assert all(row.source_file.endswith("faulty.csv") for row in quarantine)
 
 
+def test_no_column_is_lost_to_its_name(spark, tmp_path, output):
+    header = "USER_ID,VERSION,PLACE,TAG,TAG,tag,TAG_5,USER_ID,"
+    (export := tmp_path / "export.csv").write_text(f"{header}\nana,2,gym,a,b,c,NA,luz,x\n")
+    others = {"VERSION": "2", "PLACE": "gym", "TAG": "a", "TAG__5": "b", "tag": "c", "TAG_5": None}
+    others |= {"USER_ID_8": "luz", "": "x"}
+    loaded = ingest_export(spark, str(export), output).first()
+    assert (loaded.user_id, loaded.other_columns) == ("ana", others)
+
+    write_exploratory_report(spark, str(export), output)
+    report = OutputFolder(spark, output)
+    for table in ("column_types", "null_counts"):
+        nulls = dict(rows_of(report.read(table).select("column_name", "null_count")))
+        assert {name: nulls[name] for name in others} == {n: v is None for n, v in others.items()}
+    assert report.read("clean_preview").first().other_columns["TAG_5"] == "Desconocido"
+
+
 def test_a_strict_load_fails_and_a_rerun_doubles_nothing(spark, export, output):
     assert ingest_export(spark, str(export), output, strict=True).count() == 2
     (export / "faulty.csv").write_text(FAULTY)

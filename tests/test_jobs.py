@@ -8,19 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadencia.periods import Comparison, Period
-from cadencia.plans.dashboard.queries import dashboard_refresh
+from cadencia.plans.dashboard.queries import dashboard_refresh, dashboard_status_history
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.plans.ingest import queries
 from cadencia.plans.ingest.cleaning import clean_plays, publish_clean_plays
+from cadencia.plans.ingest.facts import publish_play_facts
 from cadencia.plans.ingest.incremental import (
     load_delivery,
     load_monthly_deliveries,
     read_daily_stats,
 )
-from cadencia.plans.ingest.revisions import merge_revisions, store_plays
+from cadencia.plans.ingest.revisions import REVISED, merge_revisions, store_plays
 from cadencia.registry import plain_sql
-from cadencia.sources.output import OutputFolder
+from cadencia.sources.output import OutputFolder, publish_table
 from cadencia.sources.tables import (
+    ALL_TABLES,
     APP_EVENTS,
     PLAY_REVISIONS,
     PLAYS,
@@ -30,6 +32,7 @@ from cadencia.sources.tables import (
 )
 from tests.support import (
     Stopped,
+    add_file,
     assert_matches_sql,
     assert_same_rows,
     frame,
@@ -69,12 +72,74 @@ def test_revisions_may_arrive_in_any_order_and_twice(spark, awkward_dir, output)
     store_plays(PLAYS.read(spark, awkward_dir), output)
     for arrival in (newer, ~newer, ~newer):
         merged = merge_revisions(revisions.where(arrival), output)
-    assert_matches_sql(merged, plain_sql(queries.merge_play_revisions), awkward_dir)
+    stated = merged.select(*REVISED, "revised")
+    assert_matches_sql(stated, plain_sql(queries.merge_play_revisions), awkward_dir)
     set_aside = OutputFolder(spark, output).read("set_aside")
     unknown = revisions.where("change_type IS NULL OR change_type = 'UPSERT'").distinct()
     assert set_aside.count() == unknown.count() > 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.merge_play_revisions, queries.incremental_daily_stats, queries.play_fact_table],
+)
+def test_a_rerun_on_grown_sources_equals_a_fresh_run(spark, awkward_rows, tmp_path, output, query):
+    for half in (0, 1):
+        for table in ALL_TABLES:
+            add_file(tmp_path, table, awkward_rows[table.name][half::2])
+        result = query(spark, str(tmp_path), output)
+    assert_matches_sql(result, plain_sql(query), tmp_path)
+
+
+def test_unchanged_plays_are_not_written_again(spark, tmp_path):
+    plays = frame(spark, PLAYS, [{"event_date": MONDAY}, {"event_date": None}])
+    for job in (store_plays, load_monthly_deliveries):
+        job(plays, folder := str(tmp_path / job.__name__))
+        files = set(Path(folder).rglob("*"))
+        job(plays.repartition(2), folder)
+        assert set(Path(folder).rglob("*")) == files
+
+
+def test_a_revised_play_keeps_the_other_columns_of_its_latest_delivery(spark, output):
+    def deliver(day, country):
+        play = {"event_id": 1, "user_country": country, "received_at": datetime(2025, 1, day)}
+        store_plays(frame(spark, PLAYS, [play]), output)
+
+    def revise(day, kind):
+        revision = {"event_id": 1, "change_type": kind, "revised_at": datetime(2025, 2, day)}
+        revisions = frame(spark, PLAY_REVISIONS, [{**revision, "user_id": "ana"}])
+        return merge_revisions(revisions, output)
+
+    deliver(1, "Chile")
+    assert revise(1, "delete").isEmpty()
+    deliver(2, "Perú")
+    assert OutputFolder(spark, output).read("plays").isEmpty()
+    merged = revise(2, "upsert")
+    assert merged.columns == [*PLAYS.columns, "revised"]
+    assert rows_of(merged.select("user_id", "user_country", "revised")) == [("ana", "Perú", True)]
+
+
+def test_the_fact_table_trusts_revisions_then_the_export_then_the_tracker(spark, output):
+    play = {"event_date": TUESDAY, "video_name": "Salsa", "video_watched_percentage": 0.5}
+    revision = {**play, "event_date": MONDAY, "revised_at": datetime(2025, 2, 1)}
+    revisions = [{**revision, "change_type": kind} for kind in ("delete", "upsert")]
+    upload = {"video_name": "Salsa", "video_length_min": 30.0, "published_on": TUESDAY}
+    facts = publish_play_facts(
+        frame(spark, PLAYS, [play] * 3),
+        frame(spark, APP_EVENTS, [{**play, "event_name": "VIDEO_WATCHED"}] * 4 + [play]),
+        frame(spark, PLAY_REVISIONS, revisions),
+        frame(spark, VIDEO_CATALOG, [upload, upload]),
+        output,
+    )
+    assert sorted(rows_of(facts.select("event_id", "source", "video_id", "watched_minutes"))) == [
+        (1, "revision", None, None),
+        (2, "export", 1, 15.0),
+        (3, "tracker", 1, None),
+    ]
+    audit = dict(rows_of(OutputFolder(spark, output).read("audit")))
+    assert audit == dict.fromkeys(["revision", "export", "tracker", "deleted", "no_upload"], 1)
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, output):
     store_plays(frame(spark, PLAYS, [{"event_id": 1}, {"event_id": 1}, {"event_id": 2}]), output)
     delete = {"event_id": 1, "change_type": "delete", "revised_at": datetime(2025, 2, 1)}
@@ -121,6 +186,12 @@ def test_deliveries_correct_only_their_days_and_load_once(spark, output):
     assert ever_written.where(F.col("event_date") == TUESDAY).count() == 1
 
 
+def test_a_changed_delivery_takes_the_place_of_its_earlier_rows(spark, output):
+    for day in (MONDAY, TUESDAY):
+        assert load_delivery(frame(spark, PLAYS, [{"event_date": day}]), "resent", output)
+    assert rows_of(read_daily_stats(spark, output)) == [(TUESDAY, 1, 1, None, 1)]
+
+
 def test_an_arrival_at_the_end_of_the_calendar_is_loaded_too(spark, output):
     plays = frame(spark, PLAYS, [{"event_date": MONDAY, "received_at": datetime(9999, 12, 31)}])
     assert rows_of(load_monthly_deliveries(plays, output)) == [(MONDAY, 1, 1, None, 1)]
@@ -136,7 +207,7 @@ def test_the_dashboard_switches_over_only_when_all_panels_are_written(
 
     dashboard_refresh(spark, awkward_dir, output)
     complete = panel_sizes()
-    assert len(complete) == 6 and all(complete.values())
+    assert len(complete) == 8 and all(complete.values())
     with stopping_after("top_rhythms"), pytest.raises(Stopped):
         dashboard_refresh(spark, empty_dir, output)
     assert panel_sizes() == complete
@@ -144,6 +215,27 @@ def test_the_dashboard_switches_over_only_when_all_panels_are_written(
     assert panel_sizes() == {**complete, "top_rhythms": 0, "age_segments": 0, "event_counts": 0}
 
 
+def test_late_rows_correct_the_status_history_beside_the_other_panels(spark, tmp_path, output):
+    def arrive(clicked):
+        add_file(tmp_path, RECOMMENDATIONS, [{"event_date": MONDAY, "clicked": clicked}])
+        periods = Comparison(Period.starting(date(2025, 1, 1), 2), Period(MONDAY, TUESDAY))
+        dashboard_status_history(spark, str(tmp_path), output, periods, target=0.6)
+
+    def stored(table):
+        rows = OutputFolder(spark, output).read(table).select("report_date", "ctr", "meets_target")
+        return sorted(rows_of(rows))
+
+    add_file(tmp_path, PLAYS, [])
+    publish_table(spark.range(1), output, "cards")
+    arrive(clicked=True)
+    with stopping_after("status_history"), pytest.raises(Stopped):
+        arrive(clicked=False)
+    assert stored("status_history") == [(MONDAY, 1.0, True), (TUESDAY, 1.0, True)]
+    arrive(clicked=None)
+    assert stored("status_history") == [(MONDAY, 1 / 3, False), *stored("verdicts")]
+    assert OutputFolder(spark, output).tables() == ["cards", "status_history", "verdicts"]
+
+
 def test_the_dashboard_checks_its_sources_first(spark, empty_dir, output):
     tables = (PLAYS, APP_EVENTS, RECOMMENDATIONS, VIDEO_CATALOG)
     sources = [table.read(spark, empty_dir).drop("clicked") for table in tables]
