@@ -155,20 +155,16 @@ def _lines_with_a_recurring_stretch(docs: DataFrame, tree: TemplateTree) -> Data
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per distinct line, with the `tokens` read from the first document that has it."""
-    wanted = (
-        _occurrences(lines, "wording")
-        .groupBy("first.doc")
-        .agg(F.collect_list(F.struct("first.line_no", "wording", "documents")).alias("own"))
-    )
-
-    def with_line(lines: Column) -> Column:
-        return F.transform("own", lambda one: one.withField("line", lines[one["line_no"]]))
-
+    counts = stored(_occurrences(lines, "wording"), "wording-counts")
+    wanted = counts.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("line_nos"))
+    own_lines = using(F.split("text", "\n"), lambda own: F.transform("line_nos", lambda n: own[n]))
     return stored(
         texts_of(docs, wanted)
-        .select(F.inline(using(F.split("text", "\n"), with_line)))
+        .select(F.explode(own_lines).alias("line"))
         .distinct()
-        .select("wording", "documents", _tokens(F.col("line")).alias("tokens")),
+        .select(_tokens(F.col("line")).alias("tokens"))
+        .withColumn("wording", F.xxhash64("tokens"))
+        .join(counts.drop("first"), "wording"),
         "wordings",
     )
 
