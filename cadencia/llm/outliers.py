@@ -22,10 +22,11 @@ from cadencia.functions.columns import free_name
 from cadencia.llm.batches import Blocks, map_batches
 from cadencia.llm.gaussians import Gaussian, chi_square_quantile, moment_sums, squared_distance
 from cadencia.llm.text_statistics import FEATURES
-from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join, overall
 from cadencia.session import cut_lineage
 
 GROUPS = ("lang", "source")
+WHOLE_TABLE = "{}"
 SIZE = len(FEATURES)
 VECTOR = f"array({', '.join(FEATURES.values())})"
 
@@ -86,13 +87,14 @@ def apply_quality_rules(
     billion would lie beyond the default `max_distance`.
     """
     prefix = free_name(statistics, "_model")
-    helpers = [free_name(statistics, f"{prefix}_{index}") for index in range(len(by) + 3)]
+    helpers = [free_name(statistics, f"{prefix}_{index}") for index in range(len(by) + 2)]
     vector, whitening, *levels = helpers
     rows = statistics
     for level, group in zip(levels, _group_names(by)):
         found = models.select(F.struct("group", "whitening").alias(level))
         rows = rows.join(found, group == F.col(level)["group"], "left")
-    closest = F.coalesce(*[F.col(level)["whitening"] for level in levels])
+    widest = overall(models.where(F.col("group") == WHOLE_TABLE), F.max("whitening"))
+    closest = F.coalesce(*[F.col(level)["whitening"] for level in levels], widest)
     is_outlier = F.coalesce(F.col("distance") > max_distance, F.lit(False))
     return (
         rows.withColumns({vector: F.expr(VECTOR), whitening: closest})
@@ -107,7 +109,7 @@ def _group_names(by: Sequence[str]) -> list[Column]:
     """A row's groups as JSON, from the narrowest to the whole table."""
     options = {"ignoreNullFields": "false"}
     narrower = [F.to_json(F.struct(*by[:depth]), options) for depth in range(len(by), 0, -1)]
-    return [*narrower, F.lit("{}")]
+    return [*narrower, F.lit(WHOLE_TABLE)]
 
 
 def _squared_distance(vector: str, whitening: str) -> Column:
