@@ -19,6 +19,7 @@ from cadencia.llm.batches import Blocks, map_blocks, with_text_results
 from cadencia.llm.deobfuscation import CharacterModel, deobfuscate
 from cadencia.llm.frames import stored
 from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, shingle_hashes
+from cadencia.operators.sampling import hashed_uniform
 
 STEM_LENGTHS = range(3, 9)
 
@@ -110,13 +111,11 @@ def _restored_sample(
     docs: DataFrame, labels: DataFrame, characters: CharacterModel, label: str, most: int
 ) -> DataFrame:
     """The sample is drawn from the labels alone, so no text is shuffled for it."""
-    drawn = (
-        labels.where(F.col(label).isin(0, 1))
-        .select("doc_id", (F.col(label) == 1).alias("toxic"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "toxic")
-        .limit(most)
-    )
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    usable = usable.select("doc_id", (F.col(label) == 1).alias("toxic")).distinct()
+    # A generous cut comes first, so that no task has to send on a whole sample of its own.
+    lot, cut = hashed_uniform("doc_id"), (2 * most + 100) / max(usable.count(), 1)
+    drawn = usable.where(lot <= cut).orderBy(lot, "toxic").limit(most)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return deobfuscate(examples, characters).selectExpr("restored_text AS text", "toxic")
 
