@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, map_blocks, whole_text
 from cadencia.llm.texts import as_binaries, offsets_of
-from cadencia.llm.tokenizer import ENCODING_BLOCK_BYTES, Encoding
+from cadencia.llm.tokenizer import Encoding
 
 PIECE_COLUMNS = (
     "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -80,7 +80,6 @@ def pack_documents(
         pooled.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text"),
         lambda blocks: _pack_pools(blocks, encoding, capacity, pool_size),
         PIECE_COLUMNS,
-        ENCODING_BLOCK_BYTES,
     )
 
 

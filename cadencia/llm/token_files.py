@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, map_batches, map_blocks, whole_text
 from cadencia.llm.texts import as_binaries
-from cadencia.llm.tokenizer import ENCODING_BLOCK_BYTES, Encoding
+from cadencia.llm.tokenizer import Encoding
 from cadencia.sources.files import full_uri
 
 PART_COLUMNS = "part int, name string, id_bytes int, documents long, null_ids long, tokens long"
@@ -48,12 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
         .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
-    parts = map_blocks(
-        ordered,
-        lambda blocks: _write_part(blocks, parts_uri, encoding),
-        PART_COLUMNS,
-        ENCODING_BLOCK_BYTES,
-    )
+    parts = map_blocks(ordered, lambda rows: _write_part(rows, parts_uri, encoding), PART_COLUMNS)
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = {
         base: F.coalesce(F.sum(size).over(earlier_parts), F.lit(0))

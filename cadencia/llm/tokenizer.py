@@ -6,21 +6,21 @@ ids. That gives the same ids as encoding whole texts, several times faster.
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from cadencia.llm.texts import SPACE, as_binaries, as_bytes, number_values, offsets_of
 
-# Larger blocks than usual hold fewer distinct words per byte.
-ENCODING_BLOCK_BYTES = 4 * 2**20
-
-# The memory for known words: at most this many, none longer than this many bytes.
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED = 32
+# The memory for known words has this many slots, of this many key bytes and ids: about 50 MB.
+SLOT_BITS = 20
+KEY_BYTES = 24
+IDS_PER_SLOT = 12
 
 WORDS_PER_CALL = 500
 
@@ -65,7 +65,7 @@ class _Encoder:
         highest = max(encoding.end_id, *self.tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
         self.by_word = _keeps_words_apart(json.loads(self.tokenizer.to_str()))
-        self.known: dict[bytes, bytes] = {}
+        self.memory = _WordMemory(self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = as_bytes(texts)
@@ -73,31 +73,66 @@ class _Encoder:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = number_values(as_binaries(data, cuts))
-        ids, word_starts = as_bytes(self._recall(words).take(numbers))
+        ids, word_starts = as_bytes(self.memory.recall(words, self._look_up).take(numbers))
         offsets = word_starts[np.searchsorted(cuts, text_starts)] // self.dtype.itemsize
         closed = np.insert(ids.view(self.dtype), offsets[1:], self.end_id)
         return closed, offsets + np.arange(len(offsets))
 
-    def _recall(self, distinct_words: pa.Array) -> pa.Array:
-        """The ids of each word, as bytes."""
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self.known.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self.known) + len(unknown) > REMEMBERED_WORDS:
-            self.known.clear()
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            indexes = unknown[start : start + WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._look_up([words[i].decode() for i in indexes])):
-                encoded[index] = ids
-                if len(words[index]) <= LONGEST_REMEMBERED:
-                    self.known[words[index]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        result = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(result.word_ids, np.int64), minlength=len(words))
-        ids = as_binaries(np.array(result.ids, self.dtype), offsets_of(lengths))
-        return ids.to_numpy(zero_copy_only=False)
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all words, and how many each word has."""
+        ids, counts = [np.empty(0, self.dtype)], [np.empty(0, np.int64)]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words[start : start + WORDS_PER_CALL]
+            result = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(result.ids, self.dtype))
+            counts.append(np.bincount(np.array(result.word_ids, np.int64), minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+
+class _WordMemory:
+    """A table of fixed size. A word keeps its slot if it has been used since another asked for it.
+
+    A key is a word's bytes and, last, its length. Words or ids that do not fit are not kept.
+    """
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self.keys = np.zeros((2**SLOT_BITS, KEY_BYTES // 8), np.uint64)
+        self.ids = np.zeros((2**SLOT_BITS, IDS_PER_SLOT), dtype)
+        self.counts = np.zeros(2**SLOT_BITS, np.uint8)
+        self.used = np.zeros(2**SLOT_BITS, bool)
+        self.factors = np.random.default_rng(0).integers(2**64, size=KEY_BYTES // 8, dtype="u8") | 1
+
+    def recall(self, words: pa.Array, look_up: Callable[[list[str]], tuple]) -> pa.Array:
+        """The ids of each non-empty word as bytes, from `look_up` for those not in the table."""
+        data, offsets = as_bytes(words)
+        lengths = np.minimum(np.diff(offsets), KEY_BYTES)
+        keys = _rows_at(data, offsets[:-1], KEY_BYTES) * (np.arange(KEY_BYTES) < lengths[:, None])
+        keys[:, -1] = lengths
+        keys = keys.view(np.uint64)
+        slots = (keys @ self.factors) >> (64 - SLOT_BITS)
+        is_known = (self.keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        counts = self.counts[slots[known]]
+        ids = self.ids[slots[known]][np.arange(IDS_PER_SLOT) < counts[:, None]]
+        new_ids, new_counts = look_up(words.take(new).cast(pa.string()).to_pylist())
+
+        self.used[slots[known]] = True
+        fits = (lengths[new] < KEY_BYTES) & (new_counts <= IDS_PER_SLOT)
+        admitted = np.flatnonzero(fits & ~self.used[slots[new]])
+        self.used[slots[new]] = False
+        taken, first = np.unique(slots[new[admitted]], return_index=True)
+        kept = admitted[first]
+        self.keys[taken], self.counts[taken] = keys[new[kept]], new_counts[kept]
+        self.ids[taken] = _rows_at(new_ids, offsets_of(new_counts)[kept], IDS_PER_SLOT)
+
+        encoded = as_binaries(np.append(ids, new_ids), offsets_of(np.append(counts, new_counts)))
+        return encoded.take(np.argsort(np.append(known, new), kind="stable"))
+
+
+def _rows_at(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The `width` values from each start on, with zeros after the last."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[starts]
 
 
 @lru_cache(maxsize=1)
