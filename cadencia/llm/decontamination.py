@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also with other numbers, names or units in them.
 
 Both sides are reduced to templates, in which such words are typed placeholders, and joined on the
-hashes of template windows. Windows that match at one distance form an alignment. It counts if its
-slots are filled consistently: where the item repeats a value, the document repeats one too.
-Only built-in functions are used.
+hashes of template windows. Windows that match at one distance form an alignment. Its changed
+windows count if its slots are filled consistently: where the item repeats a value, the document
+repeats one too. Only built-in functions are used.
 
 The corpus is read once, and its windows pass a Bloom filter of the benchmark's, whose size is
 fixed. Only the few windows that pass are shuffled, and no text is.
@@ -49,8 +49,8 @@ class MatchRules:
     """What makes a document contaminated.
 
     Windows have `window` words; an item with fewer must match whole, and one with fewer than
-    `shortest_item` is no evidence. An alignment needs a `consistency` of at least this many
-    distinct slot values of the item per distinct pair of the item's and the document's value.
+    `shortest_item` is no evidence. An alignment must keep the share `consistency` of the item's
+    repeats of a slot value; otherwise only its windows that match word for word count.
     Together, an item's alignments must cover `coverage` of its words, or hold `long_match` words
     unchanged. Either way, most of the words they cover must be unchanged.
     """
@@ -216,19 +216,22 @@ def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
         "item",
         "place",
         (F.col("doc_place") - F.col("place")).alias("distance"),
+        (F.col("words") == F.col("doc_words")).alias("verbatim"),
         F.posexplode(word_pairs).alias("step", "pair"),
-    ).selectExpr("doc", "item", "distance", "place + step AS place", "pair.*")
-
-    # Every set below is bounded by the length of one item.
-    is_slot = F.col("kind").startswith("<")
-    consistent = (
-        words.groupBy("doc", "item", "distance")
-        .agg(
-            F.size(F.collect_set(F.when(is_slot, F.col("was")))).alias("values"),
-            F.size(F.collect_set(F.when(is_slot, F.struct("was", "now")))).alias("fillings"),
-            F.collect_set(F.expr("struct(place, was = now AS same)")).alias("places"),
-        )
-        .where(F.col("values") >= rules.consistency * F.col("fillings") - 1e-9)
+    ).selectExpr("doc", "item", "distance", "verbatim", "place + step AS place", "pair.*")
+
+    def distinct_in_slots(*values: Column | str) -> Column:
+        return F.size(F.collect_set(F.when(F.col("kind").startswith("<"), F.struct(*values))))
+
+    # A unit is the same in the singular and the plural.
+    singular = "if(kind = '<unit>', trim(TRAILING 's' FROM {0}), {0})"
+    was, now = (F.expr(singular.format(side)) for side in ("was", "now"))
+    repeats = distinct_in_slots("place") - distinct_in_slots(was)
+    kept_repeats = distinct_in_slots("place") - distinct_in_slots(was, now)
+    # Every set here is bounded by the length of one item.
+    alignments = words.groupBy("doc", "item", "distance").agg(
+        (kept_repeats >= rules.consistency * repeats - 1e-9).alias("consistent"),
+        F.collect_set(F.expr("struct(place, was = now AS same, verbatim)")).alias("places"),
     )
     coverage = F.col("matched") / F.col("item.length")
     match = F.struct(
@@ -238,7 +241,8 @@ def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
         (F.col("matched") - F.col("unchanged")).alias("changed_slots"),
     )
     return (
-        consistent.select("doc", "item", F.inline("places"))
+        alignments.select("doc", "item", "consistent", F.inline("places"))
+        .where("consistent OR verbatim")
         .groupBy("doc", "item")
         .agg(
             F.size(F.collect_set("place")).alias("matched"),

@@ -41,6 +41,9 @@ CASES = {
     "other spacing": (QUESTION.replace(" ", ",\n  "), 0, 0),
     "twice": (f"{QUESTION} {QUESTION}", 0, 0),
     "inconsistent slots": (RACE.format("Li", "9 kg", "Ana", "4 cups", "Bo", "Eva"), None, 0),
+    "one inconsistent name": (RACE.format("Li", "9 m", "Ana", "4 m", "Ana", "Eva"), None, 0),
+    "a unit in the singular": (RACE.format("Li", "2 miles", "Bo", "1 mile", "Bo", "Li"), 0, 8),
+    "a copy with one slip": (RACE.format("Maria", "5 km", "Tom", "3 km", "Tom", "Mara"), 0, 0),
     "a common phrase": (" ".join(prose(100, 80).split()[13:22]), None, 0),
     "a long excerpt": (" ".join(prose(100, 80).split()[13:33]), 3, 0),
     "the same numbers": (SERIES, 1, 0),
