@@ -63,7 +63,8 @@ def fit_toxicity_model(
     copies count once, or every rare word of a much-copied toxic text would look toxic. Null ids
     and labels other than 0 and 1 are ignored. Without examples, every text will score 0.5.
     """
-    sample = _without_copies(_restored_sample(docs, labels, characters, label, max_examples))
+    sample = _restored_sample(docs, labels, characters, label, max_examples)
+    sample = _without_copies(sample, max_examples)
     toxic, examples = sample.agg(F.count_if("toxic"), F.count("*")).first()
     base_rate = (toxic + 1) / (examples + 2)
     counts = map_blocks(sample, _count_terms, "term string, toxic long, clean long").groupBy("term")
@@ -120,8 +121,8 @@ def _restored_sample(
     return deobfuscate(examples, characters).selectExpr("restored_text AS text", "toxic")
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """The examples that come first in all their bands."""
+def _without_copies(examples: DataFrame, most: int) -> DataFrame:
+    """The examples that come first in all their bands. Only reused ids can make over `most`."""
     banded = with_text_results(examples, _band_keys, "keys array<long>")
     banded = stored(banded.withColumn("example", F.xxhash64("text", "toxic")), "banded-examples")
     firsts = (
@@ -131,6 +132,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         .groupBy("example")
         .count()
         .where(F.col("count") == COPY_BANDS)
+        .orderBy("example")
+        .limit(most)
     )
     kept = banded.select("example", "text", "toxic").dropDuplicates(["example"])
     return stored(kept.join(firsts, "example", "left_semi").drop("example"), "examples")
