@@ -15,6 +15,7 @@ from cadencia.functions.numbers import format_label, percent_of, sum_or_zero
 from cadencia.functions.plays import rating, watched_fraction
 from cadencia.operators.joins import overall
 from cadencia.operators.reshape import as_rows
+from cadencia.session import cut_lineage
 
 REACH_PERCENTS = (90, 80, 50)
 
@@ -168,10 +169,10 @@ def last_days(plays: DataFrame, days: int) -> DataFrame:
 def country_kpis(plays: DataFrame) -> DataFrame:
     """Headline figures per country. Anonymous plays count as plays, but not as a viewer."""
     country = or_unknown("user_country").alias("user_country")
-    audience = overall(plays, F.count_distinct(known_or_null("user_id")))
+    totals = cut_lineage(_viewer_totals(plays, known_or_null("user_id"), country))
+    audience = overall(totals, F.count_distinct("user_id"))
     return (
-        _viewer_totals(plays, known_or_null("user_id"), country)
-        .groupBy("user_country")
+        totals.groupBy("user_country")
         .agg(
             F.sum("plays").alias("plays"),
             F.count("user_id").alias("viewers"),

@@ -181,7 +181,9 @@ class Draft(Snapshot):
             replaces=sorted({value for version in latest for value in version.replaces}),
             writes=sum(version.writes for version in latest),
         )
-        rows = self._combine(latest).hint("rebalance", *merged.partition_by)
+        # Rows that delete a key are needed only while there is an older version to hide it in.
+        rows = self._combine(latest) if count < len(self.versions[table]) else self.read(table)
+        rows = rows.hint("rebalance", *merged.partition_by)
         self.versions[table][-count:] = [self._store(table, rows, merged)]
 
     def _store(self, table: str, rows: DataFrame, version: Version) -> Version:
