@@ -6,7 +6,9 @@ windows count if its slots are filled consistently: where the item repeats a val
 repeats one too. Only built-in functions are used.
 
 The corpus is read once, and its windows pass a Bloom filter of the benchmark's, whose size is
-fixed. Only the few windows that pass are shuffled, and no text is.
+fixed. Only the few that pass are shuffled. The windows that a document shares with the benchmark
+are its excerpt, and each distinct excerpt is aligned once. A stock phrase that many documents and
+many items hold thus does not pair them all.
 """
 
 from collections.abc import Sequence
@@ -66,7 +68,8 @@ def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """One row for each `doc_id` and `item_id` that it holds; see `flag_contamination`."""
-    return _matches(docs, benchmark, rules).select("doc.doc_id", "match.*")
+    holders, matches = _matches(docs, benchmark, rules)
+    return lookup_join(holders, matches, ["excerpt"]).select("doc.doc_id", "match.*")
 
 
 def flag_contamination(
@@ -88,8 +91,7 @@ def flag_contamination(
             **{name: F.coalesce(found["match"][name], F.lit(0)) for name in sizes},
         }
 
-    best = _matches(docs, benchmark, rules).groupBy("doc").agg(F.max("match").alias("match"))
-    return with_findings(docs, best, verdict)
+    return with_findings(docs, _best_matches(docs, benchmark, rules), verdict)
 
 
 def drop_contaminated(
@@ -97,7 +99,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that `flag_contamination` finds clean."""
     clean = free_name(docs, "_clean")
-    contaminated = _matches(docs, benchmark, rules).select("doc").distinct()
+    contaminated = _best_matches(docs, benchmark, rules).select("doc")
     flagged = with_findings(docs, contaminated, lambda found: {clean: found.isNull()})
     return flagged.where(clean).drop(clean)
 
@@ -128,8 +130,27 @@ def _any_of(words: Sequence[str]) -> str:
     return f"(?:{'|'.join(groups)})"
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+def _best_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    holders, matches = _matches(docs, benchmark, rules)
+    best = matches.groupBy("excerpt").agg(F.max("match").alias("match"))
+    return lookup_join(holders, best, ["excerpt"]).drop("excerpt")
+
+
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The hash of each `doc`'s `excerpt`, and every `match` of each excerpt."""
     index = _index(benchmark, rules)
+    excerpts = stored(_excerpts(_shared_windows(docs, index)), "excerpts")
+    aligned = lookup_join(
+        excerpts.drop("doc").distinct().select("excerpt", F.inline("windows")),
+        index.select("key", "item", "place", "template", "words"),
+        ["key"],
+    )
+    return excerpts.drop("windows"), _assess(aligned, rules)
+
+
+def _shared_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
     widths = sorted(row.width for row in index.select("width").distinct().collect())
     bloom = _bloom_filter(index.select(F.explode(F.array(_shape(), "key")).alias("hash")))
     windows = _windows(
@@ -138,12 +159,22 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     )
     # The shape is quicker to hash than the key, and rules out nearly every window.
     passed = _maybe_in(bloom, _keyed(_maybe_in(bloom, windows, _shape())), F.col("key"))
-    aligned = lookup_join(
-        passed.selectExpr("doc", "key", "place AS doc_place", "words AS doc_words"),
-        index.select("key", "item", "place", "template", "words"),
-        ["key"],
+    return lookup_join(passed, index.select("key").distinct(), ["key"], "left_semi")
+
+
+def _excerpts(shared: DataFrame) -> DataFrame:
+    """Each document's `windows`, placed from the first of them. Its length bounds their number."""
+    window = F.struct(*named({"doc_place": "place", "key": "key", "doc_words": "words"}))
+
+    def shifted(own: Column) -> Column:
+        return own.withField("doc_place", own["doc_place"] - F.col("first"))
+
+    return (
+        shared.groupBy("doc")
+        .agg(F.sort_array(F.collect_set(window)).alias("windows"), F.min("place").alias("first"))
+        .select("doc", F.transform("windows", shifted).alias("windows"))
+        .withColumn("excerpt", F.xxhash64("windows"))
     )
-    return _judge(aligned, rules)
 
 
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -208,17 +239,17 @@ def _maybe_in(bloom: DataFrame, rows: DataFrame, hashed: Column) -> DataFrame:
     return rows.join(bloom, is_set, "left_semi")
 
 
-def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
-    """From pairs of equal windows to one `match` per document and item."""
+def _assess(aligned: DataFrame, rules: MatchRules) -> DataFrame:
+    """From pairs of equal windows to one `match` per excerpt and item."""
     word_pairs = F.arrays_zip(*named({"kind": "template", "was": "words", "now": "doc_words"}))
     words = aligned.select(
-        "doc",
+        "excerpt",
         "item",
         "place",
         (F.col("doc_place") - F.col("place")).alias("distance"),
         (F.col("words") == F.col("doc_words")).alias("verbatim"),
         F.posexplode(word_pairs).alias("step", "pair"),
-    ).selectExpr("doc", "item", "distance", "verbatim", "place + step AS place", "pair.*")
+    ).selectExpr("excerpt", "item", "distance", "verbatim", "place + step AS place", "pair.*")
 
     def distinct_in_slots(*values: Column | str) -> Column:
         return F.size(F.collect_set(F.when(F.col("kind").startswith("<"), F.struct(*values))))
@@ -229,7 +260,7 @@ def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     repeats = distinct_in_slots("place") - distinct_in_slots(was)
     kept_repeats = distinct_in_slots("place") - distinct_in_slots(was, now)
     # Every set here is bounded by the length of one item.
-    alignments = words.groupBy("doc", "item", "distance").agg(
+    alignments = words.groupBy("excerpt", "item", "distance").agg(
         (kept_repeats >= rules.consistency * repeats - 1e-9).alias("consistent"),
         F.collect_set(F.expr("struct(place, was = now AS same, verbatim)")).alias("places"),
     )
@@ -241,14 +272,14 @@ def _judge(aligned: DataFrame, rules: MatchRules) -> DataFrame:
         (F.col("matched") - F.col("unchanged")).alias("changed_slots"),
     )
     return (
-        alignments.select("doc", "item", "consistent", F.inline("places"))
+        alignments.select("excerpt", "item", "consistent", F.inline("places"))
         .where("consistent OR verbatim")
-        .groupBy("doc", "item")
+        .groupBy("excerpt", "item")
         .agg(
             F.size(F.collect_set("place")).alias("matched"),
             F.size(F.collect_set(F.when(F.col("same"), F.col("place")))).alias("unchanged"),
         )
         .where((coverage >= rules.coverage) | (F.col("unchanged") >= rules.long_match))
         .where("2 * unchanged > matched")
-        .select("doc", match.alias("match"))
+        .select("excerpt", match.alias("match"))
     )

@@ -94,6 +94,15 @@ def test_every_item_of_a_document_is_listed_and_a_tie_goes_to_the_highest(spark)
     assert flag_contamination(docs, items).first().item_id == 2
 
 
+def test_a_phrase_in_all_items_and_all_documents_does_not_pair_them_all(spark):
+    # Aligning each of these documents with each item would take half a billion rows.
+    phrase = "answer the following question and show your work step by step"
+    items = [f"{phrase} {prose(number, 30)}" for number in range(2000)]
+    texts = [f"{'note ' * (number % 9)}{phrase}" for number in range(8000)] + [items[7]]
+    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, items))
+    assert rows_of(flagged.where("contaminated").select("doc_id", "item_id")) == [(8000, 7)]
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     assert drop_contaminated(numbered(spark, [QUESTION, None]), benchmark(spark, [])).count() == 2
 
