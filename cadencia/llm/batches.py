@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from cadencia.llm.frames import with_fields
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**18
+# Counts merge better in larger blocks, so fewer rows go back to Spark.
+COUNTING_BLOCK_BYTES = 2**20
 # What a row counts for besides its text, so that a block of short texts has few rows too.
 ROW_BYTES = 512
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
 Blocks = Iterator[pa.RecordBatch]
 
 
@@ -37,7 +41,7 @@ def with_text_results(
     docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns by name for a block of texts."""
-    _share_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
 
     def text_results(texts: pa.Array) -> pa.Array:
         results = [pa.record_batch(compute(texts[block])) for block in block_ranges(texts)]
@@ -64,14 +68,33 @@ def map_blocks(
     return map_batches(rows, in_blocks, schema)
 
 
+def count_blocks(rows: DataFrame, count: Callable[[Blocks], Blocks], schema: str) -> DataFrame:
+    """`map_blocks` for a function that returns partial counts."""
+    return map_blocks(rows, count, schema, COUNTING_BLOCK_BYTES)
+
+
 def map_batches(rows: DataFrame, compute: Callable[[Blocks], Blocks], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    _share_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    _prepare_workers(rows.sparkSession)
+
+    def compute_and_tidy(batches: Blocks) -> Blocks:
+        yield from compute(batches)
+        # The worker lives on between tasks.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(compute_and_tidy, schema)
+
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make the session's Python workers frugal, unless it has settings of its own for that.
 
-def _share_library(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout, where it is not installed."""
+    Spark's default batch of 64 MB is held several times over, outside the JVM's heap, and Arrow's
+    default allocator keeps memory that NumPy could reuse. The workers are also told where this
+    package is, for a checkout in which it is not installed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

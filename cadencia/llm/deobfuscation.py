@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.llm.batches import BLOCK_BYTES, Blocks, map_blocks, whole_text, with_text_results
+from cadencia.llm.batches import Blocks, count_blocks, whole_text, with_text_results
 from cadencia.llm.texts import SPACE, as_code_points, letter_words, lower_letters
 
 # Leetspeak: the letters that a digit or sign can stand for.
@@ -96,7 +96,7 @@ def fit_character_model(
         return listed.groupBy(name).agg(F.sum("count").alias("count"))
 
     texts = docs.select(whole_text())
-    words = map_blocks(texts, _count_words, "word string, count long", 4 * BLOCK_BYTES)
+    words = count_blocks(texts, _count_words, "word string, count long")
     words = words.groupBy("word").agg(F.sum("count").alias("count"))
     grams = counted(counted(words, "gram", longest), "gram", endings)
     kept = grams.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import free_name
-from cadencia.llm.batches import Blocks, map_blocks, whole_text, with_text_results
+from cadencia.llm.batches import Blocks, count_blocks, whole_text, with_text_results
 from cadencia.llm.texts import SPACE, as_code_points, lower_letters, offsets_of
 
 UNDETERMINED = "und"
@@ -46,7 +46,7 @@ def fit_language_profiles(
     labelled = examples.select(F.col(label).cast("string").alias("lang"), whole_text()).dropna()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     profiles = (
-        map_blocks(labelled, _count_by_language, "lang string, gram long, count long")
+        count_blocks(labelled, _count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.llm.batches import Blocks, map_blocks, with_text_results
+from cadencia.llm.batches import Blocks, count_blocks, with_text_results
 from cadencia.llm.deobfuscation import CharacterModel, deobfuscate
 from cadencia.llm.frames import stored
 from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, shingle_hashes
@@ -67,8 +67,8 @@ def fit_toxicity_model(
     sample = _without_copies(sample, max_examples)
     toxic, examples = sample.agg(F.count_if("toxic"), F.count("*")).first()
     base_rate = (toxic + 1) / (examples + 2)
-    counts = map_blocks(sample, _count_terms, "term string, toxic long, clean long").groupBy("term")
-    counts = stored(counts.sum().toDF("term", "toxic", "clean"), "term-counts")
+    counts = count_blocks(sample, _count_terms, "term string, toxic long, clean long")
+    counts = stored(counts.groupBy("term").sum().toDF("term", "toxic", "clean"), "term-counts")
     prior_odds = min(EXPECTED_TERMS / max(counts.count(), 1), 0.1)
     terms, in_toxic, in_clean = (c.combine_chunks() for c in _leaning(counts, base_rate, max_terms))
 
