@@ -61,7 +61,7 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
-def map_report(df: DataFrame, column: str, skip: Sequence[str] = (), after: int = 0) -> DataFrame:
+def map_report(df: DataFrame, column: str, after: int = 0) -> DataFrame:
     """A `schema_report` of the keys of a map of texts, as if each were a column.
 
     Keys take the positions `after` the given one, in the order of their names.
@@ -70,7 +70,6 @@ def map_report(df: DataFrame, column: str, skip: Sequence[str] = (), after: int
     null_count = rows - F.col("filled")
     return (
         df.select(F.explode(column).alias("column_name", "value"))
-        .where(~F.col("column_name").isin(*skip))
         .groupBy("column_name")
         .agg(F.count("value").alias("filled"))
         .select(

@@ -15,7 +15,7 @@ from cadencia.plans.content import videos
 from cadencia.plans.exploration import completion, habits, kpis, profiling
 from cadencia.plans.ingest.cleaning import clean_plays
 from cadencia.plans.ingest.export import load_export
-from cadencia.sources.export import OPTIONAL_TYPES
+from cadencia.sources.export import EXPORT_TYPES, OPTIONAL_TYPES
 from cadencia.sources.output import OutputFolder
 
 FILE_ORDER = ("file_id", "line_no")
@@ -62,10 +62,16 @@ def write_exploratory_report(
 
 
 def _all_columns(records: DataFrame) -> DataFrame:
-    """The typed columns, then the export's other columns under the names that its headers use."""
-    typed, also_typed = records.drop("other_columns"), [name.upper() for name in OPTIONAL_TYPES]
-    others = profiling.map_report(records, "other_columns", also_typed, after=len(typed.columns))
-    return profiling.schema_report(typed).unionByName(others)
+    """The declared columns, then those others that the export has, the optional ones included."""
+    declared = records.select(*EXPORT_TYPES)
+    others = profiling.map_report(records, "other_columns", after=len(EXPORT_TYPES))
+    name = F.col("column_name")
+    kind = F.coalesce(*[F.when(name == own.upper(), kind) for own, kind in OPTIONAL_TYPES.items()])
+    as_stored = {
+        "column_name": F.when(kind.isNull(), name).otherwise(F.lower(name)),
+        "data_type": F.coalesce(kind, "data_type"),
+    }
+    return profiling.schema_report(declared).unionByName(others.withColumns(as_stored))
 
 
 def report_digest(clean: DataFrame, country: str = "Colombia", titles: int = 10) -> DataFrame:

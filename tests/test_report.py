@@ -58,7 +58,7 @@ def test_the_unreadable_record_is_set_aside(report):
 
 def test_profiles_describe_the_data_before_filling(report):
     types = dict(rows_of(report.read("column_types").select("column_name", "data_type")))
-    assert types == types | {"event_date": "date", "event_hour": "int", "user_age": "string"}
+    assert types == types | {"event_date": "date", "event_hour": "int", "user_age": "int"}
     nulls = rows_of(report.read("null_counts").orderBy("place").select("column_name", "null_count"))
     assert nulls[:5] == [
         ("user_age", 9), ("video_rating", 6), ("user_class_per_week_goal", 3), ("user_id", 2),
