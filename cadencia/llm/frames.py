@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import free_name
-from cadencia.operators.joins import broadcast_if_small
+from cadencia.operators.joins import may_broadcast
 from cadencia.session import through_table, work_folder
 
 
@@ -32,7 +32,7 @@ def with_findings(
     the findings prove too large to broadcast.
     """
     key, name = free_name(docs, "_doc"), free_name(docs, "_found")
-    found = broadcast_if_small(findings.select(F.struct("*").alias(name)))
+    found = as_lookup(findings.select(F.struct("*").alias(name)))
     keyed = docs.withColumn(key, document_key())
     joined = keyed.join(found, F.col(key) == F.col(name)["doc"], "left")
     return joined.withColumns(dict(derive(F.col(name)))).drop(key, name)
@@ -40,9 +40,15 @@ def with_findings(
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the `text` to a table that is unique by `doc`. A repeated document repeats its row."""
-    return docs.select(document_key().alias("doc"), "text").join(broadcast_if_small(wanted), "doc")
+    return docs.select(document_key().alias("doc"), "text").join(as_lookup(wanted), "doc")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared scratch folder, so that later steps need not read texts again."""
     return through_table(rows, work_folder(rows.sparkSession, purpose))
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store a table that is to be joined to the corpus, and broadcast it if it measures small."""
+    rows = stored(rows, "lookup")
+    return F.broadcast(rows) if may_broadcast(rows) else rows

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import using
-from cadencia.llm.frames import document_key, stored, texts_of, with_findings
-from cadencia.operators.joins import broadcast_if_small, lookup_join, with_group_totals
+from cadencia.llm.frames import as_lookup, document_key, stored, texts_of, with_findings
+from cadencia.operators.joins import lookup_join, with_group_totals
 
 WILDCARD = "<*>"
 
@@ -149,7 +149,7 @@ def _lines_with_a_recurring_stretch(docs: DataFrame, tree: TemplateTree) -> Data
     )
     stretches = lines.select("doc", "line_no", "wording", F.explode("stretches").alias("stretch"))
     recurring = stretches.groupBy("stretch").count().where(F.col("count") >= tree.min_documents)
-    found = lookup_join(stretches, broadcast_if_small(recurring.drop("count")), ["stretch"], "semi")
+    found = lookup_join(stretches, as_lookup(recurring.drop("count")), ["stretch"], "semi")
     return stored(found.drop("stretch").distinct(), "recurring-lines")
 
 

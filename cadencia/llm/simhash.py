@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.columns import free_name
 from cadencia.llm.batches import with_text_results
-from cadencia.llm.frames import document_key, stored
+from cadencia.llm.frames import as_lookup, document_key, stored
 from cadencia.llm.texts import shingle_hashes
 from cadencia.operators.graphs import connected_components
-from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.operators.joins import lookup_join
 
 BITS = 64
 
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     Null ids come last, and a hash of the text settles a tie. Of repeated rows, one stays.
     """
     key, stays = free_name(docs, "_doc"), free_name(docs, "_stays")
-    surplus = broadcast_if_small(
+    surplus = as_lookup(
         _grouped(docs, shingle_words, max_distance)
         .groupBy(F.col("doc").alias(key), (F.col("doc") == F.col("first")).alias(stays))
         .count()
