@@ -13,8 +13,8 @@ order, and no leaf is gathered in one task. A line's tokens are ranked by how ma
 them at that place in the leaf. The rarest one that would still have to be constant names the
 founder: the most typical line that holds it.
 
-In a large corpus every leaf is crowded with ordinary prose. So a line first travels as a few
-hashes, one for each stretch of its tokens, and is parsed only if one of those recurs.
+A template never spans two leaves. So a line first travels as two hashes, and is parsed unless its
+leaf has too few lines for any template to recur.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.columns import using
 from cadencia.llm.frames import as_lookup, document_key, stored, texts_of, with_findings
-from cadencia.operators.joins import lookup_join, with_group_totals
+from cadencia.operators.joins import lookup_join
 
 WILDCARD = "<*>"
 
@@ -34,15 +34,13 @@ class TemplateTree:
     """The tree's depth in `leading_tokens`, and what makes a template.
 
     A line joins a founder if the share `similarity` of its tokens is equal, and at least
-    `min_constants` of them unless it has fewer. The tokens after the leading ones are cut into
-    `stretches`, of which a template must leave one without a wildcard of step 4. It recurs if it
-    is found in `min_documents` documents.
+    `min_constants` of them unless it has fewer. A template recurs if it is found in
+    `min_documents` documents.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_constants: int = 4
-    stretches: int = 4
     min_documents: int = 5
 
 
@@ -112,7 +110,7 @@ def _occurrences(lines: DataFrame, key: str) -> DataFrame:
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The `template_id` of every line that could recur, and the `template` of each id."""
-    lines = _lines_with_a_recurring_stretch(docs, tree)
+    lines = _lines_in_busy_leaves(docs, tree)
     templates = stored(_generalise(_wordings(docs, lines), tree), "templates")
     ids = templates.select("wording", "template_id")
     parsed = lookup_join(lines, ids, ["wording"]).select("doc", "line_no", "template_id")
@@ -123,34 +121,20 @@ def _leaf(tree: TemplateTree) -> Column:
     return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
 
 
-def _stretch_hashes(tree: TemplateTree) -> Column:
-    """A line with fewer tokens left than there are stretches repeats some of them."""
-    rest = F.greatest(F.size("tokens") - tree.leading_tokens, F.lit(0))
-
-    def stretch(number: int) -> Column:
-        start, end = ((rest * n / tree.stretches).cast("int") for n in (number, number + 1))
-        width = F.greatest(end - start, F.lit(1))
-        tokens = F.slice("tokens", start + tree.leading_tokens + 1, width)
-        return F.xxhash64(_leaf(tree), F.lit(number), tokens)
-
-    return F.array(*map(stretch, range(tree.stretches)))
-
-
-def _lines_with_a_recurring_stretch(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `doc` and `line_no` of each such line, and the hash of its `wording`."""
+def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `doc`, `line_no` and hashed `wording` of each line whose leaf has enough to recur."""
     lines = stored(
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
-        .withColumns({"wording": F.xxhash64("tokens"), "stretches": _stretch_hashes(tree)})
+        .withColumns({"wording": F.xxhash64("tokens"), "leaf": _leaf(tree)})
         .drop("line", "tokens"),
         "lines",
     )
-    stretches = lines.select("doc", "line_no", "wording", F.explode("stretches").alias("stretch"))
-    recurring = stretches.groupBy("stretch").count().where(F.col("count") >= tree.min_documents)
-    found = lookup_join(stretches, as_lookup(recurring.drop("count")), ["stretch"], "semi")
-    return stored(found.drop("stretch").distinct(), "recurring-lines")
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    found = lookup_join(lines, as_lookup(busy.drop("count")), ["leaf"], "semi")
+    return stored(found.drop("leaf"), "busy-lines")
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -161,23 +145,41 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return stored(
         texts_of(docs, wanted)
         .select(F.explode(own_lines).alias("line"))
-        .distinct()
         .select(_tokens(F.col("line")).alias("tokens"))
         .withColumn("wording", F.xxhash64("tokens"))
+        .dropDuplicates(["wording"])
         .join(counts.drop("first"), "wording"),
         "wordings",
     )
 
 
 def _generalise(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` and `template_id` of every `wording`."""
+    """The `template` and `template_id` of every `wording`.
+
+    Most wordings are prose that is compared with no other. Each of those is its own template, so
+    its tokens need not go through the joins.
+    """
+    pairs = stored(_founders(wordings, tree), "founders")
+    paired = pairs.select(F.explode(F.array("wording", "founder")).alias("wording"))
+    paired = as_lookup(paired.distinct())
+    compared = stored(wordings.join(paired, "wording", "semi"), "compared-wordings")
+    return (
+        wordings.join(paired, "wording", "anti")
+        .select("wording", F.array_join("tokens", " ").alias("template"))
+        .unionByName(_shared_templates(compared, pairs, tree))
+        .withColumn("template_id", F.xxhash64("template"))
+    )
+
+
+def _shared_templates(wordings: DataFrame, pairs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` of each `wording`, once it is compared with its `founder` in `pairs`."""
     founders = wordings.selectExpr("wording AS founder", "tokens AS founder_tokens")
     differing = F.filter(
         F.sequence(F.lit(0), F.size("tokens") - 1),
         lambda place: F.col("tokens")[place] != F.col("founder_tokens")[place],
     )
     followers = stored(
-        lookup_join(wordings.join(_founders(wordings, tree), "wording"), founders, ["founder"])
+        lookup_join(wordings.join(pairs, "wording"), founders, ["founder"])
         .withColumn("fields", differing)
         .where(F.size("tokens") - F.size("fields") >= _needed("tokens", tree))
         .select("wording", "founder", "fields"),
@@ -198,9 +200,7 @@ def _generalise(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     members = wordings.join(followers, "wording", "left").select(
         "wording", F.coalesce("founder", "wording").alias("founder")
     )
-    return lookup_join(members, templates, ["founder"]).select(
-        "wording", "template", F.xxhash64("template").alias("template_id")
-    )
+    return lookup_join(members, templates, ["founder"]).select("wording", "template")
 
 
 def _needed(tokens: str, tree: TemplateTree) -> Column:
@@ -214,18 +214,29 @@ def _founders(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A cell is a token at one place of one leaf. A line is the more typical, the more documents
     have its deciding cell, and after that the more have the line itself.
+
+    Cells that a wording shares with no other would rank last in it, so they need no ranking. If
+    one of them would decide, the wording is too unlike all others to follow or to found any.
     """
+    own = ["wording", "documents", "needed"]
     cells = (
-        wordings.withColumn("leaf", _leaf(tree))
+        wordings.withColumns({"leaf": _leaf(tree), "needed": _needed("tokens", tree)})
         .select("*", F.posexplode("tokens").alias("place", "token"))
-        .select("wording", "documents", F.xxhash64("leaf", "place", "token").alias("cell"))
+        .select(*own, F.xxhash64("leaf", "place", "token").alias("cell"))
+    )
+    shared = (
+        cells.groupBy("cell")
+        .agg(F.sum("documents").alias("support"), F.count("*").alias("wordings"))
+        .where(F.col("wordings") > 1)
+        .drop("wordings")
     )
     commonest_first = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
     ranked = stored(
-        with_group_totals(cells, ["cell"], support=F.sum("documents"))
-        .groupBy("wording", "documents")
+        lookup_join(cells, as_lookup(shared), ["cell"])
+        .groupBy(*own)
         .agg(commonest_first.alias("cells"))
-        .withColumn("deciding", F.element_at("cells", _needed("cells", tree))),
+        .where(F.size("cells") >= F.col("needed"))
+        .withColumn("deciding", F.element_at("cells", F.col("needed"))),
         "ranked-cells",
     )
     standing = F.struct("deciding.support", "documents", "wording").alias("standing")

@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, rows_of
 
 NAMES = "ana bo cy di ed flo gus hal".split()
 FOOTER = "All rights reserved"
+INVITATION = "Class with <*> starts soon so <*> asks that you greet <*> and then thank <*> for it"
 
 
 def test_variable_fields_become_wildcards(spark):
@@ -49,6 +50,20 @@ def test_variable_fields_become_wildcards(spark):
     ]
 
 
+@pytest.mark.parametrize("names", [NAMES, ["ana"] * 4 + ["bo"]])
+def test_a_long_template_may_vary_in_every_quarter(spark, names):
+    docs = numbered(spark, [INVITATION.replace("<*>", name) for name in names])
+    assert rows_of(recurring_templates(docs)) == [(INVITATION, len(names))]
+    assert column(drop_template_lines(docs), "text")[1:] == [""] * (len(names) - 1)
+
+
+def test_lines_may_differ_from_their_founder_in_different_places(spark):
+    usual = "Sign up today and get your first dance class free"
+    changes = [("today and get", "now to have"), ("first dance class", "next salsa lesson")]
+    docs = numbered(spark, [usual] * 3 + [usual.replace(*change) for change in changes])
+    assert rows_of(recurring_templates(docs)) == [("Sign up <*> <*> <*> your <*> <*> <*> free", 5)]
+
+
 def test_token_count_and_leading_tokens_keep_lines_apart(spark):
     docs = numbered(spark, [f"{name} has joined the evening class" for name in NAMES])
     assert recurring_templates(docs).isEmpty()
