@@ -5,12 +5,17 @@ each at a cost, which together form a lattice. The Viterbi algorithm finds the p
 is cheapest under the channel and a character language model of the corpus. Leaving a character as
 it is written is always a reading, so text that the model finds ordinary stays.
 
+Every word with a stand-in, an inner mark or several repeats is decoded. Blanks and single doubled
+letters are too many for that, so the model first weighs them all at once, and they are decoded
+wherever dropping them can pay.
+
 Costs are negative natural logarithms of probabilities.
 """
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import groupby
@@ -21,7 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, count_blocks, whole_text, with_text_results
-from cadencia.llm.texts import SPACE, as_code_points, letter_words, lower_letters
+from cadencia.llm.texts import (
+    SPACE,
+    as_code_points,
+    letter_words,
+    lower_letters,
+    number_values,
+    offsets_of,
+)
 
 # Leetspeak: the letters that a digit or sign can stand for.
 STAND_INS = {
@@ -47,6 +59,21 @@ SPLITTING_COST = 1.0
 STRETCHING_COST = 3.0
 # The language model knows only letters. This is its cost for a run of any other character.
 NON_LETTER_COST = 2.5
+# Ordinary text is full of blanks, doubled letters and marks around words. This is the cost of
+# doubting one where nothing else points to a disguise.
+DOUBTING_COST = 6.0
+# The cost of each further character of a word without letters, if it is a number and if not.
+DIGIT_COST = 4.0
+SYMBOL_COST = 6.0
+
+# A row of fragments with fewer gaps than this is weighed first. Longer ones are always decoded.
+WEIGHED_GAPS = 6
+
+BLANKS = re.compile("( +)")
+NUMBER = re.compile("[$€]?[0-9]+[$€]?")
+STRETCHED = re.compile(r"(.)\1(?:\1|(.)\2)")
+SIGN = r"[^\W_]|[@$€]"
+LONE_ROW = re.compile(f"(?<!{SIGN})(?:{SIGN})(?: +(?:{SIGN})){{2,}}(?!{SIGN})")
 
 
 @dataclass(frozen=True)
@@ -59,7 +86,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts with every suspect stretch replaced by its likeliest reading."""
         codes, offsets = as_code_points(texts)
-        starts, ends = _suspect_stretches(codes)
+        starts, ends = _suspect_stretches(codes, self._table)
         owners = np.searchsorted(offsets, starts) - 1
         shift = offsets[owners] + 1
         stretches = np.column_stack([owners, starts - shift, ends - shift]).tolist()
@@ -76,6 +103,10 @@ class CharacterModel:
     def _decoder(self) -> "_Decoder":
         return _Decoder(self)
 
+    @cached_property
+    def _table(self) -> "_CostTable":
+        return _CostTable(self.order, self.counts, self._decoder.totals)
+
     def __getstate__(self) -> dict:
         return {"order": self.order, "counts": self.counts}
 
@@ -114,9 +145,22 @@ def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     )
 
 
-def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
+def readings(stretch: str, doubting: float = DOUBTING_COST) -> Iterator[list[tuple[str, float]]]:
     """The lattice: for each run of one character, what it can mean and the channel's cost."""
-    for character, run in groupby(stretch.lower()):
+    stretch, place = stretch.lower(), 0
+    spacing = _spacing(stretch)
+    for part in BLANKS.split(stretch):
+        word = part.strip("".join(MARKS))
+        is_plain = word.isalpha() and not STRETCHED.search(word)
+        is_ordinary = is_plain or (part.isspace() and place not in spacing)
+        for written, *others in _run_readings(part):
+            yield [written, *((meant, doubting if is_ordinary else own) for meant, own in others)]
+        place += len(part)
+
+
+def _run_readings(part: str) -> Iterator[list[tuple[str, float]]]:
+    """The lattice of a word or a gap that is taken to be disguised. What is written comes first."""
+    for character, run in groupby(part):
         length = len(list(run))
         is_sign = not character.isalpha() and character != " "
         options = [(character * length, NON_LETTER_COST * is_sign)]
@@ -130,6 +174,16 @@ def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield options
 
 
+def _spacing(stretch: str) -> set[int]:
+    """Where the narrowest gaps of each row of lone characters start. Wider ones part its words."""
+    places = set()
+    for row in LONE_ROW.finditer(stretch):
+        gaps = list(BLANKS.finditer(stretch, *row.span()))
+        narrowest = min(gap[0] for gap in gaps)
+        places.update(gap.start() for gap in gaps if gap[0] == narrowest)
+    return places
+
+
 class _Decoder:
     def __init__(self, model: CharacterModel) -> None:
         self.counts = model.counts
@@ -141,9 +195,50 @@ class _Decoder:
         self.advance = lru_cache(maxsize=2**17)(self._advance)
 
     def _decode(self, stretch: str) -> str:
+        """The likeliest reading. The words that it leaves as they are keep their case.
+
+        Doubt must lead to a familiar word, or foreign ones would be run together to save letters.
+        """
+        parts = [self._spelled(part) for part in BLANKS.split(stretch)]
+        stretch = "".join(parts)
+        _, chosen = self._cheapest(readings(stretch))
+        if "".join(chosen) == stretch.lower():
+            return stretch
+        runs = iter(chosen)
+        read = [(part, "".join(next(runs) for _ in groupby(part.lower()))) for part in parts]
+        words = []
+        for _, own in groupby(read, key=lambda pair: pair[1].isspace()):
+            written, meant = map("".join, zip(*own))
+            if meant != written.lower() and not self._is_familiar(meant):
+                meant = "".join(self._cheapest(readings(written, doubting=math.inf))[1])
+            words.append(written if meant == written.lower() else meant)
+        return "".join(words)
+
+    def _is_familiar(self, reading: str) -> bool:
+        """Whether the model has counted every n-gram of the reading's words."""
+        order = len(self.between_words) + 1
+        words = [f"{self.between_words}{word} " for word in re.findall(r"[^\W\d_]+", reading)]
+        grams = (word[end - order : end] for word in words for end in range(order, len(word) + 1))
+        return all(gram in self.counts for gram in grams)
+
+    def _spelled(self, word: str) -> str:
+        """A word of stand-ins alone is read as letters throughout or not at all."""
+        signs = word.strip("".join(MARKS))
+        if len(signs) < 2 or not STAND_INS.keys() >= set(signs):
+            return word
+        further = DIGIT_COST if NUMBER.fullmatch(signs) else SYMBOL_COST
+        # A repeat that a reading drops costs as much as it does in place, or 7000 would be "to".
+        cost, chosen = self._cheapest(
+            [(meant, own + further * (len(written) - len(meant))) for meant, own in options]
+            for (written, _), *options in _run_readings(signs)
+        )
+        as_written = NON_LETTER_COST + further * (len(signs) - 1)
+        return word.replace(signs, "".join(chosen)) if cost < as_written else word
+
+    def _cheapest(self, lattice: Iterable[list[tuple[str, float]]]) -> tuple[float, list[str]]:
         """A state is the model's context. Only the cheapest path into each one is kept."""
         paths = {self.between_words: (0.0, None)}
-        for options in readings(stretch):
+        for options in lattice:
             reached = {}
             for context, (cost, path) in paths.items():
                 for reading, channel_cost in options:
@@ -152,13 +247,13 @@ class _Decoder:
                     if after not in reached or total < reached[after][0]:
                         reached[after] = (total, (reading, path))
             paths = reached
-        best = min(paths, key=lambda context: paths[context][0] + self.advance(context, " ")[1])
+        ended = {context: paths[context][0] + self.advance(context, " ")[1] for context in paths}
+        best = min(ended, key=ended.get)
         chosen, path = [], paths[best][1]
         while path:
             reading, path = path
             chosen.append(reading)
-        restored = "".join(reversed(chosen))
-        return stretch if restored == stretch.lower() else restored
+        return ended[best], chosen[::-1]
 
     def _advance(self, context: str, reading: str) -> tuple[str, float]:
         """The context after a reading, and the model's cost for it. A non-letter ends the word."""
@@ -179,35 +274,132 @@ class _Decoder:
         return (seen + 10 * shorter) / (self.totals[context] + 10)
 
 
-def _suspect_stretches(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the words, and rows of lone characters, that look disguised."""
-
-    def at(flags: np.ndarray, step: int) -> np.ndarray:
-        """Whether the character `step` places further on is flagged."""
-        return np.pad(flags, 3)[3 + step :][: len(flags)]
+class _CostTable:
+    """The decoder's language model for whole arrays of code points, with n-grams as hashes."""
+
+    def __init__(self, order: int, counts: dict[str, int], totals: dict[str, int]) -> None:
+        self.reach = order - 1
+        grams = list({"", *counts, *totals})
+        padded = "".join(gram.rjust(order, "\0") for gram in grams).encode("utf-32-le")
+        keys = _hashes(np.frombuffer(padded, "<u4").reshape(-1, order).T)
+        by_key = np.argsort(keys)
+        self.keys = keys[by_key]
+        self.counts = np.array([counts.get(gram, 0) for gram in grams])[by_key]
+        self.totals = np.array([totals.get(gram, 0) for gram in grams])[by_key]
+
+    def word_costs(self, letters: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function for the cost of the `letters` from each start to its end, as one word."""
+        padded = np.pad(letters, self.reach + 1, constant_values=SPACE)[1:]
+        steps = np.arange(self.reach + 1)[:, None]
+        unbroken = np.stack([padded[step:][: len(letters)] for step in range(self.reach + 1)])
+        running = np.append(0, np.cumsum(self._costs(unbroken)))
+
+        def costs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            lengths = ends - starts
+            ending = np.where(steps >= self.reach - lengths, padded.take(ends + steps), SPACE)
+            ending[-1] = SPACE
+            total = running[ends] - running[np.minimum(starts + self.reach, ends)]
+            opening = np.full_like(ending, SPACE)
+            for place in range(self.reach):
+                opening = np.vstack([opening[1:], padded.take(starts + place + self.reach)])
+                total += self._costs(opening) * (place < lengths)
+            return total + self._costs(ending)
+
+        return costs
+
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """For each column, the cost of its last character after the others."""
+        numbers, distinct = number_values(pa.array(_hashes(grams)))
+        examples = np.empty(len(distinct), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        grams, chances = grams[:, examples], 0.01
+        for start in reversed(range(len(grams))):
+            seen = self._look_up(self.counts, grams[start:])
+            chances = (seen + 10 * chances) / (self._look_up(self.totals, grams[start:-1]) + 10)
+        return -np.log(chances).take(numbers)
+
+    def _look_up(self, values: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        keys = _hashes(grams)
+        places = np.searchsorted(self.keys, keys, side="right") - 1
+        return values[places] * (self.keys[places] == keys)
+
+
+def _hashes(grams: np.ndarray) -> np.ndarray:
+    """One for each column of code points. Leading zeros do not change it."""
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for codes in grams:
+        keys += codes
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+    return keys
+
+
+def _suspect_stretches(codes: np.ndarray, table: _CostTable) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words with a second reading, and of rows that may be one word."""
 
     def among(characters) -> np.ndarray:
-        table = np.zeros(len(lower_letters()), bool)
-        table[list(map(ord, characters))] = True
-        return table.take(codes)
+        flags = np.zeros(len(lower_letters()), bool)
+        flags[list(map(ord, characters))] = True
+        return flags.take(codes)
+
+    def per_word(flags: np.ndarray) -> np.ndarray:
+        """How many are set from each word's start to that of the next."""
+        return np.add.reduceat(flags, starts, dtype=np.int32)
 
     lowered = lower_letters().take(codes)
-    letter, stand_in, mark = lowered != SPACE, among(STAND_INS), among(MARKS)
-    sign = letter | stand_in
-    lone = sign & ~at(sign, -1) & ~at(sign, 1)
-    gap = (codes == SPACE) & at(lone, -1) & at(lone, 1)
-    spacing = gap & (at(gap, -2) | at(gap, 2))
-    doubled = letter & np.append(lowered[1:] == lowered[:-1], False)
-    inside = sign | mark | spacing
-    clues = (
-        (letter & (at(spacing, -1) | at(spacing, 1) | at(stand_in, -1) | at(stand_in, 1)))
-        | (letter & at(mark, -1) & at(inside, -2))
-        | (doubled & (at(doubled, 1) | at(doubled, 2)))
-    )
+    letter, mark = lowered != SPACE, among(MARKS)
+    stand_in = among(sign for sign, letters in (STAND_INS | MARKS).items() if letters)
+    inside = letter | stand_in | mark
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2]
-    suspect = np.unique(np.searchsorted(ends, np.flatnonzero(clues), side="right"))
-    return starts[suspect], ends[suspect]
+    if not len(starts):
+        return starts, ends
+    # Rolling brings nothing round the ends, as the codes begin with a line feed.
+    doubled = letter & (lowered == np.roll(lowered, 1))
+    split = letter & np.roll(mark, 1) & np.roll(inside, 2)
+    lengths, repeats = per_word(letter), per_word(doubled)
+    stretched = doubled & (np.roll(doubled, 1) | np.roll(doubled, 2))
+    garbled = per_word(stand_in | split | stretched) > 0
+    gaps = per_word(codes == SPACE)[:-1] == starts[1:] - ends[:-1]
+    letters, repeated = lowered[letter], doubled[letter]
+    joined, as_written = _joinable(letters, lengths, gaps, garbled, table)
+    first, last = np.append(True, ~joined), np.append(~joined, True)
+    suspect = garbled | (repeats > 1) | ~(first & last)
+    once = repeats == 1
+    shortened = table.word_costs(letters[np.repeat(once, lengths) & ~repeated])
+    bounds = offsets_of(lengths[once] - 1)
+    suspect[once] |= shortened(bounds[:-1], bounds[1:]) + DOUBTING_COST < as_written[once]
+    return starts[first & suspect], ends[last & suspect]
+
+
+def _joinable(
+    letters: np.ndarray,
+    lengths: np.ndarray,
+    gaps: np.ndarray,
+    garbled: np.ndarray,
+    table: _CostTable,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the `gaps` between words the decoder might close, and each word's cost alone.
+
+    The model cannot see across a word as long as its context, so gaps are weighed together only
+    where shorter words lie between them. The letters of a `garbled` word are not known yet, and
+    the gaps within its reach are all left to the decoder, as are those between lone characters.
+    """
+    costs, bounds = table.word_costs(letters), offsets_of(lengths)
+    starts, ends = bounds[:-1], bounds[1:]
+    apart = costs(starts, ends)
+    short = garbled | (lengths < table.reach)
+    joinable = gaps & (lengths[:-1] <= 1) & (lengths[1:] <= 1)
+    firsts = np.flatnonzero(gaps)
+    to_beat, unknown = apart[firsts], garbled[firsts]
+    for closed in range(1, WEIGHED_GAPS + 1):
+        lasts = firsts + closed
+        to_beat, unknown = to_beat + apart[lasts] - DOUBTING_COST, unknown | garbled[lasts]
+        pays = costs(starts[firsts], ends[lasts]) < to_beat
+        rows = firsts[pays | unknown | (closed == WEIGHED_GAPS)]
+        joinable[rows[:, None] + np.arange(closed)] = True
+        goes_on = short[lasts] & np.append(gaps, False)[lasts]
+        firsts, to_beat, unknown = firsts[goes_on], to_beat[goes_on], unknown[goes_on]
+    return joinable, apart
 
 
 def _count_words(blocks: Blocks) -> Blocks:

@@ -46,6 +46,12 @@ DISGUISES = {
     "5 t u p 1 d": "stupid",
     "IDI0T": "idiot",
     "st*pid": "stupid",
+    "idioot": "idiot",
+    "i  d  i  o  t": "idiot",
+    "You id iot": "You idiot",
+    "st up id": "stupid",
+    "1d 10t": "idiot",
+    "l o s e r  f o o l": "loser  fool",
 }
 
 
@@ -82,6 +88,24 @@ def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, characters)
     assert column(restored, "restored_text") == [*DISGUISES.values(), *ordinary, ""]
 
 
+def test_a_word_of_stand_ins_alone_is_spelled_out_and_numbers_stay(spark):
+    characters = fit_character_model(numbered(spark, TEXTS + ["an ass to go to"] * 100))
+    numbers = "4 10 7000 2024 $20 5554550123"
+    restored = characters.restore(pa.array(["@55", "455", "@$$.", numbers]))
+    assert restored.to_pylist() == ["ass", "ass", "ass.", numbers]
+
+
+def test_weighing_first_gives_the_same_as_decoding_whole_lines(characters):
+    lines = [
+        f"{prose(place, 5)} {word[:place]}{extra}{word[place:]} {prose(-place, 5)}"
+        for word in [*INSULTS, *prose(7, 30).split()]
+        for place in range(1, len(word))
+        for extra in (" ", "  ", word[place], "1")
+    ]
+    expected = [characters._decoder.decode(line) for line in lines]
+    assert characters.restore(pa.array(lines)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "k4-m1", "t0000k", "n*k!", "m 1 k a", "b00k5", "x9z"])
 def test_the_decoded_path_is_the_cheapest_of_all(characters, stretch):
     totals = Counter()
