@@ -24,24 +24,38 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2
 Blocks = Iterator[pa.RecordBatch]
 
 
-def whole_text() -> Column:
-    """The `text`, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
+def whole_text(column: str = "text") -> Column:
+    """A column as `text`, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit(""))).alias("text")
 
 
-def block_ranges(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
+def block_ranges(
+    texts: pa.Array, block_bytes: int = BLOCK_BYTES, row_bytes: int = ROW_BYTES
+) -> list[slice]:
     """Cut texts into runs of about `block_bytes`. No single text is cut."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + row_bytes
     block = (np.cumsum(sizes) - sizes) // block_bytes
     starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
     return [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
 
 
+def regroup(blocks: Blocks, size: int) -> Blocks:
+    """Join neighbouring blocks into batches that just reach `size` bytes."""
+    waiting, held = [], 0
+    for block in blocks:
+        waiting.append(block)
+        held += block.nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def with_text_results(
     docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns by name for a block of texts."""
-    _prepare_workers(docs.sparkSession)
 
     def text_results(texts: pa.Array) -> pa.Array:
         results = [pa.record_batch(compute(texts[block])) for block in block_ranges(texts)]
@@ -75,7 +89,6 @@ def count_blocks(rows: DataFrame, count: Callable[[Blocks], Blocks], schema: str
 
 def map_batches(rows: DataFrame, compute: Callable[[Blocks], Blocks], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    _prepare_workers(rows.sparkSession)
 
     def compute_and_tidy(batches: Blocks) -> Blocks:
         yield from compute(batches)
@@ -85,9 +98,11 @@ def map_batches(rows: DataFrame, compute: Callable[[Blocks], Blocks], schema: st
     return rows.mapInArrow(compute_and_tidy, schema)
 
 
-def _prepare_workers(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make the session's Python workers frugal, unless it has settings of its own for that.
 
+    Call it once, before the first operator. The ready-made queries and the pipeline's stages do.
+
     Spark's default batch of 64 MB is held several times over, outside the JVM's heap, and Arrow's
     default allocator keeps memory that NumPy could reuse. The workers are also told where this
     package is, for a checkout in which it is not installed.

@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadencia.llm.batches import prepare_workers
+from cadencia.llm.collocations import mine_collocations
 from cadencia.llm.decontamination import flag_contamination
 from cadencia.llm.deobfuscation import fit_character_model
 from cadencia.llm.frames import stored
 from cadencia.llm.language import fit_language_profiles, identify_language
 from cadencia.llm.line_templates import drop_template_lines
+from cadencia.llm.main_text import extract_main_text
 from cadencia.llm.outliers import apply_quality_rules, fit_robust_models
 from cadencia.llm.packing import pack_documents
 from cadencia.llm.quality import fit_quality_model, score_quality
 from cadencia.llm.sharding import stored_size, update_slot_map, write_shards
 from cadencia.llm.simhash import near_duplicate_groups
-from cadencia.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from cadencia.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from cadencia.llm.text_statistics import with_text_statistics
 from cadencia.llm.token_files import read_token_files, write_token_files
 from cadencia.llm.tokenizer import Encoding, vocabulary_path
@@ -28,7 +31,7 @@ def token_files(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     """Write the corpus as binary token files, and give each document's place and checksum."""
     folder = output or work_folder(spark, "token-files")
     encoding = Encoding(vocabulary_path(BYTE_VOCABULARY))
-    write_token_files(DOCUMENTS.read(spark, sf_dir), folder, encoding)
+    write_token_files(_documents(spark, sf_dir), folder, encoding)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -37,7 +40,7 @@ def token_files(spark: SparkSession, sf_dir: str, output: str | None = None) ->
 def balanced_shards(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as eight shards of near-equal size, and give each document's place."""
     folder = output or work_folder(spark, "shards")
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = _documents(spark, sf_dir)
     slot_map = update_slot_map(docs, f"{folder}/map", shards=8)
     return write_shards(docs, slot_map, f"{folder}/documents").select(
         "doc_id",
@@ -69,13 +72,13 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its fingerprint and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(DOCUMENTS.read(spark, sf_dir), shingle_words=3, max_distance=2)
+    groups = near_duplicate_groups(_documents(spark, sf_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each document's language from profiles of four fifths of the corpus."""
-    docs = DOCUMENTS.read(spark, sf_dir).withColumn("held_out", _fold(5) == 0)
+    docs = _documents(spark, sf_dir).withColumn("held_out", _fold(5) == 0)
     profiles = fit_language_profiles(docs.where("NOT held_out"))
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -83,7 +86,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and give each piece's place and checksum."""
     encoding = Encoding(vocabulary_path(WORD_VOCABULARY))
-    return pack_documents(DOCUMENTS.read(spark, sf_dir), encoding).select(
+    return pack_documents(_documents(spark, sf_dir), encoding).select(
         "doc_id",
         "piece",
         "start",
@@ -96,7 +99,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell which documents hold a benchmark item, as written or with other values in it."""
-    flagged = flag_contamination(DOCUMENTS.read(spark, sf_dir), BENCHMARK.read(spark, sf_dir))
+    flagged = flag_contamination(_documents(spark, sf_dir), BENCHMARK.read(spark, sf_dir))
     return flagged.select(
         "doc_id", "contaminated", "item_id", "coverage", "matched_words", "changed_slots"
     )
@@ -104,14 +107,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from two thirds of the labels."""
-    docs = DOCUMENTS.read(spark, sf_dir).select("doc_id", "text")
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
     model = fit_toxicity_model(docs, _training_labels(spark, sf_dir), fit_character_model(docs))
     return _predictions(score_toxicity(docs, model, threshold=0.7))
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document's text without the lines whose template recurs in the corpus."""
-    cleaned = drop_template_lines(DOCUMENTS.read(spark, sf_dir))
+    cleaned = drop_template_lines(_documents(spark, sf_dir))
     return cleaned.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped_lines"))
 
 
@@ -122,8 +125,34 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(score_quality(statistics, fit_quality_model(examples), threshold=0.5))
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(_documents(spark, sf_dir)).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "total_words AS n",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the main text of every web page."""
+    prepare_workers(spark)
+    extracted = extract_main_text(PAGES.read(spark, sf_dir))
+    return extracted.select("page_id", "url", "text", F.expr("bigint(length(text)) AS n_chars"))
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    prepare_workers(spark)
+    return DOCUMENTS.read(spark, sf_dir)
+
+
 def _statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = DOCUMENTS.read(spark, sf_dir).select("doc_id", "lang", "source", "text")
+    docs = _documents(spark, sf_dir).select("doc_id", "lang", "source", "text")
     return stored(with_text_statistics(docs).drop("text"), "text-statistics")
 
 

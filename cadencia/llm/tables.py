@@ -16,3 +16,9 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+
+PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+
+CONVERSATIONS = Table(
+    "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+)

@@ -20,6 +20,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indexes of some runs, laid end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in one array, and the offsets of the values in it."""
     wide = values.cast(pa.large_binary())
