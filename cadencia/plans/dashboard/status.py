@@ -57,7 +57,7 @@ def publish_status(history: DataFrame, output: str) -> DataFrame:
     All days are written anew, so late rows correct the earlier ones.
     """
     with OutputFolder(history.sparkSession, output).update("status") as draft:
-        stored = draft.overwrite("status_history", history)
+        stored = draft.write("status_history", history)
         write_verdicts(draft)
     return stored
 
@@ -65,7 +65,7 @@ def publish_status(history: DataFrame, output: str) -> DataFrame:
 def write_verdicts(draft: Draft) -> None:
     """Add the table `verdicts`: the last day of the draft's `status_history`."""
     latest_first = draft.read("status_history").orderBy(F.desc("report_date"))
-    draft.overwrite("verdicts", latest_first.limit(1))
+    draft.write("verdicts", latest_first.limit(1))
 
 
 def _reports_covering_day(periods: Comparison) -> Column:

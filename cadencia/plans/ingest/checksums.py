@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.session import cut_lineage
-from cadencia.sources.output import Snapshot
+from cadencia.sources.output import Draft, Snapshot
 
 
 def changed_parts(rows: DataFrame, part: str, stored: Snapshot, log: str) -> DataFrame:
     """The number of `rows` and the `checksum` of each `part` that the table `log` has otherwise.
 
-    The checksum depends on no order, and on how often each row occurs. A job upserts these rows
-    into `log` together with what it loads.
+    The checksum depends on no order, and on how often each row occurs. A job passes these rows
+    to `record_parts` in the run that loads them.
     """
     # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
@@ -21,3 +21,8 @@ def changed_parts(rows: DataFrame, part: str, stored: Snapshot, log: str) -> Dat
     if log in stored.tables():
         parts = parts.join(stored.read(log), parts.columns, "left_anti")
     return cut_lineage(parts)
+
+
+def record_parts(changed: DataFrame, part: str, draft: Draft, log: str) -> None:
+    unchanged = draft.read_or_empty(log, changed).join(changed, part, "left_anti")
+    draft.write(log, unchanged.unionByName(changed))

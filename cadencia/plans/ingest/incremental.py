@@ -1,9 +1,9 @@
 """Daily statistics that are kept current delivery by delivery.
 
 Distinct viewers cannot be added up, so each delivery is first reduced to one row per day and
-viewer and kept in `viewer_days`. The days it touches are then worked out again from that table
-and upserted into `daily_stats`. Both are committed together with a checksum in `deliveries`, which
-tells whether a delivery that comes again has changed.
+viewer and kept in `viewer_days`. The days it touches, as listed in `delivery_days`, are then worked
+out again from that table and rewritten in `daily_stats`. All are published together with a checksum
+in `deliveries`, which tells whether a delivery that comes again has changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import watched_fraction
-from cadencia.plans.ingest.checksums import changed_parts
-from cadencia.sources.output import OutputFolder
+from cadencia.plans.ingest.checksums import changed_parts, record_parts
+from cadencia.session import cut_lineage
+from cadencia.sources.output import OutputFolder, partitions_of
 
 
 def load_delivery(plays: DataFrame, delivery: str, output: str) -> bool:
@@ -39,20 +40,18 @@ def _replace_delivery(
     plays: DataFrame, delivery: str, checksums: DataFrame, folder: OutputFolder
 ) -> None:
     is_own = F.col("delivery") == delivery
+    own = cut_lineage(_viewer_days(plays, delivery))
+    own_days = own.select("delivery", "event_date").distinct()
     with folder.update(f"delivery {delivery}") as draft:
-        earlier = draft.read("viewer_days") if "viewer_days" in draft.tables() else None
-        rows = _viewer_days(plays, delivery)
-        own = draft.write("viewer_days", rows, partition_by=["delivery"], replaces=[delivery])
-        if earlier is not None:
-            own = own.union(earlier.where(is_own))
-        days = own.select("event_date").distinct().toArrow()
-        touched = draft.read("viewer_days").where(F.col("event_date").isin(days[0].to_pylist()))
+        listed = draft.read_or_empty("delivery_days", own_days)
         # A day that only the delivery's earlier rows had is left without statistics, and goes.
-        listed = plays.sparkSession.createDataFrame(days)
-        stats = listed.join(_daily_stats(touched), "event_date", "left")
-        gone = "deliveries IS NULL"
-        draft.write("daily_stats", stats, upsert_by=["event_date"], deleted_where=gone)
-        draft.write("deliveries", checksums.where(is_own), upsert_by=["delivery"])
+        days = partitions_of(own_days.union(listed.where(is_own)), "event_date")
+        others = draft.read_or_empty("viewer_days", own, days).where(~is_own)
+        draft.rewrite("viewer_days", others.union(own), "event_date", days)
+        stats = _daily_stats(draft.read("viewer_days", days))
+        draft.rewrite("daily_stats", stats, "event_date", days)
+        draft.write("delivery_days", listed.where(~is_own).union(own_days))
+        record_parts(checksums.where(is_own), "delivery", draft, "deliveries")
 
 
 def _viewer_days(plays: DataFrame, delivery: str) -> DataFrame:
@@ -65,8 +64,6 @@ def _viewer_days(plays: DataFrame, delivery: str) -> DataFrame:
             F.count(watched_fraction()).alias("watched_count"),
             F.lit(delivery).alias("delivery"),
         )
-        # In date order, Parquet statistics let later deliveries skip the days they don't touch.
-        .sortWithinPartitions("event_date")
     )
 
 

@@ -1,20 +1,22 @@
 """Corrections to stored plays, merged as updates, inserts and deletes.
 
-The output folder holds `plays`, partitioned by week; `applied`, the revision in force for each
-revised event; `set_aside`, revisions of an unknown kind; and `loaded`, a checksum of each week's
-source rows. Remembering what was applied, deletes included, lets plays and revisions arrive in
-any order and any number of times.
+The output folder holds `plays`, partitioned by week; `applied`, every revision that has been in
+force; `set_aside`, revisions of an unknown kind; and `loaded`, a checksum of each week's source
+rows. Remembering what was applied, deletes included, lets plays and revisions arrive in any order
+and any number of times.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.dates import week_start
 from cadencia.functions.missing import nan_to_null, or_unknown
-from cadencia.operators.joins import lookup_join
-from cadencia.plans.ingest.checksums import changed_parts
+from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.plans.ingest.checksums import changed_parts, record_parts
 from cadencia.session import cut_lineage
-from cadencia.sources.output import Draft, OutputFolder, Snapshot
+from cadencia.sources.output import Draft, OutputFolder, Snapshot, partitions_of
 from cadencia.sources.tables import PLAY_REVISIONS, PLAYS
 
 CHANGE_TYPES = ("upsert", "delete")
@@ -38,16 +40,19 @@ def store_plays(plays: DataFrame, output: str) -> None:
     folder = OutputFolder(plays.sparkSession, output)
     stored, offered = folder.snapshot(), _as_stored(PLAYS.check(plays), revised=False)
     changed = changed_parts(offered, "week", stored, "loaded")
+    weeks = partitions_of(changed, "week")
     if "plays" in stored.tables():
-        if not (weeks := _weeks(changed)):
+        if not weeks:
             return
-        in_weeks = F.col("week").isin(weeks)
-        offered = offered.where(in_weeks).exceptAll(stored.read("plays").where(in_weeks))
+        known = stored.read("plays", weeks)
+        added = cut_lineage(offered.where(F.col("week").isin(weeks)).exceptAll(known))
+        offered = known.unionByName(added)
     with folder.update("load") as draft:
-        draft.write("loaded", changed, upsert_by=["week"])
-        added = draft.write("plays", offered, partition_by=["week"]).select("event_id").distinct()
+        record_parts(changed, "week", draft, "loaded")
         if "applied" in stored.tables():
-            _enforce(stored.read("applied").join(added, "event_id", "left_semi"), draft)
+            _enforce(_latest(_applied_to(added, stored)).drop("in_force"), draft, added)
+        else:
+            draft.rewrite("plays", offered, "week", weeks)
 
 
 def merge_revisions(revisions: DataFrame, output: str) -> DataFrame:
@@ -61,7 +66,7 @@ def merge_revisions(revisions: DataFrame, output: str) -> DataFrame:
     folder = OutputFolder(revisions.sparkSession, output)
     with folder.update("merge") as draft:
         unknown = revisions.where(~is_applicable()).distinct()
-        draft.write("set_aside", unknown, upsert_by=["revision_id"])
+        draft.append("set_aside", unknown.subtract(draft.read_or_empty("set_aside", unknown)))
         _enforce(_new_winners(revisions.where(is_applicable()), draft), draft)
     return folder.read("plays").drop("week")
 
@@ -74,8 +79,22 @@ def _as_stored(rows: DataFrame, revised: bool) -> DataFrame:
     )
 
 
-def _weeks(rows: DataFrame) -> list[str]:
-    return [week for (week,) in rows.select("week").distinct().collect()]
+def _applied_to(events: DataFrame, stored: Snapshot) -> DataFrame:
+    """The applied revisions of these events alone, so that no merge shuffles the whole history."""
+    ids = broadcast_if_small(events.select("event_id").distinct())
+    own = stored.read("applied").join(ids, "event_id", "left_semi")
+    return own.withColumn("in_force", F.lit(True))
+
+
+def _latest(contenders: DataFrame) -> DataFrame:
+    """Each event's latest revision, whether that is `in_force` already, and its best `details`."""
+    revision = F.struct(*PLAY_REVISIONS.columns).alias("revision")
+    ranked = F.struct("revised_at", "revision_id", "in_force", revision)
+    return (
+        contenders.groupBy("event_id")
+        .agg(F.max(ranked).alias("winner"), F.max("details").alias("details"))
+        .select("winner.revision.*", "details", "winner.in_force")
+    )
 
 
 def _new_winners(revisions: DataFrame, stored: Snapshot) -> DataFrame:
@@ -85,37 +104,35 @@ def _new_winners(revisions: DataFrame, stored: Snapshot) -> DataFrame:
         {"details": F.lit(None).cast(f"struct<{fields}>"), "in_force": F.lit(False)}
     )
     if "applied" in stored.tables():
-        applied = stored.read("applied").withColumn("in_force", F.lit(True))
-        contenders = contenders.unionByName(applied)
-    revision = F.struct(*revisions.columns).alias("revision")
-    ranked = F.struct("revised_at", "revision_id", "in_force", revision)
-    return (
-        contenders.groupBy("event_id")
-        .agg(F.max(ranked).alias("winner"), F.max("details").alias("details"))
-        .where(~F.col("winner.in_force"))
-        .select("winner.revision.*", "details")
-    )
+        contenders = contenders.unionByName(_applied_to(revisions, stored))
+    return _latest(contenders).where("NOT in_force").drop("in_force")
 
 
-def _enforce(winners: DataFrame, draft: Draft) -> None:
-    """Put revisions in the place of their events' rows, and record them in `applied`.
+def _enforce(winners: DataFrame, draft: Draft, arrived: DataFrame | None = None) -> None:
+    """Put revisions in the place of their events' rows, stored or just `arrived`.
 
-    The `details` of an event's latest delivery are recorded too, so that they outlast a delete.
+    They are recorded in `applied` with the `details` of the event's latest delivery, so that those
+    outlast a delete. The whole table is searched once, and only the weeks that change are read again.
     """
     stored, winners = draft.read("plays"), cut_lineage(winners)
-    revised_ids = winners.select("event_id")
-    removed = lookup_join(stored, revised_ids, ["event_id"], "left_semi")
-    delivered = removed.groupBy("event_id").agg(F.max(F.struct(*DETAILS)).alias("delivered"))
+    arrived = stored.limit(0) if arrived is None else arrived
+    revised_ids = broadcast_if_small(winners.select("event_id"))
+    removed = cut_lineage(
+        lookup_join(stored.unionByName(arrived), revised_ids, ["event_id"], "left_semi")
+        .groupBy("event_id", "week")
+        .agg(F.max(F.struct(*DETAILS)).alias("delivered"))
+    )
+    delivered = removed.groupBy("event_id").agg(F.max("delivered").alias("delivered"))
     winners = (
         winners.join(delivered, "event_id", "left")
         .withColumn("details", F.greatest("details", "delivered"))
         .drop("delivered")
     )
-    winners = draft.write("applied", winners, upsert_by=["event_id"])
+    winners = draft.append("applied", winners)
     upserts = winners.where(F.col("change_type") == "upsert").select("*", "details.*")
     added = _as_stored(upserts, revised=True)
-    if weeks := _weeks(removed.unionByName(added)):
-        touched = stored.where(F.col("week").isin(weeks))
+    changing = [rows.select("week") for rows in (removed, added, arrived)]
+    if weeks := partitions_of(reduce(DataFrame.union, changing), "week"):
+        touched = draft.read("plays", weeks).unionByName(arrived)
         kept = lookup_join(touched, revised_ids, ["event_id"], "left_anti")
-        rewritten = kept.unionByName(added).hint("rebalance", "week")
-        draft.write("plays", rewritten, partition_by=["week"], replaces=weeks)
+        draft.rewrite("plays", kept.unionByName(added), "week", weeks)

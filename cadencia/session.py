@@ -1,12 +1,13 @@
 """Spark session settings, and scratch space that survives the loss of an executor."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -84,6 +85,11 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:

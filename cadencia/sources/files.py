@@ -2,6 +2,7 @@
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -31,6 +32,29 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in the form that Spark's catalog needs, which takes relative ones for its own."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """The files and folders that match any of some glob patterns on one file system."""
+    if not patterns:
+        return []
+    file_system, _ = _locate(spark, patterns[0])
+    found = (file_system.globStatus(_path(spark, pattern)) or () for pattern in patterns)
+    return [status.getPath().toString() for statuses in found for status in statuses]
+
+
+def create_folders(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Create those of some folders on one file system that do not exist yet."""
+    if paths:
+        file_system, _ = _locate(spark, paths[0])
+        for path in paths:
+            file_system.mkdirs(_path(spark, path))
+
+
 def count_numbered_files(spark: SparkSession, folder: str) -> int:
     """How many of the files 1, 2, 3, ... a folder holds, by a search that lists none of them."""
     file_system, _ = _locate(spark, folder)

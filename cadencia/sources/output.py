@@ -1,43 +1,45 @@
-"""Output folders whose Parquet tables change all together or not at all.
+"""Output folders of plain Parquet tables that change all together or not at all.
 
-Every write goes to a folder of its own, `<root>/<table>/version=<id>`. A run ends by adding one
-numbered marker to `<root>/_done`, which names the versions that now make up each table. Readers
-go by the last marker. A run that stops halfway thus leaves the previous tables readable, and
-nothing is ever overwritten or deleted.
+A run writes only to new folders, named `run_id=<id>`, and ends by adding a numbered marker to
+`<root>/_done` that gives its id and the tables' columns. Folders without a marker are never read.
+A run that stops halfway thus leaves the previous tables readable, and nothing is ever overwritten
+or deleted. To change rows, a job writes their table or their partition anew.
 
 One job at a time may write to an output folder. Of two that overlap, the later to finish fails.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import reduce
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadencia.functions.columns import free_name, verbatim
+from cadencia.functions.columns import verbatim
 from cadencia.session import run_together
-from cadencia.sources.files import count_numbered_files, create_file, read_file
+from cadencia.sources.files import (
+    count_numbered_files,
+    create_file,
+    create_folders,
+    matching_paths,
+    read_file,
+)
 
-# This many versions that hold equally many writes are rewritten as one. Both the versions that a
-# reader opens and the times that a row is rewritten then grow with the logarithm of the writes.
-VERSIONS_PER_MERGE = 8
+# A table is what one run wrote, what all runs wrote, or what the last run wrote of each partition.
+WHOLE, APPENDED, BY_PARTITION = "whole", "appended", "by partition"
 
 
-class Version(NamedTuple):
-    """One folder of a table, how it was written (see `Draft.write`), and the writes it holds."""
+class Declaration(NamedTuple):
+    """A table's kind, columns and partition column, and the run that began it."""
 
-    folder: str
+    kind: str
     schema: dict
-    partition_by: Sequence[str]
-    upsert_by: Sequence[str]
-    deleted_where: str | None
-    replaces: Sequence[str]
-    writes: int
+    partition_by: str | None
+    first_run: str
 
 
 class OutputFolder:
@@ -52,12 +54,12 @@ class OutputFolder:
         return self._publish(label, keep_tables=False)
 
     def update(self, label: str) -> AbstractContextManager["Draft"]:
-        """Append or upsert rows, which become visible when the block ends without error."""
+        """Change some tables and keep the others, as of when the block ends without error."""
         return self._publish(label, keep_tables=True)
 
     def snapshot(self) -> "Snapshot":
         """The tables as they are now, for reading several without mixing two runs."""
-        return self._after_run(self._runs())
+        return _after_run(self.spark, self.root, self._runs())
 
     def tables(self) -> list[str]:
         return self.snapshot().tables()
@@ -67,104 +69,85 @@ class OutputFolder:
 
     def labels(self) -> list[str]:
         """The labels of all finished runs, oldest first: the record of what was loaded."""
-        return [self._after_run(run + 1).label for run in range(self._runs())]
-
-    def compact(self) -> None:
-        """Rewrite every table as one version. It loads nothing, so it repeats the last label."""
-        with self.update(self.snapshot().label) as draft:
-            for table, versions in draft.versions.items():
-                draft.merge_last(table, len(versions))
+        return [_after_run(self.spark, self.root, run + 1).label for run in range(self._runs())]
 
     @contextmanager
     def _publish(self, label: str, keep_tables: bool) -> Iterator["Draft"]:
-        runs = self._runs()
-        kept = self._after_run(runs).versions if keep_tables else {}
-        yield (draft := Draft(self.spark, self.root, label, kept))
-        for table, versions in draft.versions.items():
-            while sum(v.writes == versions[-1].writes for v in versions) >= VERSIONS_PER_MERGE:
-                draft.merge_last(table, VERSIONS_PER_MERGE)
-        tables = {name: [each._asdict() for each in own] for name, own in draft.versions.items()}
-        marker = json.dumps({"label": label, "tables": tables})
-        create_file(self.spark, f"{self.root}/_done/{runs + 1}", marker)
+        last = self.snapshot()
+        run_id = f"{last.number + 1}_{uuid.uuid4().hex}"
+        draft = Draft(self.spark, self.root, run_id, label, last.declared if keep_tables else {})
+        yield draft
+        marker = json.dumps({"run_id": run_id, "label": label, "tables": draft.declared})
+        create_file(self.spark, f"{self.root}/_done/{draft.number}", marker)
 
     def _runs(self) -> int:
         return count_numbered_files(self.spark, f"{self.root}/_done")
 
-    def _after_run(self, run: int) -> "Snapshot":
-        if not run:
-            return Snapshot(self.spark, self.root, "", {})
-        marker = json.loads(read_file(self.spark, f"{self.root}/_done/{run}"))
-        tables = {name: [Version(**each) for each in own] for name, own in marker["tables"].items()}
-        return Snapshot(self.spark, self.root, marker["label"], tables)
-
 
 class Snapshot:
-    """An output folder after the run named `label`: each table's `versions`, oldest first."""
+    """An output folder after its run with this `number`, counted from 1, and this `label`."""
 
     def __init__(
-        self, spark: SparkSession, root: str, label: str, versions: dict[str, list[Version]]
+        self,
+        spark: SparkSession,
+        root: str,
+        run_id: str,
+        label: str,
+        declared: dict[str, Declaration],
     ) -> None:
-        self.spark = spark
-        self.root = root
-        self.label = label
-        self.versions = versions
+        self.spark, self.root, self.run_id, self.label = spark, root, run_id, label
+        self.number, self.declared = _number(run_id), declared
 
     def tables(self) -> list[str]:
-        return sorted(self.versions)
+        return sorted(self.declared)
 
-    def read(self, table: str) -> DataFrame:
-        if table not in self.versions:
+    def read(self, table: str, partitions: Iterable[str] = ("*",)) -> DataFrame:
+        """A table. If runs add to it, naming `partitions` spares listing and reading the others."""
+        if table not in self.declared:
             raise FileNotFoundError(f"{self.root} holds no finished table named {table}.")
-        rows, deleted = self._combine(self.versions[table]), self.versions[table][-1].deleted_where
-        return rows.where(~F.expr(deleted)) if deleted else rows
-
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of some versions, less those that a later one of them takes the place of."""
-        newest_first, replaced = [], []
-        for version in reversed(versions):
-            schema = StructType.fromJson(version.schema)
-            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{version.folder}")
-            if replaced:
-                rows = rows.where(~F.col(version.partition_by[0]).isin(replaced))
-            newest_first.append(rows.select(*map(verbatim, schema.names)))
-            replaced += version.replaces
-        if len(versions) == 1 or not versions[-1].upsert_by:
-            return reduce(DataFrame.unionByName, newest_first)
-        age = free_name(rows, "_age")
-        aged = [rows.withColumn(age, F.lit(number)) for number, rows in enumerate(newest_first)]
-        by_age = F.rank().over(Window.partitionBy(*versions[-1].upsert_by).orderBy(age))
-        ranked = reduce(DataFrame.unionByName, aged).withColumn(age, by_age)
-        return ranked.where(F.col(age) == 1).drop(age)
+        kind, _, _, first_run = self.declared[table]
+        if kind == WHOLE:
+            return self._scan(table, [f"{self.root}/{table}/run_id={first_run}"])
+
+        @cache
+        def is_finished(run_id: str) -> bool:
+            if _number(first_run) <= _number(run_id) < self.number:
+                return _after_run(self.spark, self.root, _number(run_id)).run_id == run_id
+            return run_id == self.run_id
+
+        found = [path.rpartition("=") for path in self._folders(table, partitions, "*")]
+        found = sorted((x for x in found if is_finished(x[-1])), key=lambda x: _number(x[-1]))
+        if kind == BY_PARTITION:
+            found = {folder[0]: folder for folder in found}.values()
+        return self._scan(table, map("".join, found))
+
+    def read_or_empty(
+        self, table: str, like: DataFrame, partitions: Iterable[str] = ("*",)
+    ) -> DataFrame:
+        """A table, or before its first run no rows with the columns of `like`."""
+        return self.read(table, partitions) if table in self.declared else like.limit(0)
+
+    def _folders(self, table: str, partitions: Iterable[str], run_id: str) -> list[str]:
+        column = self.declared[table].partition_by
+        parents = [f"{table}/{column}={value}" for value in partitions] if column else [table]
+        return matching_paths(self.spark, [f"{self.root}/{x}/run_id={run_id}" for x in parents])
+
+    def _scan(self, table: str, folders: Iterable[str]) -> DataFrame:
+        kind, schema, *_ = self.declared[table]
+        schema = StructType.fromJson(schema)
+        base = {} if kind == WHOLE else {"basePath": f"{self.root}/{table}"}
+        rows = self.spark.read.schema(schema).options(**base).parquet(*folders)
+        return rows.select(*map(verbatim, schema.names))
 
 
 class Draft(Snapshot):
-    """A run that is being written. Only its own reads see it so far."""
+    """A run that is being written, each table once. Only its own reads see it so far."""
 
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        upsert_by: Sequence[str] = (),
-        deleted_where: str | None = None,
-        replaces: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add rows to a table, and return them as read back.
-
-        They are appended, unless they take the place of earlier rows: those with the same
-        `upsert_by` key, or those whose first partition column has a value in `replaces`. An
-        upserted row that meets the SQL condition `deleted_where` only removes its key. All writes
-        of a table must have the same partition columns, key and condition.
-        """
-        version = Version("", {}, partition_by, upsert_by, deleted_where, replaces, writes=1)
-        version = self._store(table, rows, version)
-        self.versions.setdefault(table, []).append(version)
-        return self._combine([version])
-
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace all rows of one table, and return them as read back."""
-        self.versions.pop(table, None)
-        return self.write(table, rows)
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table, and return them as read back."""
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{table}/run_id={self.run_id}")
+        self.declared[table] = Declaration(WHOLE, rows.schema.jsonValue(), None, self.run_id)
+        return self.read(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and write independent tables at the same time."""
@@ -174,25 +157,48 @@ class Draft(Snapshot):
 
         run_together(self.spark, map(writer, tables))
 
-    def merge_last(self, table: str, count: int) -> None:
-        """Rewrite a table's latest versions as one, which changes none of its rows."""
-        latest = self.versions[table][-count:]
-        merged = latest[-1]._replace(
-            replaces=sorted({value for version in latest for value in version.replaces}),
-            writes=sum(version.writes for version in latest),
-        )
-        # Rows that delete a key are needed only while there is an older version to hide it in.
-        rows = self._combine(latest) if count < len(self.versions[table]) else self.read(table)
-        rows = rows.hint("rebalance", *merged.partition_by)
-        self.versions[table][-count:] = [self._store(table, rows, merged)]
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table that only ever grows, and return them as read back."""
+        self._add_folders(table, rows, APPENDED, partition_by)
+        return self._scan(table, self._folders(table, ["*"], self.run_id))
+
+    def rewrite(
+        self, table: str, rows: DataFrame, partition_by: str, partitions: Iterable[str]
+    ) -> None:
+        """Make these rows all that some `partitions` of a table hold, and leave the others."""
+        self._add_folders(table, rows, BY_PARTITION, partition_by)
+        parents = [f"{self.root}/{table}/{partition_by}={value}" for value in partitions]
+        create_folders(self.spark, [f"{parent}/run_id={self.run_id}" for parent in parents])
+
+    def _add_folders(self, table: str, rows: DataFrame, kind: str, column: str | None) -> None:
+        declaration = Declaration(kind, rows.schema.jsonValue(), column, self.run_id)
+        known = self.declared.setdefault(table, declaration)
+        if (known.kind, known.partition_by) != (kind, column):
+            raise ValueError(f"{table} has been written in another way before.")
+        columns = [column] if column else []
+        spread = rows.hint("rebalance", column) if column else rows
+        writer = spread.withColumn("run_id", F.lit(self.run_id)).write.mode("append")
+        writer.partitionBy(*columns, "run_id").parquet(f"{self.root}/{table}")
+
 
-    def _store(self, table: str, rows: DataFrame, version: Version) -> Version:
-        folder = f"{table}/version={uuid.uuid4().hex}"
-        rows.write.partitionBy(*version.partition_by).parquet(f"{self.root}/{folder}")
-        return version._replace(folder=folder, schema=rows.schema.jsonValue())
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The values in a partition column. They must be dates, numbers or plain words, and not null."""
+    return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
 def publish_table(rows: DataFrame, output: str, table: str) -> DataFrame:
     """Replace the single table of an output folder, and return it as stored."""
     with OutputFolder(rows.sparkSession, output).replace() as draft:
         return draft.write(table, rows)
+
+
+def _number(run_id: str) -> int:
+    return int(run_id.partition("_")[0])
+
+
+def _after_run(spark: SparkSession, root: str, number: int) -> Snapshot:
+    if not number:
+        return Snapshot(spark, root, "0", "", {})
+    marker = json.loads(read_file(spark, f"{root}/_done/{number}"))
+    declared = {table: Declaration(*fields) for table, fields in marker["tables"].items()}
+    return Snapshot(spark, root, marker["run_id"], marker["label"], declared)

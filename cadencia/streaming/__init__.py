@@ -1,5 +1,6 @@
 """Live tables, kept current by Structured Streaming.
 
 Plays reach us up to ten days late and re-sends later still, so these jobs set no watermark and
-drop nothing. Their state therefore grows with history, and lives on disk in RocksDB.
+drop nothing. Their state holds a row per viewer or per day at most. What they must remember of
+single events is in Parquet tables by day, of which a batch reads the days that it touches.
 """

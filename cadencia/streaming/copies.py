@@ -1,27 +1,27 @@
-"""Removing copied and re-sent rows from a stream."""
+"""Counting each row of a stream once, however often and however late it is sent again."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cadencia.session import persisted
+from cadencia.sources.output import Draft, partitions_of
 
-def thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Merge equal rows that share an Arrow batch. This takes no shuffle and no state.
 
-    Stateful operators shuffle every row to the task that holds its state, so without this a
-    client stuck re-sending one event would flood that task.
-    """
-
-    # Defined in here so that Spark ships it whole, and executors need not have this package.
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
+def append_unseen(draft: Draft, table: str, batch: DataFrame, day: str) -> DataFrame:
+    """Add the distinct rows of a batch that a table lacks to it, and return those.
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema)
+    The table is partitioned by `day`, and only the batch's own days are read. Dropping duplicates
+    in the stream itself would keep a row of state for every event there has ever been.
+    """
+    with persisted(batch.distinct()) as rows:
+        stored = draft.read_or_empty(table, rows, partitions_of(rows, day))
+        # Intersecting first lets Spark broadcast a small batch instead of shuffling whole days.
+        return draft.append(table, rows.subtract(stored.intersect(rows)), day)
 
 
-def drop_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when it first arrives."""
-    return thin_out_copies(stream).dropDuplicates()
+def plus_stored(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch's counts per key, added to those that a table has so far."""
+    both = draft.read_or_empty(table, counts).select(*counts.columns).union(counts)
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.drop(*keys).columns])

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
-from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.sequences import activity_slots, merge_slots
-from cadencia.session import persisted
-from cadencia.sources.output import Draft
-from cadencia.streaming.copies import drop_copies
-from cadencia.streaming.sink import start_stream, start_upserts
+from cadencia.session import cut_lineage, persisted
+from cadencia.sources.output import Draft, partitions_of
+from cadencia.streaming.copies import append_unseen, plus_stored
+from cadencia.streaming.sink import start_stream
 
 # A longer silence than this ends an app session.
 APP_SESSION_GAP = timedelta(minutes=30)
@@ -29,8 +28,13 @@ def start_daily_event_counts(
         or_unknown("event_name").alias("event_name"),
         "event_id",
     )
-    counts = drop_copies(events).groupBy(*keys).agg(F.count("*").alias("events"))
-    return start_upserts(counts, output, "daily_event_counts", keys, interval)
+
+    def count_new_events(batch: DataFrame, draft: Draft) -> None:
+        new = append_unseen(draft, "seen_events", batch, "event_day")
+        counts = new.groupBy(*keys).agg(F.count("*").alias("events"))
+        draft.write("daily_event_counts", plus_stored(draft, "daily_event_counts", counts, keys))
+
+    return start_stream(events, output, count_new_events, "append", interval)
 
 
 def start_app_sessions(
@@ -44,7 +48,7 @@ def start_app_sessions(
     Spark's session windows emit a session only once a watermark has closed it for good. Here
     every batch is merged with the stored sessions that lie next to it, so a late event can still
     extend a session or unite two. The stream keeps no state. The table is partitioned by each
-    session's `last_day`, and a batch reads none from before the days it touches.
+    session's `last_day`, and a batch rewrites only the days that lose or gain a session.
     """
     amounts = {"events": F.lit(1), "watch_events": F.col("is_watch").cast("int")}
     timed = app_events.dropna(subset=["device_id", "event_ts"]).select(
@@ -54,15 +58,14 @@ def start_app_sessions(
     def extend_sessions(batch: DataFrame, draft: Draft) -> None:
         slots = activity_slots(batch, "device_id", "event_ts", gap, amounts).drop("slot")
         with persisted(slots):
-            is_first = "app_sessions" not in draft.tables()
-            nearby = slots.limit(0) if is_first else _nearby(draft.read("app_sessions"), slots, gap)
-            draft.write(
-                "app_sessions",
-                _session_changes(nearby, merge_slots(slots.union(nearby), "device_id", gap)),
-                partition_by=["last_day"],
-                upsert_by=["device_id", "started_at", "ended_at", "first_day", "last_day"],
-                deleted_where="events = 0",
-            )
+            stored = draft.read_or_empty("app_sessions", _with_days(slots))
+            nearby = cut_lineage(_nearby(stored, slots, gap))
+            merged = merge_slots(slots.union(nearby), "device_id", gap)
+            merged = cut_lineage(_with_days(merged.select(*slots.columns)))
+            days = partitions_of(merged.union(_with_days(nearby)), "last_day")
+            touched = draft.read_or_empty("app_sessions", merged, days)
+            kept = touched.join(nearby, ["device_id", "started_at"], "left_anti")
+            draft.rewrite("app_sessions", kept.unionByName(merged), "last_day", days)
 
     return start_stream(timed, output, extend_sessions, "append", interval)
 
@@ -84,22 +87,6 @@ def _nearby(sessions: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """New and changed sessions, and those that have become part of another, with no events."""
-    now, key = F.col("is_current"), ["device_id", "started_at", "ended_at"]
-    return (
-        after.select(*before.columns, F.lit(True).alias("is_current"))
-        .union(before.withColumn("is_current", F.lit(False)))
-        .groupBy(*key)
-        .agg(
-            *[sum_or_zero(F.when(now, F.col(c))).alias(c) for c in before.drop(*key).columns],
-            sum_or_zero(F.when(~now, F.col("events"))).alias("earlier_events"),
-        )
-        .where(F.col("events") != F.col("earlier_events"))
-        .select(
-            *before.columns,
-            calendar_date("started_at").alias("first_day"),
-            calendar_date("ended_at").alias("last_day"),
-        )
-        .hint("rebalance", "last_day")
-    )
+def _with_days(sessions: DataFrame) -> DataFrame:
+    days = {"first_day": calendar_date("started_at"), "last_day": calendar_date("ended_at")}
+    return sessions.withColumns(days)

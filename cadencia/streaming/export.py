@@ -48,8 +48,9 @@ def _load_files(date_format: str | None, lines: DataFrame, draft: Draft) -> None
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
         )
-        draft.write("plays", accepted_records(parsed))
-        draft.write_all({"quarantine": lambda: rejected_lines(parsed), "loads": lambda: loads})
+        draft.append("plays", accepted_records(parsed))
+        draft.append("quarantine", rejected_lines(parsed))
+        draft.append("loads", loads)
 
 
 def read_load_log(spark: SparkSession, output: str) -> DataFrame:

@@ -10,12 +10,16 @@ from cadencia.functions.plays import by_known_viewer, watched_fraction, watched_
 from cadencia.operators.reshape import as_rows
 from cadencia.periods import LAUNCH, Comparison
 from cadencia.plans.monitoring.drift import DRIFT_EDGES, stability_index
-from cadencia.sources.output import Draft, OutputFolder
-from cadencia.streaming.sink import start_stream, start_upserts
+from cadencia.session import persisted
+from cadencia.sources.output import Draft, OutputFolder, partitions_of
+from cadencia.streaming.sink import start_stream
 
 # From this fraction on, a play counts as completed.
 COMPLETED_FRACTION = 0.9
 
+# A table that was begun with one number of parts must keep it.
+VIEWER_PARTS = 32
+
 MONITORED_COLUMN = "video_watched_percentage"
 
 
@@ -25,6 +29,7 @@ def start_viewer_totals(
     """Maintain `viewer_totals`: each viewer's running totals and the video they played last.
 
     Last means by the time of the play, so one that arrives late cannot displace a newer one.
+    Viewers are hashed into the table's `part`s, and a batch rewrites those in which one changed.
     """
     placed = F.col("event_ts").isNotNull() & F.col("video_name").isNotNull()
     latest = F.max(F.when(placed, F.struct("event_ts", "video_name")))
@@ -39,7 +44,16 @@ def start_viewer_totals(
             latest["video_name"].alias("last_video"),
         )
     )
-    return start_upserts(totals, output, "viewer_totals", ["user_id"], interval)
+
+    def upsert(batch: DataFrame, draft: Draft) -> None:
+        part = F.pmod(F.xxhash64("user_id"), VIEWER_PARTS)
+        with persisted(batch.withColumn("part", part)) as changed:
+            parts = partitions_of(changed, "part")
+            stored = draft.read_or_empty("viewer_totals", changed, parts)
+            kept = stored.join(changed, "user_id", "left_anti")
+            draft.rewrite("viewer_totals", kept.unionByName(changed), "part", parts)
+
+    return start_stream(totals, output, upsert, "update", interval)
 
 
 def _bin_counts() -> Column:
@@ -68,14 +82,13 @@ def start_drift_monitor(
     baseline = OutputFolder(plays.sparkSession, output).read("baseline").first().bin_counts
     since_launch = plays.where(F.col("event_date") >= periods.current.first)
 
-    def judge_changed_days(changed: DataFrame, draft: Draft) -> None:
+    def judge_days(counts: DataFrame, draft: Draft) -> None:
         bins = as_rows(
             {"baseline": rows, "current": F.col("bin_counts")[number]}
             for number, rows in enumerate(baseline)
         )
-        days = stability_index(changed.select("event_date", bins), "event_date")
-        days = days.withColumnRenamed("current_rows", "plays")
-        draft.write("daily_drift", days, upsert_by=["event_date"])
+        days = stability_index(counts.select("event_date", bins), "event_date")
+        draft.write("daily_drift", days.withColumnRenamed("current_rows", "plays"))
 
     days = since_launch.groupBy("event_date").agg(_bin_counts())
-    return start_stream(days, output, judge_changed_days, "update", interval)
+    return start_stream(days, output, judge_days, "complete", interval)

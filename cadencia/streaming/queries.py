@@ -11,6 +11,7 @@ from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming.events import start_app_sessions, start_daily_event_counts
 from cadencia.streaming.plays import start_drift_monitor, start_viewer_totals, store_drift_baseline
 from cadencia.streaming.recommendations import start_click_to_play, start_sliding_ctr
+from cadencia.streaming.silences import SILENCE, start_silent_feeds
 
 
 def stream_daily_event_counts(
@@ -35,7 +36,7 @@ def stream_viewer_totals(
     """Live totals and last video per viewer."""
     output = output or work_folder(spark, "viewer-totals")
     start_viewer_totals(PLAYS.stream(spark, data_dir), output).awaitTermination()
-    return OutputFolder(spark, output).read("viewer_totals")
+    return OutputFolder(spark, output).read("viewer_totals").drop("part")
 
 
 def stream_drift_monitor(
@@ -63,3 +64,10 @@ def stream_click_to_play(
     impressions, plays = RECOMMENDATIONS.stream(spark, data_dir), PLAYS.stream(spark, data_dir)
     start_click_to_play(impressions, plays, output).awaitTermination()
     return OutputFolder(spark, output).read("click_plays").drop("day")
+
+
+def stream_silent_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Live alerts for event types that fall silent for over a day."""
+    output = output or work_folder(spark, "silent-feeds")
+    start_silent_feeds(APP_EVENTS.stream(spark, data_dir), output).awaitTermination()
+    return OutputFolder(spark, output).read("silences").select(*SILENCE)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +13,9 @@ from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.sequences import in_reachable_slots
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.recommender.evaluation import ATTRIBUTION_WINDOW
-from cadencia.sources.output import Draft
-from cadencia.streaming.copies import drop_copies
-from cadencia.streaming.sink import start_stream, start_upserts
+from cadencia.sources.output import Draft, partitions_of
+from cadencia.streaming.copies import append_unseen, plus_stored
+from cadencia.streaming.sink import start_stream
 
 PAIR = ("user_id", "video_name")
 
@@ -29,21 +29,27 @@ def start_sliding_ctr(
     target: float = CTR_TARGET,
 ) -> StreamingQuery:
     """Maintain `sliding_ctr`: each version's click-through over moving spans of time."""
-    timed = recommendations.where(F.col("shown_at").isNotNull())
-    rates = (
-        drop_copies(timed.select("impression_id", "shown_at", "model_version", "clicked"))
-        .groupBy(F.window("shown_at", span, slide), or_unknown("model_version").alias("version"))
-        .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
-        .select(
-            F.col("window.start").alias("span_start"),
-            F.col("version").alias("model_version"),
-            "impressions",
-            "clicks",
-            (F.col("clicks") / F.col("impressions")).alias("ctr"),
-        )
-        .withColumn("below_target", F.col("ctr") < target)
+    timed = recommendations.where(F.col("shown_at").isNotNull()).select(
+        "impression_id",
+        "shown_at",
+        or_unknown("model_version").alias("model_version"),
+        "clicked",
+        calendar_date("shown_at").alias("day"),
     )
-    return start_upserts(rates, output, "sliding_ctr", ["span_start", "model_version"], interval)
+    keys = ["span_start", "model_version"]
+
+    def count_new_impressions(batch: DataFrame, draft: Draft) -> None:
+        counts = (
+            append_unseen(draft, "seen_impressions", batch, "day")
+            .withColumn("span_start", F.window("shown_at", span, slide)["start"])
+            .groupBy(*keys)
+            .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+        )
+        ctr = F.col("clicks") / F.col("impressions")
+        totals = plus_stored(draft, "sliding_ctr", counts, keys)
+        draft.write("sliding_ctr", totals.withColumns({"ctr": ctr, "below_target": ctr < target}))
+
+    return start_stream(timed, output, count_new_impressions, "append", interval)
 
 
 def start_click_to_play(
@@ -64,15 +70,14 @@ def start_click_to_play(
     starts = _moments(plays, "play", "event_id", "event_ts")
 
     def match_new_rows(batch: DataFrame, draft: Draft) -> None:
-        by_day = ["side", "day"]
-        new = draft.write("moments", batch.distinct().hint("rebalance", *by_day), by_day)
-        nearby = _on_days_within(window, new)
-        known = draft.read("moments").where(nearby)
+        new = append_unseen(draft, "moments", batch, "day")
+        days = _days_within(window, new)
+        known = draft.read("moments", days)
         matches = _pairs(new, known, window)
         if "click_plays" in draft.tables():
-            earlier = draft.read("click_plays").where(nearby)
+            earlier = draft.read("click_plays", days)
             matches = matches.union(_pairs(known, new, window)).subtract(earlier)
-        draft.write("click_plays", matches.hint("rebalance", "day"), ["day"])
+        draft.append("click_plays", matches, "day")
 
     return start_stream(clicks.union(starts), output, match_new_rows, "append", interval)
 
@@ -82,11 +87,11 @@ def _moments(rows: DataFrame, side: str, number: str, time: str) -> DataFrame:
     return rows.where(by_known_viewer()).select(*named(columns), *PAIR).dropna()
 
 
-def _on_days_within(window: timedelta, moments: DataFrame) -> Column:
-    """A filter for the days that `window` reaches from the moments. The calendar bounds them."""
-    ends = [calendar_date(F.col("at") + F.lit(shift)) for shift in (-window, window)]
-    days = moments.select(F.explode(F.sequence(*map(F.unix_date, ends)))).distinct().collect()
-    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+def _days_within(window: timedelta, moments: DataFrame) -> list[str]:
+    """The days that `window` reaches from the moments. The calendar bounds them."""
+    ends = [F.unix_date(calendar_date(F.col("at") + F.lit(shift))) for shift in (-window, window)]
+    numbers = moments.select(F.explode(F.sequence(*ends)).alias("number"))
+    return partitions_of(numbers.select(F.date_from_unix_date("number").alias("day")), "day")
 
 
 def _pairs(with_clicks: DataFrame, with_plays: DataFrame, window: timedelta) -> DataFrame:

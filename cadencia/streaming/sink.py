@@ -1,6 +1,6 @@
 """Running a stream into an output folder, exactly once per micro-batch."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ def start_stream(
     mode: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream whose batches `write_batch` turns into one version of `output` each.
+    """Start a stream whose batches `write_batch` turns into one run on `output` each.
 
     With an `interval` such as '1 minute' it runs until stopped; without, it ends once it has
     caught up. Either way, starting it again on the same folder resumes where it left off.
@@ -48,21 +48,6 @@ def start_stream(
         return writer.start(checkpointLocation=f"{folder.root}/_checkpoint")
 
 
-def start_upserts(
-    aggregates: DataFrame,
-    output: str,
-    table: str,
-    keys: Sequence[str],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, writing only the groups that change."""
-
-    def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.write(table, changed, upsert_by=keys)
-
-    return start_stream(aggregates, output, upsert, "update", interval)
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps those that it was started with."""

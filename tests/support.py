@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -121,13 +121,16 @@ class Stopped(Exception):
 @contextmanager
 def stopping_after(table: str) -> Iterator[None]:
     """Make any job crash right after it has written the given table."""
-    write = Draft.write
 
-    def write_then_stop(draft: Draft, name: str, *args, **kwargs) -> DataFrame:
-        written = write(draft, name, *args, **kwargs)
-        if name == table:
-            raise Stopped(table)
-        return written
+    def stopping(write: Callable) -> Callable:
+        def write_then_stop(draft: Draft, name: str, *args, **kwargs) -> DataFrame | None:
+            written = write(draft, name, *args, **kwargs)
+            if name == table:
+                raise Stopped(table)
+            return written
 
-    with patch.object(Draft, "write", write_then_stop):
+        return write_then_stop
+
+    writers = {name: stopping(getattr(Draft, name)) for name in ("write", "append", "rewrite")}
+    with patch.multiple(Draft, **writers):
         yield

@@ -160,11 +160,8 @@ def test_a_merge_rewrites_only_the_weeks_it_changes(spark, output):
         merged = merge_revisions(frame(spark, PLAY_REVISIONS, [revision]), output)
     expected = [(1, days[2]), (2, days[2]), (3, days[3]), (4, days[2])]
     assert_same_rows(rows_of(merged.select("event_id", "event_date")), expected)
-    times_written = Counter(path.name for path in Path(output).glob("plays/*/week=*"))
+    times_written = Counter(path.parent.name for path in Path(output).glob("plays/week=*/run_id=*"))
     assert (times_written["week=2025-01-13"], times_written["week=2025-01-20"]) == (3, 1)
-    folder = OutputFolder(spark, output)
-    folder.compact()
-    assert_same_rows(rows_of(folder.read("plays").select("event_id", "event_date")), expected)
 
 
 def test_deliveries_correct_only_their_days_and_load_once(spark, output):

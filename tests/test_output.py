@@ -1,14 +1,13 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadencia.session import cut_lineage, shared_folder
 from cadencia.sources.output import OutputFolder, publish_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import Stopped, assert_same_rows, rows_of, stopping_after
 
 
 def files_in(folder):
@@ -39,39 +38,46 @@ def test_reading_before_any_run_has_finished_fails(spark, output):
         OutputFolder(spark, output).read("numbers")
 
 
-def test_updates_append_or_upsert_and_survive_compaction(spark, output):
+def load(folder, label, keys, partitions):
+    rows = folder.spark.range(*keys).withColumn("source", F.lit(label))
+    with folder.update(label) as draft:
+        assert draft.append("log", rows).count() == rows.count()
+        draft.rewrite("latest", rows, "id", partitions)
+
+
+def test_updates_append_rows_or_rewrite_partitions(spark, output):
+    folder = OutputFolder(spark, output)
+    load(folder, "nothing", (0, 0), [])
+    assert folder.read("latest").dtypes == [("id", "bigint"), ("source", "string")]
+    load(folder, "a/1.csv", (0, 3), ["0", "1", "2"])
+    earlier = folder.snapshot()
+    load(folder, "b: 50%", (2, 4), ["1", "2", "3"])
+    assert_same_rows(rows_of(folder.read("latest")), [(0, "a/1.csv"), (2, "b: 50%"), (3, "b: 50%")])
+    assert rows_of(folder.snapshot().read("latest", ["1", "3", "9"])) == [(3, "b: 50%")]
+    assert (folder.read("log").count(), earlier.read("log").count()) == (5, 3)
+    assert rows_of(earlier.read("latest", ["1"])) == [(1, "a/1.csv")]
+    assert folder.labels() == ["nothing", "a/1.csv", "b: 50%"]
+
+
+def test_the_folders_of_a_stopped_update_never_count(spark, output):
     folder = OutputFolder(spark, output)
+    load(folder, "first", (0, 2), ["0", "1"])
+    with stopping_after("latest"), pytest.raises(Stopped):
+        load(folder, "stopped", (1, 3), ["0", "1", "2"])
+    for label in ("second", "third"):
+        load(folder, label, (5, 6), ["5"])
+        assert_same_rows(rows_of(folder.read("latest")), [(0, "first"), (1, "first"), (5, label)])
+    assert folder.read("log").count() == 4
 
-    def load(label, keys):
-        rows = spark.range(*keys).withColumn("source", F.lit(label))
-        with folder.update(label) as draft:
-            draft.write("log", rows)
-            draft.write("latest", rows, upsert_by=["id"])
-
-    load("a/1.csv", (0, 3))
-    load("b: 50%", (1, 4))
-    folder.compact()
-    load("c", (3, 4))
-    latest = [(0, "a/1.csv"), (1, "b: 50%"), (2, "b: 50%"), (3, "c")]
-    assert_same_rows(rows_of(folder.read("latest")), latest)
-    assert folder.read("log").count() == 7
-    assert folder.labels() == ["a/1.csv", "b: 50%", "b: 50%", "c"]
-    assert [len(versions) for versions in folder.snapshot().versions.values()] == [2, 2]
-
-
-@patch("cadencia.sources.output.VERSIONS_PER_MERGE", 2)
-def test_small_versions_are_merged_without_rewriting_the_large_ones(spark, output):
+
+def test_a_table_starts_afresh_after_a_replacing_run_and_keeps_its_kind(spark, output):
     folder = OutputFolder(spark, output)
-    for run in range(7):
-        rows = spark.range(run, run + 1).selectExpr("id AS version", "string(id % 3) AS _age")
-        with folder.update(f"run {run}") as draft:
-            draft.write("appended", rows)
-            draft.write("upserted", rows, upsert_by=["_age"], deleted_where="version = 4")
-            draft.write("replaced", rows, partition_by=["_age"], replaces=[str(run % 3)])
-    expected = {"appended": range(7), "upserted": [5, 6], "replaced": [4, 5, 6]}
-    for table, runs in expected.items():
-        assert_same_rows(rows_of(folder.read(table)), [(run, str(run % 3)) for run in runs])
-        assert [version.writes for version in folder.snapshot().versions[table]] == [4, 2, 1]
+    load(folder, "old", (0, 2), ["0", "1"])
+    publish_table(spark.range(1), output, "numbers")
+    load(folder, "new", (1, 2), ["1"])
+    assert rows_of(folder.read("latest")) == rows_of(folder.read("log")) == [(1, "new")]
+    with pytest.raises(ValueError, match="another way"), folder.update("mixed") as draft:
+        draft.append("numbers", spark.range(1))
 
 
 def test_of_two_overlapping_runs_the_later_to_finish_fails(spark, output):

@@ -6,14 +6,12 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cadencia.registry import plain_sql
 from cadencia.sources.files import create_file
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming import queries, sink
-from cadencia.streaming.copies import thin_out_copies
 from cadencia.streaming.export import read_load_log, start_export_ingest
 from cadencia.streaming.plays import start_viewer_totals
 from tests.support import (
@@ -33,6 +31,7 @@ LIVE_TABLES = {
     "daily_drift": queries.stream_drift_monitor,
     "sliding_ctr": queries.stream_sliding_ctr,
     "click_plays": queries.stream_click_to_play,
+    "silences": queries.stream_silent_feeds,
 }
 
 
@@ -70,28 +69,56 @@ def test_a_batch_written_just_before_a_crash_is_not_counted_twice(spark, tmp_pat
     assert OutputFolder(spark, output).labels() == ["batch 0", "batch 1"]
 
 
-def test_a_running_stream_upserts_changed_viewers_and_compacts(spark, tmp_path, output):
+def test_a_running_stream_rewrites_only_the_parts_that_change(spark, tmp_path, output):
     add_file(tmp_path, PLAYS, [{"user_id": "ana"}, {"user_id": "luz"}])
     for _ in range(2):
         add_file(tmp_path, PLAYS, [{"user_id": "ana"}])
     plays = PLAYS.stream(spark, str(tmp_path), files_per_batch=1)
-    with patch("cadencia.sources.output.VERSIONS_PER_MERGE", 2):
-        running = start_viewer_totals(plays, output, interval="100 milliseconds")
-        running.processAllAvailable()
-        running.stop()
+    running = start_viewer_totals(plays, output, interval="100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
     folder = OutputFolder(spark, output)
     assert folder.labels() == ["batch 0", "batch 1", "batch 2"]
-    assert [version.writes for version in folder.snapshot().versions["viewer_totals"]] == [2, 1]
+    ever_written = spark.read.parquet(f"{output}/viewer_totals").groupBy("user_id").count()
+    assert_same_rows(rows_of(ever_written), [("ana", 3), ("luz", 1)])
     totals = folder.read("viewer_totals").select("user_id", "plays")
     assert_same_rows(rows_of(totals), [("ana", 3), ("luz", 1)])
     assert all(spark.conf.get(key, None) is None for key in sink.STATE_SETTINGS)
 
 
-def test_a_flood_of_copies_is_thinned_out_and_nothing_else_is_lost(spark):
-    event = F.when(F.col("id") % 3 > 0, F.col("id")).alias("event")
-    thinned = thin_out_copies(spark.range(60_000, numPartitions=2).select(event))
-    assert thinned.where("event IS NULL").count() < 20
-    assert thinned.where("event IS NOT NULL").count() == 40_000
+def test_a_flood_of_copies_counts_once_without_any_state(spark, tmp_path, output):
+    for ids in ([0] * 20_000 + [1], [0, 2]):
+        events = [{"event_id": number, "event_ts": datetime(2025, 1, 6)} for number in ids]
+        add_file(tmp_path, APP_EVENTS, events)
+        counts = queries.stream_daily_event_counts(spark, str(tmp_path), output)
+    assert rows_of(counts) == [(date(2025, 1, 6), "Desconocido", 3)]
+    assert OutputFolder(spark, output).read("seen_events").count() == 3
+    assert not Path(output, "_checkpoint", "state").exists()
+
+
+def test_a_silence_is_raised_once_and_then_closed_split_and_withdrawn(spark, tmp_path, output):
+    start, hour, names = datetime(2025, 3, 8), timedelta(hours=1), {}
+
+    def arrive(**hours):
+        events = [{"event_name": x, "event_ts": start + n * hour} for x in hours for n in hours[x]]
+        add_file(tmp_path, APP_EVENTS, events)
+        queries.stream_silent_feeds(spark, str(tmp_path), output)
+        stored = OutputFolder(spark, output).snapshot()
+        alerts = stored.read("alerts").where(f"run_no = {stored.number}").orderBy("silent_from")
+        return [
+            (names.setdefault(row.alert_id, len(names)), row.change, row.silent_hours)
+            for row in alerts.collect()
+        ]
+
+    assert arrive(CLICK=[0], APP_OPEN=[0, 24]) == []
+    with stopping_after("alerts"), pytest.raises(StreamingQueryException, match="Stopped"):
+        arrive(APP_OPEN=[25])
+    assert arrive(APP_OPEN=[48]) == []
+    assert arrive(CLICK=[60]) == [(0, "closed", 60)]
+    assert arrive(CLICK=[2, 30]) == [(0, "corrected", 28), (1, "raised", 30)]
+    assert arrive(CLICK=[40]) == [(1, "withdrawn", 30)]
+    raised = OutputFolder(spark, output).read("alerts").where("change = 'raised'").orderBy("run_no")
+    assert rows_of(raised.selectExpr("resumed_at IS NULL", "silent_hours")) == [(1, 25), (0, 30)]
 
 
 def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
