@@ -90,7 +90,7 @@ def update_slot_map(
     version = current.version + 1
     with OutputFolder(spark, folder).update(f"map {version}") as draft:
         rows = edited.as_table(spark).withColumn("map_version", F.lit(version))
-        draft.write("slot_map", rows.coalesce(1))
+        draft.append("slot_map", rows.coalesce(1))
     return replace(edited, version=version)
 
 
