@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison
-from cadencia.plans.dashboard import business, recommendations, status
+from cadencia.plans.dashboard import business, intervals, recommendations, status
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.session import work_folder
@@ -43,6 +43,14 @@ def dashboard_status_history(
     return status.publish_status(history, output or work_folder(spark, "dashboard"))
 
 
+def dashboard_card_intervals(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """The watched, churn and click-through cards with 95% intervals, and whether each has moved."""
+    plays, impressions = PLAYS.read(spark, data_dir), RECOMMENDATIONS.read(spark, data_dir)
+    return intervals.card_intervals(plays, impressions, periods, periods.first_churn_period())
+
+
 def watch_rate_vs_baseline(
     spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
 ) -> DataFrame:
