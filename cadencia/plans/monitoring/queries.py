@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison
-from cadencia.plans.monitoring import capacity, drift, feeds
+from cadencia.plans.monitoring import capacity, drift, feeds, level_shifts, two_sample
+from cadencia.session import work_folder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 
 
@@ -26,6 +27,14 @@ def drift_ks_distance(
     return drift.drift_ks_distance(PLAYS.read(spark, data_dir), periods)
 
 
+def joint_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """Drift of the play columns taken together, by how well a forest tells the periods apart."""
+    output = output or work_folder(spark, "joint-drift")
+    return two_sample.joint_drift(PLAYS.read(spark, data_dir), output, periods)
+
+
 def daily_event_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per name on each of the latest seven days."""
     return feeds.daily_event_consistency(APP_EVENTS.read(spark, data_dir))
@@ -36,6 +45,13 @@ def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.event_volume_anomalies(APP_EVENTS.read(spark, data_dir))
 
 
+def event_level_shifts(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """The dates of lasting rises and falls in each event's daily volume."""
+    return level_shifts.event_level_shifts(APP_EVENTS.read(spark, data_dir), periods.span)
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days it takes for each feed's rows to arrive."""
     tables = (PLAYS, APP_EVENTS, RECOMMENDATIONS)
