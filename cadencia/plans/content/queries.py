@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.content import catalog, rhythms, videos
+from cadencia.plans.content import catalog, rhythms, spelling, videos
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
 
 
@@ -63,3 +63,10 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted titles among the plays, matched to the catalog title they misspell."""
     return catalog.title_variants(VIDEO_CATALOG.read(spark, data_dir), PLAYS.read(spark, data_dir))
+
+
+def spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles and commoner countries within two typing errors of those in the plays."""
+    return spelling.spelling_matches(
+        PLAYS.read(spark, data_dir), VIDEO_CATALOG.read(spark, data_dir)
+    )
