@@ -26,6 +26,9 @@ class Period:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(days=number) for number in range(self.days)]
+
     def following(self, days: int | None = None) -> "Period":
         """The period that starts the next day, equally long unless `days` says otherwise."""
         return Period.starting(self.last + timedelta(days=1), days or self.days)

@@ -8,6 +8,8 @@ from cadencia.functions.dates import week_start
 from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.cumulative import running_totals
+from cadencia.plans.exploration.kpis import headline_figures, totals_per_user_id
+from cadencia.sources.by_viewer import Plays, per_viewer
 
 
 def _viewer_activity(plays: DataFrame, *traits: str) -> DataFrame:
@@ -29,9 +31,22 @@ def _viewer_activity(plays: DataFrame, *traits: str) -> DataFrame:
     )
 
 
-def weekly_activity_level(plays: DataFrame) -> DataFrame:
+def weekly_activity_level(plays: Plays) -> DataFrame:
     """Low, medium or high activity, by a viewer's plays per week in which they played at all."""
-    return _viewer_activity(plays)
+    return per_viewer(plays, _viewer_activity)
+
+
+def activity_level_kpis(plays: Plays) -> DataFrame:
+    """The headline figures of the viewers at each activity level.
+
+    On plays stored by viewer, neither the two summaries of a viewer nor their join is shuffled.
+    """
+
+    def with_level(rows: DataFrame) -> DataFrame:
+        levels = _viewer_activity(rows).select("user_id", "activity_level")
+        return totals_per_user_id(rows).join(levels, "user_id")
+
+    return per_viewer(plays, with_level).groupBy("activity_level").agg(*headline_figures())
 
 
 def age_segment_activity(plays: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from cadencia.plans.audience import (
     goals,
     households,
     journeys,
+    overlap,
     profiles,
     retention,
     sketches,
 )
 from cadencia.session import work_folder
+from cadencia.sources.by_viewer import store_by_viewer
 from cadencia.sources.output import publish_table
 from cadencia.sources.tables import APP_EVENTS, PLAYS
 
@@ -93,3 +95,15 @@ def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into households by shared devices."""
     return households.linked_accounts(APP_EVENTS.read(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimate the viewers shared and lost between completion buckets, weeks and rhythms."""
+    plays = PLAYS.read(spark, data_dir)
+    return overlap.audience_overlap(plays, output or work_folder(spark, "audiences"))
+
+
+def activity_level_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the plays in buckets by viewer, and give the headline figures per activity level."""
+    output = output or work_folder(spark, "plays-by-viewer")
+    return activity.activity_level_kpis(store_by_viewer(PLAYS.read(spark, data_dir), output))

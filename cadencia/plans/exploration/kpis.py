@@ -16,6 +16,7 @@ from cadencia.functions.plays import rating, watched_fraction
 from cadencia.operators.joins import overall
 from cadencia.operators.reshape import as_rows
 from cadencia.session import cut_lineage
+from cadencia.sources.by_viewer import Plays, per_viewer
 
 REACH_PERCENTS = (90, 80, 50)
 
@@ -24,9 +25,13 @@ def _viewer(fill_user_id: bool) -> Column:
     return or_unknown("user_id") if fill_user_id else F.col("user_id")
 
 
-def _viewer_totals(plays: DataFrame, viewer: Column, *keys: Column) -> DataFrame:
+def _viewer_totals(plays: Plays, viewer: Column, *keys: Column) -> DataFrame:
+    return per_viewer(plays, lambda rows: totals_per_user_id(rows, *keys), viewer)
+
+
+def totals_per_user_id(plays: DataFrame, *keys: Column) -> DataFrame:
     """One row per viewer. A null viewer's row feeds the play totals but no viewer statistic."""
-    return plays.groupBy(*keys, viewer.alias("user_id")).agg(
+    return plays.groupBy(*keys, "user_id").agg(
         F.count("*").alias("plays"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
@@ -60,14 +65,19 @@ def _reach(percent: int) -> Column:
 
 
 def kpi_summary(
-    plays: DataFrame, fill_user_id: bool = True, reach_percents: Sequence[int] = REACH_PERCENTS
+    plays: Plays, fill_user_id: bool = True, reach_percents: Sequence[int] = REACH_PERCENTS
 ) -> DataFrame:
     """One row of headline figures.
 
     `reach_<n>` is the share of viewers who watched at least n% of some video. Anonymous plays
     count as one viewer; with `fill_user_id=False` they count as plays only.
     """
-    return _viewer_totals(plays, _viewer(fill_user_id)).agg(
+    return _viewer_totals(plays, _viewer(fill_user_id)).agg(*headline_figures(reach_percents))
+
+
+def headline_figures(reach_percents: Sequence[int] = REACH_PERCENTS) -> list[Column]:
+    """The aggregates of `kpi_summary`, over rows of `totals_per_user_id`."""
+    return [
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count("user_id").alias("unique_users"),
@@ -77,7 +87,7 @@ def kpi_summary(
         _mean_per_play("watched").alias("mean_watched"),
         _mean_per_play("rating").alias("mean_rating"),
         *map(_reach, reach_percents),
-    )
+    ]
 
 
 def kpi_labels(plays: DataFrame) -> DataFrame:
@@ -105,7 +115,7 @@ def kpi_labels(plays: DataFrame) -> DataFrame:
     )
 
 
-def plays_per_user_stats(plays: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def plays_per_user_stats(plays: Plays, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Mean, percentiles and maximum of plays per known viewer.
 
     A mean far above the median, or a huge maximum, gives away shared accounts and robots.

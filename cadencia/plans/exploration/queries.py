@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.exploration import completion, habits, kpis, profiling
+from cadencia.periods import LAUNCH, Comparison
+from cadencia.plans.exploration import completion, date_ranges, habits, kpis, profiling
+from cadencia.session import work_folder
 from cadencia.sources.tables import PLAYS
 
 
@@ -114,3 +116,12 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_completion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completion changes with video length, per class intensity."""
     return completion.length_completion_fit(PLAYS.read(spark, data_dir))
+
+
+def date_range_percentiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """Store a sketch per day and numeric column, and give percentiles for every range of days."""
+    output = output or work_folder(spark, "daily-summaries")
+    summaries = date_ranges.store_daily_summaries(PLAYS.read(spark, data_dir), output, periods.span)
+    return date_ranges.percentiles_of_all_ranges(summaries, periods.span)
