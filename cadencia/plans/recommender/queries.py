@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison
-from cadencia.plans.recommender import affinity, evaluation, experiment, history, paths
+from cadencia.plans.recommender import affinity, calibration, evaluation, experiment, history, paths
 from cadencia.session import work_folder
 from cadencia.sources.output import publish_table
 from cadencia.sources.tables import MODEL_ASSIGNMENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
@@ -95,3 +95,9 @@ def similar_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_watched_video_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of titles that at least one viewer in a hundred has in common."""
     return affinity.co_watched_video_sets(PLAYS.read(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a curve from scores to click probabilities per version, and test it on later days."""
+    impressions = RECOMMENDATIONS.read(spark, data_dir)
+    return calibration.score_calibration(impressions, output or work_folder(spark, "calibration"))
