@@ -13,7 +13,7 @@ from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.plans.dashboard.segmentation import write_segmentation_report
 from cadencia.plans.exploration.profiling import schema_report
 from cadencia.plans.exploration.report import write_exploratory_report
-from cadencia.plans.ingest.export import ingest_export
+from cadencia.plans.ingest.export import ingest_deliveries, ingest_export
 from cadencia.registry import all_queries
 from cadencia.session import build_session
 from cadencia.sources.csv_files import csv_scan, write_csv
@@ -52,6 +52,11 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest_export(spark, options.export, options.output, options.strict, options.date_format)
 
 
+def deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load CSV deliveries with unknown date formats, or line breaks in their fields."""
+    return ingest_deliveries(spark, options.landing, options.output)
+
+
 def watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the new CSV files in a landing folder, once or at an interval."""
     start_export_ingest(
@@ -122,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     segmenting = add(segments, "export", "output")
     loading = add(ingest, "export", "output")
     loading.add_argument("--strict", action="store_true", help="fail on an unreadable record")
+    add(deliveries, "landing", "output")
     watching = add(watch, "landing", "output")
     watching.add_argument("--interval", help="such as '1 minute'")
     add(show, "output", "table")

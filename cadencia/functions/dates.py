@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,16 @@ def parse_event_date(text: ColumnOrName, date_format: str | None = None) -> Colu
     return F.when(text.rlike(ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def parse_numeric_date(text: ColumnOrName, layout: str) -> Column:
+    """`parse_event_date` for any order of yyyy, MM and dd with signs between, such as dd/MM/yyyy.
+
+    Unlike Spark's patterns it takes nothing but exactly that form, so it can tell layouts apart.
+    """
+    fields = re.sub("yyyy|MM|dd", lambda m: rf"(?<{m[0]}>\d{{{len(m[0])}}})", re.escape(layout))
+    iso = F.regexp_replace(text, rf"\A{fields}", "${yyyy}-${MM}-${dd}")
+    return F.when(as_column(text).rlike(rf"\A{fields}"), parse_event_date(iso))
+
+
 def calendar_date(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 

@@ -8,12 +8,13 @@ row or two per slot of a key, and the number of slots is bounded by the calendar
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cadencia.functions.dates import time_slot
 from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.joins import lookup_join
+from cadencia.session import cut_lineage
 
 
 def activity_slots(
@@ -91,6 +92,39 @@ def with_previous_event(
     )
 
 
+def with_nearest_values(
+    moments: DataFrame, key: str, time: str, value: str, width: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Add the key's last non-null value at or `before` each moment, and its first `after` it.
+
+    Moments must be unique by key and time. The values are found however far away they are: a slot
+    that has none on one side takes it from a second window, over one row per slot.
+    """
+
+    def nearest(in_order: WindowSpec, last: str, first: str, own: int) -> dict[str, Column]:
+        # Both frames grow row by row. One that shrinks would be computed anew for every row.
+        earlier = in_order.orderBy(time).rowsBetween(Window.unboundedPreceding, own - 1)
+        later = in_order.orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            "before": F.last(last, ignorenulls=True).over(earlier),
+            "after": F.last(first, ignorenulls=True).over(later),
+        }
+
+    slotted = cut_lineage(moments.withColumn("_slot", time_slot(time, width)))
+    valued_at = F.when(F.col(value).isNotNull(), F.col(time))
+    beyond = (
+        slotted.groupBy(key, "_slot")
+        .agg(F.max_by(value, valued_at).alias("last"), F.min_by(value, valued_at).alias("first"))
+        .withColumnRenamed("_slot", time)
+        .select(key, time, *nearest(Window.partitionBy(key), "last", "first", own=0).values())
+        .toDF(key, "_slot", "_before", "_after")
+    )
+    within = slotted.withColumns(nearest(Window.partitionBy(key, "_slot"), value, value, own=1))
+    return lookup_join(within, beyond, [key, "_slot"]).select(
+        *moments.columns, *[F.coalesce(x, f"_{x}").alias(x) for x in ("before", "after")]
+    )
+
+
 def in_reachable_slots(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
     """Each row twice, with `slot` set to either slot that the `reach` after its time touches."""
     return rows.withColumn("slot", time_slot(time, reach)).withColumn(

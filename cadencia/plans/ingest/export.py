@@ -1,10 +1,18 @@
 """Loading and inspecting the raw CSV export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadencia.functions.csv_fields import inferred_type, null_if_token
 from cadencia.session import persisted
+from cadencia.sources.deliveries import (
+    DATE_FORMATS,
+    detect_date_formats,
+    read_deliveries,
+    typed_records,
+)
 from cadencia.sources.export import (
     accepted_records,
     is_accepted,
@@ -56,6 +64,21 @@ def load_export(
         return draft.write("plays", plays.hint("rebalance", "event_date"), ["event_date"])
 
 
+def ingest_deliveries(
+    spark: SparkSession, landing: str, output: str, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """Load CSV deliveries whose date formats are unknown into the table `plays`, and return it.
+
+    Quoted fields may hold line breaks. The table `deliveries` tells which format each was read in,
+    and whether that was a guess. Both are replaced together.
+    """
+    records = read_deliveries(spark, landing)
+    with OutputFolder(spark, output).replace() as draft:
+        detected = draft.write("deliveries", detect_date_formats(records, formats))
+        plays = typed_records(records, detected, formats)
+        return draft.write("plays", plays.hint("rebalance", "event_date"), ["event_date"])
+
+
 def quarantine_unreadable(headed_lines: DataFrame, output: str) -> DataFrame:
     """Validate an export without loading it: store and return each unreadable record."""
     return publish_table(rejected_lines(parse_lines(headed_lines)), output, "quarantine")

@@ -5,7 +5,15 @@ Jobs that write take an `output` folder, and use a new one in the shared scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadencia.plans.ingest import cleaning, export, facts, incremental, quality, revisions
+from cadencia.plans.ingest import (
+    cleaning,
+    export,
+    facts,
+    identities,
+    incremental,
+    quality,
+    revisions,
+)
 from cadencia.session import work_folder
 from cadencia.sources.export import head_archived_lines
 from cadencia.sources.tables import APP_EVENTS, EXPORT_LINES, PLAY_REVISIONS, PLAYS, VIDEO_CATALOG
@@ -84,3 +92,13 @@ def incremental_daily_stats(
     """Bring stored daily statistics up to date, one month of arrivals at a time."""
     plays = PLAYS.read(spark, data_dir)
     return incremental.load_monthly_deliveries(plays, output or work_folder(spark, "daily-stats"))
+
+
+def recover_anonymous_plays(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the plays with anonymous ones given back to the viewer of their device."""
+    plays, events = PLAYS.read(spark, data_dir), APP_EVENTS.read(spark, data_dir)
+    output = output or work_folder(spark, "recovered-plays")
+    repaired = identities.publish_recovered_plays(plays, events, output)
+    return repaired.select("event_id", "user_id", "status")
