@@ -32,13 +32,15 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
 
 def pivot_matrix(
-    df: DataFrame, row: str, column: str, value: str, headings: Mapping[object, str]
+    df: DataFrame, row: str, column: str, value: str, headings: Mapping[object, str] | None = None
 ) -> DataFrame:
     """Lay out cells that are unique by `row` and `column` as a matrix; absent cells are null.
 
-    `headings` names the matrix column of each value, which fixes the schema in advance and
-    spares the pass that would discover the values.
+    `headings` names the matrix column of each value, which fixes the schema in advance. Without
+    it, an extra pass finds the values that occur, and they head the columns in ascending order.
     """
+    if headings is None:
+        return df.dropna(subset=[column]).groupBy(row).pivot(column).agg(F.first(value))
     matrix = df.groupBy(row).pivot(column, list(headings)).agg(F.first(value))
     return matrix.toDF(row, *headings.values())
 
