@@ -18,8 +18,15 @@ PYTHON_STEPS = {
     "similar_videos": {"MapInArrow"},
     "co_watched_video_sets": {"MapInArrow"},
     "similar_viewers": {"MapInArrow"},
-    "stream_daily_event_counts": {"MapInArrow"},
-    "stream_sliding_ctr": {"MapInArrow"},
+    "score_calibration": {"MapInArrow"},
+    "event_level_shifts": {"FlatMapGroupsInArrow"},
+}
+
+FIXED_ROWS = {
+    "approx_describe": 25,
+    "recommender_backtest": 2,
+    "dashboard_card_intervals": 9,
+    "date_range_percentiles": 20_475,
 }
 
 
@@ -55,8 +62,7 @@ def test_empty_tables_give_the_right_result(empty_run, empty_dir):
     if sql := plain_sql(QUERIES[empty_run.name]):
         assert_matches_sql(empty_run.result, sql, empty_dir)
     else:
-        fixed_rows = {"approx_describe": 25, "recommender_backtest": 2}
-        assert len(empty_run.result.collect()) == fixed_rows.get(empty_run.name, 0)
+        assert len(empty_run.result.collect()) == FIXED_ROWS.get(empty_run.name, 0)
 
 
 def test_no_cross_join_and_no_need_for_a_broadcast(empty_run):
