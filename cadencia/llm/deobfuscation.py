@@ -1,39 +1,28 @@
 """Restoring words that were disguised to slip past filters: "1d10t", "i d i o t", "idiooot".
 
-The disguise is treated as a noisy channel. Each run of characters has a few possible readings,
+The disguise is treated as a noisy channel. Each run of one character has a few possible readings,
 each at a cost, which together form a lattice. The Viterbi algorithm finds the path through it that
 is cheapest under the channel and a character language model of the corpus. Leaving a character as
 it is written is always a reading, so text that the model finds ordinary stays.
 
-Every word with a stand-in, an inner mark or several repeats is decoded. Blanks and single doubled
-letters are too many for that, so the model first weighs them all at once, and they are decoded
-wherever dropping them can pay.
-
-Costs are negative natural logarithms of probabilities.
+The lattice covers the whole text, with every blank and every doubled letter in it. Costs are
+negative natural logarithms of probabilities.
 """
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import groupby
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cadencia.llm.batches import Blocks, count_blocks, whole_text, with_text_results
-from cadencia.llm.texts import (
-    SPACE,
-    as_code_points,
-    letter_words,
-    lower_letters,
-    number_values,
-    offsets_of,
-)
+
+from cadencia.llm.batches import with_text_results
+from cadencia.llm.character_model import CharacterModel, grams_of, symbols_of
+from cadencia.llm.texts import SPACE, lower_letters, offsets_of, ranges
+from cadencia.llm.viterbi import Lattice, cheapest_path
 
 # Leetspeak: the letters that a digit or sign can stand for.
 STAND_INS = {
@@ -66,72 +55,20 @@ DOUBTING_COST = 6.0
 DIGIT_COST = 4.0
 SYMBOL_COST = 6.0
 
-# A row of fragments with fewer gaps than this is weighed first. Longer ones are always decoded.
-WEIGHED_GAPS = 6
+# One character of each kind. The first stands for all unlisted non-letters, the third for letters.
+KINDS = "\n a" + "".join(STAND_INS) + "".join(MARKS)
+OTHER, BLANK, LETTER = range(3)
+FIRST_MARK = len(KINDS) - len(MARKS)
 
-BLANKS = re.compile("( +)")
-NUMBER = re.compile("[$€]?[0-9]+[$€]?")
-STRETCHED = re.compile(r"(.)\1(?:\1|(.)\2)")
-SIGN = r"[^\W_]|[@$€]"
-LONE_ROW = re.compile(f"(?<!{SIGN})(?:{SIGN})(?: +(?:{SIGN})){{2,}}(?!{SIGN})")
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """Counts of the character n-grams, up to `order` long, of words padded with spaces."""
-
-    order: int
-    counts: dict[str, int]
-
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts with every suspect stretch replaced by its likeliest reading."""
-        codes, offsets = as_code_points(texts)
-        starts, ends = _suspect_stretches(codes, self._table)
-        owners = np.searchsorted(offsets, starts) - 1
-        shift = offsets[owners] + 1
-        stretches = np.column_stack([owners, starts - shift, ends - shift]).tolist()
-        restored = texts.to_pylist()
-        for owner, own in groupby(stretches, key=lambda stretch: stretch[0]):
-            text, parts, done = restored[owner], [], 0
-            for _, start, end in own:
-                parts += [text[done:start], self._decoder.decode(text[start:end])]
-                done = end
-            restored[owner] = "".join([*parts, text[done:]])
-        return pa.array(restored, pa.string())
-
-    @cached_property
-    def _decoder(self) -> "_Decoder":
-        return _Decoder(self)
-
-    @cached_property
-    def _table(self) -> "_CostTable":
-        return _CostTable(self.order, self.counts, self._decoder.totals)
-
-    def __getstate__(self) -> dict:
-        return {"order": self.order, "counts": self.counts}
-
-
-def fit_character_model(
-    docs: DataFrame, order: int = 4, max_grams: int = 200_000
-) -> CharacterModel:
-    """Count the n-grams of all words in all texts, and keep the `max_grams` most frequent.
-
-    The model backs off to shorter n-grams for the rest. No labels are needed.
-    """
-    padded = F.concat(F.lit(" " * (order - 1)), "word", F.lit(" "))
-    longest = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."), 1)
-    endings = F.array(*[F.right("gram", F.lit(length)) for length in range(1, order + 1)])
+# Runs of at least this length all have the same readings.
+LONG_RUN = 3
 
-    def counted(rows: DataFrame, name: str, values) -> DataFrame:
-        listed = rows.select(F.explode(values).alias(name), "count")
-        return listed.groupBy(name).agg(F.sum("count").alias("count"))
-
-    texts = docs.select(whole_text())
-    words = count_blocks(texts, _count_words, "word string, count long")
-    words = words.groupBy("word").agg(F.sum("count").alias("count"))
-    grams = counted(counted(words, "gram", longest), "gram", endings)
-    kept = grams.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return CharacterModel(order, dict(zip(*(column.to_pylist() for column in kept.columns))))
+NUMBER = re.compile("[$€]?[0-9]+[$€]?")
+STAND_IN, MARK = (f"[{re.escape(''.join(signs))}]" for signs in (STAND_INS, MARKS))
+SIGN = r"(?:[^\W_]|[@$€])"
+LETTERLESS_WORD = re.compile(
+    f"{STAND_IN}(?<!{SIGN}.)(?<!{SIGN}{MARK}.){STAND_IN}+(?!{MARK}*{SIGN})"
+)
 
 
 def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
@@ -141,268 +78,185 @@ def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_results(
-        docs, lambda texts: {"restored_text": shared.value.restore(texts)}, "restored_text string"
+        docs, lambda texts: {"restored_text": restore(texts, shared.value)}, "restored_text string"
     )
 
 
-def readings(stretch: str, doubting: float = DOUBTING_COST) -> Iterator[list[tuple[str, float]]]:
-    """The lattice: for each run of one character, what it can mean and the channel's cost."""
-    stretch, place = stretch.lower(), 0
-    spacing = _spacing(stretch)
-    for part in BLANKS.split(stretch):
-        word = part.strip("".join(MARKS))
-        is_plain = word.isalpha() and not STRETCHED.search(word)
-        is_ordinary = is_plain or (part.isspace() and place not in spacing)
-        for written, *others in _run_readings(part):
-            yield [written, *((meant, doubting if is_ordinary else own) for meant, own in others)]
-        place += len(part)
-
-
-def _run_readings(part: str) -> Iterator[list[tuple[str, float]]]:
-    """The lattice of a word or a gap that is taken to be disguised. What is written comes first."""
-    for character, run in groupby(part):
-        length = len(list(run))
-        is_sign = not character.isalpha() and character != " "
-        options = [(character * length, NON_LETTER_COST * is_sign)]
-        if character in MARKS or character == " ":
-            options.append(("", SPLITTING_COST + NON_LETTER_COST * is_sign))
-        letters = character if character.isalpha() else (STAND_INS | MARKS).get(character, "")
-        for letter in letters:
-            for meant in range(1, min(length, 2) + 1):
-                if cost := SUBSTITUTION_COST * is_sign + STRETCHING_COST * (meant < length):
-                    options.append((letter * meant, cost))
-        yield options
-
-
-def _spacing(stretch: str) -> set[int]:
-    """Where the narrowest gaps of each row of lone characters start. Wider ones part its words."""
-    places = set()
-    for row in LONE_ROW.finditer(stretch):
-        gaps = list(BLANKS.finditer(stretch, *row.span()))
-        narrowest = min(gap[0] for gap in gaps)
-        places.update(gap.start() for gap in gaps if gap[0] == narrowest)
-    return places
-
-
-class _Decoder:
-    def __init__(self, model: CharacterModel) -> None:
-        self.counts = model.counts
-        self.totals = Counter()
-        for gram, count in model.counts.items():
-            self.totals[gram[:-1]] += count
-        self.between_words = " " * (model.order - 1)
-        self.decode = lru_cache(maxsize=2**16)(self._decode)
-        self.advance = lru_cache(maxsize=2**17)(self._advance)
-
-    def _decode(self, stretch: str) -> str:
-        """The likeliest reading. The words that it leaves as they are keep their case.
-
-        Doubt must lead to a familiar word, or foreign ones would be run together to save letters.
-        """
-        parts = [self._spelled(part) for part in BLANKS.split(stretch)]
-        stretch = "".join(parts)
-        _, chosen = self._cheapest(readings(stretch))
-        if "".join(chosen) == stretch.lower():
-            return stretch
-        runs = iter(chosen)
-        read = [(part, "".join(next(runs) for _ in groupby(part.lower()))) for part in parts]
-        words = []
-        for _, own in groupby(read, key=lambda pair: pair[1].isspace()):
-            written, meant = map("".join, zip(*own))
-            if meant != written.lower() and not self._is_familiar(meant):
-                meant = "".join(self._cheapest(readings(written, doubting=math.inf))[1])
-            words.append(written if meant == written.lower() else meant)
-        return "".join(words)
-
-    def _is_familiar(self, reading: str) -> bool:
-        """Whether the model has counted every n-gram of the reading's words."""
-        order = len(self.between_words) + 1
-        words = [f"{self.between_words}{word} " for word in re.findall(r"[^\W\d_]+", reading)]
-        grams = (word[end - order : end] for word in words for end in range(order, len(word) + 1))
-        return all(gram in self.counts for gram in grams)
-
-    def _spelled(self, word: str) -> str:
-        """A word of stand-ins alone is read as letters throughout or not at all."""
-        signs = word.strip("".join(MARKS))
-        if len(signs) < 2 or not STAND_INS.keys() >= set(signs):
-            return word
-        further = DIGIT_COST if NUMBER.fullmatch(signs) else SYMBOL_COST
-        # A repeat that a reading drops costs as much as it does in place, or 7000 would be "to".
-        cost, chosen = self._cheapest(
-            [(meant, own + further * (len(written) - len(meant))) for meant, own in options]
-            for (written, _), *options in _run_readings(signs)
-        )
-        as_written = NON_LETTER_COST + further * (len(signs) - 1)
-        return word.replace(signs, "".join(chosen)) if cost < as_written else word
-
-    def _cheapest(self, lattice: Iterable[list[tuple[str, float]]]) -> tuple[float, list[str]]:
-        """A state is the model's context. Only the cheapest path into each one is kept."""
-        paths = {self.between_words: (0.0, None)}
-        for options in lattice:
-            reached = {}
-            for context, (cost, path) in paths.items():
-                for reading, channel_cost in options:
-                    after, model_cost = self.advance(context, reading)
-                    total = cost + channel_cost + model_cost
-                    if after not in reached or total < reached[after][0]:
-                        reached[after] = (total, (reading, path))
-            paths = reached
-        ended = {context: paths[context][0] + self.advance(context, " ")[1] for context in paths}
-        best = min(ended, key=ended.get)
-        chosen, path = [], paths[best][1]
-        while path:
-            reading, path = path
-            chosen.append(reading)
-        return ended[best], chosen[::-1]
-
-    def _advance(self, context: str, reading: str) -> tuple[str, float]:
-        """The context after a reading, and the model's cost for it. A non-letter ends the word."""
-        cost = 0.0
-        for character in reading:
-            if character.isalpha():
-                cost -= math.log(self._probability(context, character))
-                context = (context + character)[1:]
-            elif context != self.between_words:
-                cost -= math.log(self._probability(context, " "))
-                context = self.between_words
-        return context, cost
-
-    def _probability(self, context: str, character: str) -> float:
-        """Smoothed with the shorter context's estimate, given the weight of ten observations."""
-        shorter = self._probability(context[1:], character) if context else 0.01
-        seen = self.counts.get(context + character, 0)
-        return (seen + 10 * shorter) / (self.totals[context] + 10)
-
-
-class _CostTable:
-    """The decoder's language model for whole arrays of code points, with n-grams as hashes."""
-
-    def __init__(self, order: int, counts: dict[str, int], totals: dict[str, int]) -> None:
-        self.reach = order - 1
-        grams = list({"", *counts, *totals})
-        padded = "".join(gram.rjust(order, "\0") for gram in grams).encode("utf-32-le")
-        keys = _hashes(np.frombuffer(padded, "<u4").reshape(-1, order).T)
-        by_key = np.argsort(keys)
-        self.keys = keys[by_key]
-        self.counts = np.array([counts.get(gram, 0) for gram in grams])[by_key]
-        self.totals = np.array([totals.get(gram, 0) for gram in grams])[by_key]
-
-    def word_costs(self, letters: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function for the cost of the `letters` from each start to its end, as one word."""
-        padded = np.pad(letters, self.reach + 1, constant_values=SPACE)[1:]
-        steps = np.arange(self.reach + 1)[:, None]
-        unbroken = np.stack([padded[step:][: len(letters)] for step in range(self.reach + 1)])
-        running = np.append(0, np.cumsum(self._costs(unbroken)))
-
-        def costs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            lengths = ends - starts
-            ending = np.where(steps >= self.reach - lengths, padded.take(ends + steps), SPACE)
-            ending[-1] = SPACE
-            total = running[ends] - running[np.minimum(starts + self.reach, ends)]
-            opening = np.full_like(ending, SPACE)
-            for place in range(self.reach):
-                opening = np.vstack([opening[1:], padded.take(starts + place + self.reach)])
-                total += self._costs(opening) * (place < lengths)
-            return total + self._costs(ending)
-
-        return costs
-
-    def _costs(self, grams: np.ndarray) -> np.ndarray:
-        """For each column, the cost of its last character after the others."""
-        numbers, distinct = number_values(pa.array(_hashes(grams)))
-        examples = np.empty(len(distinct), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        grams, chances = grams[:, examples], 0.01
-        for start in reversed(range(len(grams))):
-            seen = self._look_up(self.counts, grams[start:])
-            chances = (seen + 10 * chances) / (self._look_up(self.totals, grams[start:-1]) + 10)
-        return -np.log(chances).take(numbers)
-
-    def _look_up(self, values: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        keys = _hashes(grams)
-        places = np.searchsorted(self.keys, keys, side="right") - 1
-        return values[places] * (self.keys[places] == keys)
-
-
-def _hashes(grams: np.ndarray) -> np.ndarray:
-    """One for each column of code points. Leading zeros do not change it."""
-    keys = np.zeros(grams.shape[1], np.uint64)
-    for codes in grams:
-        keys += codes
-        keys *= np.uint64(0x9E3779B97F4A7C15)
-    return keys
-
-
-def _suspect_stretches(codes: np.ndarray, table: _CostTable) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the words with a second reading, and of rows that may be one word."""
-
-    def among(characters) -> np.ndarray:
-        flags = np.zeros(len(lower_letters()), bool)
-        flags[list(map(ord, characters))] = True
-        return flags.take(codes)
-
-    def per_word(flags: np.ndarray) -> np.ndarray:
-        """How many are set from each word's start to that of the next."""
-        return np.add.reduceat(flags, starts, dtype=np.int32)
-
-    lowered = lower_letters().take(codes)
-    letter, mark = lowered != SPACE, among(MARKS)
-    stand_in = among(sign for sign, letters in (STAND_INS | MARKS).items() if letters)
-    inside = letter | stand_in | mark
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[0::2], edges[1::2]
-    if not len(starts):
-        return starts, ends
-    # Rolling brings nothing round the ends, as the codes begin with a line feed.
-    doubled = letter & (lowered == np.roll(lowered, 1))
-    split = letter & np.roll(mark, 1) & np.roll(inside, 2)
-    lengths, repeats = per_word(letter), per_word(doubled)
-    stretched = doubled & (np.roll(doubled, 1) | np.roll(doubled, 2))
-    garbled = per_word(stand_in | split | stretched) > 0
-    gaps = per_word(codes == SPACE)[:-1] == starts[1:] - ends[:-1]
-    letters, repeated = lowered[letter], doubled[letter]
-    joined, as_written = _joinable(letters, lengths, gaps, garbled, table)
-    first, last = np.append(True, ~joined), np.append(~joined, True)
-    suspect = garbled | (repeats > 1) | ~(first & last)
-    once = repeats == 1
-    shortened = table.word_costs(letters[np.repeat(once, lengths) & ~repeated])
-    bounds = offsets_of(lengths[once] - 1)
-    suspect[once] |= shortened(bounds[:-1], bounds[1:]) + DOUBTING_COST < as_written[once]
-    return starts[first & suspect], ends[last & suspect]
-
-
-def _joinable(
-    letters: np.ndarray,
-    lengths: np.ndarray,
-    gaps: np.ndarray,
-    garbled: np.ndarray,
-    table: _CostTable,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the `gaps` between words the decoder might close, and each word's cost alone.
-
-    The model cannot see across a word as long as its context, so gaps are weighed together only
-    where shorter words lie between them. The letters of a `garbled` word are not known yet, and
-    the gaps within its reach are all left to the decoder, as are those between lone characters.
-    """
-    costs, bounds = table.word_costs(letters), offsets_of(lengths)
-    starts, ends = bounds[:-1], bounds[1:]
-    apart = costs(starts, ends)
-    short = garbled | (lengths < table.reach)
-    joinable = gaps & (lengths[:-1] <= 1) & (lengths[1:] <= 1)
-    firsts = np.flatnonzero(gaps)
-    to_beat, unknown = apart[firsts], garbled[firsts]
-    for closed in range(1, WEIGHED_GAPS + 1):
-        lasts = firsts + closed
-        to_beat, unknown = to_beat + apart[lasts] - DOUBTING_COST, unknown | garbled[lasts]
-        pays = costs(starts[firsts], ends[lasts]) < to_beat
-        rows = firsts[pays | unknown | (closed == WEIGHED_GAPS)]
-        joinable[rows[:, None] + np.arange(closed)] = True
-        goes_on = short[lasts] & np.append(gaps, False)[lasts]
-        firsts, to_beat, unknown = firsts[goes_on], to_beat[goes_on], unknown[goes_on]
-    return joinable, apart
-
-
-def _count_words(blocks: Blocks) -> Blocks:
-    for block in blocks:
-        counts = letter_words(block["text"]).flatten().value_counts()
-        yield pa.record_batch(counts.flatten(), ["word", "count"])
+def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
+    """The likeliest reading of each text. The words that it leaves as they are keep their case."""
+    spelled = _spell_letterless_words(texts, model)
+    return pa.array(_decode(spelled, model, DOUBTING_COST), pa.string())
+
+
+def run_readings(character: str, length: int) -> list[tuple[str, float]]:
+    """What a run in a disguised word can mean, and at what cost. What is written comes first."""
+    is_sign = not character.isalpha() and character != " "
+    options = [(character * length, NON_LETTER_COST * is_sign)]
+    if character in MARKS or character == " ":
+        options.append(("", SPLITTING_COST + NON_LETTER_COST * is_sign))
+    letters = character if character.isalpha() else (STAND_INS | MARKS).get(character, "")
+    for letter, meant in product(letters, range(1, min(length, 2) + 1)):
+        if cost := SUBSTITUTION_COST * is_sign + STRETCHING_COST * (meant < length):
+            options.append((letter * meant, cost))
+    return options
+
+
+class _Runs:
+    """Texts between line feeds, as the `starts`, `lengths`, `codes` and `kinds` of their runs."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self.text = "\n".join(["", *texts, ""])
+        codes = _lower_case().take(np.frombuffer(self.text.encode("utf-32-le"), "<u4"))
+        self.starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        self.lengths = np.diff(self.starts, append=len(codes)).astype(np.int32)
+        self.codes = codes.take(self.starts)
+        self.kinds = _kinds().take(self.codes)
+
+    def lattice(self, doubting: float) -> Lattice:
+        """All readings, where any but the written one costs `doubting` in ordinary surroundings."""
+        table = _reading_table()
+        unsure = np.flatnonzero((self.kinds != LETTER) | (self.lengths > 1))
+        shapes = self.kinds[unsure] * LONG_RUN + np.minimum(self.lengths[unsure], LONG_RUN) - 1
+        others = np.diff(table.offsets)[shapes] - 1
+        widths = np.ones(len(self.kinds), np.int64)
+        widths[unsure] += others
+        offsets = offsets_of(widths)
+        symbols, times = symbols_of(self.codes).repeat(widths), self.lengths.repeat(widths)
+        costs = np.zeros(offsets[-1])
+
+        written, listed = offsets[unsure], table.offsets[shapes]
+        costs[written] = table.costs[listed]
+        times[written[self.kinds[unsure] != LETTER]] = 1
+        meant, listed = ranges(written + 1, others), ranges(listed + 1, others)
+        symbols[meant] = np.where(table.symbols[listed], table.symbols[listed], symbols[meant])
+        times[meant] = table.times[listed]
+        is_ordinary = self._is_ordinary()[unsure].repeat(others)
+        costs[meant] = np.where(is_ordinary, doubting, table.costs[listed])
+        return Lattice(offsets, symbols, times, costs)
+
+    def spell(self, lattice: Lattice, chosen: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The code points of some runs as read, with a line feed for each that parts two words."""
+        readings, kinds = chosen[runs], self.kinds[runs]
+        is_written, symbols = readings == lattice.offsets[runs], lattice.symbols[readings]
+        codes = np.where(is_written | (kinds == LETTER), self.codes[runs], symbols)
+        times = np.where(is_written, self.lengths[runs], lattice.times[readings])
+        parts = is_written & (kinds < LETTER)
+        return np.where(parts, ord("\n"), codes).astype("<u4").repeat(np.where(parts, 1, times))
+
+    def _is_ordinary(self) -> np.ndarray:
+        """Which runs are in a plain word, marks around it included, or a blank between words."""
+        in_word, letter = self.kinds >= LETTER, self.kinds == LETTER
+        doubled = letter & (self.lengths > 1)
+        stretched = doubled & ((self.lengths > 2) | np.roll(doubled, 1))
+        stand_in = (self.kinds > LETTER) & (self.kinds < FIRST_MARK)
+        # Rolling brings nothing round the ends, as the first and the last run are line feeds.
+        words = np.cumsum(in_word & ~np.roll(in_word, 1), dtype=np.int32)
+        is_plain = np.bincount(words[letter & ~np.roll(letter, 1)], minlength=words[-1] + 1) == 1
+        is_plain[words[stand_in | stretched]] = False
+        is_ordinary = is_plain.take(words) | ~in_word
+        is_ordinary[self._spacing(letter | stand_in)] = False
+        return is_ordinary
+
+    def _spacing(self, sign: np.ndarray) -> np.ndarray:
+        """The narrowest gaps of each row of three or more lone signs. Wider ones part its words."""
+        lone = sign & (self.lengths == 1) & ~np.roll(sign, 1) & ~np.roll(sign, -1)
+        gaps = np.flatnonzero((self.kinds == BLANK) & np.roll(lone, 1) & np.roll(lone, -1))
+        rows = np.flatnonzero(np.diff(gaps, prepend=-1) != 2)
+        sizes, widths = np.diff(rows, append=len(gaps)), self.lengths[gaps]
+        narrowest = np.where(sizes > 1, np.minimum.reduceat(widths, rows), 0)
+        return gaps[widths == narrowest.repeat(sizes)]
+
+
+def _decode(texts: list[str], model: CharacterModel, doubting: float) -> list[str]:
+    """Doubt must lead to a familiar word, or foreign ones would be run together to save letters."""
+    runs = _Runs(texts)
+    lattice = runs.lattice(doubting)
+    chosen, _ = cheapest_path(lattice, model)
+    is_changed = chosen != lattice.offsets[:-1]
+    partings = np.flatnonzero((runs.kinds < LETTER) & ~is_changed)
+    after = np.unique(np.searchsorted(partings, np.flatnonzero(is_changed)))
+    firsts, ends = partings[after - 1] + 1, partings[after]
+    codes = runs.spell(lattice, chosen, ranges(firsts, ends - firsts + 1))
+    words = _lines(codes)
+    spans = list(map(slice, runs.starts[firsts].tolist(), runs.starts[ends].tolist()))
+    if doubting < math.inf and (strange := _unfamiliar(codes, model)):
+        undoubted = _decode([runs.text[spans[word]] for word in strange], model, math.inf)
+        for word, reading in zip(strange, undoubted):
+            words[word] = reading
+    return _with_words(texts, runs.text, spans, words)
+
+
+def _spell_letterless_words(block: pa.Array, model: CharacterModel) -> list[str]:
+    """A word of stand-ins alone is read as letters throughout or not at all."""
+    texts, has_signs = block.to_pylist(), pc.match_substring_regex(block, STAND_IN * 2).to_pylist()
+    found = [set(LETTERLESS_WORD.findall(x) if has else ()) for x, has in zip(texts, has_signs)]
+    if not (words := list(set().union(*found))):
+        return texts
+    runs = _Runs(words)
+    lattice = runs.lattice(math.inf)
+    further = np.array([DIGIT_COST if NUMBER.fullmatch(word) else SYMBOL_COST for word in words])
+    widths, owners = np.diff(lattice.offsets), np.cumsum(runs.kinds == OTHER) - 1
+    # A repeat that a reading drops costs as much as it does in place, or 7000 would be "to".
+    dropped = runs.lengths.repeat(widths) - lattice.times
+    lattice.costs[:] += dropped * further.take(owners, mode="clip").repeat(widths)
+    lattice.costs[lattice.offsets[:-1]] = np.where(runs.kinds == OTHER, 0, math.inf)
+    chosen, costs = cheapest_path(lattice, model)
+    pays = costs < NON_LETTER_COST + further * [len(word) - 1 for word in words]
+    readings = _lines(runs.spell(lattice, chosen, np.arange(1, len(chosen))))
+    spelled = {words[word]: readings[word] for word in np.flatnonzero(pays)}
+
+    def respelled(text: str) -> str:
+        return LETTERLESS_WORD.sub(lambda word: spelled.get(word[0], word[0]), text)
+
+    return [text if own.isdisjoint(spelled) else respelled(text) for text, own in zip(texts, found)]
+
+
+def _lines(codes: np.ndarray) -> list[str]:
+    return codes.tobytes().decode("utf-32-le").split("\n")[:-1]
+
+
+def _unfamiliar(codes: np.ndarray, model: CharacterModel) -> list[int]:
+    """The numbers of the lines that hold an n-gram which the model has never seen."""
+    grams = grams_of(symbols_of(codes))
+    unseen = np.flatnonzero((model.counts(grams) == 0) & (model.costs(grams) > 0))
+    return np.unique(np.searchsorted(np.flatnonzero(codes == ord("\n")), unseen)).tolist()
+
+
+def _with_words(texts: list[str], joined: str, spans: list[slice], words: list[str]) -> list[str]:
+    """The texts, with the words in place of these ascending spans of their `joined` form."""
+    edits, restored, done = list(zip(spans, words))[::-1], [], 1
+    for text in texts:
+        parts, end = [], done + len(text)
+        while edits and edits[-1][0].start < end:
+            span, word = edits.pop()
+            parts += joined[done : span.start], word
+            done = span.stop
+        restored.append("".join([*parts, joined[done:end]]))
+        done = end + 1
+    return restored
+
+
+@cache
+def _reading_table() -> Lattice:
+    """The readings of every kind and length of run. Symbol 0 is the run's own letter."""
+    shapes = product(KINDS, range(1, LONG_RUN + 1))
+    listed = [[(kind, *own) for own in run_readings(kind, length)] for kind, length in shapes]
+    rows = [
+        (ord(meant[0]) if meant and meant[0] != kind else 0, len(meant), cost)
+        for options in listed
+        for kind, meant, cost in options
+    ]
+    return Lattice(offsets_of(list(map(len, listed))), *map(np.array, zip(*rows)))
+
+
+@cache
+def _lower_case() -> np.ndarray:
+    letters = lower_letters()
+    return np.where(letters == SPACE, np.arange(len(letters), dtype=letters.dtype), letters)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    kinds = (lower_letters() != SPACE) * np.uint8(LETTER)
+    kinds[list(map(ord, KINDS))] = range(len(KINDS))
+    return kinds

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadencia.llm.batches import prepare_workers
+from cadencia.llm.character_model import fit_character_model
 from cadencia.llm.collocations import mine_collocations
 from cadencia.llm.decontamination import flag_contamination
-from cadencia.llm.deobfuscation import fit_character_model
 from cadencia.llm.frames import stored
 from cadencia.llm.language import fit_language_profiles, identify_language
 from cadencia.llm.line_templates import drop_template_lines

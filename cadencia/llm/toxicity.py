@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, count_blocks, with_text_results
-from cadencia.llm.deobfuscation import CharacterModel, deobfuscate
+from cadencia.llm.character_model import CharacterModel
+from cadencia.llm.deobfuscation import deobfuscate, restore
 from cadencia.llm.frames import stored
 from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, shingle_hashes
 from cadencia.operators.sampling import hashed_uniform
 
-STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(4, 9)
+
+# A beginning is a term only if this many telling words go on from it in different ways, as
+# "idiot", "idiots" and "idiotic" do. One insult alone must not taint all words that start like it.
+STEM_BRANCHES = 3
 
 # Before any label is seen, this many terms are expected to be toxic, and of the texts that hold
 # such a term this many to be toxic for each clean one.
@@ -55,9 +60,8 @@ def fit_toxicity_model(
     characters: CharacterModel,
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
-    """Learn up to `max_terms` terms from the restored texts of the documents that `labels` names.
+    """Learn every term with enough evidence from the restored texts that `labels` names.
 
     At most `max_examples` labelled ids are used, those with the lowest hashes. Copies and near
     copies count once, or every rare word of a much-copied toxic text would look toxic. Null ids
@@ -70,7 +74,7 @@ def fit_toxicity_model(
     counts = count_blocks(sample, _count_terms, "term string, toxic long, clean long")
     counts = stored(counts.groupBy("term").sum().toDF("term", "toxic", "clean"), "term-counts")
     prior_odds = min(EXPECTED_TERMS / max(counts.count(), 1), 0.1)
-    terms, in_toxic, in_clean = (c.combine_chunks() for c in _leaning(counts, base_rate, max_terms))
+    terms, in_toxic, in_clean = _telling_terms(counts, base_rate, prior_odds)
 
     def weights(less_toxic: int, less_clean: int) -> np.ndarray:
         holders = in_toxic.to_numpy() - less_toxic, np.maximum(in_clean.to_numpy() - less_clean, 0)
@@ -104,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def _score(texts: pa.Array, model: ToxicityModel) -> dict:
     terms = pa.array(list(model.weights), pa.string())
     weights = np.array(list(model.weights.values()))
-    found = _evidence(model.characters.restore(texts), terms, {"evidence": weights})
+    found = _evidence(restore(texts, model.characters), terms, {"evidence": weights})
     return {"score": _logistic((_features(**found, luck=model.luck) * model.curve).sum(axis=1))}
 
 
@@ -170,12 +174,27 @@ def _count_terms(blocks: Blocks) -> Blocks:
         yield pa.record_batch([terms, *counts], ["term", "toxic", "clean"])
 
 
-def _leaning(counts: DataFrame, base_rate: float, most: int) -> list[pa.ChunkedArray]:
-    """The columns of the terms that lean most clearly towards toxic texts."""
-    texts = F.col("toxic") + F.col("clean")
-    excess = (F.col("toxic") - base_rate * texts) / F.sqrt(texts)
-    leaning = counts.where((F.col("toxic") > 1) & (excess > 0))
-    return leaning.orderBy(excess.desc(), "term").limit(most).toArrow().columns
+def _telling_terms(counts: DataFrame, base_rate: float, prior_odds: float) -> list[pa.Array]:
+    """The columns of the terms that have a weight, if need be with one clean example left out."""
+
+    def has_weight(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        holders = zip(toxic.to_pylist(), clean.to_pylist())
+        weights = [_weight(t, max(c - 1, 0), base_rate, prior_odds) for t, c in holders]
+        return pa.array(np.array(weights) > 0)
+
+    term, toxic = F.col("term"), F.col("toxic")
+    leaning = counts.where((toxic > 1) & (toxic > base_rate * (toxic + F.col("clean"))))
+    telling = leaning.where(F.arrow_udf(has_weight, "boolean")("toxic", "clean"))
+    stems = (
+        counts.where((toxic > 1) & (toxic > F.col("clean")))
+        .groupBy(F.left(term, F.length(term) - 1).alias("term"))
+        .agg(F.count("*").alias("branches"))
+    )
+    supported = telling.join(stems, "term", "left").where(
+        term.endswith(" ") | (F.col("branches") >= STEM_BRANCHES)
+    )
+    columns = supported.drop("branches").toArrow().sort_by("term").columns
+    return [column.combine_chunks() for column in columns]
 
 
 def _weight(toxic: int, clean: int, base_rate: float, prior_odds: float) -> float:

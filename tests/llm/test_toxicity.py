@@ -1,8 +1,11 @@
 """The insults, and the deliberately corrupted spellings of them, are made up for these tests."""
 
 import math
+import random
 from collections import Counter
-from itertools import product
+from functools import cache
+from itertools import groupby, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,9 @@ import pytest
 import regex
 
 from cadencia.llm import queries
-from cadencia.llm.deobfuscation import deobfuscate, fit_character_model, readings
-from cadencia.llm.tables import LABELS
+from cadencia.llm.character_model import fit_character_model
+from cadencia.llm.deobfuscation import DOUBTING_COST, deobfuscate, restore, run_readings
+from cadencia.llm.tables import DOCUMENTS, LABELS
 from cadencia.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -52,9 +56,59 @@ DISGUISES = {
     "st up id": "stupid",
     "1d 10t": "idiot",
     "l o s e r  f o o l": "loser  fool",
+    "stu piid": "stupid",
 }
 
 
+def plain_words(text):
+    return "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split()
+
+
+def plain_grams(text):
+    return [f"   {word} "[i : i + 4] for word in plain_words(text) for i in range(len(word) + 1)]
+
+
+@cache
+def plain_counts(texts=tuple(TEXTS)):
+    """Of all n-grams, and of their contexts, which end in a null character."""
+    counts = Counter()
+    for gram, count in Counter(gram for text in texts for gram in plain_grams(text)).items():
+        for start in range(4):
+            counts.update({gram[start:]: count, gram[start:-1] + "\0": count})
+    return counts
+
+
+@cache
+def plain_chance(gram):
+    shorter = plain_chance(gram[1:]) if len(gram) > 1 else 0.01
+    return (plain_counts()[gram] + 10 * shorter) / (plain_counts()[gram[:-1] + "\0"] + 10)
+
+
+def plain_lattice(line):
+    """For a line that is a row of lone characters, or holds no such row."""
+    is_spaced = max(map(len, line.split())) == 1
+    for part in regex.findall(" +|[^ ]+", line):
+        word = part.strip("!|+*.-_~")
+        is_plain = word.isalpha() and not regex.search(r"(.)\1(\1|(.)\3)", word)
+        is_ordinary = is_plain or (part.isspace() and not is_spaced)
+        for character, run in groupby(part):
+            written, *others = run_readings(character, len(list(run)))
+            yield [written, *((x, DOUBTING_COST if is_ordinary else own) for x, own in others)]
+
+
+def path_cost(path):
+    text, channel_cost = path
+    return channel_cost - sum(math.log(plain_chance(gram)) for gram in plain_grams(text))
+
+
+def plain_viterbi(line):
+    paths = [("", 0)]
+    for options in plain_lattice(line):
+        longer = [(text + meant, cost + own) for text, cost in paths for meant, own in options]
+        paths = {path[0][-3:]: path for path in sorted(longer, key=path_cost)[::-1]}.values()
+    return min(paths, key=path_cost)[0]
+
+
 @pytest.fixture(scope="module")
 def characters(spark):
     return fit_character_model(numbered(spark, TEXTS))
@@ -73,13 +127,11 @@ def model(spark, characters):
 
 
 def test_the_character_model_counts_every_word_of_every_text(spark):
-    expected = Counter()
-    for row in ODD_ROWS:
-        letters = "".join(c.lower()[0] if c.isalpha() else " " for c in row["text"] or "")
-        for word, count in Counter(letters.split()).items():
-            for end, length in product(range(3, len(word) + 4), (1, 2, 3)):
-                expected[f"  {word} "[end - length : end]] += count
-    assert fit_character_model(with_clashes(documents(spark, ODD_ROWS)), 3).counts == expected
+    expected = plain_counts(tuple(row["text"] for row in ODD_ROWS))
+    model = fit_character_model(with_clashes(documents(spark, ODD_ROWS)))
+    grams = np.array([int.from_bytes(gram.encode("utf-16-be")) for gram in expected], np.uint64)
+    assert model.counts(grams).tolist() == list(expected.values())
+    assert model.table.sum() == expected.total()
 
 
 def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, characters):
@@ -91,41 +143,59 @@ def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, characters)
 def test_a_word_of_stand_ins_alone_is_spelled_out_and_numbers_stay(spark):
     characters = fit_character_model(numbered(spark, TEXTS + ["an ass to go to"] * 100))
     numbers = "4 10 7000 2024 $20 5554550123"
-    restored = characters.restore(pa.array(["@55", "455", "@$$.", numbers]))
+    restored = restore(pa.array(["@55", "455", "@$$.", numbers]), characters)
     assert restored.to_pylist() == ["ass", "ass", "ass.", numbers]
 
 
-def test_weighing_first_gives_the_same_as_decoding_whole_lines(characters):
+def test_stretches_side_by_side_give_the_same_as_decoding_whole_lines(characters):
     lines = [
-        f"{prose(place, 5)} {word[:place]}{extra}{word[place:]} {prose(-place, 5)}"
-        for word in [*INSULTS, *prose(7, 30).split()]
+        f"{prose(place, 3)} {word[:place]}{extra}{word[place:]} {prose(-place, 3)}".lower()
+        for word in [*INSULTS, *prose(7, 20).split()]
         for place in range(1, len(word))
-        for extra in (" ", "  ", word[place], "1")
+        for extra in (" ", "  ", word[place], f" {word[place]}", word[place] * 6, "1")
     ]
-    expected = [characters._decoder.decode(line) for line in lines]
-    assert characters.restore(pa.array(lines)).to_pylist() == expected
+    pairs = zip(restore(pa.array(lines), characters).to_pylist(), map(plain_viterbi, lines))
+    familiar = [pair for pair in pairs if all(plain_counts()[x] for x in plain_grams(pair[1]))]
+    assert len(familiar) > 0.8 * len(lines)
+    assert [found for found, _ in familiar] == [expected for _, expected in familiar]
+
+
+def test_a_text_is_restored_alike_in_any_company(characters):
+    draw = random.Random(1)
+    pieces = [*"kaiot1503$@*!.- \n\0İ𐐀💃", "idi", "  ", "stup"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(300)]
+    alone = [restore(pa.array([text]), characters)[0].as_py() for text in texts]
+    assert restore(pa.array(texts), characters).to_pylist() == alone
 
 
 @pytest.mark.parametrize("stretch", ["1d10t", "k4-m1", "t0000k", "n*k!", "m 1 k a", "b00k5", "x9z"])
 def test_the_decoded_path_is_the_cheapest_of_all(characters, stretch):
-    totals = Counter()
-    for gram, count in characters.counts.items():
-        totals[gram[:-1]] += count
+    paths = [zip(*path) for path in product(*plain_lattice(stretch))]
+    cheapest, _ = min((("".join(text), sum(costs)) for text, costs in paths), key=path_cost)
+    assert restore(pa.array([stretch]), characters).to_pylist() == [cheapest]
+
 
-    def chance(gram):
-        shorter = chance(gram[1:]) if len(gram) > 1 else 0.01
-        return (characters.counts.get(gram, 0) + 10 * shorter) / (totals[gram[:-1]] + 10)
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    def plain_score(text):
+        words = set(plain_words(text))
+        terms = model.weights.items()
+        weights = [[own for term, own in terms if f"{word} ".startswith(term)] for word in words]
+        evidence, luck = sum(max(own, default=0) for own in weights), model.luck * len(words)
+        constant, slope = model.curve
+        log_odds = constant + slope * math.asinh((evidence - luck) / math.sqrt(1 + luck))
+        return 1 / (1 + math.exp(-log_odds))
 
-    def text_of(path):
-        return "".join(reading for reading, _ in path)
+    docs = numbered(spark, [*TEXTS[:40], *DISGUISES, None])
+    expected = map(plain_score, column(deobfuscate(docs, model.characters), "restored_text"))
+    assert column(score_toxicity(docs, model), "score") == pytest.approx(list(expected))
 
-    def cost(path):
-        words = [f"   {word} " for word in regex.findall(r"\p{L}+", text_of(path))]
-        grams = [word[i : i + 4] for word in words for i in range(len(word) - 3)]
-        return sum(own for _, own in path) - sum(math.log(chance(gram)) for gram in grams)
 
-    cheapest = min(product(*readings(stretch)), key=cost)
-    assert characters.restore(pa.array([stretch])).to_pylist() == [text_of(cheapest)]
+def test_only_a_beginning_that_several_insults_share_counts_for_other_words(spark, characters):
+    insults = ["idiot", "idiots", "idiotic", "trash"]
+    texts = [f"{prose(n, 20)} {insults[n // 3 % 4] * (n % 3 == 0)}" for n in range(240)]
+    model = fitted(spark, characters, texts, lambda n: int(n % 3 == 0))
+    strong = {term for term, weight in model.weights.items() if weight > 2}
+    assert strong == {"idiot", *(f"{insult} " for insult in insults)}
 
 
 def test_a_disguised_insult_scores_like_the_plain_one(spark, model):
@@ -158,3 +228,12 @@ def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
     rows = scored.join(LABELS.read(spark, sample_dir), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic == 1]) >= 0.7
     assert np.mean([row.predicted for row in rows if row.toxic == 0]) <= 0.02
+
+
+def test_everyday_sentences_are_clean_for_a_model_of_the_larger_sample(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    docs = DOCUMENTS.read(spark, larger)
+    model = fit_toxicity_model(docs, LABELS.read(spark, larger), fit_character_model(docs))
+    clean = ["Good morning.", "Close the door.", "We travel by train.", "Let us discuss the dish."]
+    scored = score_toxicity(numbered(spark, [*clean, "you idiot", "you 1d10t"]), model)
+    assert column(scored, "predicted") == [0, 0, 0, 0, 1, 1]
