@@ -3,7 +3,7 @@
 Templates come from a parse tree of fixed depth, as in He et al., "Drain: An Online Log Parsing
 Approach with Fixed Depth Tree" (2017):
 
-1. Tokens with a digit become wildcards, unless they make up most of the line.
+1. The numeric part of each token becomes a wildcard, as in "worker-<*> took <*>ms".
 2. A line's token count and leading tokens lead to its leaf.
 3. In the leaf, it joins a founder if enough of their tokens are equal, place by place.
 4. The places where the lines of one founder differ become wildcards too.
@@ -28,6 +28,9 @@ from cadencia.operators.joins import lookup_join
 
 WILDCARD = "<*>"
 
+# From a token's first digit to its last, which takes in dates and addresses, or a hexadecimal id.
+NUMERIC_FIELD = r"(?:(?<!\w)[a-fA-F]++)?[0-9](?:[!-~]*[0-9])?(?:[a-fA-F]++\b)?"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -35,12 +38,13 @@ class TemplateTree:
 
     A line joins a founder if the share `similarity` of its tokens is equal, and at least
     `min_constants` of them unless it has fewer. A template recurs if it is found in
-    `min_documents` documents.
+    `min_documents` documents. A line that would be left without a letter, such as a row of a
+    table of numbers, has no variable fields and recurs only word for word.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    min_constants: int = 4
+    min_constants: int = 3
     min_documents: int = 5
 
 
@@ -85,13 +89,12 @@ def _without(lines: Column, line_nos: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    def masked(words: Column) -> Column:
-        fields = F.size(F.filter(words, lambda word: word.rlike("[0-9]")))
-        hidden = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), WILDCARD).otherwise(w))
-        return F.when(2 * fields <= F.size(words), hidden).otherwise(words)
+    def if_lettered(masked: Column) -> Column:
+        return F.when(masked.rlike(r"\p{L}"), masked).otherwise(line)
 
-    words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    return F.when(line.rlike("[0-9]"), using(words, masked)).otherwise(words)
+    masked = using(F.regexp_replace(line, NUMERIC_FIELD, WILDCARD), if_lettered)
+    masked = F.when(line.rlike("[0-9]"), masked).otherwise(line)
+    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -206,7 +209,8 @@ def _shared_templates(wordings: DataFrame, pairs: DataFrame, tree: TemplateTree)
 def _needed(tokens: str, tree: TemplateTree) -> Column:
     """How many of a line's tokens must be constant."""
     share = F.ceil(F.size(tokens) * tree.similarity - 1e-9).cast("int")
-    return F.least(F.greatest(share, F.lit(max(tree.min_constants, 1))), F.size(tokens))
+    needed = F.greatest(share, F.lit(max(tree.min_constants, 1)))
+    return F.least(F.when(F.array_join(tokens, "").rlike(r"\p{L}"), needed), F.size(tokens))
 
 
 def _founders(wordings: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -1,6 +1,8 @@
 """The log lines, user names and addresses are made up for these tests."""
 
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -64,6 +66,54 @@ def test_lines_may_differ_from_their_founder_in_different_places(spark):
     assert rows_of(recurring_templates(docs)) == [("Sign up <*> <*> <*> your <*> <*> <*> free", 5)]
 
 
+def test_lines_that_are_mostly_numbers_recur_but_bare_numbers_do_not(spark):
+    def page(n):
+        return [
+            f"2024-03-{n + 1:02} 12:00:{n:02} INFO worker-{n} took {7 * n}ms",
+            f'192.0.2.{n} - - [{n}/Oct/2024:13:55:36 +0000] "GET /item/{n} HTTP/1.1" 200 {n}1',
+            f"Updated 2024-01-{n:02} 10:{n:02}",
+            f"第{n}页，共12页",
+            f"Posted by {chr(ord('a') + n)}my today",
+            f"commit {chr(ord('a') + n % 6)}3f{n}c",
+            f"1 2 3 4 5 {n}",
+        ]
+
+    cleaned = drop_template_lines(numbered(spark, ["\n".join(page(n)) for n in range(12)]))
+    assert column(cleaned, "text") == ["\n".join(page(0)), *(page(n)[-1] for n in range(1, 12))]
+
+
+def test_a_parser_that_takes_lines_one_by_one_finds_the_same_templates(spark):
+    draw = random.Random(4)
+
+    def word(_match=None):
+        return "".join(draw.choices("ghijklmnopqrstuvw", k=7))
+
+    def pattern(length):
+        fields = dict(zip(draw.sample(range(2, length), 2), ["NAME", "id=NUMBER"]))
+        return " ".join(fields.get(n, word() if n > 1 else "log") for n in range(length))
+
+    def filled(line):
+        return re.sub("NAME", word, line).replace("NUMBER", str(draw.randrange(999)))
+
+    patterns = [pattern(draw.randint(5, 9)) for _ in range(40)]
+    pages = [[filled(line) for line in draw.choices(patterns, k=4)] for _ in range(50)]
+    leaves = defaultdict(list)
+    for number, line in ((number, line) for number, page in enumerate(pages) for line in page):
+        tokens = re.sub("[0-9]+", "<*>", line).split()
+        groups = leaves[len(tokens), tokens[0], tokens[1]]
+        for template, holders in groups:
+            if sum(a == b for a, b in zip(template, tokens)) >= 0.7 * len(tokens):
+                template[:] = [a if a == b else "<*>" for a, b in zip(template, tokens)]
+                holders.add(number)
+                break
+        else:
+            groups.append((tokens, {number}))
+    found = [(" ".join(x), len(own)) for groups in leaves.values() for x, own in groups]
+    expected = [template for template in found if template[1] >= 5]
+    assert 5 < len(expected) < len(found)
+    assert_same_rows(rows_of(recurring_templates(numbered(spark, map("\n".join, pages)))), expected)
+
+
 def test_token_count_and_leading_tokens_keep_lines_apart(spark):
     docs = numbered(spark, [f"{name} has joined the evening class" for name in NAMES])
     assert recurring_templates(docs).isEmpty()
