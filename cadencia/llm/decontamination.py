@@ -13,12 +13,12 @@ many items hold thus does not pair them all.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import free_name, named
+from cadencia.llm.bloom import bloom_filter, maybe_in
 from cadencia.llm.frames import document_key, stored, with_findings
 from cadencia.operators.joins import lookup_join
 
@@ -29,12 +29,15 @@ LETTERS = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++"
 DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
 WORD = rf"{LETTERS}|{DIGITS}|[{UNSPACED}\p{{N}}]|{UNIT_SIGN}"
 
+# One word of a name: Ana, McKay, O'Neil.
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{Lu}\p{Ll}\p{M}]*+"
+
 # English words for numbers, and for the units that can follow one, in the singular.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion
 """.split()
+SCALE_WORDS = "hundred thousand million billion".split()
 UNIT_WORDS = """
     mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
     inch inches foot feet ft yard mile mph mg g kg gram kilogram ton tonne ounce oz pound lb
@@ -42,17 +45,16 @@ UNIT_WORDS = """
     cent dollar euro percent degree
 """.split()
 
-# The filter has at most this many rows of 64 bits: 7 million windows let 1 in 50 others through.
-FILTER_ROWS = 2**20
-
 
 @dataclass(frozen=True)
 class MatchRules:
     """What makes a document contaminated.
 
     Windows have `window` words; an item with fewer must match whole, and one with fewer than
-    `shortest_item` is no evidence. An alignment must keep the share `consistency` of the item's
-    repeats of a slot value; otherwise only its windows that match word for word count.
+    `shortest_item` must match word for word and is too weak to contaminate a document. An alignment
+    must keep the share `consistency` of the item's repeats of a slot value; otherwise only its
+    windows that match word for word count.
+
     Together, an item's alignments must cover `coverage` of its words, or hold `long_match` words
     unchanged. Either way, most of the words they cover must be unchanged.
     """
@@ -67,7 +69,7 @@ class MatchRules:
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """One row for each `doc_id` and `item_id` that it holds; see `flag_contamination`."""
+    """One row for each `doc_id` and `item_id` that it holds, and whether that `contaminates` it."""
     holders, matches = _matches(docs, benchmark, rules)
     return lookup_join(holders, matches, ["excerpt"]).select("doc.doc_id", "match.*")
 
@@ -79,6 +81,8 @@ def flag_contamination(
 
     Of the item that it covers best, ties to the highest id, it gets the `item_id`, the `coverage`,
     the `matched_words` and the `changed_slots` among them; null, 0, 0 and 0 if it is clean.
+    `short_item_id` is the highest of the items that it quotes but that are too short to judge by.
+
     Case, punctuation and spacing do not matter. Null and empty texts, on either side, match
     nothing, and nor does an empty table. Null ids and repeated rows are judged like any others.
     """
@@ -86,9 +90,10 @@ def flag_contamination(
     def verdict(found: Column) -> dict[str, Column]:
         sizes = ("coverage", "matched_words", "changed_slots")
         return {
-            "contaminated": found.isNotNull(),
+            "contaminated": found["match"].isNotNull(),
             "item_id": found["match"]["item_id"],
             **{name: F.coalesce(found["match"][name], F.lit(0)) for name in sizes},
+            "short_item_id": found["short_item_id"],
         }
 
     return with_findings(docs, _best_matches(docs, benchmark, rules), verdict)
@@ -99,14 +104,22 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that `flag_contamination` finds clean."""
     clean = free_name(docs, "_clean")
-    contaminated = _best_matches(docs, benchmark, rules).select("doc")
+    contaminated = _best_matches(docs, benchmark, rules).where("match IS NOT NULL").select("doc")
     flagged = with_findings(docs, contaminated, lambda found: {clean: found.isNull()})
     return flagged.where(clean).drop(clean)
 
 
 def words_of(text: Column) -> Column:
-    """The words, numbers and unit signs of a text, as written."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words, numbers and unit signs of a text, as written.
+
+    A name of up to three words, such as "Mary Ann", is one word here. So is a number such as
+    "twenty-five" or "3 million", so that either fills a single slot.
+    """
+    number, scale = _any_of(NUMBER_WORDS + SCALE_WORDS), _any_of(SCALE_WORDS)
+    further = rf"(?:(?<=hundred|thousand) and)?[ -]{number}\b"
+    long_number = rf"(?i:{number}(?:{further}){{1,20}}+|{DIGITS} {scale}\b)"
+    full_name = rf"{NAME}(?:[ -]{NAME}){{0,2}}+(?![ -]{NAME})"
+    return F.regexp_extract_all(text, F.lit(rf"(?! )(?:{long_number}|{full_name}|{WORD})"), 0)
 
 
 def template_of(words: Column) -> Column:
@@ -114,13 +127,13 @@ def template_of(words: Column) -> Column:
 
     Any capitalised word can be a name, also at the start of a sentence, unless it is a number.
     """
-    numbers, units = _any_of(NUMBER_WORDS), _any_of(UNIT_WORDS)
-    name = rf" (?=\p{{Lu}})(?!(?i:{numbers}) )\p{{Lu}}\p{{Ll}}++(?= )"
-    text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    text = F.lower(F.regexp_replace(text, name, " <name>"))
-    text = F.regexp_replace(text, rf" (?:[0-9][^ ]*+|{numbers})(?= )", " <number>")
-    text = F.regexp_replace(text, rf" (?:{UNIT_SIGN}|(?<=<number> ){units}s?)(?= )", " <unit>")
-    return F.split(F.trim(text), " ")
+    number, units = _any_of(NUMBER_WORDS + SCALE_WORDS), _any_of(UNIT_WORDS)
+    name = rf"\t(?=\p{{Lu}})(?!(?i:{number})(?![^\t -])){NAME}[^\t]*+"
+    text = F.concat(F.lit("\t"), F.array_join(words, "\t"))
+    text = F.lower(F.regexp_replace(text, name, "\t<name>"))
+    text = F.regexp_replace(text, rf"\t(?:[0-9]|{number}(?![^\t -]))[^\t]*+", "\t<number>")
+    unit = rf"\t(?:{UNIT_SIGN}|(?<=<number>\t){units}s?)(?![^\t])"
+    return F.split(F.substr(F.regexp_replace(text, unit, "\t<unit>"), F.lit(2)), "\t")
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -132,7 +145,11 @@ def _any_of(words: Sequence[str]) -> str:
 
 def _best_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     holders, matches = _matches(docs, benchmark, rules)
-    best = matches.groupBy("excerpt").agg(F.max("match").alias("match"))
+    contaminates = F.col("match.contaminates")
+    best = matches.groupBy("excerpt").agg(
+        F.max(F.when(contaminates, F.col("match"))).alias("match"),
+        F.max(F.when(~contaminates, F.col("match.item_id"))).alias("short_item_id"),
+    )
     return lookup_join(holders, best, ["excerpt"]).drop("excerpt")
 
 
@@ -141,7 +158,7 @@ def _matches(
 ) -> tuple[DataFrame, DataFrame]:
     """The hash of each `doc`'s `excerpt`, and every `match` of each excerpt."""
     index = _index(benchmark, rules)
-    excerpts = stored(_excerpts(_shared_windows(docs, index)), "excerpts")
+    excerpts = stored(_excerpts(_shared_windows(docs, index, rules)), "excerpts")
     aligned = lookup_join(
         excerpts.drop("doc").distinct().select("excerpt", F.inline("windows")),
         index.select("key", "item", "place", "template", "words"),
@@ -150,15 +167,15 @@ def _matches(
     return excerpts.drop("windows"), _assess(aligned, rules)
 
 
-def _shared_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
+def _shared_windows(docs: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
     widths = sorted(row.width for row in index.select("width").distinct().collect())
-    bloom = _bloom_filter(index.select(F.explode(F.array(_shape(), "key")).alias("hash")))
+    bloom = bloom_filter(index.select(F.explode(F.array(_shape(), "key"))), F.col("col"))
     windows = _windows(
         docs.select(document_key().alias("doc"), words_of(F.col("text")).alias("words")),
         F.explode(F.lit(widths).cast("array<int>")),
     )
     # The shape is quicker to hash than the key, and rules out nearly every window.
-    passed = _maybe_in(bloom, _keyed(_maybe_in(bloom, windows, _shape())), F.col("key"))
+    passed = maybe_in(bloom, _keyed(maybe_in(bloom, windows, _shape()), rules), F.col("key"))
     return lookup_join(passed, index.select("key").distinct(), ["key"], "left_semi")
 
 
@@ -181,17 +198,21 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows of every item.
 
     Changing a text's case changes what looks like a name, so an item is also read as if it had
-    no capitals, and as if all its words had one.
+    no capitals, and as if all its words had one. Other punctuation changes which words form one
+    name or number, so it is also read word by word.
     """
-    words, length = words_of(F.col("text")), F.size("words")
-    readings = F.array(words, *[F.transform(words, case) for case in (F.lower, F.initcap)])
+    single = F.regexp_extract_all("text", F.lit(WORD), 0)
+    joined = [words_of(case("text")) for case in (F.col, F.lower, F.initcap)]
+    apart = [single, *(F.transform(single, case) for case in (F.lower, F.initcap))]
+    is_long, length = F.size(single) >= max(rules.shortest_item, 2), F.size("words")
+    about = {"item_id": "item_id", "hash": F.xxhash64("text"), "is_long": is_long, "length": length}
     items = (
-        benchmark.select("item_id", "text", F.explode(readings).alias("words"))
-        .where(length >= max(rules.shortest_item, 2))
-        .withColumn("item", F.struct("item_id", F.xxhash64("text"), length.alias("length")))
+        benchmark.select("item_id", "text", F.explode(F.array(*joined, *apart)).alias("words"))
+        .where(length > 0)
+        .select(F.struct(*named(about)).alias("item"), "words")
     )
-    windows = _windows(items.select("item", "words"), F.least(length, F.lit(rules.window)))
-    return stored(_keyed(windows).distinct(), "benchmark-windows")
+    windows = _windows(items.distinct(), F.least(length, F.lit(rules.window)))
+    return stored(_keyed(windows, rules).distinct(), "benchmark-windows")
 
 
 def _windows(texts: DataFrame, width: Column) -> DataFrame:
@@ -210,35 +231,18 @@ def _shape() -> Column:
     return F.xxhash64("template")
 
 
-def _keyed(windows: DataFrame) -> DataFrame:
+def _keyed(windows: DataFrame, rules: MatchRules) -> DataFrame:
     """Put the words in lower case, and add the `key` to join on.
 
     A template that is nearly all placeholders would match every table of numbers or list of
-    names, so such a window must match word for word.
+    names, so such a window must match word for word, as must a very short one.
     """
     fixed_words = F.size(F.filter("template", lambda word: ~word.startswith("<")))
-    key = F.when(fixed_words >= 2, _shape()).otherwise(F.xxhash64("words"))
+    is_telling = (fixed_words >= 2) & (F.col("width") >= rules.shortest_item)
+    key = F.when(is_telling, _shape()).otherwise(F.xxhash64("words"))
     return windows.withColumn("words", F.transform("words", F.lower)).withColumn("key", key)
 
 
-def _filter_place(hashed: Column) -> tuple[Column, Column]:
-    """The row of the filter that a hash falls into, and the four bits that it sets there."""
-    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return F.pmod(hashed, F.lit(FILTER_ROWS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
-def _bloom_filter(hashes: DataFrame) -> DataFrame:
-    row, bits = _filter_place(F.col("hash"))
-    return F.broadcast(hashes.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits")))
-
-
-def _maybe_in(bloom: DataFrame, rows: DataFrame, hashed: Column) -> DataFrame:
-    row, bits = _filter_place(hashed)
-    is_set = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(bloom, is_set, "left_semi")
-
-
 def _assess(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """From pairs of equal windows to one `match` per excerpt and item."""
     word_pairs = F.arrays_zip(*named({"kind": "template", "was": "words", "now": "doc_words"}))
@@ -254,9 +258,10 @@ def _assess(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     def distinct_in_slots(*values: Column | str) -> Column:
         return F.size(F.collect_set(F.when(F.col("kind").startswith("<"), F.struct(*values))))
 
-    # A unit is the same in the singular and the plural.
-    singular = "if(kind = '<unit>', trim(TRAILING 's' FROM {0}), {0})"
-    was, now = (F.expr(singular.format(side)) for side in ("was", "now"))
+    # A unit is the same in the singular and the plural, and "If Ana" names whom "Ana" does.
+    value = """CASE kind WHEN '<unit>' THEN trim(TRAILING 's' FROM {0})
+        WHEN '<name>' THEN substring_index({0}, ' ', -1) ELSE {0} END"""
+    was, now = (F.expr(value.format(side)) for side in ("was", "now"))
     repeats = distinct_in_slots("place") - distinct_in_slots(was)
     kept_repeats = distinct_in_slots("place") - distinct_in_slots(was, now)
     # Every set here is bounded by the length of one item.
@@ -270,6 +275,7 @@ def _assess(aligned: DataFrame, rules: MatchRules) -> DataFrame:
         F.col("item.item_id"),
         F.col("matched").alias("matched_words"),
         (F.col("matched") - F.col("unchanged")).alias("changed_slots"),
+        F.col("item.is_long").alias("contaminates"),
     )
     return (
         alignments.select("excerpt", "item", "consistent", F.inline("places"))
@@ -281,5 +287,7 @@ def _assess(aligned: DataFrame, rules: MatchRules) -> DataFrame:
         )
         .where((coverage >= rules.coverage) | (F.col("unchanged") >= rules.long_match))
         .where("2 * unchanged > matched")
-        .select("excerpt", match.alias("match"))
+        .groupBy("excerpt", "item.item_id", "item.hash")
+        .agg(F.max(match).alias("match"))
+        .select("excerpt", "match")
     )

@@ -100,9 +100,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell which documents hold a benchmark item, as written or with other values in it."""
     flagged = flag_contamination(_documents(spark, sf_dir), BENCHMARK.read(spark, sf_dir))
-    return flagged.select(
-        "doc_id", "contaminated", "item_id", "coverage", "matched_words", "changed_slots"
-    )
+    sizes = ("coverage", "matched_words", "changed_slots")
+    return flagged.select("doc_id", "contaminated", "item_id", *sizes, "short_item_id")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The benchmark questions are made up for these tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,12 +31,18 @@ RACE = "{} runs {} each day while {} walks {}. How much farther than {} does {}
 QUESTION = RACE.format("Maria", "5 km", "Tom", "3 km", "Tom", "Maria")
 SERIES = "2 3 5 7 11 13 17 19 23 29"
 SHORT = "which planet is closest to us"
-ITEMS = [QUESTION, SERIES, SHORT, prose(100, 80), "too short", "", None]
+ITEMS = [QUESTION, SERIES, SHORT, prose(100, 80), "too short", "", None, "Who wrote Don Quixote?"]
 
 # A passage, and the item that it gives away with its number of changed slots.
 CASES = {
     "as written": (QUESTION, 0, 0),
     "other values": (RACE.format("Li", "twelve miles", "Ana", "2.5 miles", "Ana", "Li"), 0, 8),
+    "inner capitals": (RACE.format("McKay", "5 km", "DeShawn", "3 km", "DeShawn", "McKay"), 0, 4),
+    "longer values": (
+        RACE.format("Mary Ann", "twenty-five km", "O'Neil", "2 million km", "O'Neil", "Mary Ann"),
+        0,
+        6,
+    ),
     "lower case": (QUESTION.lower(), 0, 0),
     "upper case": (QUESTION.upper(), 0, 0),
     "title case": (QUESTION.title(), 0, 0),
@@ -51,6 +59,9 @@ CASES = {
     "a short item": (SHORT + "?", 2, 0),
     "part of a short item": ("which planet is closest to it", None, 0),
     "no evidence": ("too short", None, 0),
+    "a quoted title": ("WHO WROTE DON QUIXOTE", None, 0),
+    "a quoted question": ("Who wrote Don Quixote?", None, 0),
+    "another question": ("Who wrote Moby Dick?", None, 0),
 }
 
 
@@ -67,6 +78,64 @@ def test_what_gives_an_item_away(verdicts, case):
     assert (row.contaminated, row.item_id, row.changed_slots) == (item is not None, item, changed)
 
 
+def test_other_values_cover_the_whole_item_and_short_items_are_reported(verdicts):
+    assert {verdicts[case].coverage for case in ("inner capitals", "longer values")} == {1}
+    quoted = {case: row.short_item_id for case, row in verdicts.items() if row.short_item_id}
+    assert quoted == {"no evidence": 4, "a quoted title": 7, "a quoted question": 7}
+
+
+def plain_match(item, text):
+    """The matched and the changed words, by trying every window at every distance."""
+
+    def kind(word):
+        return "<number>" if word.isdigit() else "<name>" if word.istitle() else word
+
+    covered, unchanged = set(), set()
+    for distance in range(-len(item), len(text)):
+        overlap = range(max(-distance, 0), min(len(item), len(text) - distance))
+        pairs = {n: (item[n], text[n + distance]) for n in overlap}
+        windows = [range(n, n + 8) for n in pairs if n + 7 in pairs]
+        verbatim = {n for own in windows if all(len(set(pairs[n])) == 1 for n in own) for n in own}
+        telling = [own for own in windows if sum(item[n].islower() for n in own) >= 2]
+        alike = [own for own in telling if all(len({*map(kind, pairs[n])}) == 1 for n in own)]
+        places = verbatim.union(*alike)
+        slots = [pairs[n] for n in places if not item[n].islower()]
+        if len(slots) - len(set(slots)) < 0.8 * (len(slots) - len(dict(slots))):
+            places = verbatim
+        covered |= places
+        unchanged |= {n for n in places if len(set(pairs[n])) == 1}
+    is_long = 2 * len(covered) >= len(item) or len(unchanged) >= 13
+    if is_long and 2 * len(unchanged) > len(covered):
+        yield len(covered), len(covered - unchanged)
+
+
+def test_matches_are_those_of_trying_every_alignment(spark):
+    draw = random.Random(5)
+    values = [["Ana", "Bo", "Cy"], ["1", "2", "3"]]
+
+    def passage(length):
+        slots = (draw.choice(draw.choice(values)) for _ in range(length))
+        return [word for slot in slots for word in (*draw.choices(["ka", "mi", "to"], k=2), slot)]
+
+    def disguised(item):
+        mapping = {old: draw.choice(own) for own in values for old in own}
+        words = [mapping.get(word, word) if draw.random() < 0.9 else word for word in item]
+        return [x for x in words[draw.randrange(12) :] if x in mapping or draw.random() > 0.02]
+
+    items = [passage(draw.randint(4, 10)) for _ in range(8)]
+    texts = [[*passage(2), "ru", *disguised(item), *passage(2)] for item in items * 15]
+    expected = [
+        (doc_id, item_id, *sizes)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for sizes in plain_match(item, text)
+    ]
+    docs, items = numbered(spark, map(", ".join, texts)), list(map(" ".join, items))
+    found = benchmark_matches(docs, benchmark(spark, items)).drop("coverage", "contaminates")
+    assert 30 < len(expected) < 110
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_numbers_names_and_units_become_typed_placeholders(spark):
     text = F.lit("Two days later, Zoë paid $1,200.50 for 3 kg of DNA per day")
     (template,) = spark.range(1).select(template_of(words_of(text))).first()
