@@ -5,10 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadencia.functions.columns import free_name
-from cadencia.operators.joins import may_broadcast
+from cadencia.functions.columns import free_name, verbatim
+from cadencia.operators.joins import lookup_join, may_broadcast
 from cadencia.session import through_table, work_folder
 
+# Up to this many repeats of one row may meet in a task.
+FLOOD_ROWS = 1024
+
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or reused. Only exact repeats share a key."""
@@ -43,6 +46,34 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), "text").join(as_lookup(wanted), "doc")
 
 
+def with_copy_numbers(docs: DataFrame, name: str, flood_rows: int = FLOOD_ROWS) -> DataFrame:
+    """Add a column that tells exact repeats of a row apart, so that a hash can spread them.
+
+    It numbers them from 0 where an id has over `flood_rows` rows, and is 0 for all others. Repeats
+    are counted first and written out again afterwards, so no task receives them all.
+    """
+    floods = as_lookup(docs.groupBy("doc_id").count().where(F.col("count") > flood_rows))
+    unnumbered = docs.withColumn(name, F.lit(0).cast("long"))
+    if floods.isEmpty():
+        return unnumbered
+    copies, first = free_name(unnumbered, "_copies"), F.col(name)
+    numbered = (
+        lookup_join(docs, floods, ["doc_id"], "left_semi")
+        .groupBy(*map(verbatim, docs.columns))
+        .agg(F.count("*").alias(copies))
+        .withColumn(name, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(FLOOD_ROWS))))
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + FLOOD_ROWS, copies) - 1)))
+    )
+    others = lookup_join(unnumbered, floods, ["doc_id"], "left_anti")
+    return others.union(numbered.drop(copies))
+
+
+def rows_and_bytes(docs: DataFrame) -> tuple[int, int]:
+    """The size of a table's texts, for choosing a number of tasks."""
+    return tuple(docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first())
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared scratch folder, so that later steps need not read texts again."""
     return through_table(rows, work_folder(rows.sparkSession, purpose))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, map_blocks, whole_text
+from cadencia.llm.frames import FLOOD_ROWS, rows_and_bytes, with_copy_numbers
 from cadencia.llm.texts import as_binaries, offsets_of
 from cadencia.llm.tokenizer import Encoding
 
@@ -29,6 +30,9 @@ PIECE_COLUMNS = (
 
 PIECES_PER_BATCH = 1024
 
+# Pools of long documents hold fewer of them, so as to stay near this many bytes of text.
+POOL_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -73,12 +77,14 @@ def pack_documents(
     ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-    pools = max(math.ceil(rows.count() / pool_size), 1)
-    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int"))
+    count, size = rows_and_bytes(docs)
+    pools = math.ceil(max(count / pool_size, size / POOL_BYTES, 1))
+    pooled = with_copy_numbers(rows, "copy", min(pool_size, FLOOD_ROWS)).withColumn(
+        "pool", F.pmod(F.xxhash64("doc_id", "text", "copy"), pools).cast("int")
+    )
     return map_blocks(
-        pooled.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text"),
-        lambda blocks: _pack_pools(blocks, encoding, capacity, pool_size),
+        pooled.repartitionById(pools, "pool").sortWithinPartitions("pool", "doc_id", "text"),
+        lambda blocks: _pack_pools(blocks, encoding, capacity),
         PIECE_COLUMNS,
     )
 
@@ -117,12 +123,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pack_pools(blocks: Blocks, encoding: Encoding, capacity: Capacity, pool_size: int) -> Blocks:
+def _pack_pools(blocks: Blocks, encoding: Encoding, capacity: Capacity) -> Blocks:
     for pool, own in groupby(_split_by_pool(blocks), lambda block: block["pool"][0].as_py()):
         next_id = pool << 32
         cut = (_cut(block, encoding, capacity.longest_piece) for block in own)
-        # Repeated rows hash to one pool, however many there are.
-        for pieces in _lots(cut, capacity.tokens, 2 * pool_size):
+        for pieces in _lots(cut, capacity.tokens):
             sequences, offsets = best_fit(pieces["length"].to_numpy(), capacity)
             placed = pieces.append_column("sequence_id", pa.array(next_id + sequences))
             placed = placed.append_column("offset", pa.array(offsets))
@@ -136,18 +141,14 @@ def _split_by_pool(blocks: Blocks) -> Blocks:
         yield from (block[start:end] for start, end in pairwise([*starts, len(block)]))
 
 
-def _lots(cut: Iterable[pa.Table], full_length: int, most: int) -> Iterator[pa.Table]:
+def _lots(cut: Iterable[pa.Table], full_length: int) -> Iterator[pa.Table]:
     """Tables of pieces to pack together. A piece that fills a sequence need not wait for others."""
     waiting = []
     for pieces in cut:
         full = pieces["length"].to_numpy() == full_length
         yield pieces.filter(full)
-        rest = pa.concat_tables([*waiting, pieces.filter(~full)])
-        while len(rest) > most:
-            yield rest[:most]
-            rest = rest[most:]
-        waiting = [rest]
-    yield from waiting
+        waiting.append(pieces.filter(~full))
+    yield pa.concat_tables(waiting)
 
 
 def _cut(block: pa.RecordBatch, encoding: Encoding, longest: int) -> pa.Table:

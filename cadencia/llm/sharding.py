@@ -3,21 +3,21 @@
 A document hashes into one of thousands of slots, and a small versioned map says which shard owns
 each slot. Rebalancing edits that map, so only the documents of the slots it moves change shard.
 
-The hash is of the text, which keeps equal texts in one shard. Where so many copies meet that their
-slot alone would unbalance a shard, the map marks it as crowded, and its documents are hashed
-over all slots by id.
+The hash is of the text, which keeps equal texts in one shard. Only a text whose copies are more
+than a shard can hold is listed in the map as oversized, and its rows are hashed over all slots.
 """
 
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import compress
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import free_name
+from cadencia.llm.frames import with_copy_numbers
 from cadencia.sources.output import OutputFolder
 
 UNOWNED = -1
@@ -28,29 +28,37 @@ STRIPS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard that owns each slot, and the slots whose documents are spread by id.
+    """The shard that owns each slot, and the hashes of the texts that no shard can hold whole.
 
     `sizes` and `rows` are the bytes and documents in each slot when they were last counted.
     """
 
     version: int
     owners: tuple[int, ...]
-    crowded: frozenset[int] = frozenset()
+    oversized: frozenset[int] = frozenset()
     sizes: tuple[int, ...] = field(default=(), compare=False)
     rows: tuple[int, ...] = field(default=(), compare=False)
 
-    def slot(self) -> Column:
-        slots = len(self.owners)
-        home = F.pmod(F.xxhash64("text"), slots)
-        spread = F.pmod(F.xxhash64("doc_id", "text"), slots)
-        return F.when(home.isin(*self.crowded), spread).otherwise(home).cast("int")
+    def with_slots(self, docs: DataFrame) -> DataFrame:
+        slots, is_oversized = len(self.owners), F.xxhash64("text").isin(*self.oversized)
+        at_home = docs.withColumn("virtual_slot", F.pmod(F.xxhash64("text"), slots).cast("int"))
+        if not self.oversized:
+            return at_home
+        copy = free_name(at_home, "_copy")
+        spread = with_copy_numbers(docs.where(is_oversized), copy, flood_rows=1).withColumn(
+            "virtual_slot", F.pmod(F.xxhash64("doc_id", "text", copy), slots).cast("int")
+        )
+        return at_home.where(~is_oversized).union(spread.drop(copy))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         slots = range(len(self.owners))
+        oversized = [[] for _ in slots]
+        for text_hash in sorted(self.oversized):
+            oversized[text_hash % len(slots)].append(text_hash)
         columns = {
             "virtual_slot": pa.array(slots, pa.int32()),
             "shard": pa.array(self.owners, pa.int32()),
-            "crowded": [slot in self.crowded for slot in slots],
+            "oversized": pa.array(oversized, pa.list_(pa.int64())),
             "size": self.sizes,
             "rows": self.rows,
         }
@@ -73,17 +81,16 @@ def update_slot_map(
 
     The first call fixes the number of `slots`; choose a few hundred for each shard to come.
     Later calls move slots only if the number of shards has changed, or a shard is off its fair
-    share by more than `tolerance`. An empty table spreads the slots evenly.
+    share by more than `tolerance`. An empty table spreads the slots evenly. Equal texts stay
+    together whenever they fit a fair share, even where a few such groups leave the shards uneven.
     """
     spark = docs.sparkSession
     current = read_slot_map(spark, folder) or SlotMap(0, (UNOWNED,) * slots)
     if not 0 < shards <= len(current.owners):
         raise ValueError(f"There must be between 1 and {len(current.owners)} shards.")
-    edited = _measured(current, docs)
-    too_large = sum(edited.sizes) / shards / 2
-    crowded = {slot for slot, size in enumerate(edited.sizes) if size > too_large}
-    if crowded - current.crowded:
-        edited = _measured(replace(edited, crowded=current.crowded | crowded), docs)
+    edited = _measured(replace(current, oversized=frozenset()), docs)
+    if oversized := _texts_larger_than(sum(edited.sizes) / shards, edited, docs):
+        edited = _measured(replace(edited, oversized=oversized), docs)
     edited = replace(edited, owners=rebalance(edited.owners, edited.sizes, shards, tolerance))
     if edited == current:
         return edited
@@ -104,8 +111,8 @@ def read_slot_map(spark: SparkSession, folder: str, version: int | None = None)
     slots = sorted(history.where(F.col("map_version") == version).drop("map_version").collect())
     if not slots:
         return None
-    numbers, owners, is_crowded, sizes, rows = zip(*slots)
-    return SlotMap(version, owners, frozenset(compress(numbers, is_crowded)), sizes, rows)
+    _, owners, oversized, sizes, rows = zip(*slots)
+    return SlotMap(version, owners, frozenset(chain(*oversized)), sizes, rows)
 
 
 def rebalance(
@@ -137,13 +144,13 @@ def rebalance(
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each document's `virtual_slot` and `shard`, without a shuffle.
+    """Add each document's `virtual_slot` and `shard`.
 
-    Null texts count as equal to each other. Repeated rows share a slot.
+    Null texts count as equal to each other, and a text of any length is hashed whole. Repeated rows
+    share a slot, unless their text is oversized. Only such rows are shuffled.
     """
     owners = slot_map.as_table(docs.sparkSession).select("virtual_slot", "shard")
-    slotted = docs.drop("shard").withColumn("virtual_slot", slot_map.slot())
-    return slotted.join(F.broadcast(owners), "virtual_slot")
+    return slot_map.with_slots(docs.drop("shard")).join(F.broadcast(owners), "virtual_slot")
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> DataFrame:
@@ -154,10 +161,13 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> DataFrame:
     the earlier ones, by `doc_id` with nulls first and then by text. An empty table writes no rows.
     """
     spark, placed = docs.sparkSession, assign_shards(docs, slot_map)
-    strip, base = free_name(placed, "_strip"), free_name(placed, "_rows_before")
+    strip, base, copy = (free_name(placed, name) for name in ("_strip", "_rows_before", "_copy"))
     strips = slot_map.as_table(spark).select("virtual_slot", _strips(slot_map, spark).alias(strip))
-    placed = placed.join(F.broadcast(strips), "virtual_slot").withColumn(
-        strip, F.pmod(F.xxhash64("doc_id"), F.col(strip))
+    placed = (
+        with_copy_numbers(placed, copy)
+        .join(F.broadcast(strips), "virtual_slot")
+        .withColumn(strip, F.pmod(F.xxhash64("doc_id", copy), F.col(strip)))
+        .drop(copy)
     )
     place = ["shard", "virtual_slot", strip]
     rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy(*place)) - F.col("count")
@@ -183,8 +193,17 @@ def _strips(slot_map: SlotMap, spark: SparkSession) -> Column:
     return F.floor(share * tasks * STRIPS_PER_TASK) + 1
 
 
+def _texts_larger_than(limit: float, slot_map: SlotMap, docs: DataFrame) -> frozenset[int]:
+    """Only the slots over the limit are searched. Fewer texts than shards exceed a fair share."""
+    if not (full := [slot for slot, size in enumerate(slot_map.sizes) if size > limit]):
+        return frozenset()
+    in_full_slots = slot_map.with_slots(docs).where(F.col("virtual_slot").isin(full))
+    sizes = in_full_slots.groupBy(F.xxhash64("text")).agg(F.sum(stored_size()).alias("size"))
+    return frozenset(text_hash for text_hash, _ in sizes.where(F.col("size") > limit).collect())
+
+
 def _measured(slot_map: SlotMap, docs: DataFrame) -> SlotMap:
-    totals = docs.groupBy(slot_map.slot()).agg(F.struct(F.sum(stored_size()), F.count("*")))
-    found = dict(totals.collect())
+    slots = slot_map.with_slots(docs).groupBy("virtual_slot")
+    found = dict(slots.agg(F.struct(F.sum(stored_size()), F.count("*"))).collect())
     sizes, rows = zip(*(found.get(slot, (0, 0)) for slot in range(len(slot_map.owners))))
     return replace(slot_map, sizes=sizes, rows=rows)

@@ -25,27 +25,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, map_batches, map_blocks, whole_text
+from cadencia.llm.frames import rows_and_bytes, with_copy_numbers
 from cadencia.llm.texts import as_binaries
 from cadencia.llm.tokenizer import Encoding
 from cadencia.sources.files import full_uri
 
 PART_COLUMNS = "part int, name string, id_bytes int, documents long, null_ids long, tokens long"
 
+PART_BYTES = 128 * 2**20
 TOKENS_PER_READ = 2**20
 
 
 def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataFrame:
     """Encode whole texts into a new folder in ascending `doc_id` order, and return the manifest.
 
-    There is at most one part per shuffle partition. A null or empty text is the end id alone.
+    There is up to one part per shuffle partition, or per `PART_BYTES` of text if that makes more.
+    A null or empty text is the end id alone, and a text of any length is encoded whole.
     Null ids come first, a hash of the text orders rows with one id, and repeated rows are all
     written. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
     parts_uri = full_uri(spark, f"{folder}/parts")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, rows_and_bytes(docs)[1] // PART_BYTES + 1)
     ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-        .repartitionByRange("doc_id", F.xxhash64("text"))
+        with_copy_numbers(rows, "copy")
+        .repartitionByRange(tasks, "doc_id", F.xxhash64("text"), "copy")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     parts = map_blocks(ordered, lambda rows: _write_part(rows, parts_uri, encoding), PART_COLUMNS)

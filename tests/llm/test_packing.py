@@ -79,11 +79,15 @@ def test_packing_depends_on_no_order_or_partitioning(spark, encoding):
         assert_same_rows(rows_of(again), pieces)
 
 
-def test_a_flood_of_one_row_is_packed_in_lots_and_sequences_assemble(spark, encoding):
+def test_a_flood_of_one_row_is_spread_over_pools_and_sequences_assemble(spark, encoding):
     docs = documents(spark, [doc(1, "a b c")] * 200)
-    pieces = pack_documents(docs, encoding, Capacity(8), pool_size=10)
-    ids = np.array(plain_ids("a b c", WORD_VOCABULARY) * 2, "<u4").tobytes()
-    assert rows_of(assemble_sequences(pieces).drop("sequence_id")) == [([1, 1], [4, 4], ids)] * 100
+    sequences = assemble_sequences(pack_documents(docs, encoding, Capacity(8), pool_size=40))
+    ids, pools = np.array(plain_ids("a b c", WORD_VOCABULARY), "<u4").tobytes(), defaultdict(list)
+    for sequence_id, *contents in rows_of(sequences):
+        pools[sequence_id >> 32].append(held := len(contents[0]))
+        assert contents == [[1] * held, [4] * held, ids * held]
+    assert sum(map(sum, pools.values())) == 200
+    assert all(20 < sum(own) < 60 and own.count(1) <= 1 for own in pools.values())
 
 
 def test_a_sequence_must_hold_something():

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from cadencia.llm import queries
 from cadencia.llm.sharding import assign_shards, read_slot_map, update_slot_map, write_shards
@@ -9,6 +10,7 @@ from cadencia.llm.tables import DOCUMENTS
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_extras_survive,
+    doc,
     documents,
     numbered,
     prose,
@@ -52,13 +54,40 @@ def test_one_more_shard_moves_little_and_every_version_is_kept(spark, output):
 def test_a_third_of_the_rows_being_copies_or_null_unbalances_nothing(spark, output):
     docs = numbered(spark, TEXTS + [prose(0, 40)] * 3000 + [None] * 3000)
     slot_map = update_slot_map(docs, f"{output}/map", shards=8)
-    assert len(slot_map.crowded) == 1
+    assert len(slot_map.oversized) == 1
     assert imbalance(docs.dropna(), slot_map) < 1.05
     stored = write_shards(docs, slot_map, f"{output}/shards")
     assert_gapless(rows_of(stored.select("shard", "position")))
     assert stored.count() == 9000
 
 
+def test_a_group_that_fits_stays_whole_and_slots_are_dealt_heaviest_first(spark, output):
+    copies = int(0.79 / 7.21 * sum(len(text) + 1 for text in TEXTS) / (len(prose(0)) + 1))
+    texts = TEXTS + [prose(0)] * copies
+    sizes, loads, owners = Counter(dict.fromkeys(range(4096), 1)), [0] * 8, {}
+    for text in texts:
+        sizes[xxh64_intdigest(text.encode(), 42) % 4096] += len(text) + 1
+    for slot, size in sizes.most_common():
+        owners[slot] = loads.index(min(loads))
+        loads[owners[slot]] += size
+    docs = numbered(spark, texts)
+    placed = assign_shards(docs, update_slot_map(docs, output, 8)).select("text", "shard")
+    expected = [(text, owners[xxh64_intdigest(text.encode(), 42) % 4096]) for text in texts]
+    assert_same_rows(rows_of(placed), expected)
+    assert max(loads) < 1.01 * min(loads)
+
+
+def test_a_flood_of_one_row_is_spread_for_as_long_as_it_lasts(spark, output):
+    calm = numbered(spark, TEXTS)
+    flooded = with_clashes(calm.union(documents(spark, [doc(None, prose(0, 40))] * 3000)))
+    slot_map = update_slot_map(flooded, f"{output}/map", shards=8)
+    assert imbalance(flooded, slot_map) < 1.02
+    stored = write_shards(flooded, slot_map, f"{output}/shards")
+    assert_gapless(places := rows_of(stored.select("shard", "position")))
+    assert len(places) == 6000
+    assert not update_slot_map(calm, f"{output}/map", shards=8).oversized
+
+
 def test_odd_rows_are_all_stored_unchanged(spark, output):
     docs = with_clashes(documents(spark, ODD_ROWS))
     stored = write_shards(docs, update_slot_map(docs, f"{output}/map", 3), f"{output}/shards")
