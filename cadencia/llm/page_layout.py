@@ -36,7 +36,8 @@ FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+    replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
 DESCRIPTIVE = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -94,7 +95,7 @@ class Layout:
         self.elements, self.runs = [body], []
         self._open, self._open_tags = [body], Counter()
         text, *parts = MARKUP.split(html)
-        self._add_text(text.removeprefix("﻿"))
+        self._add_text(text.removeprefix("\ufeff"))
         for closes, tag, attributes, text in zip(*(parts[field::5] for field in range(1, 5))):
             if tag:
                 self._add_tag(tag.lower(), attributes, bool(closes))

@@ -23,6 +23,7 @@ FURNITURE = f"""
     <script>if (a < b) write("</div><p>x")</script><style>p {{}}</style><!-- <p>old</p> -->
     <p hidden>secret</p><footer>{prose(4)}</footer>
 """
+SCRAPS = "< > </ <p <div <a <li <td <nav = ' \" / &# x <!-- <script".split()
 
 ALONE = {
     f"<body>{FURNITURE}<article><h1>Title</h1><p>One<p>Two</article>": "Title One Two",
@@ -39,7 +40,7 @@ ALONE = {
     "<p>Cut off <a href='x": "Cut off",
     "<p>Kept<script>never closed": "Kept",
     "<div>" * 20_000 + "Deep": "Deep",
-    f"<p>&#{'9' * 5000};": "�",
+    f"<p>&#{'9' * 5000};": "\ufffd",
     "No markup": "No markup",
     FURNITURE: "",
 }
@@ -113,7 +114,7 @@ def test_odd_rows_keep_their_place_and_their_other_columns(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
-@given(st.lists(st.sampled_from("< > </ <p <div <a <li <td <nav = ' \" / &# x <!-- <script".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(parts):
     layout = Layout(" ".join(parts))
     if best := layout.best_container():
