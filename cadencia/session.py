@@ -11,6 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_SETTING = "cadencia.scratch.dir"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,8 +56,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared scratch folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the scratch space that no other run uses."""
+    parent = spark.conf.get(SCRATCH_SETTING, None) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_under(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Keep a block's scratch tables under one shared folder, where they are easy to clear."""
+    before = spark.conf.get(SCRATCH_SETTING, "")
+    spark.conf.set(SCRATCH_SETTING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(SCRATCH_SETTING, before)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -88,3 +89,9 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def files_checksum(rows: DataFrame) -> str:
+    """Changes whenever a file behind a table is added, removed or rewritten. Reads no column."""
+    about = [F.col("_metadata")[f"file_{field}"] for field in ("path", "size", "modification_time")]
+    return str(rows.agg(F.sum(F.xxhash64(*about).cast("decimal(28)"))).first()[0])

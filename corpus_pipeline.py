@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents table and drop any others. An empty table passes
-through every stage. Null and repeated ids are handled as each operator describes.
+through every stage, and texts of any length are read whole. Null ids are handled as each operator
+describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,36 @@ from cadencia.llm.queries import WORD_VOCABULARY
 from cadencia.llm.simhash import drop_near_duplicates
 from cadencia.llm.tables import BENCHMARK, DOCUMENTS
 from cadencia.llm.tokenizer import Encoding, vocabulary_path
-from cadencia.session import through_table, work_folder
-
-
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that name one, and drop texts that resemble none.
-
-    Null texts and those without letters go. If no row names a language, only they do.
+from cadencia.session import scratch_under, work_folder
+from cadencia.sources.files import files_checksum
+from cadencia.sources.output import OutputFolder
+
+
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    min_score: float = 0.5,
+    keep_unlabelled: bool = False,
+) -> DataFrame:
+    """Learn the languages from the rows that name one, and drop texts under `min_score` in all.
+
+    A language that no row names thus goes whole, unless `keep_unlabelled` spares the rows with a
+    null `lang`, as happens anyway if no row has one. Null texts and those without letters always
+    go. A tie between languages changes nothing, and repeated rows stay or go together.
     """
     prepare_workers(spark)
     docs, profiles = docs.select(*DOCUMENTS.columns), fit_language_profiles(docs)
-    if not profiles.grams:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return keep_languages(docs, profiles)
+    is_spared = F.col("lang").isNull() & keep_unlabelled if profiles.grams else F.lit(True)
+    judged = keep_languages(docs.where(~is_spared), profiles, min_score=min_score)
+    return judged.union(docs.where(is_spared & F.col("text").rlike(r"\p{L}")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and documents that held nothing else. `n_chars` follows the text.
 
-    A text that was null or blank already stays as it is.
+    A text that was null or blank already stays as it is. Of a template's lines, the first in the
+    smallest id stays. Ties in id go by a hash of the text, and repeated rows change alike.
     """
     untouched = F.size("dropped_lines") == 0
     return (
@@ -47,20 +59,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are one group."""
+    """Keep the smallest id of each group of near duplicates. Texts without words are one group.
+
+    Of rows that tie in id, or are repeated, exactly one stays.
+    """
     prepare_workers(spark)
     return drop_near_duplicates(docs.select(*DOCUMENTS.columns), shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay.
+
+    Each row is judged by its own text, so ties in id and repeated rows make no difference.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir)).select(*DOCUMENTS.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every piece, with its place in a sequence of 2,048 tokens.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone. Repeated rows are all packed, and pieces that tie in
+    length are placed by id and text.
     """
     prepare_workers(spark)
     pieces = pack_documents(docs, Encoding(vocabulary_path(WORD_VOCABULARY)))
@@ -79,11 +98,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces.
 
-    Each stage's result is written as Parquet under `output`, by default a new folder in the shared
-    scratch space, and read back for the next. A lost executor thus repeats one stage at most.
+    Each stage's result is published as Parquet in its own output folder under `output`, by default
+    a new folder in the shared scratch space, and read back for the next. Run again on the same
+    `output`, the pipeline skips the stages that it has finished with the same input files and
+    options, and redoes the others. Once it has ended, `output/scratch` is no longer needed.
     """
     folder = output or work_folder(spark, "corpus")
     docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = through_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    origin = f"{files_checksum(docs)} and {files_checksum(BENCHMARK.read(spark, sf_dir))}"
+    with scratch_under(spark, f"{folder}/scratch"):
+        for name, stage in STAGES:
+            results = OutputFolder(spark, f"{folder}/{name}")
+            label = f"from {origin} with {getattr(stage, 'keywords', {})}"
+            if results.snapshot().label != label:
+                with results.replace(label) as draft:
+                    draft.write("rows", stage(spark, docs, sf_dir))
+            finished = results.snapshot()
+            docs, origin = finished.read("rows"), finished.run_id
     return docs
