@@ -3,6 +3,8 @@
 import inspect
 import re
 import zlib
+from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +12,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from cadencia.llm import queries
-from cadencia.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from cadencia.llm.frames import stored
+from cadencia.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from cadencia.sources.output import OutputFolder
 from tests.llm.corpus import (
     ODD_ROWS,
     SYLLABLES,
@@ -21,7 +25,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import add_file, assert_same_rows, rows_of
+from tests.support import Stopped, add_file, assert_same_rows, rows_of, stopping_after
 
 ITEM = "If {} buys {} apples and gives half of them away, how many apples are left in the bag?"
 FOOTER = "Kami tora {} nina moru kate"
@@ -36,6 +40,7 @@ QUERIES = {
 def data_folder(path, docs, labels=()):
     add_file(path, DOCUMENTS, docs)
     add_file(path, LABELS, labels)
+    add_file(path, PAGES, [])
     add_file(path, BENCHMARK, [{"item_id": 1, "text": ITEM.format("Ana", 8)}] if docs else [])
     return str(path)
 
@@ -51,7 +56,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output)
     ]
     pieces = corpus_pipeline.run(spark, data_folder(tmp_path, rows), output).collect()
     for stages_done, (name, _) in enumerate(corpus_pipeline.STAGES[:-1], start=1):
-        kept = spark.read.parquet(f"{output}/{name}")
+        kept = OutputFolder(spark, f"{output}/{name}").read("rows")
         assert kept.dtypes == list(DOCUMENTS.columns.items())
         assert column(kept, "doc_id") == [*clean, *range(20 + stages_done, 24)]
         assert kept.where("n_chars != length(text)").isEmpty()
@@ -60,6 +65,30 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, output)
     assert {piece.doc_id: piece.length for piece in pieces} == lengths
 
 
+def test_a_rerun_redoes_only_unfinished_stages_and_those_with_other_input(spark, tmp_path, output):
+    def stages_run(*shifts):
+        ran = []
+
+        def shift_ids(_spark, docs, _folder, by):
+            ran.append(by)
+            return stored(docs.withColumn("doc_id", docs.doc_id + by), "shifted")
+
+        stages = [(f"stage_{n}", partial(shift_ids, by=by)) for n, by in enumerate(shifts)]
+        with patch.object(corpus_pipeline, "STAGES", stages):
+            return ran, column(corpus_pipeline.run(spark, str(tmp_path), output), "doc_id")
+
+    data_folder(tmp_path, [doc(0, "a")])
+    assert stages_run(10) == ([10], [10])
+    with stopping_after("rows"), pytest.raises(Stopped):
+        stages_run(10, 100)
+    assert stages_run(10, 100) == ([100], [110])
+    assert stages_run(10, 100) == ([], [110])
+    assert stages_run(20, 100) == ([20, 100], [120])
+    add_file(tmp_path, DOCUMENTS, [doc(1, "b")])
+    assert stages_run(20, 100) == ([20, 100], [120, 121])
+    assert len(list(Path(output, "scratch").iterdir())) == 7
+
+
 # The places in ODD_ROWS of those that each stage drops.
 DROPPED = {
     "language_id": {0, 1, 2, 3, 15},
@@ -89,6 +118,13 @@ def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark
     assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
+def test_a_language_that_no_row_names_can_be_kept(spark, tmp_path):
+    docs = documents(spark, [doc(1, prose(1)), doc(2, prose(2, lang="ру"), None), doc(3, "", None)])
+    stage = partial(corpus_pipeline.keep_known_languages, spark, docs, str(tmp_path))
+    options = [{}, {"keep_unlabelled": True}, {"min_score": 0}]
+    assert [column(stage(**own), "doc_id") for own in options] == [[1], [1, 2], [1, 2]]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).isEmpty()
 
