@@ -45,7 +45,7 @@ def with_segments(
 
 
 def noise_penalty(values: np.ndarray) -> float:
-    """Schwarz's price for a cut, with the noise taken from neighbours, which steps hardly affect."""
+    """Schwarz's price for a cut, with the noise read from neighbours, which steps hardly affect."""
     return float(np.log(len(values)) * np.square(np.diff(values)).sum() / max(len(values) - 1, 1))
 
 

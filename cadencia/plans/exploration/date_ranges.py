@@ -26,7 +26,7 @@ TABLE = "daily_summaries"
 
 
 def daily_summaries(plays: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Per day and column: the `value_count`, `minimum`, `maximum` and `sketch`, less null and NaN."""
+    """Per day and column: `value_count`, `minimum`, `maximum` and `sketch`, less null and NaN."""
 
     def summary(name: str) -> dict:
         value = nan_to_null(F.col(name).cast("double"))

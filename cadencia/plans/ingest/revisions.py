@@ -112,7 +112,7 @@ def _enforce(winners: DataFrame, draft: Draft, arrived: DataFrame | None = None)
     """Put revisions in the place of their events' rows, stored or just `arrived`.
 
     They are recorded in `applied` with the `details` of the event's latest delivery, so that those
-    outlast a delete. The whole table is searched once, and only the weeks that change are read again.
+    outlast a delete. The table is searched once, and only the weeks that change are read again.
     """
     stored, winners = draft.read("plays"), cut_lineage(winners)
     arrived = stored.limit(0) if arrived is None else arrived

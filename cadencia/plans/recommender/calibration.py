@@ -39,7 +39,7 @@ def score_calibration(
 
 
 def calibrate(impressions: DataFrame, output: str) -> DataFrame:
-    """Add the `calibrated` click probability to rows with a version and a score, by stored curves."""
+    """Add the `calibrated` click probability of each version and score, by the stored curves."""
     curves = OutputFolder(impressions.sparkSession, output).read("curves")
     return apply_isotonic(impressions, curves, *SCORE, "calibrated")
 

@@ -2,7 +2,7 @@
 
 Storing them takes the one shuffle that every later analysis then saves. Anonymous plays, and those
 of any account too large for a bucket, would make one task as slow as all the others together. They
-are kept apart in an ordinary table, where tasks reduce them to a few rows before those are shuffled.
+are kept apart in an ordinary table, where tasks reduce them to a few rows before the shuffle.
 """
 
 import math

@@ -42,7 +42,7 @@ def read_deliveries(spark: SparkSession, folder: str, max_columns: int = 64) ->
         work_folder(spark, "csv-records"),
     )
     too_wide = F.raise_error(F.concat(F.lit(f"Over {max_columns} columns in "), "source_file"))
-    header = F.transform("first.fields", lambda name: F.upper(F.btrim(name, F.lit('﻿"'))))
+    header = F.transform("first.fields", lambda name: F.upper(F.btrim(name, F.lit('\ufeff"'))))
     files = (
         records.groupBy("source_file")
         .agg(F.min(F.struct("position", "fields")).alias("first"))

@@ -182,7 +182,7 @@ class Draft(Snapshot):
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
-    """The values in a partition column. They must be dates, numbers or plain words, and not null."""
+    """The values in a partition column, which must be dates, numbers or plain words."""
     return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 

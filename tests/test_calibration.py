@@ -60,7 +60,7 @@ def test_one_heavy_score_can_pool_all_ranges_before_it(spark):
 
 def test_a_stored_curve_is_straight_between_levels_and_flat_beyond(spark, output):
     def shown(score, clicked=None, day=date(2025, 3, 17), version="v"):
-        return {"model_version": version, "model_score": score, "clicked": clicked, "event_date": day}
+        return dict(model_version=version, model_score=score, clicked=clicked, event_date=day)
 
     training = [shown(0.2, True), shown(0.4), shown(0.8, True), shown(math.inf)]
     tests = [shown(0.6, True, HOLDOUT_START), shown(0.5, True, HOLDOUT_START, "new")]

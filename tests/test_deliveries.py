@@ -34,8 +34,9 @@ def landing(tmp_path):
 
 def test_each_delivery_is_read_in_its_own_format_and_no_record_is_lost(spark, landing, output):
     plays = ingest_deliveries(spark, landing, output)
+    columns = ("record_no", "event_date", "video_name", "event_hour", "unparsed.text")
     assert_same_rows(
-        rows_of(plays.select("record_no", "event_date", "video_name", "event_hour", "unparsed.text")),
+        rows_of(plays.select(*columns)),
         [
             (1, date(2025, 1, 3), ' a,"b"\\', None, []),
             (2, None, None, None, ["soon"]),

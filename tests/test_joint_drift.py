@@ -54,7 +54,7 @@ def test_going_missing_is_drift_and_an_event_never_informs_its_own_score(spark,
     own, moved = F.col("event_id") == 7, F.lit(LAUNCH.current.last)
     flood = plays.where(own).withColumn("event_date", F.explode(F.array_repeat(moved, 3000)))
     honest, flooded = (
-        joint_drift(rows, output, folds=2).where(own).first() for rows in (plays, plays.union(flood))
+        joint_drift(x, output, folds=2).where(own).first() for x in (plays, plays.union(flood))
     )
     assert honest.alert == "Moderada"
     assert flooded.current_probability == pytest.approx(honest.current_probability)
@@ -70,7 +70,7 @@ def test_the_area_is_exact_and_near_that_of_the_best_two_columns(spark, sample_d
     scored = queries.joint_drift(spark, sample_dir).toArrow().to_pandas()
     plays = PLAYS.read(spark, sample_dir).where(LAUNCH.covers()).toArrow().to_pandas()
     is_current = plays.event_date >= LAUNCH.current.first
-    assert sorted(zip(scored.event_id, scored.is_current)) == sorted(zip(plays.event_id, is_current))
+    assert_same_rows(zip(scored.event_id, scored.is_current), zip(plays.event_id, is_current))
     (auc,) = set(scored.auc)
     assert auc == pytest.approx(plain_auc(scored.current_probability, scored.is_current))
     bins = [

@@ -86,7 +86,9 @@ def test_a_worked_example(spark):
 def test_the_segments_of_each_name_hold_all_its_days_and_events(spark, sample_dir):
     days = "(datediff(end_date, start_date) + 1)"
     shifts = queries.event_level_shifts(spark, sample_dir)
-    totals = shifts.selectExpr("event_name", days, f"{days} * daily_mean").groupBy("event_name").sum()
-    sql = f"""SELECT coalesce(event_name, 'Desconocido'), 90,
-        count(*) FILTER (event_date BETWEEN '{FIRST}' AND '{LAST}')::DOUBLE FROM app_events GROUP BY 1"""
-    assert_same_rows(rows_of(totals), run_sql(sample_dir, sql)[1])
+    totals = shifts.selectExpr("event_name", days, f"{days} * daily_mean")
+    sql = f"""
+        SELECT coalesce(event_name, 'Desconocido'), 90,
+               count(*) FILTER (event_date BETWEEN '{FIRST}' AND '{LAST}')::DOUBLE
+        FROM app_events GROUP BY 1"""
+    assert_same_rows(rows_of(totals.groupBy("event_name").sum()), run_sql(sample_dir, sql)[1])

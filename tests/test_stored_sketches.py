@@ -25,7 +25,8 @@ WEEK = Period.starting(MONDAY, 7)
 def assert_ranks(values, percentiles, error):
     for share, found in zip((0.25, 0.5, 0.75, 0.9), percentiles):
         assert (values == found).any()
-        assert (values < found).mean() <= share + error and (values <= found).mean() >= share - error
+        assert (values < found).mean() <= share + error
+        assert (values <= found).mean() >= share - error
 
 
 @pytest.mark.usefixtures("cluster_like")
@@ -53,7 +54,7 @@ def test_small_audiences_are_compared_exactly(spark, awkward_rows, awkward_dir):
 def test_large_audiences_stay_within_the_error_however_they_are_added(spark, output):
     def week(number, first, last):
         day = f"date_add(DATE '{MONDAY}', {7 * number}) AS event_date"
-        rest = ("double(NULL) AS video_watched_percentage", "if(id = 5, 'Ska', '') AS class_rhythms")
+        rest = "double(NULL) AS video_watched_percentage", "if(id = 5, 'Ska', '') AS class_rhythms"
         return spark.range(first, last).selectExpr("string(id) AS user_id", day, *rest)
 
     add_to_sketches(week(0, 0, 400_000).union(week(2, 900_000, 10**6)), output)
