@@ -7,6 +7,9 @@ is found by the concentration steps of Rousseeuw and Van Driessen (1999), starte
 Every step is one aggregation over the vectors of all groups. It sums their moments by narrow
 bands of distance, so the nearest half is known without sorting or gathering any group. Models
 stay in a table, as there can be as many sources as there are web sites.
+
+A few documents say little about their source, so every estimate is shrunk towards that of the
+language, and that towards the whole table's, the more so the smaller its group.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,7 +36,10 @@ VECTOR = f"array({', '.join(FEATURES.values())})"
 # Bands per doubling of the squared distance.
 BANDS = 4
 
-MODEL_COLUMNS = "group string, whitening array<double>, log_determinant double, gain double"
+ESTIMATE_COLUMNS = (
+    "group string, whitening array<double>, log_determinant double, gain double, "
+    "moments array<double>"
+)
 
 # Given the number of vectors in each band and the bands' distances: the share of each to keep.
 Selection = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -47,31 +53,34 @@ def fails_base_rules() -> Column:
 def fit_robust_models(
     statistics: DataFrame,
     by: Sequence[str] = GROUPS,
-    min_rows: int = 50,
-    max_steps: int = 10,
+    even_rows: int = 20,
+    max_steps: int = 30,
     tolerance: float = 0.05,
 ) -> DataFrame:
     """The reweighted MCD estimate of every `group`, from all its rows that pass the base rules.
 
     `statistics` comes from `with_text_statistics`. Groups are fitted for every leading part of
-    `by`, down to the whole table, if they hold `min_rows` distinct vectors. Copies count once,
-    or a much-copied text would pass for the tightest half. Null is a value like any other.
-    Steps end when no log-determinant falls by more than `tolerance`.
+    `by`, down to the whole table. A group's own estimate from n vectors weighs n^2 against
+    `even_rows`^2 for that of its parent. Copies count once, or a much-copied text would pass for
+    the tightest half. Null is a value like any other. Steps end when no log-determinant falls by
+    more than `tolerance`; a group is not `converged` if its own still did after `max_steps`.
     """
-    vectors = cut_lineage(
+    distinct = cut_lineage(
         statistics.where(~fails_base_rules())
         .select(F.array(*_group_names(by)).alias("groups"), F.expr(VECTOR).alias("vector"))
         .distinct()
-        .select(F.explode("groups").alias("group"), "vector")
-        # With few groups in each task, every step shuffles little. Large groups span many tasks.
-        .repartitionByRange("group", F.xxhash64("vector"))
     )
-    models = _around_medians(vectors, min_rows)
-    for _ in range(max_steps):
-        models = _refit(vectors, models, _nearest_half)
-        if (models.agg(F.max("gain")).first()[0] or 0) <= tolerance:
+    vectors = distinct.select(F.explode("groups").alias("group"), "vector")
+    # With few groups in each task, every step shuffles little. Large groups span many tasks.
+    vectors = cut_lineage(vectors.repartitionByRange("group", F.xxhash64("vector")))
+    models = _refit(vectors, _around_medians(vectors), _nearest_half)
+    for _ in range(max_steps - 1):
+        if models.where(F.col("gain") > tolerance).isEmpty():
             break
-    return _refit(vectors, models, _all_but_the_tail).drop("gain")
+        models = _refit(vectors, models, _nearest_half)
+    converged = models.select("group", (F.col("gain") <= tolerance).alias("converged"))
+    shrunk = _shrunk(_refit(vectors, models, _all_but_the_tail), distinct, even_rows)
+    return broadcast_if_small(shrunk.join(converged, "group"))
 
 
 def apply_quality_rules(
@@ -79,9 +88,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add `base_failed`, the Mahalanobis `distance` from the row's group, and whether it is `kept`.
 
-    A row whose own group has no model is measured against its language, and failing that
-    against the whole table. With no model at all its distance is null and only the base rules
-    apply. Null and empty texts fail those. Equal rows get equal verdicts.
+    A row from a source that the models have not seen is measured against its language, and failing
+    that against the whole table. With no model at all its distance is null and only the base rules
+    apply. Null and empty texts fail those. Equal rows get equal verdicts, columns with the names
+    of the results are replaced, and an empty table gives no rows.
 
     Text statistics have heavier tails than a normal distribution, under which one row in ten
     billion would lie beyond the default `max_distance`.
@@ -116,15 +126,14 @@ def _squared_distance(vector: str, whitening: str) -> Column:
     return squared_distance(vector, SIZE, (f"{whitening}[{index}]" for index in count()))
 
 
-def _around_medians(vectors: DataFrame, min_rows: int) -> DataFrame:
+def _around_medians(vectors: DataFrame) -> DataFrame:
     """Unit spheres around the medians. Rounding leaves a median few distinct values to hold."""
     factors = []
     for axis in range(SIZE):
         factors += [f"-median(rint(vector[{axis}] * 10)) / 10", *["0D"] * axis, "1D"]
     return broadcast_if_small(
         vectors.groupBy("group")
-        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(factors)})").alias("whitening"))
-        .where(F.col("rows") >= min_rows)
+        .agg(F.expr(f"array({', '.join(factors)})").alias("whitening"))
         .select("group", "whitening", F.lit(float("inf")).alias("log_determinant"))
     )
 
@@ -139,34 +148,68 @@ def _refit(vectors: DataFrame, models: DataFrame, select: Selection) -> DataFram
         .groupBy("group", "log_determinant")
         .agg(F.sort_array(F.collect_list(F.struct("band", "moments"))).alias("bands"))
     )
+    estimates = _per_row(bands, lambda group: _fit_group(group, select), ESTIMATE_COLUMNS)
+    return broadcast_if_small(estimates)
+
 
-    def fit_groups(batches: Blocks) -> Blocks:
+def _shrunk(estimates: DataFrame, members: DataFrame, even_rows: int) -> DataFrame:
+    """The `whitening` of each group, once its estimate is blended with those of its ancestors."""
+    own_and_wider = F.transform("groups", lambda _, n: F.slice("groups", n + 1, F.size("groups")))
+    lines = (
+        members.select("groups")
+        .distinct()
+        .select(F.explode(own_and_wider).alias("line"))
+        .distinct()
+        .select(F.col("line")[0].alias("heir"), F.posexplode("line").alias("level", "group"))
+    )
+    widest_first = F.sort_array(F.collect_list(F.struct("level", "moments")), asc=False)["moments"]
+    lines = lookup_join(lines, estimates, ["group"]).groupBy("heir").agg(widest_first.alias("line"))
+
+    def blend(row: dict) -> dict:
+        blended, *narrower = map(_with_floor, row["line"])
+        for own in narrower:
+            weight = own.rows**2 / (own.rows**2 + even_rows**2)
+            mean = weight * own.mean + (1 - weight) * blended.mean
+            covariance = weight * own.covariance + (1 - weight) * blended.covariance
+            blended = Gaussian(own.rows, mean, covariance)
+        return {"group": row["heir"], "whitening": blended.whitening}
+
+    return _per_row(lines, blend, "group string, whitening array<double>")
+
+
+def _per_row(groups: DataFrame, compute: Callable[[dict], dict], schema: str) -> DataFrame:
+    def compute_all(batches: Blocks) -> Blocks:
         for batch in batches:
-            groups = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
-            yield pa.RecordBatch.from_pylist([_fit_group(group, select) for group in groups])
+            rows = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
+            yield pa.RecordBatch.from_pylist(list(map(compute, rows)))
+
+    return map_batches(groups, compute_all, schema)
+
 
-    return broadcast_if_small(map_batches(bands, fit_groups, MODEL_COLUMNS))
+def _with_floor(moments: Sequence[float]) -> Gaussian:
+    """Most clean texts have no symbols. Without a floor, one would be infinitely far away."""
+    fitted = Gaussian.from_moments(moments)
+    return replace(fitted, covariance=fitted.covariance + np.eye(SIZE))
 
 
 def _fit_group(group: dict, select: Selection) -> dict:
     moments = np.array([band["moments"] for band in group["bands"]])
     distances = 2 ** (np.array([band["band"] for band in group["bands"]]) / BANDS)
-    fitted = Gaussian.from_moments(select(moments[:, 0], distances) @ moments)
-    # Most clean texts have no symbols or repeats at all. Without a floor, the variance of such
-    # a feature would be zero and a single symbol infinitely far away.
-    fitted = replace(fitted, covariance=fitted.covariance + np.eye(SIZE))
+    selected = select(moments[:, 0], distances) @ moments
+    fitted = _with_floor(selected)
     return {
         "group": group["group"],
         "whitening": fitted.whitening,
         "log_determinant": fitted.log_determinant,
         "gain": group["log_determinant"] - fitted.log_determinant,
+        "moments": selected.tolist(),
     }
 
 
 def _nearest_half(counts: np.ndarray, _distances: np.ndarray) -> np.ndarray:
-    """The band in which the half is reached counts in part."""
-    nearer = np.cumsum(counts) - counts
-    return np.clip(((counts.sum() + SIZE + 1) / 2 - nearer) / counts, 0, 1)
+    """The band in which the half is reached counts in part. Even a small group leaves some out."""
+    nearer, half = np.cumsum(counts) - counts, (counts.sum() + SIZE + 1) / 2
+    return np.clip((min(half, 0.75 * counts.sum()) - nearer) / counts, 0, 1)
 
 
 def _all_but_the_tail(counts: np.ndarray, distances: np.ndarray) -> np.ndarray:

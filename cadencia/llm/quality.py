@@ -68,7 +68,8 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
     """Add the chance of label 1 as `score`, and `predicted`, 1 if that reaches `threshold`.
 
     `statistics` comes from `with_text_statistics`. Each row is scored on its own, a null or empty
-    text as one whose counts are all 0. A model without any examples gives 0.5.
+    text as one whose counts are all 0. A model without any examples gives 0.5. Equal rows get
+    equal scores, columns with the names of the results are replaced, and no rows give no rows.
     """
     vector = free_name(statistics, "_vector")
     return (

@@ -67,7 +67,7 @@ def test_odd_rows_get_exact_counts_and_only_the_base_rules_without_a_model(spark
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(45)]
     rows = ODD_ROWS + [doc(20, text) for text in (*texts, LONG_TEXT + " " + LONG_TEXT[:90])]
     statistics = measured(spark, rows)
-    judged = apply_quality_rules(statistics, fit_robust_models(statistics))
+    judged = apply_quality_rules(statistics, fit_robust_models(statistics.limit(0)))
     counts = [(row["doc_id"], *base_counts(row["text"])) for row in rows]
     assert_same_rows(
         rows_of(judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "distance")),
@@ -93,29 +93,49 @@ def test_outliers_are_judged_within_their_source_however_many_or_copied(spark):
     assert column(judged, "kept") == [kept for *_, kept in cases]
 
 
-def test_distances_are_those_of_concentration_steps_on_sorted_rows(spark):
+@pytest.mark.parametrize("rows", [6, 49])
+def test_a_small_table_rejects_its_junk_too(spark, rows):
+    texts = [shouting(0), *(prose(seed, 40 + seed) for seed in range(1, rows))]
+    statistics = cut_lineage(with_text_statistics(numbered(spark, texts)))
+    models = fit_robust_models(statistics)
+    assert column(apply_quality_rules(statistics, models), "kept") == [False] + [True] * (rows - 1)
+    assert [row.converged for row in models.collect()] == [True] * 3
+
+
+def test_distances_are_those_of_concentration_steps_on_each_groups_sorted_rows(spark):
     draw = random.Random(2)
 
     def varied(seed):
         text = prose(seed, 150).replace("a", "A", draw.randrange(120))
         return text.replace(" ", "# ", draw.randrange(40))
 
-    texts = [*map(varied, range(400)), *map(shouting, range(100))]
-    statistics = cut_lineage(with_text_statistics(numbered(spark, texts)))
+    texts = [*map(varied, range(400)), *map(shouting, range(100)), *map(table_like, range(35))]
+    sources = np.array(["even", "odd"] * 250 + ["tables"] * 30 + ["few"] * 5)
+    rows = [doc(n, text, source=str(sources[n])) for n, text in enumerate(texts)]
+    statistics = cut_lineage(with_text_statistics(documents(spark, rows)))
     points, size = vectors(statistics, outliers.VECTOR), outliers.SIZE
 
-    def distances_from(chosen):
-        covariance = np.cov(chosen.T, bias=True) + np.eye(size)
-        return squared_distances(points, chosen.mean(axis=0), covariance)
-
-    distances = np.square(points - np.median(points, axis=0)).sum(axis=1)
-    for _ in range(30):
-        distances = distances_from(points[np.argsort(distances)[: (len(points) + size + 1) // 2]])
-    expected = np.sqrt(distances_from(points[distances <= 17.535]))
+    def estimate(chosen):
+        return chosen.mean(axis=0), np.cov(chosen.T, bias=True) + np.eye(size)
+
+    def inliers(own):
+        own = np.unique(own, axis=0)
+        distances = np.square(own - np.median(own, axis=0).round(1)).sum(axis=1)
+        for _ in range(30):
+            half = own[np.argsort(distances)[: (len(own) + size + 1) // 2]]
+            distances = squared_distances(own, *estimate(half))
+        return own[distances <= 17.535 * max(np.median(distances) / 7.344, 1)]
+
+    expected, widest = np.zeros(len(points)), estimate(inliers(points))
+    for source in set(sources):
+        chosen = inliers(own := points[sources == source])
+        weight = len(chosen) ** 2 / (len(chosen) ** 2 + 400)
+        blend = [weight * x + (1 - weight) * wide for x, wide in zip(estimate(chosen), widest)]
+        expected[sources == source] = np.sqrt(squared_distances(own, *blend))
     assert chi_square_quantile(0.975, size) == pytest.approx(17.535, rel=0.001)
-    models = fit_robust_models(statistics, by=[], tolerance=0.001)
-    found = column(apply_quality_rules(statistics, models, by=[]), "distance")
-    assert found == pytest.approx(expected, rel=0.1, abs=0.1)
+    models = fit_robust_models(statistics, by=["source"], tolerance=0.001)
+    found = column(apply_quality_rules(statistics, models, by=["source"]), "distance")
+    assert found == pytest.approx(expected.tolist(), rel=0.1, abs=0.1)
 
 
 def test_the_rules_keep_good_documents_and_reject_bad_ones(spark, sample_dir):
