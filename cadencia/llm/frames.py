@@ -41,11 +41,6 @@ def with_findings(
     return joined.withColumns(dict(derive(F.col(name)))).drop(key, name)
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `text` to a table that is unique by `doc`. A repeated document repeats its row."""
-    return docs.select(document_key().alias("doc"), "text").join(as_lookup(wanted), "doc")
-
-
 def with_copy_numbers(docs: DataFrame, name: str, flood_rows: int = FLOOD_ROWS) -> DataFrame:
     """Add a column that tells exact repeats of a row apart, so that a hash can spread them.
 

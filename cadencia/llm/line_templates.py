@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import using
-from cadencia.llm.frames import as_lookup, document_key, stored, texts_of, with_findings
+from cadencia.llm.bloom import bloom_filter, maybe_in
+from cadencia.llm.frames import as_lookup, document_key, stored, with_findings
 from cadencia.operators.joins import lookup_join
 
 WILDCARD = "<*>"
@@ -124,11 +125,15 @@ def _leaf(tree: TemplateTree) -> Column:
     return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    keyed = docs.select(document_key().alias("doc"), "text")
+    return keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `doc`, `line_no` and hashed `wording` of each line whose leaf has enough to recur."""
     lines = stored(
-        docs.select(document_key().alias("doc"), "text")
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        _lines(docs)
         .where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumns({"wording": F.xxhash64("tokens"), "leaf": _leaf(tree)})
@@ -141,13 +146,15 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per distinct line, with the `tokens` read from the first document that has it."""
+    """One row per distinct line, with the `tokens` read from the first document that has it.
+
+    The texts are scanned again instead of joined. Whatever else passes the filter on that way is
+    either the same wording once more, or one that the last join drops.
+    """
     counts = stored(_occurrences(lines, "wording"), "wording-counts")
-    wanted = counts.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("line_nos"))
-    own_lines = using(F.split("text", "\n"), lambda own: F.transform("line_nos", lambda n: own[n]))
+    wanted = bloom_filter(counts, F.xxhash64("first.doc", "first.line_no"))
     return stored(
-        texts_of(docs, wanted)
-        .select(F.explode(own_lines).alias("line"))
+        maybe_in(wanted, _lines(docs), F.xxhash64("doc", "line_no"))
         .select(_tokens(F.col("line")).alias("tokens"))
         .withColumn("wording", F.xxhash64("tokens"))
         .dropDuplicates(["wording"])
