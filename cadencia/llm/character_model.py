@@ -1,8 +1,8 @@
 """A character language model of the corpus's words, whose size does not depend on the corpus.
 
-Every n-gram of up to four letters is counted, in one hashed table. Letters are 16-bit symbols, so
-an n-gram is a single integer and whole arrays of them are priced at once. Costs are negative
-natural logarithms of probabilities.
+Every n-gram of up to four letters is counted in a count-min sketch, and every whole word in another.
+Letters are 16-bit symbols, so an n-gram is a single integer and whole arrays of them are priced at
+once. Costs are negative natural logarithms of probabilities.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,13 @@ REACH = 3
 SYMBOL_BITS = 16
 CONTEXT_MASK = (1 << SYMBOL_BITS * REACH) - 1
 BETWEEN_WORDS = sum(SPACE << SYMBOL_BITS * place for place in range(REACH))
+# One non-letter after another, which is no event for the model.
+IDLE = BETWEEN_WORDS << SYMBOL_BITS | SPACE
 
 TABLE_BITS = 22
+WORD_BITS = 21
 MEMO_BITS = 19
+HASH_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 # An estimate is smoothed with that of the shorter context, which weighs as many observations.
 SMOOTHING = 10
@@ -32,12 +36,21 @@ UNSEEN_CHANCE = 0.01
 
 @dataclass(frozen=True, eq=False)
 class CharacterModel:
-    """By hash: how often each n-gram was seen, and how often each context had anything after it."""
+    """By hash: the counts of n-grams and of their contexts in `table`, and those of `words`."""
 
     table: np.ndarray
+    words: np.ndarray
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        return self.table.take(_slots(grams, TABLE_BITS)).astype(float)
+        return self.table.take(_counters(grams, TABLE_BITS)).min(axis=0).astype(float)
+
+    def rarest_word_counts(self, texts: pa.Array) -> np.ndarray:
+        """How often the corpus has the rarest word of each text; 0 for a text without letters."""
+        codes, offsets = as_code_points(texts)
+        slots, ends = _word_slots(_ended_grams(codes))
+        rarest, counts = np.full(len(texts), np.inf), self.words.take(slots).min(axis=0)
+        np.minimum.at(rarest, np.searchsorted(offsets, ends) - 1, counts)
+        return np.nan_to_num(rarest, posinf=0)
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each n-gram's last symbol after the others. Recent ones are remembered."""
@@ -53,23 +66,23 @@ class CharacterModel:
         for keys in _endings(grams):
             seen, context_seen = map(self.counts, keys)
             chances = (seen + SMOOTHING * chances) / (context_seen + SMOOTHING)
-        return np.where(_is_idle(grams), 0, -np.log(np.minimum(chances, 1)))
+        return np.where(grams == IDLE, 0, -np.log(np.minimum(chances, 1)))
 
     @cached_property
     def _memo(self) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(2**MEMO_BITS, np.uint64), np.zeros(2**MEMO_BITS)
 
     def __getstate__(self) -> dict:
-        return {"table": self.table}
+        return {"table": self.table, "words": self.words}
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the n-grams of all words in all texts. No labels are needed."""
+    """Count all words in all texts, and their n-grams. No labels are needed."""
     counts = count_blocks(docs.select(whole_text()), _count_grams, "slot long, count double")
     slots, totals = counts.groupBy("slot").agg(F.sum("count")).toArrow().columns
-    table = np.zeros(2**TABLE_BITS, np.float32)
+    table = np.zeros(2**TABLE_BITS + 2**WORD_BITS, np.float32)
     table[slots.to_numpy()] = totals.to_numpy()
-    return CharacterModel(table)
+    return CharacterModel(*np.split(table, [2**TABLE_BITS]))
 
 
 def symbols_of(codes: np.ndarray) -> np.ndarray:
@@ -94,14 +107,14 @@ def context_after(grams: np.ndarray) -> np.ndarray:
     return np.where(grams.astype(np.uint16) == SPACE, BETWEEN_WORDS, grams & CONTEXT_MASK)
 
 
-def _is_idle(grams: np.ndarray) -> np.ndarray:
-    """One non-letter after another is no event for the model."""
-    return grams == BETWEEN_WORDS << SYMBOL_BITS | SPACE
+def _slots(keys: np.ndarray, bits: int, factor: int = HASH_FACTORS[0]) -> np.ndarray:
+    mixed = (keys ^ keys >> 29) * np.uint64(factor)
+    return (mixed >> 64 - bits).view(np.int64)
 
 
-def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
-    mixed = (keys ^ keys >> 29) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> 64 - bits).view(np.int64)
+def _counters(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A key has an even slot and an odd one. The lower count is less inflated by other keys."""
+    return np.stack([2 * _slots(keys, bits - 1, HASH_FACTORS[odd]) + odd for odd in (0, 1)])
 
 
 def _endings(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -110,14 +123,28 @@ def _endings(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(ending, ending >> SYMBOL_BITS << SYMBOL_BITS) for ending in endings]
 
 
+def _ended_grams(codes: np.ndarray) -> np.ndarray:
+    return grams_of(symbols_of(np.append(codes, np.uint32(SPACE))))
+
+
+def _word_slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of each word, from a sum over its n-grams, and where the word ends."""
+    ends = np.flatnonzero((grams.astype(np.uint16) == SPACE) & (grams != IDLE))
+    # An idle n-gram becomes 0 here, so it does not matter how many lie before a word.
+    terms = grams ^ IDLE
+    sums = np.cumsum(terms * (terms >> 23 | 1)).take(ends)
+    return _counters(np.diff(sums, prepend=np.uint64(0)), WORD_BITS), ends
+
+
 def _count_grams(blocks: Blocks) -> Blocks:
-    table = np.zeros(2**TABLE_BITS)
+    table = np.zeros(2**TABLE_BITS + 2**WORD_BITS)
     for block in blocks:
-        codes, _ = as_code_points(block["text"])
-        grams = grams_of(symbols_of(np.append(codes, np.uint32(SPACE))))
+        grams = _ended_grams(as_code_points(block["text"])[0])
+        np.add.at(table, 2**TABLE_BITS + _word_slots(grams)[0].ravel(), 1.0)
         grams, counts = (part.to_numpy() for part in pa.array(grams).value_counts().flatten())
-        counts = np.where(_is_idle(grams), 0.0, counts)
+        counts = np.where(grams == IDLE, 0.0, counts)
         for keys in np.concatenate(_endings(grams)):
-            np.add.at(table, _slots(keys, TABLE_BITS), counts)
+            for slots in _counters(keys, TABLE_BITS):
+                np.add.at(table, slots, counts)
     slots = np.flatnonzero(table)
     yield pa.record_batch({"slot": slots, "count": table[slots]})

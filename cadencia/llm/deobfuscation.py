@@ -55,6 +55,10 @@ DOUBTING_COST = 6.0
 DIGIT_COST = 4.0
 SYMBOL_COST = 6.0
 
+# Doubt must lead to a word of the corpus, at least this common relative to the rarest word that it
+# replaces. Otherwise rare and foreign words would be run together just to save letters.
+LEAST_FAMILIARITY = 0.1
+
 # One character of each kind. The first stands for all unlisted non-letters, the third for letters.
 KINDS = "\n a" + "".join(STAND_INS) + "".join(MARKS)
 OTHER, BLANK, LETTER = range(3)
@@ -168,7 +172,6 @@ class _Runs:
 
 
 def _decode(texts: list[str], model: CharacterModel, doubting: float) -> list[str]:
-    """Doubt must lead to a familiar word, or foreign ones would be run together to save letters."""
     runs = _Runs(texts)
     lattice = runs.lattice(doubting)
     chosen, _ = cheapest_path(lattice, model)
@@ -176,11 +179,11 @@ def _decode(texts: list[str], model: CharacterModel, doubting: float) -> list[st
     partings = np.flatnonzero((runs.kinds < LETTER) & ~is_changed)
     after = np.unique(np.searchsorted(partings, np.flatnonzero(is_changed)))
     firsts, ends = partings[after - 1] + 1, partings[after]
-    codes = runs.spell(lattice, chosen, ranges(firsts, ends - firsts + 1))
-    words = _lines(codes)
+    words = _lines(runs.spell(lattice, chosen, ranges(firsts, ends - firsts + 1)))
     spans = list(map(slice, runs.starts[firsts].tolist(), runs.starts[ends].tolist()))
-    if doubting < math.inf and (strange := _unfamiliar(codes, model)):
-        undoubted = _decode([runs.text[spans[word]] for word in strange], model, math.inf)
+    written = [runs.text[span] for span in spans]
+    if doubting < math.inf and (strange := _unfamiliar(words, written, model)):
+        undoubted = _decode([written[word] for word in strange], model, math.inf)
         for word, reading in zip(strange, undoubted):
             words[word] = reading
     return _with_words(texts, runs.text, spans, words)
@@ -215,11 +218,9 @@ def _lines(codes: np.ndarray) -> list[str]:
     return codes.tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
-def _unfamiliar(codes: np.ndarray, model: CharacterModel) -> list[int]:
-    """The numbers of the lines that hold an n-gram which the model has never seen."""
-    grams = grams_of(symbols_of(codes))
-    unseen = np.flatnonzero((model.counts(grams) == 0) & (model.costs(grams) > 0))
-    return np.unique(np.searchsorted(np.flatnonzero(codes == ord("\n")), unseen)).tolist()
+def _unfamiliar(meant: list[str], written: list[str], model: CharacterModel) -> list[int]:
+    after, before = (model.rarest_word_counts(pa.array(x, pa.string())) for x in (meant, written))
+    return np.flatnonzero(after <= LEAST_FAMILIARITY * before).tolist()
 
 
 def _with_words(texts: list[str], joined: str, spans: list[slice], words: list[str]) -> list[str]:

@@ -6,6 +6,7 @@ from collections import Counter
 from functools import cache
 from itertools import groupby, product
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -129,9 +130,13 @@ def model(spark, characters):
 def test_the_character_model_counts_every_word_of_every_text(spark):
     expected = plain_counts(tuple(row["text"] for row in ODD_ROWS))
     model = fit_character_model(with_clashes(documents(spark, ODD_ROWS)))
-    grams = np.array([int.from_bytes(gram.encode("utf-16-be")) for gram in expected], np.uint64)
+    grams = np.array([int(gram.encode("utf-16-be").hex(), 16) for gram in expected], np.uint64)
     assert model.counts(grams).tolist() == list(expected.values())
-    assert model.table.sum() == expected.total()
+    assert model.table[::2].sum() == expected.total()
+    words = Counter(word for row in ODD_ROWS for word in plain_words(row["text"]))
+    excess = model.rarest_word_counts(pa.array(list(words))) - list(words.values())
+    assert model.words[::2].sum() == words.total()
+    assert excess.min() == 0 and np.mean(excess > 0) < 0.01
 
 
 def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, characters):
@@ -154,10 +159,13 @@ def test_stretches_side_by_side_give_the_same_as_decoding_whole_lines(characters
         for place in range(1, len(word))
         for extra in (" ", "  ", word[place], f" {word[place]}", word[place] * 6, "1")
     ]
-    pairs = zip(restore(pa.array(lines), characters).to_pylist(), map(plain_viterbi, lines))
-    familiar = [pair for pair in pairs if all(plain_counts()[x] for x in plain_grams(pair[1]))]
-    assert len(familiar) > 0.8 * len(lines)
-    assert [found for found, _ in familiar] == [expected for _, expected in familiar]
+    with patch("cadencia.llm.deobfuscation._unfamiliar", return_value=[]):
+        assert restore(pa.array(lines), characters).to_pylist() == list(map(plain_viterbi, lines))
+
+
+def test_rare_and_foreign_words_are_not_run_together(characters):
+    texts = ["xq zv wy", prose(1, 300, "sch"), "мы идём в старый парк", prose(-77, 3000)]
+    assert restore(pa.array(texts), characters).to_pylist() == texts
 
 
 def test_a_text_is_restored_alike_in_any_company(characters):
