@@ -39,6 +39,8 @@ FURNITURE_WORDS = set(
     replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar""".split()
 )
+# With one of these words, a header is that of the article and not that of the site.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
 DESCRIPTIVE = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -63,7 +65,10 @@ SERIAL_NUMBER = re.compile(r"[0-9][0-9a-f]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`path` is a hash of the `label` of the element and of all those around it."""
+    """`path` is a hash of the `label` of the element and of all those around it.
+
+    Of siblings that have one label, the later ones are numbered in it, as in "div.box[2]".
+    """
 
     tag: str
     label: str
@@ -93,7 +98,7 @@ class Layout:
     def __init__(self, html: str) -> None:
         body = Element("body", "body", None, 0)
         self.elements, self.runs = [body], []
-        self._open, self._open_tags = [body], Counter()
+        self._open, self._open_tags, self._siblings = [body], Counter(), Counter()
         text, *parts = MARKUP.split(html)
         self._add_text(text.removeprefix("\ufeff"))
         for closes, tag, attributes, text in zip(*(parts[field::5] for field in range(1, 5))):
@@ -122,7 +127,7 @@ class Layout:
         return max(with_text, key=lambda e: scores[e] * CONTENT_BONUS.get(e.tag, 1), default=None)
 
     def text_at(self, path: int) -> str:
-        """The text of all containers with this path, less the furniture inside them."""
+        """The text of the container with this path, less the furniture inside it."""
         chosen = set()
         for element in self.elements:
             if not element.is_furniture and (element.path == path or element.parent in chosen):
@@ -154,6 +159,9 @@ class Layout:
         if closes or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         parent, (label, is_furniture) = self._open[-1], _describe(tag, attributes)
+        self._siblings[parent, label] += 1
+        if (number := self._siblings[parent, label]) > 1:
+            label = f"{label}[{number}]"
         path = xxh64_intdigest(label.encode(), parent.path) >> 1
         in_link, in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
         element = Element(tag, label, parent, path, is_furniture, in_link, in_article)
@@ -207,7 +215,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     names = [SERIAL_NUMBER.sub("#", name) for name in names if not name.startswith(DESCRIPTIVE)]
-    words = map(str.lower, NAME_WORD.findall(" ".join(names)))
-    is_hidden = "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
-    is_furniture = is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    words = {word.lower() for word in NAME_WORD.findall(" ".join(names))}
+    marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+    is_hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style", ""))
+    is_furniture = bool(is_hidden or (marks - {"header"} if words & ARTICLE_WORDS else marks))
     return ".".join([tag, *names[:1]]), is_furniture

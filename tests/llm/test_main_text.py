@@ -34,6 +34,8 @@ ALONE = {
     f"<article><p>A</p><div class='ad-slot'>Buy</div><ul>{MENU}</ul><p>B</article>": "A B",
     "<article><header><h1>Head</h1></header><div><div><p>Long body</div></div>": "Head Long body",
     "<article><ul><li>x<li>y</ul><table><tr><td>1<td>2<tr><td>3</table></article>": "x y 1 2 3",
+    "<div><header class=entry-header><h1>Own</h1></header><div>headline</div>": "Own headline",
+    "<div>Log in</div><div>A story that is longer</div><div>Legal</div>": "A story that is longer",
     "<form><h1>Whole</h1><p>page in a form</form>": "Whole page in a form",
     "<div class='sidebar-layout'><main><p>Wrapped</main><aside>no</aside></div>": "Wrapped",
     "<div class='post has-sidebar tag-cookies'>Recipe</div>": "Recipe",
