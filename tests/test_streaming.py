@@ -13,6 +13,7 @@ from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
 from cadencia.streaming import queries, sink
 from cadencia.streaming.export import read_load_log, start_export_ingest
+from cadencia.streaming.outages import start_outage_alerts
 from cadencia.streaming.plays import start_viewer_totals
 from tests.support import (
     Stopped,
@@ -121,6 +122,26 @@ def test_a_silence_is_raised_once_and_then_closed_split_and_withdrawn(spark, tmp
     assert rows_of(raised.selectExpr("resumed_at IS NULL", "silent_hours")) == [(1, 25), (0, 30)]
 
 
+def test_an_outage_of_all_feeds_alerts_once_also_across_a_restart(spark, tmp_path, output):
+    folder, events = OutputFolder(spark, output), APP_EVENTS.stream(spark, str(tmp_path))
+
+    def run_until(changes):
+        running = start_outage_alerts(events, output, "200 milliseconds", timedelta(seconds=1))
+        deadline, found = datetime.now() + timedelta(minutes=2), []
+        while len(found) < changes and datetime.now() < deadline:
+            running.awaitTermination(0.3)
+            found = folder.tables() and folder.read("outages").orderBy("noticed_at").collect()
+        running.stop()
+        return found
+
+    add_file(tmp_path, APP_EVENTS, [{"event_name": "CLICK"}] * 1000 + [{}])
+    assert [row.change for row in run_until(2)] == ["down", "down"]
+    add_file(tmp_path, APP_EVENTS, [{"event_name": "CLICK"}])
+    _, _, up, down = run_until(4)
+    assert (up[:2], down[:2]) == (("CLICK", "up"), ("CLICK", "down"))
+    assert up.noticed_at == down.last_arrival <= down.noticed_at - timedelta(seconds=1)
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
     def arrive(*minutes):
         times = [datetime(2025, 1, 6, 9, minute) for minute in minutes]
