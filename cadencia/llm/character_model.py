@@ -1,6 +1,6 @@
 """A character language model of the corpus's words, whose size does not depend on the corpus.
 
-Every n-gram of up to four letters is counted in a count-min sketch, and every whole word in another.
+Every n-gram of up to four letters is counted in a count-min sketch, and every word in another.
 Letters are 16-bit symbols, so an n-gram is a single integer and whole arrays of them are priced at
 once. Costs are negative natural logarithms of probabilities.
 """

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cadencia.llm.batches import with_text_results
-from cadencia.llm.character_model import CharacterModel, grams_of, symbols_of
+from cadencia.llm.character_model import CharacterModel, symbols_of
 from cadencia.llm.texts import SPACE, lower_letters, offsets_of, ranges
 from cadencia.llm.viterbi import Lattice, cheapest_path
 

@@ -29,7 +29,7 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.make_valid_utf8(url)), HOST, 1), F.lit(""))
 
 
-def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
+def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.001) -> DataFrame:
     """The winning paths of each `host`, from the `url` and `html` of all its pages.
 
     A row has the `path`, its `path_id`, the `pages` that have such a container, and the `votes` of

@@ -32,6 +32,7 @@ PIECES_PER_BATCH = 1024
 
 # Pools of long documents hold fewer of them, so as to stay near this many bytes of text.
 POOL_BYTES = 32 * 2**20
+POOLS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -79,11 +80,13 @@ def pack_documents(
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     count, size = rows_and_bytes(docs)
     pools = math.ceil(max(count / pool_size, size / POOL_BYTES, 1))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(max(tasks, pools // POOLS_PER_TASK), pools)
     pooled = with_copy_numbers(rows, "copy", min(pool_size, FLOOD_ROWS)).withColumn(
         "pool", F.pmod(F.xxhash64("doc_id", "text", "copy"), pools).cast("int")
     )
     return map_blocks(
-        pooled.repartitionById(pools, "pool").sortWithinPartitions("pool", "doc_id", "text"),
+        pooled.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text"),
         lambda blocks: _pack_pools(blocks, encoding, capacity),
         PIECE_COLUMNS,
     )
