@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.operators.edit_distance import close_texts
-from cadencia.operators.joins import lookup_join
+from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.plans.content.catalog import catalog_titles
 from cadencia.session import cut_lineage
 
@@ -17,7 +17,7 @@ def spelling_matches(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -
     A title that the catalog lacks is set against the catalog's titles, and a country against the
     countries with more plays. Case and outer spaces are no edits, but accents are. `place` ranks
     a spelling's candidates by distance, then by their plays. Nothing is corrected: "Class 12" and
-    "Class 13" match too, so the list is for a person to review.
+    "Class 13" match too, so a person should choose the rows to pass to `apply_spellings`.
     """
     counts = cut_lineage(
         plays.unpivot([], [TITLE, COUNTRY], "column_name", "text")
@@ -38,6 +38,20 @@ def spelling_matches(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -
     return matches.select("column_name", "spelling", "candidate", "distance", place, "plays")
 
 
+def apply_spellings(plays: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All plays, with the rows of `spelling_matches` that were `accepted` put into effect.
+
+    A spelling with several accepted candidates becomes the one with the best place. Each is
+    replaced once, so accept its final form and not another misspelling.
+    """
+    best = F.min(F.struct("place", "candidate"))["candidate"].alias("_correct")
+    for name in (TITLE, COUNTRY):
+        own = accepted.where(F.col("column_name") == name).groupBy(F.col("spelling").alias(name))
+        plays = lookup_join(plays, broadcast_if_small(own.agg(best)), [name], "left")
+        plays = plays.withColumn(name, F.coalesce("_correct", name)).drop("_correct")
+    return plays
+
+
 def _as_compared() -> Column:
     return F.lower(F.trim("text"))
 

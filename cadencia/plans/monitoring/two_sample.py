@@ -54,8 +54,10 @@ def joint_drift(
 
     The probability takes the periods as equally large, and comes from a forest that saw no row
     with the play's `event_id`. Missing values have a bin of their own. `output` gets the one-row
-    table `verdict`, and `cells`, whose most extreme probabilities show where the change lies.
+    table `verdict`, the scored `cells`, and `relations`, which tells where to look.
     """
+    if len(edges) < 2:
+        raise ValueError("Joint drift needs at least two columns.")
     fold = F.pmod(F.xxhash64("event_id"), folds).alias("fold")
     bins = [F.zeroifnull(bin_number(name, edges[name]) + 1).alias(name) for name in edges]
     binned = plays.where(periods.covers()).select("event_id", "event_date", fold, *bins)
@@ -67,6 +69,7 @@ def joint_drift(
     with OutputFolder(plays.sparkSession, output).replace() as draft:
         cells = draft.write("cells", reduce(DataFrame.unionByName, scored))
         verdict = draft.write("verdict", _verdict(cells))
+        draft.write("relations", _changed_relations(cells, list(edges)))
     return lookup_join(binned, broadcast_if_small(cells), cell).select(
         "event_id",
         periods.current.covers().alias("is_current"),
@@ -114,6 +117,34 @@ def _with_features(cells: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return assembler.transform(cells.select("*", *columns))
 
 
+def _changed_relations(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each two columns, the share of plays that would have to move to undo their change.
+
+    `joint_change` is that of the two together. `relation_change` leaves out what their separate
+    changes account for: it compares how far each period is from the columns being independent.
+    """
+    pair, shares, excesses = ["column_name", "other_name"], [], []
+    for phase in ("baseline", "current"):
+        whole, row, column = (
+            F.sum(phase).over(Window.partitionBy(*pair, *more)) for more in ([], ["a"], ["b"])
+        )
+        shares.append(F.try_divide(phase, whole))
+        excesses.append(shares[-1] - F.try_divide(row, whole) * F.try_divide(column, whole))
+    changes = {"joint_change": shares, "relation_change": excesses}
+    crossed = as_rows(
+        {"column_name": a, "other_name": b, "a": F.col(a), "b": F.col(b)}
+        for a, b in combinations(names, 2)
+    )
+    return (
+        cells.select(crossed, "baseline", "current")
+        .groupBy(*pair, "a", "b")
+        .agg(*[F.sum(phase).alias(phase) for phase in ("baseline", "current")])
+        .withColumns({name: F.abs(now - before) / 2 for name, (before, now) in changes.items()})
+        .groupBy(*pair)
+        .agg(*[F.sum(name).alias(name) for name in changes])
+    )
+
+
 def _verdict(cells: DataFrame) -> DataFrame:
     """The exact area under the ROC curve. There are no more distinct scores than cells."""
     before, now = F.col("baseline"), F.col("current")

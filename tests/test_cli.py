@@ -98,3 +98,9 @@ def test_a_single_panel_takes_its_periods(awkward_dir, result):
     periods = ["--baseline", "2020-01-01", "2020-01-31"]
     ((before, now, _),) = result("run", "event_volume_vs_baseline", awkward_dir, *periods)
     assert before == 0 < now
+
+
+def test_deliveries_load_without_a_date_format(spark, export, output, capsys):
+    main(["deliveries", export, output, "--rows", "0"])
+    main(["show", output, "deliveries"])
+    assert "|MM/dd/yyyy|true|5|0|" in capsys.readouterr().out.replace(" ", "")

@@ -41,6 +41,9 @@ def test_a_changed_relation_alerts_although_no_column_has_drifted(spark, output)
     joint_drift(plays, output, folds=2)
     ((auc, alert),) = rows_of(OutputFolder(spark, output).read("verdict"))
     assert (auc, alert) == (pytest.approx(0.8, abs=0.015), "Alta")
+    *others, most = rows_of(OutputFolder(spark, output).read("relations").sort("relation_change"))
+    assert most[:2] == ("video_watched_percentage", "video_length_min")
+    assert most[2:] == pytest.approx((0.6, 0.6), abs=0.02) and others[-1][3] < 0.05
 
 
 def test_dates_dealt_at_random_do_not_alert_even_if_rows_repeat(spark, output):

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from cadencia.operators.edit_distance import close_texts
-from cadencia.plans.content.spelling import spelling_matches
+from cadencia.plans.content.spelling import apply_spellings, spelling_matches
+from cadencia.session import cut_lineage
 from cadencia.sources.tables import PLAYS, VIDEO_CATALOG
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -60,8 +61,10 @@ def test_a_worked_example(spark):
     plays = [{"video_name": a, "user_country": b} for a, b in zip(titles, countries)]
     listed = ["Salsa", "Salsa", "Salsa 0", "Salsa 1", "Salsa 2", "Salsa 10", None]
     catalog = frame(spark, VIDEO_CATALOG, [{"video_name": title} for title in listed])
+    plays = frame(spark, PLAYS, plays)
+    matches = cut_lineage(spelling_matches(plays, catalog))
     assert_same_rows(
-        rows_of(spelling_matches(frame(spark, PLAYS, plays), catalog)),
+        rows_of(matches),
         [
             ("video_name", " SALSA", "Salsa", 0, 1, 2),
             ("video_name", " SALSA", "Salsa 2", 2, 2, 2),
@@ -72,3 +75,8 @@ def test_a_worked_example(spark):
             ("user_country", "İran", "iran", 1, 1, 1),
         ],
     )
+    corrected = apply_spellings(plays, matches.where("spelling != 'İran'")).orderBy("event_id")
+    assert corrected.columns == plays.columns
+    assert rows_of(corrected.select("video_name", "user_country")) == list(
+        zip(["Salsa", "Salsa", *titles[2:]], ["Peru"] * 4 + countries[4:])
+    )

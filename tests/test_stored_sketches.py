@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from itertools import permutations
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from cadencia.functions.buckets import COMPLETION_LABELS
