@@ -100,7 +100,8 @@ def test_a_single_panel_takes_its_periods(awkward_dir, result):
     assert before == 0 < now
 
 
-def test_deliveries_load_without_a_date_format(spark, export, output, capsys):
-    main(["deliveries", export, output, "--rows", "0"])
+def test_deliveries_load_without_a_date_format(spark, tmp_path, output, capsys):
+    (tmp_path / "export.csv").write_text(EXPORT + "13/01/2025\n")
+    main(["deliveries", str(tmp_path / "export.csv"), output, "--rows", "0"])
     main(["show", output, "deliveries"])
-    assert "|MM/dd/yyyy|true|5|0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|dd/MM/yyyy|false|6|0|" in capsys.readouterr().out.replace(" ", "")
