@@ -42,9 +42,12 @@ def close_texts(probes: DataFrame, targets: DataFrame, max_edits: int = 2) -> Da
 def _rarest_grams(texts: DataFrame, max_edits: int) -> DataFrame:
     # With these sizes, texts that differ in under half their length always have a gram in common.
     size = 3 if max_edits <= 2 else 2
-    grams = texts.withColumn("gram", F.explode(_padded_grams(F.col("text"), size)))
-    counted = with_group_totals(grams, ["gram"], holders=F.count("*"))
-    return top_k_per_group(counted, texts.columns, ["holders", "gram"], size * max_edits + 1)
+    # A text has as many grams as letters, so only its digest travels with them.
+    keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    grams = keyed.select("digest", "is_probe", F.explode(_padded_grams(F.col("text"), size)))
+    own = ["digest", "is_probe"]
+    counted = with_group_totals(grams.toDF(*own, "gram"), ["gram"], holders=F.count("*"))
+    return top_k_per_group(counted, own, ["holders", "gram"], size * max_edits + 1).join(keyed, own)
 
 
 def _padded_grams(text: Column, size: int) -> Column:

@@ -71,12 +71,10 @@ def start_click_to_play(
 
     def match_new_rows(batch: DataFrame, draft: Draft) -> None:
         new = append_unseen(draft, "moments", batch, "day")
-        days = _days_within(window, new)
-        known = draft.read("moments", days)
+        known = draft.read("moments", _days_within(window, new))
         matches = _pairs(new, known, window)
         if "click_plays" in draft.tables():
-            earlier = draft.read("click_plays", days)
-            matches = matches.union(_pairs(known, new, window)).subtract(earlier)
+            matches = matches.union(_pairs(known, new, window)).distinct()
         draft.append("click_plays", matches, "day")
 
     return start_stream(clicks.union(starts), output, match_new_rows, "append", interval)
