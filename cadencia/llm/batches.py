@@ -53,12 +53,16 @@ def regroup(blocks: Blocks, size: int) -> Blocks:
 
 
 def with_text_results(
-    docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str
+    docs: DataFrame,
+    compute: Callable[[pa.Array], dict],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns by name for a block of texts."""
 
     def text_results(texts: pa.Array) -> pa.Array:
-        results = [pa.record_batch(compute(texts[block])) for block in block_ranges(texts)]
+        blocks = block_ranges(texts, block_bytes)
+        results = [pa.record_batch(compute(texts[block])) for block in blocks]
         return pa.concat_arrays([result.to_struct_array() for result in results])
 
     # The mark stops Spark from running the function a second time for a filter on its result.

@@ -54,11 +54,16 @@ DOUBTING_COST = 6.0
 # The cost of each further character of a word without letters, if it is a number and if not.
 DIGIT_COST = 4.0
 SYMBOL_COST = 6.0
+# More than any reading of a character costs.
+PROHIBITIVE_COST = 1000.0
 
 # Doubt must lead to a word of the corpus, at least this common relative to the rarest word that it
 # replaces. Otherwise rare and foreign words would be run together just to save letters.
 LEAST_FAMILIARITY = 0.1
 
+# A block takes as many array operations as its longest stretch has steps, so larger ones pay.
+DECODING_BLOCK_BYTES = 2**20
+
 # One character of each kind. The first stands for all unlisted non-letters, the third for letters.
 KINDS = "\n a" + "".join(STAND_INS) + "".join(MARKS)
 OTHER, BLANK, LETTER = range(3)
@@ -81,9 +86,11 @@ def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     All else stays as written. A null text gives an empty one. Each row is decoded on its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(
-        docs, lambda texts: {"restored_text": restore(texts, shared.value)}, "restored_text string"
-    )
+
+    def restored(texts: pa.Array) -> dict:
+        return {"restored_text": restore(texts, shared.value)}
+
+    return with_text_results(docs, restored, "restored_text string", DECODING_BLOCK_BYTES)
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
@@ -202,7 +209,7 @@ def _spell_letterless_words(block: pa.Array, model: CharacterModel) -> list[str]
     # A repeat that a reading drops costs as much as it does in place, or 7000 would be "to".
     dropped = runs.lengths.repeat(widths) - lattice.times
     lattice.costs[:] += dropped * further.take(owners, mode="clip").repeat(widths)
-    lattice.costs[lattice.offsets[:-1]] = np.where(runs.kinds == OTHER, 0, math.inf)
+    lattice.costs[lattice.offsets[:-1]] = (runs.kinds != OTHER) * runs.lengths * PROHIBITIVE_COST
     chosen, costs = cheapest_path(lattice, model)
     pays = costs < NON_LETTER_COST + further * [len(word) - 1 for word in words]
     readings = _lines(runs.spell(lattice, chosen, np.arange(1, len(chosen))))

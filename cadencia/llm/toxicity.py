@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadencia.llm.batches import Blocks, count_blocks, with_text_results
 from cadencia.llm.character_model import CharacterModel
-from cadencia.llm.deobfuscation import deobfuscate, restore
+from cadencia.llm.deobfuscation import DECODING_BLOCK_BYTES, deobfuscate, restore
 from cadencia.llm.frames import stored
 from cadencia.llm.texts import distinct_pairs, flatten, letter_words, number_values, shingle_hashes
 from cadencia.operators.sampling import hashed_uniform
@@ -101,7 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     a shuffle, so equal texts get equal scores and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = with_text_results(docs, lambda texts: _score(texts, shared.value), "score double")
+    scored = with_text_results(
+        docs, lambda texts: _score(texts, shared.value), "score double", DECODING_BLOCK_BYTES
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -2,9 +2,9 @@
 
 After three certain letters, or one certain non-letter, the language model has forgotten which
 readings came before, so all paths meet in one state. The lattice falls apart there into short
-stretches. These are decoded side by side, one step of all of them per array operation. A path is
-given up once it costs more than its whole stretch does as written, so the result is exactly that of
-the Viterbi algorithm on each whole text.
+stretches. These are decoded side by side, one step of all of them per array operation. Paths are
+given up only where a bound proves that they cannot beat what is written, so the result is exactly
+that of the Viterbi algorithm on each whole text.
 """
 
 from typing import NamedTuple
@@ -42,10 +42,10 @@ class Lattice(NamedTuple):
 
 
 class _Stretches(NamedTuple):
-    """Their first steps, last choices and ends, the contexts before them, and their best costs."""
+    """Their first steps, last edits that may pay, ends, contexts before them and best costs."""
 
     firsts: np.ndarray
-    last_choices: np.ndarray
+    last_chances: np.ndarray
     ends: np.ndarray
     contexts: np.ndarray
     costs: np.ndarray
@@ -53,20 +53,25 @@ class _Stretches(NamedTuple):
 
 def cheapest_path(lattice: Lattice, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
     """The reading chosen at each step, and the cost of each uncertain stretch, in their order."""
-    stretches, chosen = _uncertain_stretches(lattice, model), lattice.offsets[:-1].copy()
+    (stretches, limits), chosen = _uncertain_stretches(lattice, model), lattice.offsets[:-1].copy()
+    undecided = np.flatnonzero(stretches.last_chances)
     # The longest share a batch, since even one of them keeps it going for all its steps.
-    by_length = np.argsort(stretches.ends - stretches.firsts, kind="stable")
+    lengths = np.minimum((stretches.ends - stretches.firsts).take(undecided), 255).astype(np.uint8)
+    by_length = undecided.take(np.argsort(lengths, kind="stable"))
     for start in range(0, len(by_length), LANES):
         some = by_length[start : start + LANES]
         batch = _Stretches(*(values.take(some) for values in stretches))
-        readings = _improve(lattice, model, batch)
+        readings = _improve(lattice, model, batch, limits)
         chosen[np.searchsorted(lattice.offsets, readings) - 1] = readings
         stretches.costs[some] = batch.costs
     return chosen, stretches.costs
 
 
-def _uncertain_stretches(lattice: Lattice, model: CharacterModel) -> _Stretches:
-    """From each step with a choice to where all paths meet again, with the costs as written."""
+def _uncertain_stretches(lattice: Lattice, model: CharacterModel) -> tuple[_Stretches, np.ndarray]:
+    """From each step with a choice to where all paths meet again, with the costs as written.
+
+    Also the cost, at every step, from which a path can no longer end below that of its stretch.
+    """
     written = lattice.offsets[:-1]
     symbols, times = lattice.symbols.take(written), lattice.times.take(written)
     is_open = has_choice = np.diff(lattice.offsets) > 1
@@ -77,19 +82,40 @@ def _uncertain_stretches(lattice: Lattice, model: CharacterModel) -> _Stretches:
     first_choices = np.flatnonzero(~is_open.take(choices - 1))
 
     grams, read = grams_of(symbols.repeat(times)), np.cumsum(times, dtype=np.int32) - 1
-    spent, before = np.cumsum(model.costs(grams)), read.take(firsts - 1)
-    costs = np.add.reduceat(lattice.costs.take(written.take(choices)), first_choices)
-    costs += spent.take(read.take(lasts)) - spent.take(before)
-    last_choices = choices.take(np.roll(first_choices, -1) - 1)
-    return _Stretches(firsts, last_choices, lasts + 1, context_after(grams.take(before)), costs)
+    spent = np.cumsum(model.costs(grams)).take(read)
+    total = spent + np.cumsum(lattice.costs.take(written))
+
+    # An edit can at best make its own step free, and those up to where the model forgets it.
+    forgotten = choices + 1
+    for _ in range(REACH - 1):
+        forgotten += symbols.take(forgotten) != SPACE
+    gains = spent.take(forgotten) - spent.take(choices - 1) - _least_surcharge(lattice, choices)
+    last_chances = np.maximum.reduceat(choices * (gains > 0), first_choices)
+    gained, opening = np.cumsum(np.maximum(gains, 0)), total.take(firsts - 1)
+    sizes = np.diff(first_choices, append=len(choices))
+    limits = (gained.take(first_choices + sizes - 1) - opening).repeat(sizes)
+    limits += total.take(forgotten) - gained
+    limits = np.append(0, limits).repeat(np.diff(choices, prepend=0, append=len(written)))
+
+    contexts = context_after(grams.take(read.take(firsts - 1)))
+    return _Stretches(firsts, last_chances, lasts + 1, contexts, total[lasts] - opening), limits
+
+
+def _least_surcharge(lattice: Lattice, choices: np.ndarray) -> np.ndarray:
+    """How much more the channel asks for the cheapest edit of a step than for what is written."""
+    written = lattice.offsets.take(choices)
+    bounds = np.column_stack([written + 1, lattice.offsets.take(choices + 1)]).ravel()
+    return np.minimum.reduceat(lattice.costs, bounds)[::2] - lattice.costs.take(written)
 
 
-def _improve(lattice: Lattice, model: CharacterModel, stretches: _Stretches) -> np.ndarray:
+def _improve(
+    lattice: Lattice, model: CharacterModel, stretches: _Stretches, limits: np.ndarray
+) -> np.ndarray:
     """Lower the stretches' costs to those of their best paths, and give the readings that differ.
 
     A path points to its latest edit, which is a reading that differs and the edit before that.
     """
-    firsts, last_choices, ends, contexts, best = stretches
+    firsts, last_chances, ends, contexts, best = stretches
     lanes, costs = np.arange(len(firsts)), np.zeros(len(firsts))
     places, latest, best_edits = firsts, *np.full((2, len(firsts)), NO_EDIT)
     edits, edits_made = [], 0
@@ -109,9 +135,10 @@ def _improve(lattice: Lattice, model: CharacterModel, stretches: _Stretches) ->
             )
         contexts, costs = _read(lattice, model, contexts, readings, costs)
 
-        # After its last choice, the path without edits can only end at the cost as written.
-        is_needed = (latest != NO_EDIT) | (places <= last_choices.take(lanes))
-        kept = ((costs < best.take(lanes)) & is_needed).nonzero()[0]
+        # After its last chance, the path without edits can only end at the cost as written.
+        is_needed = (latest != NO_EDIT) | (places <= last_chances.take(lanes))
+        limit = np.minimum(limits.take(places - 1), best.take(lanes))
+        kept = ((costs < limit) & is_needed).nonzero()[0]
         has_ended = places.take(kept) == ends.take(lanes.take(kept))
         if has_ended.any():
             winners, kept = _cheapest_of_each(kept[has_ended], lanes, costs), kept[~has_ended]

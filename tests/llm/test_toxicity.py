@@ -159,6 +159,7 @@ def test_stretches_side_by_side_give_the_same_as_decoding_whole_lines(characters
         for place in range(1, len(word))
         for extra in (" ", "  ", word[place], f" {word[place]}", word[place] * 6, "1")
     ]
+    lines += [f"{word} {end}" for word in prose(8, 11).lower().split() for end in ("ka", "t0")]
     with patch("cadencia.llm.deobfuscation._unfamiliar", return_value=[]):
         assert restore(pa.array(lines), characters).to_pylist() == list(map(plain_viterbi, lines))
 
