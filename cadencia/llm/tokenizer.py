@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from cadencia.llm.texts import SPACE, as_binaries, as_bytes, number_values, offsets_of
 
-# The memory for known words has this many slots, of this many key bytes and ids: about 100 MB.
-SLOT_BITS = 21
+# The memory for known words has this many slots, of this many key bytes and ids: about 50 MB.
+SLOT_BITS = 20
 KEY_BYTES = 24
 IDS_PER_SLOT = 12
 
