@@ -6,12 +6,15 @@ Uncertainty for Massive Data Streams", 2012).
 """
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadencia.operators.joins import overall
 from cadencia.operators.sampling import hashed_uniform
+from cadencia.session import cut_lineage
 
 # The replicate in which every unit counts exactly once.
 OBSERVED = 0
@@ -19,6 +22,9 @@ OBSERVED = 0
 # A standard error from this many replicates is itself uncertain by about 3.5%.
 REPLICATES = 400
 
+# A statistic that deviates by less than this between replicates only shows rounding.
+LEAST_DEVIATION = 1e-9
+
 # The chances of at most 0, 1, 2, ... for a Poisson variable of mean 1, until under 1e-10 is left.
 POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
 
@@ -28,21 +34,21 @@ def poisson_weight(uniform: Column) -> Column:
 
 
 def replicate_totals(
-    units: DataFrame, key: str, replicates: int = REPLICATES, seed: int = 0
+    units: DataFrame, key: str, replicates: int = REPLICATES, seed: int = 0, by: Sequence[str] = ()
 ) -> DataFrame:
     """The sums of all other columns in each `replicate`, from a table that is unique by `key`.
 
     A unit's weights are hashed from its key, so they depend on no order, partitioning or task
     retry, and are the same in every table. All replicates are summed in one pass, and each task
-    sends on one row per replicate.
+    sends on one row per replicate. With `by`, each group of those columns has its own sums.
     """
-    amounts = units.drop(key).columns
+    amounts = units.drop(key, *by).columns
     return (
         units.withColumn("replicate", F.explode(F.sequence(F.lit(OBSERVED), F.lit(replicates))))
         .withColumn("_uniform", hashed_uniform(F.lit(seed), key, "replicate"))
         .withColumn("_drawn", poisson_weight(F.col("_uniform")))
         .withColumn("_weight", F.when(F.col("replicate") == OBSERVED, 1).otherwise(F.col("_drawn")))
-        .groupBy("replicate")
+        .groupBy(*by, "replicate")
         .agg(*[F.sum(F.col(name) * F.col("_weight")).alias(name) for name in amounts])
     )
 
@@ -55,3 +61,46 @@ def observed_value(statistic: Column) -> Column:
 def standard_error(statistic: Column) -> Column:
     """An aggregate over replicates: the statistic's deviation, where it is defined."""
     return F.stddev(F.when(F.col("replicate") != OBSERVED, statistic))
+
+
+def less_chance_imbalance(statistic: Column, imbalance: Column, keys: Sequence[str]) -> Column:
+    """The statistic, less the part that an `imbalance` whose true value is 0 predicts.
+
+    This is a control variate (Deng et al., "Improving the Sensitivity of Online Controlled
+    Experiments by Utilizing Pre-Experiment Data", 2013), with the slope read from each key's
+    replicates. An imbalance that is null or never varies changes nothing.
+    """
+    own, redrawn = Window.partitionBy(*keys), F.col("replicate") != OBSERVED
+    slope = F.regr_slope(F.when(redrawn, statistic), imbalance).over(own)
+    varies = standard_error(imbalance).over(own) > LEAST_DEVIATION
+    return statistic - F.zeroifnull(F.when(varies, slope * imbalance))
+
+
+def simultaneous_intervals(
+    replicated: DataFrame, keys: Sequence[str], statistic: str, confidence: float = 0.95
+) -> DataFrame:
+    """The observed row of each key, with its `standard_error`, `low`, `high` and `p_value`.
+
+    Of twenty separate 95% intervals, one is expected to miss. These hold all together, as their
+    width comes from the key that strays furthest in each replicate (Westfall and Young,
+    "Resampling-Based Multiple Testing", 1993). `p_value` is the chance that any key strays by as
+    many standard errors as this one lies from 0. A statistic that is null or never varies gets
+    neither, and widens no other interval. Rows must be unique by `keys` and `replicate`.
+    """
+    own, value, error = Window.partitionBy(*keys), F.col(statistic), F.col("standard_error")
+    unit, is_observed = F.when(error > LEAST_DEVIATION, error), F.col("replicate") == OBSERVED
+    measured = replicated.withColumn("standard_error", standard_error(value).over(own))
+    measured = cut_lineage(
+        measured.withColumn("_stray", F.abs(value - observed_value(value).over(own)) / unit)
+    )
+    furthest = measured.where(~is_observed).groupBy("replicate").agg(F.max("_stray").alias("stray"))
+    strays, draws = F.col("_strays"), F.size("_strays") + 1
+    margin = unit * F.get(strays, F.ceil(confidence * draws).cast("int") - 1)
+    as_far = F.size(F.filter(strays, lambda stray: stray >= F.abs(value) / unit))
+    return (
+        measured.where(is_observed)
+        .withColumn("_strays", overall(furthest, F.sort_array(F.collect_list("stray"))))
+        .withColumns({"low": value - margin, "high": value + margin})
+        .withColumn("p_value", F.when(F.col("_stray").isNotNull(), (as_far + 1) / draws))
+        .drop("replicate", "_stray", "_strays")
+    )

@@ -13,6 +13,19 @@ from cadencia.session import cut_lineage
 CONTROL = "popular_v0"
 
 
+def assigned_versions(assignments: DataFrame) -> DataFrame:
+    """The first version logged for each known account, and whether it was `reassigned` later."""
+    first = F.min(F.struct("assigned_at", "assignment_id", "model_version"))
+    return (
+        assignments.where(by_known_viewer() & F.col("model_version").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            first["model_version"].alias("model_version"),
+            (F.min("model_version") != F.max("model_version")).alias("reassigned"),
+        )
+    )
+
+
 def experiment_churn(
     plays: DataFrame, assignments: DataFrame, periods: Comparison = LAUNCH, control: str = CONTROL
 ) -> DataFrame:
@@ -22,15 +35,6 @@ def experiment_churn(
     error. The draw was random, so that difference needs no adjustment for who follows advice.
     An account belongs to the first version logged for it, and is `reassigned` if another was too.
     """
-    first = F.min(F.struct("assigned_at", "assignment_id", "model_version"))
-    accounts = (
-        assignments.where(by_known_viewer() & F.col("model_version").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            first["model_version"].alias("model_version"),
-            (F.min("model_version") != F.max("model_version")).alias("reassigned"),
-        )
-    )
     viewers = (
         plays.where(by_known_viewer() & periods.covers())
         .groupBy("user_id")
@@ -38,7 +42,7 @@ def experiment_churn(
         .where("baseline")
     )
     groups = cut_lineage(
-        viewers.join(accounts, "user_id")
+        viewers.join(assigned_versions(assignments), "user_id")
         .groupBy("model_version")
         .agg(
             F.count("*").alias("viewers"),

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison
-from cadencia.plans.recommender import affinity, calibration, evaluation, experiment, history, paths
+from cadencia.plans.recommender import (
+    affinity,
+    calibration,
+    effects,
+    evaluation,
+    experiment,
+    history,
+    paths,
+)
 from cadencia.session import work_folder
 from cadencia.sources.output import publish_table
 from cadencia.sources.tables import MODEL_ASSIGNMENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG
@@ -60,6 +68,14 @@ def experiment_churn(spark: SparkSession, data_dir: str, periods: Comparison = L
     return experiment.experiment_churn(plays, assignments, periods)
 
 
+def experiment_effects(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """Each version's effect on watching, churn and clicks, with intervals that hold together."""
+    tables = [table.read(spark, data_dir) for table in (PLAYS, RECOMMENDATIONS, MODEL_ASSIGNMENTS)]
+    return effects.experiment_effects(*tables, periods)
+
+
 def impression_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each impression with what was known of its viewer and title when it was shown."""
     impressions, plays = RECOMMENDATIONS.read(spark, data_dir), PLAYS.read(spark, data_dir)
