@@ -1,12 +1,20 @@
 """Lasting rises and falls in a feed's volume, as after a release that logs an event twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.missing import or_unknown
+from cadencia.functions.text import json_string
 from cadencia.operators.change_points import with_segments
-from cadencia.operators.reshape import daily_counts
+from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.operators.reshape import as_rows, daily_counts
 from cadencia.periods import LAUNCH, Period
+from cadencia.session import cut_lineage
+
+# The paths in an event's JSON properties that tell where it came from.
+SOURCE_PROPERTIES = ("platform", "app.version")
 
 
 def event_level_shifts(
@@ -22,9 +30,7 @@ def event_level_shifts(
     `min_days`, and a one-day spike raises the price of a cut by more than it could repay.
     """
     names = app_events.select(or_unknown("event_name").alias("event_name"), "event_date")
-    counts = daily_counts(names, ["event_name"], F.lit(period.first), F.lit(period.last), "events")
-    usual = F.avg("events").over(Window.partitionBy("event_name", F.weekday("event_date")))
-    series = counts.withColumn("excess", F.col("events") - usual)
+    series = _daily_series(names, ["event_name"], period)
     level_before = F.lag("level").over(Window.partitionBy("event_name").orderBy("segment"))
     return (
         with_segments(series, ["event_name"], "event_date", "excess", min_days, penalty_factor)
@@ -38,3 +44,61 @@ def event_level_shifts(
         .withColumn("shift", F.col("level") - level_before)
         .drop("segment", "level")
     )
+
+
+def level_shift_sources(
+    app_events: DataFrame,
+    period: Period = LAUNCH.span,
+    properties: Sequence[str] = SOURCE_PROPERTIES,
+    min_days: int = 7,
+    penalty_factor: float = 1.0,
+) -> DataFrame:
+    """Each `shift` of `event_level_shifts`, split by the `source` that each `property` names.
+
+    A source's `contribution` is its own step in events a day, and those of one property add up to
+    the shift. `surplus` is how far that exceeds a step in proportion to its `share_before`. It is
+    near 0 for all sources when viewers changed their ways, and large for a release or platform
+    that did. Shares are null in a stretch without events, and unreadable properties are unknown.
+
+    Properties are parsed only for the names that shifted, and counted before they are shuffled.
+    """
+    stretches = cut_lineage(event_level_shifts(app_events, period, min_days, penalty_factor))
+    shifted = stretches.where(F.col("shift").isNotNull()).select("event_name").distinct()
+    events = app_events.where(period.covers()).withColumn("event_name", or_unknown("event_name"))
+    events = lookup_join(events, broadcast_if_small(shifted), ["event_name"], "semi")
+    origins = as_rows(
+        {"property": path, "source": or_unknown(json_string("event_props", path))}
+        for path in properties
+    )
+    source = ["event_name", "property", "source"]
+    series = _daily_series(events.select("event_name", "event_date", origins), source, period)
+    in_order = Window.partitionBy(*source).orderBy("start_date")
+    return (
+        lookup_join(series, stretches, ["event_name"])
+        .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+        .groupBy(*source, "start_date")
+        .agg(
+            F.max("shift").alias("shift"),
+            F.try_divide(F.avg("events"), F.max("daily_mean")).alias("share_after"),
+            F.avg("excess").alias("level"),
+        )
+        .select(
+            "event_name",
+            "start_date",
+            "shift",
+            "property",
+            "source",
+            F.lag("share_after").over(in_order).alias("share_before"),
+            "share_after",
+            (F.col("level") - F.lag("level").over(in_order)).alias("contribution"),
+        )
+        .where(F.col("shift").isNotNull())
+        .withColumn("surplus", F.col("contribution") - F.col("shift") * F.col("share_before"))
+    )
+
+
+def _daily_series(events: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """Each key's `events` on every day, and their `excess` over its mean on that weekday."""
+    counts = daily_counts(events, keys, F.lit(period.first), F.lit(period.last), "events")
+    usual = F.avg("events").over(Window.partitionBy(*keys, F.weekday("event_date")))
+    return counts.withColumn("excess", F.col("events") - usual)

@@ -52,6 +52,13 @@ def event_level_shifts(
     return level_shifts.event_level_shifts(APP_EVENTS.read(spark, data_dir), periods.span)
 
 
+def level_shift_sources(
+    spark: SparkSession, data_dir: str, periods: Comparison = LAUNCH
+) -> DataFrame:
+    """How much of each lasting rise or fall came from each platform and app version."""
+    return level_shifts.level_shift_sources(APP_EVENTS.read(spark, data_dir), periods.span)
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days it takes for each feed's rows to arrive."""
     tables = (PLAYS, APP_EVENTS, RECOMMENDATIONS)

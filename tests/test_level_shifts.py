@@ -1,3 +1,4 @@
+import json
 from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -10,7 +11,12 @@ from hypothesis import strategies as st
 from cadencia.operators.change_points import cheapest_cuts, noise_penalty
 from cadencia.periods import LAUNCH, Period
 from cadencia.plans.monitoring import queries
-from cadencia.plans.monitoring.level_shifts import event_level_shifts
+from cadencia.plans.monitoring.level_shifts import (
+    SOURCE_PROPERTIES,
+    event_level_shifts,
+    level_shift_sources,
+)
+from cadencia.registry import plain_sql
 from cadencia.sources.tables import APP_EVENTS
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
@@ -92,3 +98,61 @@ def test_the_segments_of_each_name_hold_all_its_days_and_events(spark, sample_di
                count(*) FILTER (event_date BETWEEN '{FIRST}' AND '{LAST}')::DOUBLE
         FROM app_events GROUP BY 1"""
     assert_same_rows(rows_of(totals.groupBy("event_name").sum()), run_sql(sample_dir, sql)[1])
+
+
+def tracked(spark, counts_of_source):
+    rows = [
+        {"event_name": name, "event_date": FIRST + timedelta(days=day), "event_props": props}
+        for (name, props), counts in counts_of_source.items()
+        for day, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    return frame(spark, APP_EVENTS, rows)
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_release_that_logs_twice_is_told_from_a_rise_everywhere(spark):
+    def props(platform, version):
+        return json.dumps({"platform": platform, "app": {"version": version}})
+
+    series = {
+        ("doubled", props("ios", "1")): [10] * 14,
+        ("doubled", props("ios", "2")): [0] * 14 + [20] * 14,
+        ("doubled", props("web", "1")): [30] * 28,
+        (None, props("ios", "1")): [10] * 14 + [20] * 14,
+        (None, '{"platform": "cut o'): [30] * 14 + [60] * 14,
+        ("new", None): [0] * 14 + [5] * 20,
+        ("steady", props("ios", "1")): [5] * 28,
+    }
+    sources = level_shift_sources(tracked(spark, series), Period.starting(FIRST, 28))
+    found = rows_of(sources)
+    assert {row[1] for row in found} == {date(2025, 1, 15)}
+    assert_same_rows(
+        [(name, *figures) for name, _, *figures in found],
+        [
+            ("doubled", 10.0, "platform", "ios", 0.25, 0.4, 10.0, 7.5),
+            ("doubled", 10.0, "platform", "web", 0.75, 0.6, 0.0, -7.5),
+            ("doubled", 10.0, "app.version", "1", 1.0, 0.6, -10.0, -20.0),
+            ("doubled", 10.0, "app.version", "2", 0.0, 0.4, 20.0, 20.0),
+            ("Desconocido", 40.0, "platform", "ios", 0.25, 0.25, 10.0, 0.0),
+            ("Desconocido", 40.0, "platform", "Desconocido", 0.75, 0.75, 30.0, 0.0),
+            ("Desconocido", 40.0, "app.version", "1", 0.25, 0.25, 10.0, 0.0),
+            ("Desconocido", 40.0, "app.version", "Desconocido", 0.75, 0.75, 30.0, 0.0),
+            ("new", 5.0, "platform", "Desconocido", None, 1.0, 5.0, None),
+            ("new", 5.0, "app.version", "Desconocido", None, 1.0, 5.0, None),
+        ],
+    )
+
+
+def test_the_contributions_add_up_to_every_shift_that_plain_sql_finds(spark, sample_dir):
+    _, stretches = run_sql(sample_dir, plain_sql(queries.event_level_shifts))
+    expected = [
+        (name, start, path, shift)
+        for name, start, _, _, shift in stretches
+        if shift is not None
+        for path in SOURCE_PROPERTIES
+    ]
+    sources = queries.level_shift_sources(spark, sample_dir)
+    totals = sources.groupBy("event_name", "start_date", "property").sum("contribution")
+    assert expected
+    assert_same_rows(rows_of(totals), expected)

@@ -20,6 +20,7 @@ PYTHON_STEPS = {
     "similar_viewers": {"MapInArrow"},
     "score_calibration": {"MapInArrow"},
     "event_level_shifts": {"FlatMapGroupsInArrow"},
+    "level_shift_sources": {"FlatMapGroupsInArrow"},
 }
 
 FIXED_ROWS = {
