@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadencia.functions.dates import time_slot
 from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.joins import lookup_join
+from cadencia.operators.reshape import as_rows
 from cadencia.session import cut_lineage
 
 
@@ -139,35 +140,52 @@ def first_event_after(
     probe_time: str,
     event_time: str,
     reach: timedelta,
+    tick: timedelta = timedelta(seconds=1),
 ) -> DataFrame:
     """A forward as-of join: each distinct probe with the earliest event within `reach` of it.
 
     The event has the same keys and is returned in the struct `match`, null if there is none.
     Both ends of the reach count, and ties go to the event whose other columns sort first.
-    Probes and events are sorted together, so they are never multiplied into pairs.
+
+    Probes and events are sorted together, so they are never multiplied into pairs. A probe looks
+    among the instants of its own `tick`, and among the later ticks of the slots that it reaches.
+    A window has one row per instant or per tick, however many rows a burst on one key holds.
     """
-    event = F.struct(event_time, *events.drop(*keys, event_time).columns)
-    slotted_probes = in_reachable_slots(probes.distinct(), probe_time, reach).withColumn(
-        "_at", F.col(probe_time)
+
+    def search_points(own_tick: Column) -> Column:
+        return as_rows(
+            [
+                {"_among": "instants", "_span": F.col("_tick"), "_at": F.col("_time")},
+                {"_among": "ticks", "_span": F.col("slot"), "_at": own_tick},
+            ]
+        )
+
+    def with_ticks(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumns({"_time": F.col(time), "_tick": time_slot(time, tick)})
+
+    place, point = [*keys, "slot"], [*keys, "_among", "_span", "_at"]
+    slotted_probes = in_reachable_slots(probes.distinct(), probe_time, reach)
+    asking = with_ticks(slotted_probes, probe_time).select(
+        *probes.columns, search_points(F.col("_tick") + F.lit(tick))
     )
-    place = [*keys, "slot"]
-    probed = slotted_probes.select(*place).distinct()
-    # Only the slots that a probe reaches are sorted, with one event for each instant.
-    slotted_events = (
-        lookup_join(events.withColumn("slot", time_slot(event_time, reach)), probed, place, "semi")
-        .groupBy(*place, F.col(event_time).alias("_at"))
-        .agg(F.min(event).alias("match"))
+    # Only the slots that a probe reaches are sorted.
+    slotted_events = events.withColumn("slot", time_slot(event_time, reach))
+    reached = lookup_join(slotted_events, slotted_probes.select(*place).distinct(), place, "semi")
+    event = F.struct(event_time, *events.drop(*keys, event_time).columns)
+    offered = with_ticks(reached, event_time).select(
+        *keys, event.alias("match"), search_points(F.col("_tick"))
     )
-    from_then_on = (
-        Window.partitionBy(*keys, "slot")
-        .orderBy(F.desc("_at"), F.col("match").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_then_on = Window.partitionBy(*keys, "_among", "_span").orderBy(F.desc("_at"))
+    answers = (
+        offered.unionByName(asking.select(*point), allowMissingColumns=True)
+        .groupBy(*point)
+        .agg(F.min("match").alias("match"))
+        .withColumn("match", F.min("match").over(from_then_on))
+        .where(F.col("match").isNotNull())
     )
     in_reach = F.col("match")[event_time] <= F.col(probe_time) + F.lit(reach)
     return (
-        slotted_probes.unionByName(slotted_events, allowMissingColumns=True)
-        .withColumn("match", F.min("match").over(from_then_on))
-        .where(F.col(probe_time).isNotNull())
+        lookup_join(asking, answers, point, "left")
         .groupBy(*probes.columns)
         .agg(F.min(F.when(in_reach, F.col("match"))).alias("match"))
     )

@@ -1,17 +1,21 @@
 """The distributed operators against brute force, on rows spread over many partitions."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cadencia.functions.dates import epoch
 from cadencia.operators.cooccurrence import co_occurrences
 from cadencia.operators.cumulative import number_rows, running_totals
 from cadencia.operators.graphs import connected_components, page_rank
@@ -154,7 +158,8 @@ def test_previous_events_are_found_within_and_across_slots(table, draw):
     assert_same_rows(rows_of(linked.select("n", F.col("previous.n").alias("before"))), expected)
 
 
-def test_as_of_join_takes_the_earliest_event_in_reach(table, draw):
+@pytest.mark.parametrize("tick_seconds", [1, 150, 1000])
+def test_as_of_join_takes_the_earliest_event_in_reach(table, draw, tick_seconds):
     probes, events, reach = timed_events(draw, 300), timed_events(draw, 300), timedelta(minutes=6)
     expected = []
     for key, time, number in probes:
@@ -167,10 +172,31 @@ def test_as_of_join_takes_the_earliest_event_in_reach(table, draw):
         "asked",
         "t",
         reach,
+        timedelta(seconds=tick_seconds),
     )
     assert_same_rows(rows_of(matched.select("probe", "match.n")), expected)
 
 
+def test_as_of_join_sorts_a_burst_on_one_key_in_small_windows(spark):
+    def burst(step, time, number):
+        moment = epoch() + F.col("id") * F.lit(timedelta(milliseconds=step))
+        return spark.range(20_000).select(F.lit("hot"), moment, "id").toDF("k", time, number)
+
+    windowed = []
+
+    def recording(rows, name, column, add=DataFrame.withColumn):
+        if parts := re.search(r"OVER \(PARTITION BY (.*) ORDER BY", str(column)):
+            windowed.append(rows.groupBy(*parts[1].split(", ")).count())
+        return add(rows, name, column)
+
+    probes, events = burst(7, "asked", "probe"), burst(10, "t", "n")
+    with patch.object(DataFrame, "withColumn", recording):
+        matched = first_event_after(probes, events, ["k"], "asked", "t", timedelta(minutes=30))
+    expected = [(probe, -(-7 * probe // 10)) for probe in range(20_000)]
+    assert sorted(rows_of(matched.select("probe", "match.n"))) == expected
+    assert max(sizes.agg(F.max("count")).first()[0] for sizes in windowed) < 250
+
+
 @pytest.mark.parametrize("cells_per_draw", [1, 32])
 def test_identical_rows_are_separate_candidates_for_a_sample(spark, cells_per_draw):
     # In each of 300 strata, 30 of the 40 rows are copies of one another.
