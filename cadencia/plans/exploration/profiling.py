@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import verbatim
 from cadencia.functions.dates import epoch
 from cadencia.functions.missing import is_missing, nan_to_null, or_unknown
 from cadencia.functions.numbers import percent_of
+from cadencia.operators.cumulative import number_rows
 from cadencia.operators.joins import overall
 from cadencia.operators.quantiles import QUARTILES, describe_values
 from cadencia.operators.ranking import top_k
@@ -68,17 +69,17 @@ def map_report(df: DataFrame, column: str, after: int = 0) -> DataFrame:
     """
     rows = overall(df, F.count("*"))
     null_count = rows - F.col("filled")
-    return (
+    keys = (
         df.select(F.explode(column).alias("column_name", "value"))
         .groupBy("column_name")
         .agg(F.count("value").alias("filled"))
-        .select(
-            (F.row_number().over(Window.orderBy("column_name")) + after).alias("position"),
-            "column_name",
-            F.lit("string").alias("data_type"),
-            null_count.alias("null_count"),
-            percent_of(null_count, rows).alias("null_pct"),
-        )
+    )
+    return number_rows(keys, ["column_name"], "place").select(
+        (F.col("place") + after).cast("int").alias("position"),
+        "column_name",
+        F.lit("string").alias("data_type"),
+        null_count.alias("null_count"),
+        percent_of(null_count, rows).alias("null_pct"),
     )
 
 
