@@ -3,14 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadencia.periods import LAUNCH, Comparison, Period
+from cadencia.plans.audience import overlap as audiences
 from cadencia.plans.dashboard.recommendations import CTR_TARGET
 from cadencia.plans.dashboard.refresh import refresh_dashboard
 from cadencia.plans.dashboard.segmentation import write_segmentation_report
+from cadencia.plans.exploration import date_ranges
 from cadencia.plans.exploration.profiling import schema_report
 from cadencia.plans.exploration.report import write_exploratory_report
 from cadencia.plans.ingest.export import ingest_deliveries, ingest_export
@@ -20,6 +22,7 @@ from cadencia.sources.csv_files import csv_scan, write_csv
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS, VIDEO_CATALOG, Source
 from cadencia.streaming.export import read_load_log, start_export_ingest
+from cadencia.streaming.silences import LONGEST_PAUSE, start_silent_feeds
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +80,32 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def summarise(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add whole days of plays to the stored audience sketches and daily summaries."""
+    plays = PLAYS.read(spark, Source(options.data, options.dates))
+    audiences.add_to_sketches(plays, options.output)
+    return date_ranges.store_daily_summaries(plays, options.output, options.dates).drop("sketch")
+
+
+def percentiles(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give percentiles of the numeric play columns over some days, from stored summaries."""
+    summaries = OutputFolder(spark, options.output).read(date_ranges.TABLE)
+    return date_ranges.percentiles_in(summaries, options.dates, percents=options.percents)
+
+
+def overlap(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Estimate the viewers that some audiences share with others, from stored sketches."""
+    sketches = OutputFolder(spark, options.output).read(audiences.TABLE)
+    return audiences.overlap_of_groups(sketches, options.audiences, options.others)
+
+
+def alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check new events for types that have fallen silent, once or at an interval."""
+    events, pause = APP_EVENTS.stream(spark, options.data), timedelta(hours=options.hours)
+    start_silent_feeds(events, options.output, options.interval, pause).awaitTermination()
+    return OutputFolder(spark, options.output).read("alerts").orderBy("run_no", ascending=False)
+
+
 def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read the current version of a table in an output folder."""
     return OutputFolder(spark, options.output).read(options.table)
@@ -129,12 +158,22 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="fail on an unreadable record")
     add(deliveries, "landing", "output")
     watching = add(watch, "landing", "output")
-    watching.add_argument("--interval", help="such as '1 minute'")
     add(show, "output", "table")
     refreshing = add(dashboard, "data", "output")
     refreshing.add_argument("--churn-days", type=int, default=30)
-
-    for command in (running, reporting, segmenting):
+    summarising = add(summarise, "data", "output")
+    ranking = add(percentiles, "output")
+    ranking.add_argument("--percents", type=int, nargs="+", default=date_ranges.PERCENTS)
+    comparing = add(overlap, "output")
+    for flag in ("--audiences", "--others"):
+        comparing.add_argument(flag, nargs="+", required=True, help="such as rhythm:Salsa")
+    alerting = add(alerts, "data", "output")
+    alerting.add_argument("--hours", type=float, help="the longest pause; keep it for one output")
+    alerting.set_defaults(hours=LONGEST_PAUSE / timedelta(hours=1))
+
+    for command in (watching, alerting):
+        command.add_argument("--interval", help="such as '1 minute'")
+    for command in (running, reporting, segmenting, summarising, ranking):
         add_period(command, "--dates", "analyse only the rows of these days")
     for command in (reporting, segmenting, loading, watching):
         command.add_argument("--date-format", help="a Spark datetime pattern, such as dd/MM/yyyy")

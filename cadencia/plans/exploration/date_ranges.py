@@ -63,12 +63,13 @@ def store_daily_summaries(
 
 def percentiles_in(
     summaries: DataFrame,
-    period: Period,
+    period: Period | None = None,
     columns: Sequence[str] = NUMERIC_COLUMNS,
     percents: Sequence[int] = PERCENTS,
 ) -> DataFrame:
-    """One row of figures per column, over one period."""
-    merged = summaries.where(period.covers()).groupBy("column_name").agg(*named(_merged()))
+    """One row of figures per column, over one period or else all stored days."""
+    days = summaries.where(period.covers()) if period else summaries
+    merged = days.groupBy("column_name").agg(*named(_merged()))
     return reindex_labels(merged, "column_name", columns).select("column_name", *_figures(percents))
 
 

@@ -1,9 +1,12 @@
+from datetime import date, datetime
+
 import pytest
 
 from cadencia.cli import main
 from cadencia.registry import all_queries
 from cadencia.sources.csv_files import csv_scan
-from tests.support import assert_same_rows, rows_of
+from cadencia.sources.tables import APP_EVENTS, PLAYS
+from tests.support import add_file, assert_same_rows, rows_of
 
 # A made-up export whose dates put the day first.
 EXPORT = """\
@@ -105,3 +108,31 @@ def test_deliveries_load_without_a_date_format(spark, tmp_path, output, capsys):
     main(["deliveries", str(tmp_path / "export.csv"), output, "--rows", "0"])
     main(["show", output, "deliveries"])
     assert "|dd/MM/yyyy|false|6|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_summaries_are_stored_in_parts_and_answer_without_the_plays(tmp_path, output, result):
+    days = [date(2025, 1, 6), date(2025, 1, 6), date(2025, 1, 13), date(2025, 1, 13)]
+    plays = [
+        {"event_date": day, "user_id": viewer, "video_length_min": length}
+        for day, viewer, length in zip(days, "abbc", (10.0, 20.0, 30.0, 40.0))
+    ]
+    add_file(tmp_path, PLAYS, plays)
+    result("summarise", str(tmp_path), output, "--dates", "2025-01-06", "2025-01-12")
+    stored = result("summarise", str(tmp_path), output, "--dates", "2025-01-13", "2025-01-19")
+    assert {row[0] for row in stored} == set(days)
+
+    asked, first_week = ["percentiles", output, "--percents", "60"], ["2025-01-06", "2025-01-12"]
+    assert ("video_length_min", 4, 10.0, 30.0, 40.0) in result(*asked)
+    assert ("video_length_min", 2, 10.0, 20.0, 20.0) in result(*asked, "--dates", *first_week)
+    weeks = ["--audiences", "week:2025-01-06", "--others", "week:2025-01-13"]
+    assert result("overlap", output, *weeks) == [(2, 1, 1)]
+
+
+def test_a_silent_feed_alerts_once_over_two_runs(tmp_path, output, result):
+    def arrive(*events):
+        rows = [{"event_name": name, "event_ts": datetime(2025, 1, 1, at)} for name, at in events]
+        add_file(tmp_path, APP_EVENTS, rows)
+        return sorted(row[1:3] for row in result("alerts", str(tmp_path), output, "--hours", "2"))
+
+    assert arrive(("CLICK", 0), ("SEARCH", 3)) == [("raised", "CLICK")]
+    assert arrive(("CLICK", 4)) == [("closed", "CLICK"), ("raised", "CLICK")]
