@@ -19,6 +19,7 @@ INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -31,7 +32,9 @@ IMPLIED_ENDS = {
 }
 
 # The tags, and the words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = set("nav menu header footer aside form dialog button select svg".split())
+FURNITURE_TAGS = set(
+    "nav menu header footer aside form dialog button select svg audio video canvas".split()
+)
 FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
@@ -52,8 +55,10 @@ CONTENT_BONUS = {"article": 3.0, "main": 1.5}
 MENU_LINKS, MENU_SHARE = 3, 0.8
 
 ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+SELF_CLOSED = r"""(?:[^>]*[ "'])?/>"""
 MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({UNRENDERED})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)"
+    r"<(?:!--.*?(?:-->|\Z)"
+    rf"|({UNRENDERED})(?=[\s/>])(?:{SELF_CLOSED}|.*?(?:</\1(?=[\s/>])[^>]*>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*)({ATTRIBUTES})>?|[!?][^>]*>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -158,7 +163,10 @@ class Layout:
                 self._close(self._open[-1].tag)
         if closes or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        parent, (label, is_furniture) = self._open[-1], _describe(tag, attributes)
+        parent = self._open[-1]
+        label, is_furniture = _describe(tag, attributes, tag in HEADINGS or parent.tag in HEADINGS)
+        if self._only_styles(tag, is_furniture):
+            return
         self._siblings[parent, label] += 1
         if (number := self._siblings[parent, label]) > 1:
             label = f"{label}[{number}]"
@@ -169,6 +177,15 @@ class Layout:
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def _only_styles(self, tag: str, is_furniture: bool) -> bool:
+        """Such a tag gets no element, so it changes no path and ends no block when misplaced.
+
+        In a code listing, a class such as "comment" only colours the text. Inside an element of
+        its own name a tag is kept, or its end would be taken for that element's.
+        """
+        is_plain = not is_furniture or self._open_tags["pre"] > 0
+        return tag in INLINE and tag != "a" and is_plain and not self._open_tags[tag]
+
     def _close(self, tag: str) -> None:
         """End the innermost such element, if one is open, and all that were left open in it."""
         while self._open_tags[tag]:
@@ -206,13 +223,16 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=2**10)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str, in_heading: bool) -> tuple[str, bool]:
     """An element's label, and whether it is marked as furniture or hidden.
 
     The label is the tag and the first class, or else the id, without serial numbers. It is thus
-    the same on all pages that come from one template.
+    the same on all pages that come from one template. A heading's id spells out its topic, as in
+    "social-life", and so marks nothing.
     """
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if in_heading:
+        values.pop("id", None)
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     names = [SERIAL_NUMBER.sub("#", name) for name in names if not name.startswith(DESCRIPTIVE)]
     words = {word.lower() for word in NAME_WORD.findall(" ".join(names))}

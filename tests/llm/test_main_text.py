@@ -39,6 +39,13 @@ ALONE = {
     "<form><h1>Whole</h1><p>page in a form</form>": "Whole page in a form",
     "<div class='sidebar-layout'><main><p>Wrapped</main><aside>no</aside></div>": "Wrapped",
     "<div class='post has-sidebar tag-cookies'>Recipe</div>": "Recipe",
+    "<article><h2 id=social-life>Friends</h2><h3><span id=Cookies>Baking": "Friends Baking",
+    "<article><pre>x = 1 <span class='token comment'># one</span></pre>": "x = 1 # one",
+    "<p>Text <span class=ad><span>Buy</span> this</span> goes on": "Text goes on",
+    "<b>News<article><p>Bold</b> and plain</article>": "Bold and plain",
+    "<svg><title/></svg><script src='a.js' /><p>After empty tags": "After empty tags",
+    "<script src=//a.example/>code()</script><p>After code": "After code",
+    "<p>Watch<video src=a>Your browser cannot play this.</video>now": "Watch now",
     "<p>Cut off <a href='x": "Cut off",
     "<p>Kept<script>never closed": "Kept",
     "<div>" * 20_000 + "Deep": "Deep",
@@ -98,6 +105,12 @@ def test_paths_from_one_crawl_serve_the_next(spark):
     assert texts(extract_main_text(later, vote_on_paths(earlier))) == ["Brief."]
 
 
+def test_a_style_tag_left_open_does_not_hide_the_winning_path(spark):
+    earlier = pages(spark, [(n, "a.example", site_page(n, prose(n, 200))) for n in range(3)])
+    later = pages(spark, [(7, "a.example", "<font size=2><b>" + site_page(7, "Brief."))])
+    assert texts(extract_main_text(later, vote_on_paths(earlier))) == ["Brief."]
+
+
 def test_hosts_are_read_from_any_form_of_url(spark):
     urls = ["HTTP://me@WWW.A.example:8/x", "//a.example?b", "a.example/c@d", "/x", "", None]
     hosts = spark.range(1).select(*[host_of(F.lit(url).cast("string")) for url in urls])
