@@ -4,7 +4,8 @@ Each task cuts its texts into shards of a few megabytes, builds an FM-index of e
 n-grams. A phrase that is rare in every shard can be frequent overall, so all counts are summed.
 Nearly all of them are 1, and a row each would cost far more than the phrase itself. They are
 therefore hashed into buckets and shuffled as one parcel per shard, language and bucket. There are
-as many buckets as shards, so neither grows with the corpus or with its largest language.
+as many buckets as shards, so neither grows with the corpus or with its largest language. Nor does
+the input of a summing task, as their number follows that of the buckets.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ BLANKS = b" \t"
 
 UNDETERMINED = "und"
 SHARD_BYTES = 3 * 2**20
+BUCKETS_PER_TASK = 16
 PARCEL_COLUMNS = "lang string, bucket long, phrases binary, counts array<int>"
 EXTENSIONS = ("left_extension", "right_extension")
 
@@ -61,7 +63,12 @@ def count_phrases(
         columns = [pa.repeat(key[0], len(frequent)), phrases, frequent["count"]]
         yield from pa.table(columns, ["lang", "phrase", "count"]).to_batches()
 
-    parcels = map_blocks(texts, index_shards, PARCEL_COLUMNS).groupBy("lang", "bucket")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parcels = (
+        map_blocks(texts, index_shards, PARCEL_COLUMNS)
+        .repartition(max(tasks, buckets // BUCKETS_PER_TASK), "lang", "bucket")
+        .groupBy("lang", "bucket")
+    )
     counts = parcels.applyInArrow(sum_bucket, "lang string, phrase string, count long")
     return stored(counts, "phrase-counts")
 

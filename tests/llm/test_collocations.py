@@ -80,6 +80,13 @@ def test_a_phrase_that_is_rare_in_every_shard_is_still_found(spark):
     assert counts == {"": 30, "fold": 10, "over": 10, "fold over": 10}
 
 
+def test_a_corpus_of_more_shards_is_summed_by_more_tasks(spark):
+    docs = numbered(spark, [f"w{n} fold over" for n in range(500)])
+    few, many = (count_phrases(docs, min_count=1, shard_bytes=size) for size in (10_000, 20))
+    assert len(many.inputFiles()) > 20 > len(few.inputFiles())
+    assert_same_rows(rows_of(many), rows_of(few))
+
+
 def test_scores_are_exact_beyond_64_bits_and_name_the_extensions(spark):
     big = 10**15
     counts = {"a": big + 1, "b": big, "c": big, "a b": big, "b c": 70, "a b c": 60}
