@@ -61,17 +61,23 @@ def reindex_labels(
 
 
 def daily_counts(
-    rows: DataFrame, keys: Sequence[str], first: Column, last: Column, count: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    first: Column,
+    last: Column,
+    count: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per key and `event_date` from `first` to `last`, with 0 on days without any.
 
     Every key in `rows` gets the whole series, also if all its rows fall outside the range.
-    A key's counts meet in one task only after aggregation, one number per day.
+    A key's counts meet in one task only after aggregation, one number per day. For rows that are
+    counts already, `weight` names their column.
     """
     in_range = F.col("event_date").between(F.col("_first"), F.col("_last"))
     counted = (
         rows.groupBy(*keys, "event_date")
-        .agg(F.count("*").alias(count))
+        .agg((F.sum(weight) if weight else F.count("*")).alias(count))
         .withColumns({"_first": first, "_last": last})
     )
     by_day = F.map_from_entries(F.collect_list(F.when(in_range, F.struct("event_date", count))))

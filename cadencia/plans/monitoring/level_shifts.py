@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.missing import or_unknown
+from cadencia.functions.numbers import sum_or_zero
 from cadencia.functions.text import json_string
 from cadencia.operators.change_points import with_segments
-from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.operators.joins import lookup_join
 from cadencia.operators.reshape import as_rows, daily_counts
 from cadencia.periods import LAUNCH, Period
 from cadencia.session import cut_lineage
 
 # The paths in an event's JSON properties that tell where it came from.
 SOURCE_PROPERTIES = ("platform", "app.version")
+SOURCE = ("event_name", "property", "source")
 
 
 def event_level_shifts(
@@ -56,49 +58,77 @@ def level_shift_sources(
     """Each `shift` of `event_level_shifts`, split by the `source` that each `property` names.
 
     A source's `contribution` is its own step in events a day, and those of one property add up to
-    the shift. `surplus` is how far that exceeds a step in proportion to its `share_before`. It is
-    near 0 for all sources when viewers changed their ways, and large for a release or platform
-    that did. Shares are null in a stretch without events, and unreadable properties are unknown.
+    the shift. `surplus` is how far that exceeds a step in proportion to its `share_before`.
 
-    Properties are parsed only for the names that shifted, and counted before they are shuffled.
+    Any rollout gives the new version a surplus. What marks a faulty one is its `relative_rate` in
+    the new stretch: how often it sends this event for each other event, against the remaining
+    sources. That is near 1 after a sound release, and 2 after one that logs the event twice.
+
+    Ratios are null without events to compare with, and unreadable properties are unknown. Events
+    are counted per source and day before they are shuffled.
     """
-    stretches = cut_lineage(event_level_shifts(app_events, period, min_days, penalty_factor))
-    shifted = stretches.where(F.col("shift").isNotNull()).select("event_name").distinct()
-    events = app_events.where(period.covers()).withColumn("event_name", or_unknown("event_name"))
-    events = lookup_join(events, broadcast_if_small(shifted), ["event_name"], "semi")
-    origins = as_rows(
-        {"property": path, "source": or_unknown(json_string("event_props", path))}
-        for path in properties
-    )
-    source = ["event_name", "property", "source"]
-    series = _daily_series(events.select("event_name", "event_date", origins), source, period)
-    in_order = Window.partitionBy(*source).orderBy("start_date")
+    stretches = event_level_shifts(app_events, period, min_days, penalty_factor)
+    series = _source_series(app_events, period, properties)
+    in_order = Window.partitionBy(*SOURCE).orderBy("start_date")
     return (
         lookup_join(series, stretches, ["event_name"])
         .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
-        .groupBy(*source, "start_date")
+        .groupBy(*SOURCE, "start_date")
         .agg(
             F.max("shift").alias("shift"),
             F.try_divide(F.avg("events"), F.max("daily_mean")).alias("share_after"),
             F.avg("excess").alias("level"),
+            _relative_rate().alias("relative_rate"),
         )
+        .withColumn("share_before", F.lag("share_after").over(in_order))
+        .withColumn("contribution", F.col("level") - F.lag("level").over(in_order))
+        .where(F.col("shift").isNotNull())
         .select(
             "event_name",
             "start_date",
             "shift",
             "property",
             "source",
-            F.lag("share_after").over(in_order).alias("share_before"),
+            "share_before",
             "share_after",
-            (F.col("level") - F.lag("level").over(in_order)).alias("contribution"),
+            "contribution",
+            (F.col("contribution") - F.col("shift") * F.col("share_before")).alias("surplus"),
+            "relative_rate",
         )
-        .where(F.col("shift").isNotNull())
-        .withColumn("surplus", F.col("contribution") - F.col("shift") * F.col("share_before"))
     )
 
 
-def _daily_series(events: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+def _daily_series(
+    events: DataFrame, keys: Sequence[str], period: Period, weight: str | None = None
+) -> DataFrame:
     """Each key's `events` on every day, and their `excess` over its mean on that weekday."""
-    counts = daily_counts(events, keys, F.lit(period.first), F.lit(period.last), "events")
+    counts = daily_counts(events, keys, F.lit(period.first), F.lit(period.last), "events", weight)
     usual = F.avg("events").over(Window.partitionBy(*keys, F.weekday("event_date")))
     return counts.withColumn("excess", F.col("events") - usual)
+
+
+def _source_series(app_events: DataFrame, period: Period, properties: Sequence[str]) -> DataFrame:
+    """The daily series of each name and source, with that day's totals over all names."""
+    origins = as_rows(
+        {"property": path, "source": or_unknown(json_string("event_props", path))}
+        for path in properties
+    )
+    counts = cut_lineage(
+        app_events.where(period.covers())
+        .select(or_unknown("event_name").alias("event_name"), "event_date", origins)
+        .groupBy(*SOURCE, "event_date")
+        .count()
+    )
+    series = _daily_series(counts, SOURCE, period, weight="count")
+    for total, keys in {"of_source": ["property", "source"], "of_all": ["property"]}.items():
+        totals = counts.groupBy(*keys, "event_date").agg(F.sum("count").alias(total))
+        series = lookup_join(series, totals, [*keys, "event_date"], "left")
+    return series
+
+
+def _relative_rate() -> Column:
+    """An aggregate over a stretch: the odds that an event has this name, here against elsewhere."""
+    here, all_here = F.sum("events"), sum_or_zero("of_source")
+    elsewhere, all_elsewhere = F.round(F.sum("daily_mean")) - here, sum_or_zero("of_all") - all_here
+    odds_elsewhere = F.try_divide(elsewhere, all_elsewhere - elsewhere)
+    return F.try_divide(F.try_divide(here, all_here - here), odds_elsewhere)

@@ -110,11 +110,29 @@ def tracked(spark, counts_of_source):
     return frame(spark, APP_EVENTS, rows)
 
 
-@pytest.mark.usefixtures("cluster_like")
-def test_a_release_that_logs_twice_is_told_from_a_rise_everywhere(spark):
-    def props(platform, version):
-        return json.dumps({"platform": platform, "app": {"version": version}})
+def props(platform, version):
+    return json.dumps({"platform": platform, "app": {"version": version}})
+
+
+def test_a_release_that_logs_twice_is_told_from_its_mere_rollout(spark):
+    old, new = props("ios", "1"), props("ios", "2")
+    series = {
+        ("other", old): [400] * 14 + [200] * 14,
+        ("other", new): [0] * 14 + [200] * 14,
+        ("doubled", old): [4] * 14 + [2] * 14,
+        ("doubled", new): [0] * 14 + [4] * 14,
+        ("liked", old): [4] * 14 + [3] * 14,
+        ("liked", new): [0] * 14 + [3] * 14,
+    }
+    sources = level_shift_sources(tracked(spark, series), Period.starting(FIRST, 28))
+    assert_same_rows(
+        rows_of(sources.where("source = '2'").select("event_name", "surplus", "relative_rate")),
+        [("doubled", 4.0, 2.0), ("liked", 3.0, 202 / 204)],
+    )
 
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_rise_in_one_source_is_told_from_a_rise_everywhere(spark):
     series = {
         ("doubled", props("ios", "1")): [10] * 14,
         ("doubled", props("ios", "2")): [0] * 14 + [20] * 14,
@@ -125,7 +143,7 @@ def test_a_release_that_logs_twice_is_told_from_a_rise_everywhere(spark):
         ("steady", props("ios", "1")): [5] * 28,
     }
     sources = level_shift_sources(tracked(spark, series), Period.starting(FIRST, 28))
-    found = rows_of(sources)
+    found = rows_of(sources.drop("relative_rate"))
     assert {row[1] for row in found} == {date(2025, 1, 15)}
     assert_same_rows(
         [(name, *figures) for name, _, *figures in found],
