@@ -8,6 +8,9 @@ fingerprints behind equal or paired values are then verified.
 Crowds are taken apart at each level, and no link is lost by it. Equal fingerprints are merged
 first. Variants are made of distinct segment values, so a variant has at most two holders. The
 fingerprints of one segment value meet only if they also agree on part of their other bits.
+
+Spark takes an exploded table to be as small as its source, and would gather the dozens of variants
+of every fingerprint on the driver to broadcast them. Their joins therefore ask for a sort-merge.
 """
 
 from functools import reduce
@@ -88,7 +91,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
         "value", F.col("fingerprint").bitwiseAND(F.col("segment"))
     )
     neighbours = _one_bit_apart(holders.select("segment", "value").distinct())
-    visitors = lookup_join(holders, neighbours, ["segment", "value"]).select(
+    visitors = lookup_join(holders, neighbours.hint("merge"), ["segment", "value"]).select(
         "fingerprint", "segment", "neighbour"
     )
 
@@ -119,7 +122,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
     is_visit = differing.bitwiseAND(F.col("segment")) != 0
     return (
         by_part(holders.union(visitors), "one")
-        .join(by_part(holders, "other"), ["bucket", "segment", "part"])
+        .join(by_part(holders, "other").hint("merge"), ["bucket", "segment", "part"])
         .where(F.bit_count(differing) <= max_distance)
         .where(is_visit | (F.col("one") < F.col("other")))
         .where(F.col("part") == first_agreeing_part)
@@ -140,7 +143,7 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     return (
         variants.where("value != variant")
         .select(signature)
-        .join(unset, signature, "left_semi")
+        .join(unset.hint("merge"), signature, "left_semi")
         .selectExpr("segment", "variant AS value", "variant | wildcard AS neighbour")
     )
 

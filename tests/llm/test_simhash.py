@@ -6,10 +6,11 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from cadencia.llm import queries
+from cadencia.llm.frames import stored
 from cadencia.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from cadencia.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, doc, documents, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def fingerprint(text, size=3):
@@ -81,3 +82,10 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir):
     expected = plain_groups(DOCUMENTS.read(spark, sample_dir).collect())
     groups = rows_of(queries.simhash_groups(spark, sample_dir))
     assert_same_rows(groups, [(doc_id, f"{own:016x}", of) for doc_id, own, of in expected])
+
+
+def test_variants_of_a_small_stored_table_are_not_broadcast(spark):
+    prints = stored(spark.createDataFrame([(0,), (3,), (-1,)], "fingerprint long"), "prints")
+    pairs = close_fingerprints(prints)
+    assert "Broadcast" not in final_plan(pairs)
+    assert set(map(frozenset, rows_of(pairs))) == {frozenset((0, 3))}
