@@ -7,6 +7,7 @@ files. Exports with one record per line are read faster by `cadencia.sources.exp
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,31 +28,19 @@ ORIGIN = ("delivery", "source_file", "record_no")
 def read_deliveries(spark: SparkSession, folder: str, max_columns: int = 64) -> DataFrame:
     """Each record's `delivery`, `source_file`, `record_no`, text `fields` and its file's `header`.
 
-    A file whose header has more than `max_columns` names fails the read.
+    Both arrays end at their last entry that is not empty. A file whose header has more than
+    `max_columns` names fails the read.
     """
-    names = [f"field_{number}" for number in range(max_columns + 1)]
-    options = {**CSV_DIALECT, "header": False, "multiLine": True, "recursiveFileLookup": True}
-    raw = spark.read.options(**options).schema(", ".join(f"{n} string" for n in names)).csv(folder)
-    # A file is read by one task, so its positions are consecutive. Storing the rows pins them.
-    records = through_table(
-        raw.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("position"),
-            F.array(*names).alias("fields"),
-        ),
-        work_folder(spark, "csv-records"),
-    )
+    records = _stored_records(spark, folder, max_columns + 1)
     too_wide = F.raise_error(F.concat(F.lit(f"Over {max_columns} columns in "), "source_file"))
-    header = F.transform("first.fields", lambda name: F.upper(F.btrim(name, F.lit('\ufeff"'))))
-    files = (
-        records.groupBy("source_file")
-        .agg(F.min(F.struct("position", "fields")).alias("first"))
-        .select(
-            "source_file",
-            _delivery(spark, folder).alias("delivery"),
-            F.col("first.position").alias("header_position"),
-            F.when(header[max_columns].isNull(), header).otherwise(too_wide).alias("header"),
-        )
+    header = F.transform("fields", lambda name: F.upper(F.btrim(name, F.lit('\ufeff"'))))
+    firsts = records.groupBy("source_file").agg(F.min("position").alias("position"))
+    headers = records.join(broadcast_if_small(firsts.select("position")), "position", "left_semi")
+    files = headers.hint("rebalance").select(
+        "source_file",
+        _delivery(spark, folder).alias("delivery"),
+        F.col("position").alias("header_position"),
+        F.when(F.size("fields") <= max_columns, header).otherwise(too_wide).alias("header"),
     )
     return (
         lookup_join(records, broadcast_if_small(files), ["source_file"])
@@ -98,26 +87,61 @@ def typed_records(
     No record is rejected. Fields that do not fit their type, or belong to no known column, are
     kept in `unparsed` with their header names.
     """
-    values = {name: parse_field(_field(name), kind) for name, kind in PLAYS.columns.items()}
-    chosen, day = F.col("date_format"), _field("event_date")
+    # Parsing refers to a field many times, so places and null tokens are looked up beforehand.
+    places = {f"_place_{name}": _place(name) for name in PLAYS.columns}
+    texts = {name: F.get("fields", f"_place_{name}") for name in PLAYS.columns}
+    values = {name: parse_field(texts[name], kind) for name, kind in PLAYS.columns.items()}
+    chosen, day = F.col("date_format"), texts["event_date"]
     values["event_date"] = F.coalesce(
         *[F.when(chosen == each, parse_numeric_date(day, each)) for each in formats]
     )
-    parsed = F.array(*[F.when(F.col(name).isNotNull(), _place(name)) for name in values])
+    parsed = F.array(*[F.when(F.isnotnull(name), F.col(f"_place_{name}")) for name in values])
     unparsed = F.filter(
         F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("text")),
-        lambda field, place: null_if_token(field["text"]).isNotNull()
-        & (F.array_position("parsed", place) == 0),
+        lambda field, place: field["text"].isNotNull() & (F.array_position(parsed, place) == 0),
     )
     formats_found = broadcast_if_small(detected.select("delivery", "date_format", "ambiguous"))
+    is_all_parsed = F.col("_filled") == sum(F.isnotnull(name).cast("int") for name in values)
     return (
         lookup_join(records, formats_found, ["delivery"])
-        .withColumns(values)
-        .withColumn("parsed", parsed)
-        .select(*ORIGIN, "date_format", "ambiguous", *values, unparsed.alias("unparsed"))
+        .withColumns({**places, "fields": F.transform("fields", null_if_token)})
+        .withColumns({**values, "_filled": F.size(F.array_compact("fields"))})
+        .withColumn("unparsed", F.when(is_all_parsed, F.array()).otherwise(unparsed))
+        .select(*ORIGIN, "date_format", "ambiguous", *values, "unparsed")
     )
 
 
+def _stored_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """Each record's `source_file`, `position` and first `width` `fields`, headers included."""
+    names = [f"field_{number}" for number in range(width)]
+    padded = F.array(*names)
+    ends = F.transform(padded, lambda field, place: F.nvl2(field, place + 1, F.lit(0)))
+    fields = F.slice(padded, 1, F.array_max(ends))
+
+    def store(columns: Sequence[str], **more_options: object) -> DataFrame:
+        options = {**CSV_DIALECT, "header": False, "multiLine": True, "recursiveFileLookup": True}
+        schema = ", ".join(f"{name} string" for name in columns)
+        raw = spark.read.options(**options, **more_options).schema(schema).csv(folder)
+        # A file is read by one task, so its positions are consecutive. Storing the rows pins them.
+        records = raw.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.monotonically_increasing_id().alias("position"),
+            fields.alias("fields"),
+        )
+        return through_table(records, work_folder(spark, "csv-records"))
+
+    # Spark's reader is very slow on records shorter than its schema, unless it prunes a column.
+    # It can misread the quotes of a field that it skips, so it is told to stop at one instead.
+    try:
+        return store(
+            [*names, "pruned"], columnPruning=True, maxColumns=width, ignoreCorruptFiles=False
+        )
+    except Py4JJavaError as error:
+        if "TextParsingException" not in str(error):
+            raise
+        return store(names)
+
+
 def _place(column: str) -> Column:
     return (F.array_position("header", column.upper()) - 1).cast("int")
 

@@ -69,3 +69,21 @@ def test_a_single_file_is_a_delivery_and_the_formats_can_be_chosen(spark, landin
 def test_a_file_that_is_too_wide_fails_instead_of_losing_columns(spark, landing):
     with pytest.raises(SparkRuntimeException, match="Over 2 columns in .*2.csv"):
         read_deliveries(spark, landing, max_columns=2)
+
+
+def test_records_carry_no_padding_up_to_the_column_limit(spark, landing):
+    records = read_deliveries(spark, f"{landing}/lima/more")
+    header = ["EVENT_DATE", "BUILD", "EVENT_HOUR"]
+    assert_same_rows(
+        rows_of(records.select("fields", "header")),
+        [(["13/02/2025", "7", "8.0"], header), ([None, None, "late", "extra"], header)],
+    )
+
+
+@pytest.mark.parametrize("surplus", ['"x""\ny"', ',"x""\ny"', ',,,"x"",\ny"'])
+def test_quoted_line_breaks_past_the_column_limit_split_no_record(spark, tmp_path, surplus):
+    path = tmp_path / "ragged.csv"
+    path.write_text(f"EVENT_ID,VIDEO_NAME\n1,a,{surplus}\n2,b\n3,c,{surplus}")
+    records = read_deliveries(spark, str(path), max_columns=2)
+    found = rows_of(records.selectExpr("record_no", "fields[1]"))
+    assert_same_rows(found, [(1, "a"), (2, "b"), (3, "c")])
