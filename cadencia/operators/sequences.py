@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadencia.functions.dates import time_slot
 from cadencia.functions.numbers import sum_or_zero
 from cadencia.operators.joins import lookup_join
+from cadencia.operators.partitioning import spread_by
 from cadencia.operators.reshape import as_rows
 from cadencia.session import cut_lineage
 
@@ -164,7 +165,9 @@ def first_event_after(
         return rows.withColumns({"_time": F.col(time), "_tick": time_slot(time, tick)})
 
     place, point = [*keys, "slot"], [*keys, "_among", "_span", "_at"]
-    slotted_probes = in_reachable_slots(probes.distinct(), probe_time, reach)
+    # A probe has two search points in each of two slots, which are sorted where they are made.
+    distinct_probes = spread_by(probes, probes.columns, 4 * probes.count()).distinct()
+    slotted_probes = in_reachable_slots(distinct_probes, probe_time, reach)
     asking = with_ticks(slotted_probes, probe_time).select(
         *probes.columns, search_points(F.col("_tick") + F.lit(tick))
     )

@@ -197,6 +197,18 @@ def test_as_of_join_sorts_a_burst_on_one_key_in_small_windows(spark):
     assert max(sizes.agg(F.max("count")).first()[0] for sizes in windowed) < 250
 
 
+def test_as_of_join_takes_more_tasks_for_more_probes(spark, monkeypatch):
+    monkeypatch.setattr("cadencia.operators.partitioning.ROWS_PER_TASK", 40)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    moment = epoch() + F.col("id") * F.lit(timedelta(minutes=1))
+    probes = spark.range(10 * tasks).select(F.lit("k"), moment, "id").toDF("k", "asked", "probe")
+    events = probes.toDF("k", "t", "n")
+    matched = first_event_after(probes, events, ["k"], "asked", "t", timedelta(minutes=5))
+    assert f", {tasks}), REPARTITION_BY_NUM" in final_plan(matched)
+    expected = [(number, number) for number in range(10 * tasks)]
+    assert sorted(rows_of(matched.select("probe", "match.n"))) == expected
+
+
 @pytest.mark.parametrize("cells_per_draw", [1, 32])
 def test_identical_rows_are_separate_candidates_for_a_sample(spark, cells_per_draw):
     # In each of 300 strata, 30 of the 40 rows are copies of one another.
