@@ -1,44 +1,63 @@
 """What was known of a recommendation's viewer and title at the moment that it was shown.
 
 Plays and impressions are laid on one time line for each viewer, each title and each pair of them,
-and an impression reads the running totals at its place. Nothing is joined, so a busy viewer or
-title multiplies no rows, and its time line is summed by many tasks.
+and an impression reads the running totals at its place, so no rows are multiplied into pairs.
+A short time line is shuffled once and summed whole, a viewer's along with those of their pairs.
+That of a busy viewer or title is cut into ranges and summed by many tasks.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadencia.functions.columns import named
+from cadencia.functions.dates import epoch
 from cadencia.functions.plays import by_known_viewer
 from cadencia.operators.cumulative import running_totals
+from cadencia.operators.joins import broadcast_if_small, lookup_join
+from cadencia.operators.partitioning import spread_by
 from cadencia.operators.reshape import as_rows
 
 RECENT = timedelta(hours=168)
+RECENT_MICROSECONDS = RECENT // timedelta(microseconds=1)
+
+# A viewer or title with more plays and impressions than this is too much for one task.
+BUSY_ROWS = 250_000
 
-TIME_LINE = ("scope", "viewer", "title")
 AMOUNTS = ("plays", "recent_plays", "watched_sum", "watched_count")
+TOTALS = {"viewer": AMOUNTS, "video": AMOUNTS, "pair": ("plays",)}
+
+# The columns that name a time line, by scope.
+Scopes = Mapping[str, Sequence[str]]
+VIEWER_SCOPES = {"viewer": ["user_id"], "pair": ["user_id", "video_name"]}
+TITLE_SCOPES = {"video": ["video_name"]}
 
 
-def impression_history(recommendations: DataFrame, plays: DataFrame) -> DataFrame:
+def impression_history(
+    recommendations: DataFrame, plays: DataFrame, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Each timed impression with the plays of its viewer, its title and both, and their completion.
 
     Only plays that had been received before it was shown count, so a model trained on these
     figures has no hindsight. Those ending in `_7d` count the arrivals of the last 168 hours.
+    `busy_rows` only decides how the work is divided.
     """
-    shown = (
-        recommendations.where(F.col("shown_at").isNotNull())
-        .select("impression_id", "clicked", "user_id", "video_name", F.col("shown_at").alias("at"))
-        .distinct()
-    )
-    lines = _on_time_lines(shown).unionByName(_changes(plays), allowMissingColumns=True)
-    # At equal times the impression comes first, and so does not see the change.
-    in_order = ["at", F.asc_nulls_last("impression_id"), "tie_breaker"]
-    totals = running_totals(lines.drop("is_named"), in_order, AMOUNTS, TIME_LINE)
+    moments, title = _moments(recommendations, plays), F.col("video_name")
+    viewers, titles = moments.where(by_known_viewer()), moments.where(title.isNotNull())
+    size = moments.count()
+    parts = [
+        *_totals(viewers, "user_id", VIEWER_SCOPES, size, busy_rows),
+        *_totals(titles, "video_name", TITLE_SCOPES, size, busy_rows),
+        _impressions(moments.where(title.isNull()), {}),
+    ]
+    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def known(scope: str, amount: str) -> Column:
-        return F.zeroifnull(F.max(F.when(F.col("scope") == scope, F.col(f"running_{amount}"))))
+        return F.zeroifnull(F.max(f"{scope}_{amount}"))
 
     figures = {"clicked": F.bool_or(F.col("clicked").eqNullSafe(True))}
     for scope in ("viewer", "video"):
@@ -47,36 +66,81 @@ def impression_history(recommendations: DataFrame, plays: DataFrame) -> DataFram
         figures[f"{scope}_plays_7d"] = known(scope, "recent_plays")
         figures[f"{scope}_mean_watched"] = watched
     figures["pair_plays"] = known("pair", "plays")
-    return totals.dropna(subset=["impression_id"]).groupBy("impression_id").agg(*named(figures))
+    return totals.groupBy("impression_id").agg(*named(figures))
 
 
-def _on_time_lines(rows: DataFrame) -> DataFrame:
-    """Each row once per scope. `is_named` is true unless it lacks that scope's viewer or title."""
-    viewer, title, anyone = F.col("user_id"), F.col("video_name"), F.lit(None).cast("string")
-    scopes = [
-        ("viewer", viewer, anyone, by_known_viewer()),
-        ("video", anyone, title, title.isNotNull()),
-        ("pair", viewer, title, by_known_viewer() & title.isNotNull()),
-    ]
-    lines = as_rows(dict(zip((*TIME_LINE, "is_named"), scope)) for scope in scopes)
-    return rows.select("*", lines).drop("user_id", "video_name")
+def _moments(recommendations: DataFrame, plays: DataFrame) -> DataFrame:
+    """Impressions and arrivals, with their time `at` in microseconds. An arrival has `plays` 1."""
 
+    def at(time: str) -> Column:
+        seconds = (F.col(time) - epoch()).cast("decimal(19, 6)")
+        return (seconds * 1_000_000).cast("long").alias("at")
 
-def _changes(plays: DataFrame) -> DataFrame:
-    """What each arrival adds to its time lines, and takes off again when it is no longer recent."""
     fraction = F.col("video_watched_percentage")
-    usable = F.when(fraction.between(0, 1), fraction)
-    arrivals = plays.groupBy("user_id", "video_name", "received_at").agg(
-        F.count("*").alias("rows"),
-        F.zeroifnull(F.sum(usable)).alias("sum"),
-        F.count(usable).alias("count"),
-        F.xxhash64("user_id", "video_name").alias("tie_breaker"),
+    usable = F.when(fraction.between(0, 1), fraction).alias("watched")
+    shown = recommendations.where(F.col("shown_at").isNotNull()).select(
+        "impression_id", "clicked", "user_id", "video_name", at("shown_at")
     )
-    at, rows = F.col("received_at"), F.col("rows")
-    changes = [(at, rows, rows, F.col("sum"), F.col("count")), (at + F.lit(RECENT), 0, -rows, 0, 0)]
-    return (
-        _on_time_lines(arrivals)
-        .where("is_named")
-        .select(*TIME_LINE, "tie_breaker", as_rows(dict(zip(("at", *AMOUNTS), c)) for c in changes))
-        .where("scope != 'pair' OR plays > 0")
+    arrivals = plays.select(
+        "user_id", "video_name", at("received_at"), F.lit(1).alias("plays"), usable
+    )
+    return shown.unionByName(arrivals, allowMissingColumns=True)
+
+
+def _totals(
+    moments: DataFrame, key: str, scopes: Scopes, size: int, busy_rows: int
+) -> list[DataFrame]:
+    """Tables that between them hold each impression's totals in the scopes that share `key`."""
+    lengths = moments.groupBy(key).count()
+    busy_keys = broadcast_if_small(lengths.where(F.col("count") > busy_rows).select(key))
+    quiet = spread_by(lookup_join(moments, busy_keys, [key], "left_anti"), [key], size)
+    parts = [_summed_whole(quiet, scopes)]
+    if not busy_keys.isEmpty():
+        busy = lookup_join(moments, busy_keys, [key], "left_semi")
+        parts += [_summed_in_ranges(busy, scope, line) for scope, line in scopes.items()]
+    return parts
+
+
+def _summed_whole(moments: DataFrame, scopes: Scopes) -> DataFrame:
+    totals = {}
+    for scope, line in scopes.items():
+        in_order = Window.partitionBy(*line).orderBy("at")
+        before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        long_before = in_order.rangeBetween(Window.unboundedPreceding, -RECENT_MICROSECONDS - 1)
+        plays = F.count("plays").over(before)
+        sums = {
+            "plays": plays,
+            "recent_plays": plays - F.count("plays").over(long_before),
+            "watched_sum": F.sum("watched").over(before),
+            "watched_count": F.count("watched").over(before),
+        }
+        is_named = reduce(and_, map(F.isnotnull, line))
+        totals |= {f"{scope}_{amount}": F.when(is_named, sums[amount]) for amount in TOTALS[scope]}
+    return _impressions(moments, totals)
+
+
+def _summed_in_ranges(moments: DataFrame, scope: str, line: Sequence[str]) -> DataFrame:
+    at, plays, watched, amounts = F.col("at"), F.col("plays"), F.col("watched"), TOTALS[scope]
+    # An arrival adds to its time line, and takes off again when it is no longer recent.
+    changes = [(at, plays, plays, watched, watched.isNotNull().cast("int"))]
+    if "recent_plays" in amounts:
+        changes.append((at + RECENT_MICROSECONDS, 0, -F.zeroifnull(plays), 0, 0))
+    # Lets a range end among the arrivals of one instant. No total is read between those that tie.
+    tie_breaker = F.pmod(F.hash("user_id", "video_name", "watched"), 1024).alias("tie_breaker")
+    steps = as_rows(dict(zip(("at", *AMOUNTS), change)) for change in changes)
+    carried = [*line, "impression_id", "clicked"]
+    lines = (
+        moments.dropna(subset=line)
+        .select(*carried, tie_breaker, steps)
+        .where(~F.col("recent_plays").eqNullSafe(0))
+        .select(*carried, "tie_breaker", "at", *amounts)
     )
+    # At equal times the impression comes first, and so does not see the change.
+    in_order = ["at", F.asc_nulls_last("impression_id"), "tie_breaker"]
+    totals = {f"{scope}_{amount}": F.col(f"running_{amount}") for amount in amounts}
+    return _impressions(running_totals(lines, in_order, amounts, line), totals)
+
+
+def _impressions(moments: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    shown = moments.withColumns(totals).where(F.col("impression_id").isNotNull())
+    return shown.select("impression_id", "clicked", *totals)
