@@ -19,7 +19,8 @@ from cadencia.functions.missing import or_unknown
 from cadencia.functions.plays import by_known_viewer
 from cadencia.functions.text import list_entries
 from cadencia.operators.cumulative import running_totals
-from cadencia.operators.joins import lookup_join, overall
+from cadencia.operators.joins import broadcast_if_small, lookup_join, overall
+from cadencia.operators.partitioning import spread_by
 from cadencia.operators.ranking import first_free_ranks, most_frequent, top_k_per_group
 from cadencia.periods import HOLDOUT_START
 from cadencia.sources.output import OutputFolder, publish_table
@@ -69,15 +70,27 @@ def _charts(history: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def recommend(spark: SparkSession, model_dir: str, k: int = 10) -> DataFrame:
-    """The `k` best unplayed titles for every viewer in a saved model."""
+    """The `k` best unplayed titles for every viewer in a saved model.
+
+    Viewers are dealt to as many tasks as their candidates call for. While the charts are small
+    enough to broadcast, a viewer's candidates are made, scored and ranked without another shuffle.
+    """
     saved = OutputFolder(spark, model_dir).snapshot()
-    charts = saved.read("charts")
-    taken = lookup_join(saved.read("history"), charts, ["video_name"])
+    history, tastes = saved.read("history"), saved.read("tastes")
+    charts = broadcast_if_small(saved.read("charts"))
+    working_rows = 2 * history.count() + k * tastes.count()
+    taken = spread_by(lookup_join(history, charts, ["video_name"]), ["user_id"], working_rows)
     unseen = first_free_ranks(taken, ["user_id", "chart"], "rank", k).drop("place")
     candidates = lookup_join(unseen, charts, ["chart", "rank"])
-    score = F.zeroifnull("taste") * F.col("rhythm_share") + PRIOR * F.col("overall_share")
+    profiles = (
+        spread_by(tastes, ["user_id"], working_rows)
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rhythm", "taste"))).alias("tastes"))
+    )
+    taste = F.try_element_at("tastes", F.col("rhythm"))
+    score = F.zeroifnull(taste) * F.col("rhythm_share") + PRIOR * F.col("overall_share")
     scored = (
-        candidates.join(saved.read("tastes"), ["user_id", "rhythm"], "left")
+        candidates.join(profiles.hint("shuffle_hash"), "user_id", "left")
         .groupBy("user_id", "rhythm", "video_name")
         .agg(F.max(score).alias("score"))
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -19,11 +20,11 @@ from cadencia.plans.models.clicks import click_model
 from cadencia.plans.models.completion import completion_model
 from cadencia.plans.models.forecast import HISTORY, daily_plays_forecast
 from cadencia.plans.models.segments import viewer_segments
-from cadencia.plans.models.tastes import PRIOR, recommend_videos
+from cadencia.plans.models.tastes import PRIOR, recommend, recommend_videos, train_taste_model
 from cadencia.plans.recommender.affinity import popular_unseen_videos
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import PLAYS, RECOMMENDATIONS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 
 def auc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -118,6 +119,18 @@ def test_recommendations_beat_popularity_on_held_out_plays(spark, sample_dir):
     assert [row.hit_rate * row.viewers for row in backtest] == pytest.approx([popularity, tastes])
 
 
+def test_candidates_are_ranked_unshuffled_in_as_many_tasks_as_they_need(spark, output, monkeypatch):
+    # Each viewer has one title in two charts, and one rhythm that gives two candidates.
+    monkeypatch.setattr("cadencia.operators.partitioning.ROWS_PER_TASK", 4)
+    viewers = spark.sparkContext.defaultParallelism + 9
+    played = [{"user_id": f"v{n}", "video_name": f"t{n % 3}"} for n in range(viewers)]
+    train_taste_model(frame(spark, PLAYS, played), output)
+    lists = recommend(spark, output, k=2)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (.*?)\)", final_plan(lists))
+    assert set(shuffles) == {("user_id", str(viewers))}
+    assert lists.count() == 2 * viewers
+
+
 def test_backtest_counts_only_what_could_have_been_recommended(spark):
     def plays(*pairs):
         return frame(spark, PLAYS, [{"user_id": u, "video_name": v} for u, v in pairs])
