@@ -168,7 +168,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         ["component"],
         "left",
     ).select("fingerprint", F.coalesce("of", "own")["doc"].alias("first"))
-    return lookup_join(rows, classes, ["fingerprint"])
+    # Every row has a class. An inner join would let Spark broadcast the rows of all documents.
+    return lookup_join(rows, classes, ["fingerprint"], "left")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -89,3 +89,9 @@ def test_variants_of_a_small_stored_table_are_not_broadcast(spark):
     pairs = close_fingerprints(prints)
     assert "Broadcast" not in final_plan(pairs)
     assert set(map(frozenset, rows_of(pairs))) == {frozenset((0, 3))}
+
+
+def test_the_rows_of_all_documents_are_not_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, [doc(n, prose(n % 2)) for n in range(20)]))
+    assert "BuildLeft" not in final_plan(groups)
+    assert sorted(rows_of(groups.drop("fingerprint"))) == [(n, n % 2) for n in range(20)]
