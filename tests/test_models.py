@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadencia.periods import FIRST_CHURN_PERIOD, HOLDOUT_START, Period
 from cadencia.plans.models import queries
-from cadencia.plans.models.backtest import discoveries, score_lists
+from cadencia.plans.models.backtest import discoveries, recommender_backtest, score_lists
 from cadencia.plans.models.churn import churn_model
 from cadencia.plans.models.churn_effect import recommender_churn_effect
 from cadencia.plans.models.clicks import click_model
@@ -131,6 +132,25 @@ def test_candidates_are_ranked_unshuffled_in_as_many_tasks_as_they_need(spark, o
     assert lists.count() == 2 * viewers
 
 
+def test_backtest_takes_more_tasks_for_more_viewers(spark, output, monkeypatch):
+    monkeypatch.setattr("cadencia.operators.partitioning.ROWS_PER_TASK", 4)
+    viewers = spark.sparkContext.defaultParallelism + 9
+    played = [
+        {"user_id": f"v{n}", "video_name": f"t{(n + later) % 3}", "event_date": day}
+        for n in range(viewers)
+        for later, day in enumerate([HOLDOUT_START - timedelta(days=1), HOLDOUT_START])
+    ]
+    plays = frame(spark, PLAYS, played)
+    kind = type(plays)
+    with patch.object(kind, "repartition", autospec=True, side_effect=kind.repartition) as dealt:
+        scores = recommender_backtest(plays, output, k=2)
+    assert (viewers, "user_id") in [call.args[1:] for call in dealt.call_args_list]
+    assert_same_rows(
+        rows_of(scores.select("recommender", "viewers", "hit_rate")),
+        [("popularity", viewers, 1.0), ("tastes", viewers, 1.0)],
+    )
+
+
 def test_backtest_counts_only_what_could_have_been_recommended(spark):
     def plays(*pairs):
         return frame(spark, PLAYS, [{"user_id": u, "video_name": v} for u, v in pairs])
