@@ -21,6 +21,7 @@ from cadencia.operators.cumulative import running_totals
 from cadencia.operators.joins import broadcast_if_small, lookup_join
 from cadencia.operators.partitioning import spread_by
 from cadencia.operators.reshape import as_rows
+from cadencia.session import through_table, work_folder
 
 RECENT = timedelta(hours=168)
 RECENT_MICROSECONDS = RECENT // timedelta(microseconds=1)
@@ -28,6 +29,9 @@ RECENT_MICROSECONDS = RECENT // timedelta(microseconds=1)
 # A viewer or title with more plays and impressions than this is too much for one task.
 BUSY_ROWS = 250_000
 
+# Writing a row costs a few times as much as reading it, so only a small share is worth storing.
+STORED_SHARE = 0.25
+
 AMOUNTS = ("plays", "recent_plays", "watched_sum", "watched_count")
 TOTALS = {"viewer": AMOUNTS, "video": AMOUNTS, "pair": ("plays",)}
 
@@ -46,13 +50,14 @@ def impression_history(
     figures has no hindsight. Those ending in `_7d` count the arrivals of the last 168 hours.
     `busy_rows` only decides how the work is divided.
     """
-    moments, title = _moments(recommendations, plays), F.col("video_name")
-    viewers, titles = moments.where(by_known_viewer()), moments.where(title.isNotNull())
-    size = moments.count()
+    moments, of_viewer = _moments(recommendations, plays), by_known_viewer()
+    # Impressions with neither viewer nor title go with the titles, on a line that has no plays.
+    of_title = F.col("video_name").isNotNull() | (_is_impression() & ~of_viewer.eqNullSafe(True))
+    lengths = _busy_lengths(moments, busy_rows)
+    sizes = dict(lengths.groupBy("key").sum("length").collect())
     parts = [
-        *_totals(viewers, "user_id", VIEWER_SCOPES, size, busy_rows),
-        *_totals(titles, "video_name", TITLE_SCOPES, size, busy_rows),
-        _impressions(moments.where(title.isNull()), {}),
+        *_totals(moments.where(of_viewer), "user_id", VIEWER_SCOPES, lengths, sizes),
+        *_totals(moments.where(of_title), "video_name", TITLE_SCOPES, lengths, sizes),
     ]
     totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -87,16 +92,40 @@ def _moments(recommendations: DataFrame, plays: DataFrame) -> DataFrame:
     return shown.unionByName(arrivals, allowMissingColumns=True)
 
 
+def _is_impression() -> Column:
+    return F.col("plays").isNull()
+
+
+def _is_named(line: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, line))
+
+
+def _busy_lengths(moments: DataFrame, busy_rows: int) -> DataFrame:
+    """From one pass: the `length` of each busy time line, with the `key` column that names it.
+
+    One more row, with the key 'all', counts all moments.
+    """
+    by_viewer, by_title = F.grouping("user_id") == 0, F.grouping("video_name") == 0
+    key = F.when(by_viewer, "user_id").when(by_title, "video_name").otherwise("all")
+    lines = moments.groupingSets([["user_id"], ["video_name"], []], "user_id", "video_name")
+    lengths = lines.agg(key.alias("key"), F.count("*").alias("length"))
+    is_line = by_known_viewer() | (F.col("key") == "video_name")
+    is_busy = is_line & (F.col("length") > busy_rows)
+    return broadcast_if_small(lengths.where(is_busy | (F.col("key") == "all")))
+
+
 def _totals(
-    moments: DataFrame, key: str, scopes: Scopes, size: int, busy_rows: int
+    moments: DataFrame, key: str, scopes: Scopes, lengths: DataFrame, sizes: Mapping[str, int]
 ) -> list[DataFrame]:
     """Tables that between them hold each impression's totals in the scopes that share `key`."""
-    lengths = moments.groupBy(key).count()
-    busy_keys = broadcast_if_small(lengths.where(F.col("count") > busy_rows).select(key))
+    busy_keys, size = lengths.where(F.col("key") == key).select(key), sizes.get("all", 0)
     quiet = spread_by(lookup_join(moments, busy_keys, [key], "left_anti"), [key], size)
     parts = [_summed_whole(quiet, scopes)]
-    if not busy_keys.isEmpty():
+    if key in sizes:
         busy = lookup_join(moments, busy_keys, [key], "left_semi")
+        if sizes[key] <= STORED_SHARE * size:
+            # Each scope reads these rows twice: to choose its ranges, and to fill them.
+            busy = through_table(busy, work_folder(busy.sparkSession, "busy-lines"))
         parts += [_summed_in_ranges(busy, scope, line) for scope, line in scopes.items()]
     return parts
 
@@ -114,7 +143,7 @@ def _summed_whole(moments: DataFrame, scopes: Scopes) -> DataFrame:
             "watched_sum": F.sum("watched").over(before),
             "watched_count": F.count("watched").over(before),
         }
-        is_named = reduce(and_, map(F.isnotnull, line))
+        is_named = _is_named(line)
         totals |= {f"{scope}_{amount}": F.when(is_named, sums[amount]) for amount in TOTALS[scope]}
     return _impressions(moments, totals)
 
@@ -130,7 +159,7 @@ def _summed_in_ranges(moments: DataFrame, scope: str, line: Sequence[str]) -> Da
     steps = as_rows(dict(zip(("at", *AMOUNTS), change)) for change in changes)
     carried = [*line, "impression_id", "clicked"]
     lines = (
-        moments.dropna(subset=line)
+        moments.where(_is_named(line) | _is_impression())
         .select(*carried, tie_breaker, steps)
         .where(~F.col("recent_plays").eqNullSafe(0))
         .select(*carried, "tie_breaker", "at", *amounts)

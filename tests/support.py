@@ -11,7 +11,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cadencia.sources.output import Draft
 from cadencia.sources.tables import ALL_TABLES, Table
@@ -102,6 +103,18 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a count of its rows that goes up whenever they are read."""
+    spark = df.sparkSession
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row: Row) -> Row:
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(df.rdd.map(counted), df.schema), reads
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}

@@ -9,7 +9,7 @@ import pytest
 
 from cadencia.plans.recommender import history
 from cadencia.sources.tables import PLAYS, RECOMMENDATIONS
-from tests.support import assert_same_rows, final_plan, frame, rows_of
+from tests.support import assert_same_rows, counting_reads, final_plan, frame, rows_of
 
 
 def drawn(count, time, **choices):
@@ -62,3 +62,44 @@ def test_short_time_lines_of_viewers_and_pairs_share_one_shuffle(spark):
         plan = final_plan(history.impression_history(shown, plays))
     assert not in_ranges.called
     assert plan.partition("Initial Plan")[0].count("Exchange hashpartitioning(user_id") == 1
+
+
+@pytest.mark.parametrize(("busy_rows", "passes"), [(1000, 3), (20, 5)])
+def test_the_tables_are_read_once_for_all_lengths_and_once_per_kind_of_line(
+    spark, busy_rows, passes
+):
+    # One viewer and one title hold a fifth of the rows, and all others a single play each.
+    names = [{"user_id": "ana", "video_name": "Salsa"}] * 20
+    names += [{"user_id": f"viewer {n}", "video_name": f"title {n}"} for n in range(80)]
+    timed = [{**name, "shown_at": datetime(2025, 1, 2)} for name in names]
+    shown, shown_reads = counting_reads(frame(spark, RECOMMENDATIONS, timed).coalesce(1))
+    plays, play_reads = counting_reads(frame(spark, PLAYS, names).coalesce(1))
+    week = [(n, False, *[20 if n < 20 else 1] * 2, None) for n in range(100)]
+    rows = rows_of(history.impression_history(shown, plays, busy_rows))
+    assert_same_rows(rows, [(*row, *row[2:], row[2]) for row in week])
+    assert (shown_reads.value, play_reads.value) == (100 * passes, 100 * passes)
+
+
+@pytest.mark.parametrize("busy_rows", [0, 1000])
+def test_rows_without_viewer_title_time_or_id_and_ids_that_repeat(spark, busy_rows):
+    at, ana = {"shown_at": datetime(2025, 1, 2)}, {"user_id": "ana"}
+    impressions = [
+        {**at, "impression_id": 1, "clicked": True},
+        {**at, "impression_id": 2, "user_id": "Desconocido"},
+        {**at, **ana, "impression_id": 3},
+        {**at, "impression_id": 4, "video_name": "Salsa"},
+        {**at, **ana, "impression_id": 4, "clicked": True},
+        {**at, "impression_id": None},
+        {**ana, "impression_id": 5},
+    ]
+    played = [{}, {"user_id": "Desconocido"}, ana, {**ana, "video_name": "Salsa"}]
+    shown, plays = frame(spark, RECOMMENDATIONS, impressions), frame(spark, PLAYS, played)
+    assert_same_rows(
+        rows_of(history.impression_history(shown, plays, busy_rows)),
+        [
+            (1, True, 0, 0, None, 0, 0, None, 0),
+            (2, False, 0, 0, None, 0, 0, None, 0),
+            (3, False, 2, 2, None, 0, 0, None, 0),
+            (4, True, 2, 2, None, 1, 1, None, 0),
+        ],
+    )
