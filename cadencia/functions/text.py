platform_event_health: parse each event's JSON once

Symptom: Counting events per platform and app version took 877 CPU seconds a GB.
Evidence: The stage that parses the JSON used 58 of about 59 JVM CPU seconds for 3.3 million events. It parsed every text twice, once for each property.
Fix: json_string can now take its value from one parse shared by several paths, and the markers around the text are strings, which parse faster. A text with a fault is still parsed path by path, so one bad property does not hide the other.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 538 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3431 -> 2184 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 67 -> 49 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 627 -> 563 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,8 @@
 """Matching and splitting free text, and reading text out of JSON."""
 
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from operator import getitem
 
@@ -27,27 +29,51 @@ def list_entries(text: ColumnOrName, separator: str = ",") -> Column:
     return F.array_remove(F.array_distinct(entries), "")
 
 
-def json_string(text: ColumnOrName, path: str) -> Column:
+def json_string(text: ColumnOrName, path: str, parsed: ColumnOrName | None = None) -> Column:
     """The string at a dotted path, if all of the text is one valid JSON object; else null.
 
-    Of a repeated key, the last value counts. Spark's parser stops after the first value and
-    ignores what follows, so the text is parsed between two markers and must be all that stands
-    between them. The marker is the text's own hash, which the text cannot imitate.
+    Of a repeated key, the last value counts. Several paths can share one parse: make a column of
+    `parse_json_paths` for all of them, and give it as `parsed`.
     """
-    text, (*parents, key) = as_column(text), path.split(".")
-    code = F.xxhash64(text).cast("string")
-    marker = F.concat(F.lit('{"marker":'), code, F.lit("}"))
-    marked = F.concat(F.lit('{"parts":['), F.concat_ws(",", marker, text, marker), F.lit("]}"))
-    wanted = f"`{key}` variant"
-    for parent in reversed(parents):
-        wanted = f"`{parent}` struct<{wanted}>"
-    schema = f"parts array<struct<{wanted}, marker string>>, fault string"
 
     def value(parsed: Column) -> Column:
         before, document, after = (F.get(parsed["parts"], index) for index in range(3))
-        is_alone = (before["marker"] == code) & (after["marker"] == before["marker"])
-        found = reduce(getitem, [*parents, key], document)
+        is_alone = (before["marker"] == _marker(text)) & (after["marker"] == before["marker"])
+        found = reduce(getitem, path.split("."), document)
         is_string = F.schema_of_variant(found) == "STRING"
         return F.when(parsed["fault"].isNull() & is_alone & is_string, found.cast("string"))
 
-    return using(F.from_json(marked, schema, STRICT_JSON), value)
+    parsed_alone = using(parse_json_paths(text, [path]), value)
+    if parsed is None:
+        return parsed_alone
+    # A fault may lie on another path only, such as a number in place of an object.
+    shared = as_column(parsed)
+    return F.when(shared["fault"].isNull(), value(shared)).otherwise(parsed_alone)
+
+
+def parse_json_paths(text: ColumnOrName, paths: Sequence[str]) -> Column:
+    """One parse of the text for `json_string`, keeping some paths, none of them inside another.
+
+    Spark's parser stops after the first value and ignores what follows, so the text is parsed
+    between two markers and must be all that stands between them.
+    """
+    # Quoted, as the parser starts a JSON writer for each number that it has to read as text.
+    marker = F.concat(F.lit('{"marker":"'), _marker(text), F.lit('"}'))
+    parts = [F.lit('{"parts":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}")]
+    schema = f"parts array<struct<{_json_fields(paths)}, marker string>>, fault string"
+    return F.from_json(F.concat(*parts), schema, STRICT_JSON)
+
+
+def _marker(text: ColumnOrName) -> Column:
+    """The text's own hash, which the text cannot imitate."""
+    return F.xxhash64(text).cast("string")
+
+
+def _json_fields(paths: Sequence[str]) -> str:
+    below = defaultdict(list)
+    for key, _, rest in (path.partition(".") for path in paths):
+        below[key].append(rest)
+    return ", ".join(
+        f"`{key}` struct<{_json_fields(rests)}>" if all(rests) else f"`{key}` variant"
+        for key, rests in below.items()
+    )

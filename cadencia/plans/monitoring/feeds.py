@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadencia.functions.dates import calendar_date
 from cadencia.functions.missing import or_unknown
-from cadencia.functions.text import json_string
+from cadencia.functions.text import json_string, parse_json_paths
 from cadencia.operators.joins import overall, with_group_totals
 from cadencia.operators.reshape import daily_counts
 from cadencia.periods import Period
@@ -90,10 +90,12 @@ def platform_event_health(app_events: DataFrame) -> DataFrame:
     Both come from the event's JSON properties. Events whose properties are cut off or
     otherwise invalid are reported as unknown rather than half read.
     """
+    parsed = parse_json_paths("event_props", ["platform", "app.version"])
     return (
-        app_events.groupBy(
-            or_unknown(json_string("event_props", "platform")).alias("platform"),
-            or_unknown(json_string("event_props", "app.version")).alias("app_version"),
+        app_events.withColumn("parsed", parsed)
+        .groupBy(
+            or_unknown(json_string("event_props", "platform", "parsed")).alias("platform"),
+            or_unknown(json_string("event_props", "app.version", "parsed")).alias("app_version"),
         )
         .agg(
             F.count("*").alias("events"),

@@ -140,6 +140,12 @@ def test_json_must_be_complete_and_hold_a_string(spark):
     ]
     check(spark, lambda x: text.json_string(x, "app.version"), "string", cases)
 
+    def beside_others(x):
+        parsed = text.parse_json_paths(x, ["app.build", "x.k.y", "app.version"])
+        return text.json_string(x, "app.version", parsed)
+
+    check(spark, beside_others, "string", cases)
+
 
 def test_records_written_by_the_csv_module_split_back_into_their_fields(spark):
     draw = random.Random(1)

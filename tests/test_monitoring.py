@@ -9,7 +9,11 @@ from pytest import approx
 from cadencia.periods import LAUNCH, Period
 from cadencia.plans.monitoring.capacity import concurrent_plays
 from cadencia.plans.monitoring.drift import categorical_drift, drift_alert, drift_ks_distance
-from cadencia.plans.monitoring.feeds import daily_event_consistency, event_volume_anomalies
+from cadencia.plans.monitoring.feeds import (
+    daily_event_consistency,
+    event_volume_anomalies,
+    platform_event_health,
+)
 from cadencia.sources.tables import APP_EVENTS, PLAYS
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -81,3 +85,27 @@ def test_one_spike_does_not_hide_the_next(spark):
     days = event_volume_anomalies(feed(spark, [4] * 5 + [90, 9, 8, 4, 0]), watched, history_days=5)
     statuses = [day.status for day in days.orderBy("event_date").collect()]
     assert statuses == ["spike", "spike", "ok", "ok", "drop"]
+
+
+def test_a_fault_in_one_property_does_not_hide_the_other(spark):
+    # Made-up event properties, most of them deliberately broken.
+    properties = [
+        '{"platform": "ios", "app": {"version": "1"}}',
+        '{"platform": "tv", "app": 7}',
+        '{"platform": "web", "app": {"version": {"k": 1, "k": 2}}}',
+        '{"platform": {"k": 1, "k": 2}, "app": {"version": "2"}}',
+        '{"platform": 7, "app": {"version": "3"}}',
+        '{"platform": "ios", "app": {"version": "1"}',
+        '{"platform": "ios", "app": {"version": "1"}}, {}',
+        '{}], "parts": [{}, {"platform": "ios"}',
+        "",
+        None,
+    ]
+    events = [{"event_props": text, "event_id": 1} for text in properties]
+    failed = [{**event, "event_name": "PLAYBACK_ERROR", "device_id": "tv"} for event in events]
+    unknown = "Desconocido"
+    sources = [("ios", "1"), ("tv", unknown), ("web", unknown), (unknown, "2"), (unknown, "3")]
+    assert_same_rows(
+        rows_of(platform_event_health(frame(spark, APP_EVENTS, events + failed))),
+        [*[(*source, 2, 1, 1, 0.5) for source in sources], (unknown, unknown, 10, 1, 5, 0.5)],
+    )

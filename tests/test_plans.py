@@ -121,3 +121,10 @@ def test_steps_between_titles_take_one_window_and_two_shuffles_of_the_plays(spar
 def test_plays_are_thinned_out_by_a_join_before_any_shuffle(plan, name):
     up_to_the_scan = plan(name).partition("plays.parquet")[0]
     assert re.findall(r"Exchange|Join", up_to_the_scan)[-1] == "Join"
+
+
+def test_platform_and_version_share_one_parse_unless_it_has_a_fault(plan):
+    steps = plan("platform_event_health").splitlines()
+    after_faults, shared = [step for step in steps if "from_json" in step]
+    assert shared.count("from_json") == 1
+    assert len(re.findall(r"CASE WHEN isnull\(parsed#\d+\.fault\)", after_faults)) == 2
