stream_click_to_play: read stored clicks and plays once

Symptom: Catching up with 3.5 million input rows read 9,963,745 rows and took 489 CPU seconds a GB.
Evidence: The 2.1 million stored rows were read back three times: for their days, for the clicks and for the plays. The slowest stage cached the batch to compare it with a table that did not exist yet.
Fix: A first batch is stored and matched with itself, without the cache or the passes that find its days. Large batches write clicks and plays mostly to different files, so each side of the join skips the other's. Output folders keep their layout.
Effect: at 1 GB of input CPU 606 -> 423 s, shuffle 2.99 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 0.99 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2109 -> 1468 s, shuffle 18.09 -> 18.08 GB, spill 0.00 -> 0.00 GB, read 19.19 -> 5.78 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 596 -> 444 s, shuffle 2.89 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 0.96 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -157,9 +157,19 @@ class Draft(Snapshot):
 
         run_together(self.spark, map(writer, tables))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table that only ever grows, and return them as read back."""
-        self._add_folders(table, rows, APPENDED, partition_by)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        apart: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add rows to a table that only ever grows, and return them as read back.
+
+        If there are enough rows for many tasks, those of a partition that differ in the columns
+        `apart` mostly go to different files, which a filter on these columns can then skip.
+        """
+        self._add_folders(table, rows, APPENDED, partition_by, apart)
         return self._scan(table, self._folders(table, ["*"], self.run_id))
 
     def rewrite(
@@ -170,13 +180,15 @@ class Draft(Snapshot):
         parents = [f"{self.root}/{table}/{partition_by}={value}" for value in partitions]
         create_folders(self.spark, [f"{parent}/run_id={self.run_id}" for parent in parents])
 
-    def _add_folders(self, table: str, rows: DataFrame, kind: str, column: str | None) -> None:
+    def _add_folders(
+        self, table: str, rows: DataFrame, kind: str, column: str | None, apart: Sequence[str] = ()
+    ) -> None:
         declaration = Declaration(kind, rows.schema.jsonValue(), column, self.run_id)
         known = self.declared.setdefault(table, declaration)
         if (known.kind, known.partition_by) != (kind, column):
             raise ValueError(f"{table} has been written in another way before.")
         columns = [column] if column else []
-        spread = rows.hint("rebalance", column) if column else rows
+        spread = rows.hint("rebalance", column, *apart) if column else rows
         writer = spread.withColumn("run_id", F.lit(self.run_id)).write.mode("append")
         writer.partitionBy(*columns, "run_id").parquet(f"{self.root}/{table}")
 

@@ -9,16 +9,22 @@ from cadencia.session import persisted
 from cadencia.sources.output import Draft, partitions_of
 
 
-def append_unseen(draft: Draft, table: str, batch: DataFrame, day: str) -> DataFrame:
+def append_unseen(
+    draft: Draft, table: str, batch: DataFrame, day: str, apart: Sequence[str] = ()
+) -> DataFrame:
     """Add the distinct rows of a batch that a table lacks to it, and return those.
 
     The table is partitioned by `day`, and only the batch's own days are read. Dropping duplicates
-    in the stream itself would keep a row of state for every event there has ever been.
+    in the stream itself would keep a row of state for every event there has ever been. `apart` is
+    passed on to `Draft.append`.
     """
+    if table not in draft.tables():
+        # With nothing to compare them to, the rows are used once and need no cache.
+        return draft.append(table, batch.distinct(), day, apart)
     with persisted(batch.distinct()) as rows:
         stored = draft.read_or_empty(table, rows, partitions_of(rows, day))
         # Intersecting first lets Spark broadcast a small batch instead of shuffling whole days.
-        return draft.append(table, rows.subtract(stored.intersect(rows)), day)
+        return draft.append(table, rows.subtract(stored.intersect(rows)), day, apart)
 
 
 def plus_stored(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:

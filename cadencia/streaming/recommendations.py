@@ -70,11 +70,13 @@ def start_click_to_play(
     starts = _moments(plays, "play", "event_id", "event_ts")
 
     def match_new_rows(batch: DataFrame, draft: Draft) -> None:
-        new = append_unseen(draft, "moments", batch, "day")
-        known = draft.read("moments", _days_within(window, new))
-        matches = _pairs(new, known, window)
+        # Each side of the join skips the files of the other.
+        new = append_unseen(draft, "moments", batch, "day", apart=["side"])
         if "click_plays" in draft.tables():
-            matches = matches.union(_pairs(known, new, window)).distinct()
+            known = draft.read("moments", _days_within(window, new))
+            matches = _pairs(new, known, window).union(_pairs(known, new, window)).distinct()
+        else:
+            matches = _pairs(new, new, window)
         draft.append("click_plays", matches, "day")
 
     return start_stream(clicks.union(starts), output, match_new_rows, "append", interval)

@@ -2,8 +2,9 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from cadencia.registry import plain_sql
 from cadencia.sources.files import create_file
 from cadencia.sources.output import OutputFolder
 from cadencia.sources.tables import APP_EVENTS, PLAYS, RECOMMENDATIONS
-from cadencia.streaming import queries, sink
+from cadencia.streaming import copies, queries, recommendations, sink
 from cadencia.streaming.export import read_load_log, start_export_ingest
 from cadencia.streaming.outages import start_outage_alerts
 from cadencia.streaming.plays import start_viewer_totals
@@ -182,6 +183,55 @@ def test_a_batch_opens_no_file_of_earlier_days(spark, tmp_path, output, table):
     assert result.count() == 11
 
 
+def click_and_play(spark, data_dir, output, impressions, plays):
+    add_file(data_dir, RECOMMENDATIONS, impressions)
+    add_file(data_dir, PLAYS, plays)
+    return queries.stream_click_to_play(spark, str(data_dir), output)
+
+
+def moment(day, **changes):
+    at = datetime(2025, 1, day, 12)
+    who = {"user_id": "ana", "video_name": "Salsa", "impression_id": day, "event_id": day}
+    return {**who, "clicked": True, "shown_at": at, "event_ts": at, **changes}
+
+
+def test_only_later_batches_make_passes_to_find_their_days(spark, tmp_path, output):
+    passes = Mock(wraps=copies.partitions_of)
+    with (
+        patch.object(copies, "partitions_of", passes),
+        patch.object(recommendations, "partitions_of", passes),
+    ):
+        first = click_and_play(spark, tmp_path, output, [moment(1), moment(2)], [moment(1)])
+        assert (first.count(), passes.call_count) == (1, 0)
+        second = click_and_play(spark, tmp_path, output, [moment(1)], [moment(2)])
+        assert (second.count(), passes.call_count) == (2, 2)
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_clicks_and_plays_of_a_day_mostly_lie_in_different_files(spark, tmp_path, output):
+    month = [moment(day) for day in range(1, 31)]
+    assert click_and_play(spark, tmp_path, output, month, month).count() == 30
+    files = Path(output, "moments").rglob("*.parquet")
+    sides = [pq.ParquetFile(path).read()["side"].unique() for path in files]
+    assert sum(len(found) > 1 for found in sides) < 10
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_nulls_match_nothing_and_repeated_rows_match_once(spark, tmp_path, output, starts_empty):
+    unnamed = [{"user_id": None}, {"user_id": "Desconocido"}, {"video_name": None}]
+    missing = [{"impression_id": None, "event_id": None}, {"shown_at": None, "event_ts": None}]
+    rows = [moment(1), moment(1), *[moment(2, **changes) for changes in unnamed + missing]]
+    impressions = [*rows, moment(1, impression_id=7, clicked=None)]
+    times = [datetime(2025, 1, 1, 12, minute) for minute in (0, 30, 31)]
+    plays = [*rows, *[moment(1, event_ts=time) for time in times]]
+    if starts_empty:
+        assert click_and_play(spark, tmp_path, output, [], []).isEmpty()
+    for _ in range(2):
+        matches = click_and_play(spark, tmp_path, output, impressions, plays)
+        expected = [(1, 1, time, times[0], "ana", "Salsa") for time in times[:2]]
+        assert_same_rows(rows_of(matches), expected)
+
+
 def test_landed_files_are_loaded_once(spark, tmp_path, output):
     def land(name, text, age_in_days=0):
         path = Path(tmp_path, "landing", name)
