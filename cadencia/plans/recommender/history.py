@@ -123,8 +123,9 @@ def _totals(
     parts = [_summed_whole(quiet, scopes)]
     if key in sizes:
         busy = lookup_join(moments, busy_keys, [key], "left_semi")
-        if sizes[key] <= STORED_SHARE * size:
-            # Each scope reads these rows twice: to choose its ranges, and to fill them.
+        # Each scope reads these rows twice: to choose its ranges, and to fill them. For a single
+        # scope, storing them costs more than the pass that it saves.
+        if len(scopes) > 1 and sizes[key] <= STORED_SHARE * size:
             busy = through_table(busy, work_folder(busy.sparkSession, "busy-lines"))
         parts += [_summed_in_ranges(busy, scope, line) for scope, line in scopes.items()]
     return parts

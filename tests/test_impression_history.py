@@ -64,10 +64,8 @@ def test_short_time_lines_of_viewers_and_pairs_share_one_shuffle(spark):
     assert plan.partition("Initial Plan")[0].count("Exchange hashpartitioning(user_id") == 1
 
 
-@pytest.mark.parametrize(("busy_rows", "passes"), [(1000, 3), (20, 5)])
-def test_the_tables_are_read_once_for_all_lengths_and_once_per_kind_of_line(
-    spark, busy_rows, passes
-):
+@pytest.mark.parametrize(("busy_rows", "passes"), [(1000, 3), (20, 6)])
+def test_one_pass_finds_all_lengths_and_one_the_rows_of_busy_viewers(spark, busy_rows, passes):
     # One viewer and one title hold a fifth of the rows, and all others a single play each.
     names = [{"user_id": "ana", "video_name": "Salsa"}] * 20
     names += [{"user_id": f"viewer {n}", "video_name": f"title {n}"} for n in range(80)]
